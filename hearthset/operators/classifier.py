@@ -2,8 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -22,7 +21,7 @@ def is_holdout(key: str) -> str:
     return f"left(md5({key}), 1) < '4'"
 
 
-def train(examples: DataFrame, label: str) -> PipelineModel:
+def train(examples: DataFrame, label: str) -> LogisticRegressionModel:
     """Fit a logistic regression for a boolean column, leaving out holdout rows and null labels.
 
     One tokenless example of each class is added, so that a dataset without labels, or with only
@@ -30,16 +29,15 @@ def train(examples: DataFrame, label: str) -> PipelineModel:
     """
     known = examples.where(f"NOT is_holdout AND {label} IS NOT NULL")
     prior = examples.sparkSession.sql("SELECT CAST(array() AS array<string>), explode(array(0D, 1D))")
-    stages = [
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=N_FEATURES, binary=True),
-        LogisticRegression(maxIter=MAX_ITERATIONS, regParam=REGULARISATION, standardization=False),
-    ]
-    return Pipeline(stages=stages).fit(known.selectExpr("tokens", f"double({label}) AS label").union(prior))
+    training = known.selectExpr("tokens", f"double({label}) AS label").union(prior)
+    estimator = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=REGULARISATION, standardization=False)
+    return estimator.fit(_with_features(training, N_FEATURES))
 
 
-def with_probability(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:
+def with_probability(rows: DataFrame, model: LogisticRegressionModel, name: str) -> DataFrame:
     """Add the model's probability of a yes as the column ``name``."""
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    predictions = model.transform(_with_features(rows, model.numFeatures))
+    return predictions.select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
 
 def holdout_quality(scored: DataFrame, scores: Mapping[str, str]) -> DataFrame:
@@ -69,3 +67,7 @@ def holdout_quality(scored: DataFrame, scores: Mapping[str, str]) -> DataFrame:
         "sum(squared_error) / sum(n_yes + n_no) AS brier_score",
     )
     return bins.selectExpr("*", outranked).groupBy("label").agg(*figures)
+
+
+def _with_features(rows: DataFrame, n_features: int) -> DataFrame:
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=n_features, binary=True).transform(rows)

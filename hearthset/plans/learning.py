@@ -1,12 +1,13 @@
 """Trained counterparts of the hand-written filters.
 
-Each job stores its models under ``models/``, where ``PipelineModel.load`` finds them, and reports
-their quality on a holdout that no model has seen.
+Each job stores its models under ``models/``, scores with them as stored, and reports their quality
+on a holdout that no model has seen.
 """
 
 from collections.abc import Mapping
 from functools import partial
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthset.functions.text import CAPTION, caption_tokens, is_blank, url_tokens
@@ -63,10 +64,15 @@ def _labelled_files(spark: SparkSession, data_dir: str, feature: str) -> DataFra
 
 def _learn(dataset: DatasetFolder, name: str, examples: DataFrame, scores: Mapping[str, str]) -> DataFrame:
     scored = examples = materialize(examples)
-    models = run_together(dataset.spark, *(partial(train, examples, label) for label in scores))
-    saves = []
-    for (label, score), model in zip(scores.items(), models):
+
+    def stored_model(label: str) -> LogisticRegressionModel:
+        # A model fresh from training drags its training summary, and with it the session, into tasks.
+        path = dataset.path(f"models/{name}/{label}")
+        train(examples, label).write().overwrite().save(path)
+        return LogisticRegressionModel.load(path)
+
+    models = run_together(dataset.spark, *(partial(stored_model, label) for label in scores))
+    for score, model in zip(scores.values(), models):
         scored = with_probability(scored, model, score)
-        saves.append(partial(model.write().overwrite().save, dataset.path(f"models/{name}/{label}")))
-    run_together(dataset.spark, *saves, lambda: dataset.report(f"{name}_holdout", holdout_quality(scored, scores)))
+    dataset.report(f"{name}_holdout", holdout_quality(scored, scores))
     return scored.drop("tokens")
