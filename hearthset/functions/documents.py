@@ -8,7 +8,7 @@ _STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'f
     'columnNameOfCorruptRecord', 'mismatch')"""
 
 _QUOTED_CELL = r'"(?:[^"]++|"")*+"'
-_ANY_CELL = rf"(?:{_QUOTED_CELL}?+)?+(?:[^,\r\n]++|\r(?!\n))*+"
+_ANY_CELL = rf'(?:{_QUOTED_CELL}|".*+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 
 
 def whole_json(body: str, schema: DataType) -> str:
@@ -17,21 +17,23 @@ def whole_json(body: str, schema: DataType) -> str:
     A field of the wrong type is null, and a bad array element never affects its neighbours.
     Bodies that fit the schema are parsed once; only the others are read element by element.
     """
-    by_element = let("loose", _enveloped(body, _with_raw_elements(schema)), _content("loose"))
+    by_element = let("parsed", _enveloped(body, _with_raw_elements(schema)), _content(body))
     lenient = let("raw", by_element, _typed("raw", schema))
-    return let("fit", _enveloped(body, schema), f"IF(fit.mismatch IS NULL, {_content('fit')}, {lenient})")
+    return let("parsed", _enveloped(body, schema), f"IF(parsed.mismatch IS NULL, {_content(body)}, {lenient})")
 
 
 def _enveloped(body: str, schema: DataType) -> str:
-    """``from_json`` ignores trailing text and may keep the start of a cut-off body. Inside an
-    envelope, either fault stops it from reaching the closing key."""
-    envelope = f"""concat('{{"content": [', {body}, '], "closed": true}}')"""
-    fields = f"content array<{schema.simpleString()}>, closed boolean, mismatch string"
-    return f"from_json({envelope}, '{fields}', {_STRICT_JSON})"
+    """Parse ``body`` as the first of two entries, the second being named after its hash.
+
+    On its own, ``from_json`` ignores trailing text and may keep the start of a cut-off body. Here
+    either fault changes the entries that it finds.
+    """
+    envelope = f"""concat('{{"entries": {{"body": ', {body}, ', "', xxhash64({body}), '": null}}}}')"""
+    return f"from_json({envelope}, 'entries map<string, {schema.simpleString()}>, mismatch string', {_STRICT_JSON})"
 
 
-def _content(envelope: str) -> str:
-    return f"IF({envelope}.closed AND size({envelope}.content) = 1, get({envelope}.content, 0), NULL)"
+def _content(body: str) -> str:
+    return f"IF(map_keys(parsed.entries) = array('body', string(xxhash64({body}))), parsed.entries['body'], NULL)"
 
 
 def _with_raw_elements(schema: DataType) -> DataType:
@@ -53,7 +55,7 @@ def _typed(value: str, schema: DataType) -> str:
 
 def csv_records(body: str) -> str:
     """The text of each record of an RFC 4180 document; quoted line breaks stay inside."""
-    pattern = rf"({_ANY_CELL}(?:,{_ANY_CELL})*+)(?:\r?\n|\z)"
+    pattern = rf"(?s)({_ANY_CELL}(?:,{_ANY_CELL})*+)(?:\r?\n|\z)"
     return f"array_remove(regexp_extract_all({body}, {quoted(pattern)}, 1), '')"
 
 

@@ -6,82 +6,75 @@ over embedded previews and notices cut-off files, which decoders often fill up w
 
 from hearthset.functions.sql import let
 
-# JPEG start-of-frame markers are C0 to CF, except for these three table markers.
-_IS_FRAME = "marker BETWEEN 'FFC0' AND 'FFCF' AND marker NOT IN ('FFC4', 'FFC8', 'FFCC')"
-_MAX_INT = 2**31 - 1
+
+def picture_format(content: str) -> str:
+    """'jpeg', 'png', 'webp', 'gif' or 'other', by the leading bytes alone."""
+    return f"""CASE
+        WHEN startswith({content}, X'FFD8FF') THEN 'jpeg'
+        WHEN startswith({content}, X'89504E470D0A1A0A') THEN 'png'
+        WHEN startswith({content}, binary('RIFF')) AND substring({content}, 9, 4) = binary('WEBP') THEN 'webp'
+        WHEN startswith({content}, binary('GIF8')) THEN 'gif'
+        ELSE 'other' END"""
 
 
-def picture_facts(content: str) -> str:
-    """A struct of ``size_bytes``, ``format``, ``width`` and ``height``; never fails.
+def picture_dimensions(content: str, known_format: str) -> str:
+    """A struct of the stored ``width`` and ``height``, without EXIF rotation; never fails.
 
-    The format is 'jpeg', 'png', 'webp', 'gif' or 'other', by signature alone. The dimensions are
-    the stored ones, without EXIF rotation, and null unless the file is a whole JPEG or PNG.
+    It is null unless ``content``, whose ``picture_format`` is given, is a whole JPEG or PNG.
     """
-    signature = """CASE
-        WHEN startswith(bytes, X'FFD8FF') THEN 'jpeg'
-        WHEN startswith(bytes, X'89504E470D0A1A0A') THEN 'png'
-        WHEN startswith(bytes, binary('RIFF')) AND substring(bytes, 9, 4) = binary('WEBP') THEN 'webp'
-        WHEN startswith(bytes, binary('GIF8')) THEN 'gif'
-        ELSE 'other' END"""
-    dimensions = f"CASE kind WHEN 'jpeg' THEN {_jpeg_dimensions()} WHEN 'png' THEN {_png_dimensions()} END"
-    plausible = f"array_min(sides) > 0 AND array_max(sides) <= {_MAX_INT}"
-    facts = f"""named_struct(
-        'size_bytes', bigint(length(bytes)),
-        'format', kind,
-        'width', IF({plausible}, int(sides[0]), NULL),
-        'height', IF({plausible}, int(sides[1]), NULL))"""
-    return let("bytes", f"coalesce({content}, X'')", let("kind", signature, let("sides", dimensions, facts)))
-
-
-def _jpeg_dimensions() -> str:
-    """Walk the segments up to the first scan; the end-of-image marker must come after it."""
-    segment_end = f"spot.at + 2 + {_number('spot.at + 2', 2)}"
-    first_frame = f"IF(spot.header = 0 AND {_IS_FRAME}, spot.at, spot.header)"
+    return let("bytes", content, f"CASE {known_format} WHEN 'jpeg' THEN {_jpeg()} WHEN 'png' THEN {_png()} END")
+
+
+def _jpeg() -> str:
+    """A whole JPEG has a frame header, then a scan, then an end-of-image marker."""
+    scan_data = f"scan + 2 + {_number('scan + 2', 2)}"
+    is_whole = f"""substring(bytes, frame, 2) BETWEEN X'FFC0' AND X'FFCF'
+        AND substring(bytes, scan, 2) = X'FFDA'
+        AND {scan_data} < length(bytes)
+        AND (substring(bytes, -2) = X'FFD9' OR contains(substring(bytes, {scan_data}), X'FFD9'))"""
+    dimensions = _dimensions(is_whole, _number("frame + 7", 2), _number("frame + 5", 2))
+    after_frame = f"frame + 2 + {_number('frame + 2', 2)}"
+    return let("frame", _past_jpeg_extras("3"), let("scan", _past_jpeg_extras(after_frame), dimensions))
+
+
+def _past_jpeg_extras(start: str) -> str:
+    """Skip fill bytes, markers without a payload, and segments of tables, comments and previews."""
+    marker = "substring(bytes, at, 2)"
     step = f"""CASE
-        WHEN marker = 'FFFF' THEN {_spot('spot.at + 1')}
-        WHEN marker = 'FF01' OR marker BETWEEN 'FFD0' AND 'FFD7' THEN {_spot('spot.at + 2')}
-        WHEN marker < 'FFC0' OR marker IN ('FFD8', 'FFD9', 'FFDA') THEN {_spot('spot.at', done=True)}
-        ELSE {_spot(segment_end, first_frame)} END"""
-    dimensions = f"""CASE
-        WHEN spot.header > 0 AND {_bytes('spot.at', 2)} = X'FFDA' AND {segment_end} < length(bytes)
-            AND (endswith(bytes, X'FFD9') OR contains(substring(bytes, int({segment_end})), X'FFD9'))
-        THEN array({_number('spot.header + 7', 2)}, {_number('spot.header + 5', 2)}) END"""
-    return _walk(3, let("marker", f"hex({_bytes('spot.at', 2)})", step), dimensions)
-
-
-def _png_dimensions() -> str:
-    """Walk the chunks, which must lead from IHDR to a complete IEND."""
-    is_end = f"{_bytes('spot.at + 4', 4)} = binary('IEND')"
-    fits = "spot.at + 11 <= length(bytes)"
-    chunk_end = f"spot.at + 12 + {_number('spot.at', 4)}"
-    step = f"IF({fits} AND NOT {is_end}, {_spot(chunk_end)}, {_spot('spot.at', done=True)})"
-    dimensions = f"""CASE WHEN {fits} AND {is_end} AND substring(bytes, 13, 4) = binary('IHDR')
-        THEN array({_number('17', 4)}, {_number('21', 4)}) END"""
-    return _walk(9, step, dimensions)
-
-
-def _walk(start: int, step: str, result: str) -> str:
-    """Apply ``step`` to ``spot`` until it is done, then evaluate ``result``.
-
-    ``aggregate`` cannot stop early, so steps are granted in growing portions. Most files need
-    only the first; the last suffices for any file, because each step advances by a byte or more.
-    """
-    return f"""aggregate(
-        array(12, 500, length(bytes)), {_spot(f'{start}L', '0L')},
-        (reached, n_steps) -> IF(reached.done, reached, aggregate(
-            array_repeat(0, n_steps), reached, (spot, unused) -> IF(spot.done, spot, {step}))),
-        spot -> {result})"""
+        WHEN {marker} = X'FFFF' THEN at + 1
+        WHEN {marker} >= X'FFDB' OR {marker} = X'FFC4' OR {marker} = X'FFCC' THEN at + 2 + {_number('at + 2', 2)}
+        WHEN {marker} BETWEEN X'FFD0' AND X'FFD7' OR {marker} = X'FF01' THEN at + 2
+        ELSE -at END"""
+    return _walk(start, step)
+
+
+def _png() -> str:
+    """A whole PNG's chunks lead from IHDR to a complete IEND."""
+    payload = _number("at", 4)
+    step = f"""CASE
+        WHEN {payload} > length(bytes) - at - 11 THEN NULL
+        WHEN substring(bytes, at + 4, 4) = binary('IEND') THEN -at
+        ELSE at + 12 + {payload} END"""
+    is_whole = f"substring(bytes, 13, 4) = binary('IHDR') AND {_walk('9', step)} > 0"
+    return _dimensions(is_whole, _number("17", 4), _number("21", 4))
+
 
+def _walk(start: str, step: str) -> str:
+    """The position where ``step`` stops. It gives the next ``at``, ``-at`` to stop, or null to fail.
 
-def _spot(at: str, header: str = "spot.header", done: bool = False) -> str:
-    """A walk's state: the current position and that of the header holding the dimensions."""
-    return f"named_struct('at', least({at}, length(bytes) + 1L), 'header', {header}, 'done', {done})"
+    ``aggregate`` cannot end early, so steps are granted in growing portions. Most files need only
+    the first; the last suffices for any file, because each step advances by a byte or more.
+    """
+    return f"""-aggregate(array(5, 40, 1000, length(bytes)), {start}, (reached, n_steps) -> IF(
+        reached > 0,
+        aggregate(array_repeat(0, n_steps), reached, (at, unused) -> IF(at > 0, {step}, at)),
+        reached))"""
 
 
-def _bytes(at: str, count: int) -> str:
-    return f"substring(bytes, int({at}), {count})"
+def _dimensions(is_whole: str, width: str, height: str) -> str:
+    return f"IF({is_whole} AND {width} > 0 AND {height} > 0, named_struct('width', {width}, 'height', {height}), NULL)"
 
 
-def _number(at: str, count: int) -> str:
-    """The big-endian unsigned integer at a position; null beyond the file's end."""
-    return f"bigint(conv(hex({_bytes(at, count)}), 16, 10))"
+def _number(at: str, n_bytes: int) -> str:
+    """The big-endian unsigned integer at a position; null beyond the file's end or 31 bits."""
+    return f"try_cast(conv(hex(substring(bytes, {at}, {n_bytes})), 16, 10) AS int)"

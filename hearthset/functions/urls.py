@@ -29,7 +29,7 @@ def url_path(url: str) -> str:
 
 def url_host(url: str) -> str:
     """The lower-cased host without its port, or '' if the URL has no ``://``."""
-    return rf"lower(regexp_replace({_match(url, '://([^/?#]*)')}, r':[0-9]*\z', ''))"
+    return rf"lower(regexp_replace({_match(url, '://([^/?#]*)')}, r':[0-9]+\z', ''))"
 
 
 def form_encoded(text: str) -> str:

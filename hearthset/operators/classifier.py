@@ -24,13 +24,15 @@ def is_holdout(key: str) -> str:
 def train(examples: DataFrame, label: str) -> LogisticRegressionModel:
     """Fit a logistic regression for a boolean column, leaving out holdout rows and null labels.
 
-    One tokenless example of each class is added, so that a dataset without labels, or with only
-    one kind, still gives a model.
+    Equal examples are merged into one with a weight, which shrinks every pass of the solver. One
+    tokenless example of each class is added, so that data without labels still gives a model.
     """
     known = examples.where(f"NOT is_holdout AND {label} IS NOT NULL")
     prior = examples.sparkSession.sql("SELECT CAST(array() AS array<string>), explode(array(0D, 1D))")
-    training = known.selectExpr("tokens", f"double({label}) AS label").union(prior)
-    estimator = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=REGULARISATION, standardization=False)
+    training = known.selectExpr("tokens", f"double({label}) AS label").union(prior).groupBy("tokens", "label").count()
+    estimator = LogisticRegression(
+        weightCol="count", maxIter=MAX_ITERATIONS, regParam=REGULARISATION, standardization=False
+    )
     return estimator.fit(_with_features(training, N_FEATURES))
 
 

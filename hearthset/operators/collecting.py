@@ -9,9 +9,9 @@ from hearthset.operators.dedup import first_per_key, last_per_key
 from hearthset.operators.joins import lookup, narrow
 from hearthset.operators.ranking import with_row_number
 from hearthset.operators.validation import FETCH_ORDER, Limits, first_accepted, judge
-from hearthset.sources.tables import as_records
+from hearthset.sources.tables import record_columns
 
-_VERDICT = ("fetch_id", "message", "size_bytes", "width", "height")
+_FACTS = ("fetch_id", "size_bytes", "width", "height")
 _ORDINALS_PER_PIECE = 10_000
 
 
@@ -24,13 +24,17 @@ def match_downloads(wanted: DataFrame, fetches: DataFrame, limits: Limits) -> Da
     """
     attempts = narrow(fetches.withColumnRenamed("url", "source_url"), wanted, ["source_url"])
     verdicts = judge(attempts, limits).selectExpr(
-        "source_url", "fetched_at", "is_valid", *_VERDICT, "IF(is_valid, content, NULL) AS content"
+        "source_url", "fetched_at", "is_valid", "message", *_FACTS, "IF(is_valid, content, NULL) AS content"
     )
     best = first_per_key(verdicts, ["source_url"], ["NOT is_valid", *FETCH_ORDER])
     # The aggregation leaves its rows sorted by URL, and compressed sizes must not tempt a broadcast.
-    matched = wanted.join(best.hint("merge"), "source_url", "left").fillna({"message": "Not downloaded"})
-    timed = matched.selectExpr("*", f"{epoch_seconds('fetched_at')} AS downloaded_at")
-    return as_records(timed, *_VERDICT, "content", "IF(is_valid, 'accepted', 'rejected') AS outcome")
+    return wanted.join(best.hint("merge"), "source_url", "left").selectExpr(
+        *record_columns(wanted.columns, downloaded_at=epoch_seconds("fetched_at")),
+        *_FACTS,
+        "coalesce(message, 'Not downloaded') AS message",
+        "content",
+        "IF(is_valid, 'accepted', 'rejected') AS outcome",
+    )
 
 
 def surviving_files(verdicts: DataFrame) -> DataFrame:
@@ -39,7 +43,7 @@ def surviving_files(verdicts: DataFrame) -> DataFrame:
     Each source and URL contributes its earliest valid fetch. Where two URLs get one name, the
     later download overwrites the earlier.
     """
-    valid = verdicts.where("is_valid").selectExpr("source", "url AS source_url", "fetched_at", *_VERDICT)
+    valid = verdicts.where("is_valid").selectExpr("source", "url AS source_url", "fetched_at", *_FACTS)
     firsts = first_per_key(valid, ["source", "source_url"], FETCH_ORDER)
     named = firsts.selectExpr(f"{name_by_path('source', 'source_url')} AS filename", "*")
     return last_per_key(named, ["filename"], FETCH_ORDER)

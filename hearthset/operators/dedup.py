@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from hearthset.functions.sql import exprs
+from hearthset.operators.joins import narrow
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: str) -> DataFrame:
@@ -30,6 +31,9 @@ def _pick(
 
 
 def not_yet_recorded(rows: DataFrame, records: DataFrame, url: str = "source_url") -> DataFrame:
-    """The rows whose collector has no record of their URL. Collectors share no seen set."""
-    seen = records.selectExpr("source", f"source_url AS {url}").distinct()
-    return rows.join(seen, ["source", url], "anti")
+    """The rows, cached or stored, whose collector has no record of their URL.
+
+    Collectors share no seen set. A few rows are checked against a long history without shuffling it.
+    """
+    seen = narrow(records.selectExpr("source", f"source_url AS {url}"), rows, ["source", url])
+    return rows.join(seen.distinct(), ["source", url], "anti")

@@ -11,11 +11,13 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from http.client import HTTPException
+from http import HTTPStatus
+from http.client import HTTPException, InvalidURL
 from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,7 +29,6 @@ from hearthset.sources.http import NotSent, Response
 RESULT_SCHEMA = "status int, content_type string, content binary, error string, fetched_at timestamp"
 
 _RESULTS_PER_BATCH = 16
-_TOO_MANY_REQUESTS = 429
 
 Send = Callable[[dict, float], Response]
 
@@ -59,7 +60,7 @@ def fetch_all(
     dealt = (
         lookup(with_host, with_host.groupBy("host").agg(*exprs(n_lanes)), ["host"])
         .selectExpr("*", "pmod(hash(url), n_lanes) AS lane")
-        .repartition(n_tasks, "host", "lane")
+        .repartitionById(n_tasks, F.expr(f"int(pmod(hash(host) + lane, {n_tasks}))"))
         .sortWithinPartitions(*exprs(*order))
     )
     schema = StructType([*requests.schema, *StructType.fromDDL(RESULT_SCHEMA)])
@@ -82,33 +83,40 @@ class _Lane:
         self._politeness = politeness
         self._pause = politeness.pause_seconds * n_lanes
         self._ready_at = time.monotonic() + politeness.pause_seconds * number
-        self._n_failures = 0
+        self._failures: list[str] = []
 
     def send_next(self) -> dict:
         request = self.requests.popleft()
         return {**request, **self._attempt(request), "fetched_at": datetime.now(timezone.utc)}
 
     def _attempt(self, request: dict) -> dict:
-        if self._n_failures >= self._politeness.give_up_after:
-            return {"error": "gave up on this host"}
+        if len(self._failures) >= self._politeness.give_up_after:
+            return {"error": f"gave up after: {self._failures[-1]}"}
         time.sleep(max(0.0, self._ready_at - time.monotonic()))
         try:
             response = self._send(request, self._politeness.timeout_seconds)
-        except NotSent as reason:
-            return {"error": str(reason)}
-        except ValueError:
+        except (ValueError, InvalidURL):
             return {"error": "malformed address"}
+        except NotSent as reason:
+            self._failures.append(str(reason))
+            return {"error": self._failures[-1]}
         except (OSError, HTTPException) as error:
-            self._n_failures += 1
-            self._ready_at = time.monotonic() + self._pause
             # Only the kind of error is kept, since its text may quote a URL with a key.
-            return {"error": type(error).__name__}
-        self._n_failures = self._n_failures + 1 if response.status == _TOO_MANY_REQUESTS else 0
-        if response.retry_after > self._politeness.longest_wait_seconds:
-            self._n_failures = self._politeness.give_up_after
-        self._ready_at = time.monotonic() + max(self._pause, response.retry_after)
+            self._failures.append(type(error).__name__)
+            self._ready_at = time.monotonic() + self._pause
+            return {"error": self._failures[-1]}
+        self._heed(response)
         return response._asdict()
 
+    def _heed(self, response: Response) -> None:
+        self._ready_at = time.monotonic() + max(self._pause, response.retry_after)
+        if response.retry_after > self._politeness.longest_wait_seconds:
+            self._failures = ["asked to come back later"] * self._politeness.give_up_after
+        elif response.status == HTTPStatus.TOO_MANY_REQUESTS:
+            self._failures.append("too many requests")
+        else:
+            self._failures.clear()
+
 
 def _work_off(batches: Iterator[pa.RecordBatch], send: Send, politeness: Politeness) -> Iterator[dict]:
     """Let a task's lanes take turns, so that one lane's pause passes while others send."""

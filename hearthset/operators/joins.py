@@ -5,8 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# At most this many 8-byte hashes are ever broadcast.
-MAX_BROADCAST_KEYS = 5_000_000
+from hearthset.operators.bloom import ask_filter, build_filter
+
+# What may be broadcast: this many 8-byte hashes, or a Bloom filter of this many 72-byte blocks,
+# which at this load lets about one in twenty unwanted keys through.
+MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_BLOCKS = 2_500_000
+KEYS_PER_BLOCK = 70
 
 # A key is hot from a thousandth of the rows on, so there are never more than a thousand.
 MAX_HOT_KEYS = 1000
@@ -15,15 +20,20 @@ SALTS = 512
 
 
 def narrow(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop, without a shuffle, rows whose keys are not in ``wanted``, if that is small enough.
+    """Drop, without a shuffle, rows whose keys are not in ``wanted``, as far as its size allows.
 
-    Unwanted rows may remain, so an exact join must follow. ``wanted`` is counted here and should
-    be cached.
+    Unwanted rows may remain, so an exact join must follow. ``wanted`` is counted here, and should
+    be cached or stored.
     """
-    if wanted.count() > MAX_BROADCAST_KEYS:
-        return rows
-    hashes = wanted.selectExpr(f"{_hash(keys)} AS wanted_hash")
-    return rows.join(F.broadcast(hashes), F.expr(f"{_hash(keys)} = wanted_hash"), "semi")
+    n_wanted = wanted.count()
+    n_blocks = n_wanted // KEYS_PER_BLOCK + 1
+    if n_wanted <= MAX_BROADCAST_KEYS:
+        hashes = wanted.selectExpr(f"{_hash(keys)} AS wanted_hash")
+        return rows.join(F.broadcast(hashes), F.expr(f"{_hash(keys)} = wanted_hash"), "semi")
+    if n_blocks <= MAX_BROADCAST_BLOCKS:
+        blocks = F.broadcast(build_filter(wanted, keys, n_blocks))
+        return ask_filter(rows, keys, blocks, n_blocks).where("maybe_seen").drop("maybe_seen")
+    return rows
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:

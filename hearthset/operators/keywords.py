@@ -1,17 +1,15 @@
 """Matching captions against named keyword lists."""
 
-import json
 from collections import defaultdict
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
-from hearthset.functions.sql import exprs
+from hearthset.functions.sql import exprs, quoted
 from hearthset.functions.text import CAPTION
 from hearthset.operators.joins import lookup
 
 # Up to this many keywords travel with the query; more are joined.
-MAX_INLINE_KEYWORDS = 1000
+MAX_INLINE_KEYWORDS = 500
 
 
 def keyword_hits(records: DataFrame, keywords: DataFrame) -> DataFrame:
@@ -23,7 +21,7 @@ def keyword_hits(records: DataFrame, keywords: DataFrame) -> DataFrame:
     listed = _listed(keywords)
     texts = records.selectExpr("record_id", "filename", f"lower({CAPTION}) AS text")
     first_keywords = listed.take(MAX_INLINE_KEYWORDS + 1)
-    if len(first_keywords) <= MAX_INLINE_KEYWORDS:
+    if 0 < len(first_keywords) <= MAX_INLINE_KEYWORDS:
         return _hits_by_scan(texts, first_keywords)
     return _hits_by_join(texts, listed.distinct())
 
@@ -48,15 +46,14 @@ def _listed(keywords: DataFrame) -> DataFrame:
 
 def _hits_by_scan(texts: DataFrame, keywords: list[Row]) -> DataFrame:
     """Try every keyword on every text, without a shuffle."""
-    by_list = defaultdict(set)
-    for list_name, keyword in keywords:
-        by_list[list_name].add(keyword)
-    as_json = json.dumps({name: sorted(words) for name, words in by_list.items()})
-    found = "transform_values(lists, (name, words) -> filter(words, word -> contains(text, word)))"
+    tests = defaultdict(list)
+    for list_name, keyword in sorted(set(keywords)):
+        tests[list_name].append(f"IF(contains(text, {quoted(keyword)}), {quoted(keyword)}, NULL)")
+    lists = ", ".join(f"{quoted(name)}, array({', '.join(found)})" for name, found in tests.items())
     return (
-        texts.withColumn("lists", F.from_json(F.lit(as_json), "map<string, array<string>>"))
-        .selectExpr("record_id", "filename", f"explode({found}) AS (list_name, hits)")
-        .where("size(hits) > 0")
+        texts.selectExpr("record_id", "filename", f"stack({len(tests)}, {lists}) AS (list_name, found)")
+        .where("array_max(found) IS NOT NULL")
+        .selectExpr("record_id", "filename", "list_name", "array_compact(found) AS hits")
     )
 
 

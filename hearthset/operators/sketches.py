@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from hearthset.functions.sql import exprs
 from hearthset.functions.times import utc_day
+from hearthset.operators.bloom import ask_filter, build_filter
 
 # 2 ** 14 HyperLogLog registers: 8 KB per summary, with a standard error of 0.8%.
 HLL_BITS = 14
@@ -13,8 +14,7 @@ HLL_BITS = 14
 # Quantiles are off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
 
-# A block of the seen filter is eight 64-bit words and its number, which makes 3 bytes per URL.
-WORDS_PER_BLOCK = 8
+# A block of the seen filter has 72 bytes. That makes 3 per URL, and errs on under 0.1% of unseen URLs.
 URLS_PER_BLOCK = 24
 
 
@@ -70,28 +70,13 @@ def frequent_urls(offers: DataFrame, min_share: float) -> DataFrame:
 
 
 def build_seen_filter(urls: DataFrame) -> DataFrame:
-    """A split-block Bloom filter of the ``url`` column, as a table of blocks.
-
-    A URL sets one bit in each word of one block. The filter is thus built by an aggregation and
-    asked by a join, and never has to fit on one machine. It errs on under 0.1% of unseen URLs.
-    """
-    n_urls = urls.selectExpr(f"hll_sketch_estimate(hll_sketch_agg(xxhash64(url), {HLL_BITS}))").first()[0]
+    """A Bloom filter of the ``url`` column, sized by an estimate of their number so that no URL is shuffled."""
+    n_urls = urls.selectExpr("approx_count_distinct(url, 0.05)").first()[0]
     n_blocks = n_urls // URLS_PER_BLOCK + 1
-    words = exprs(*(f"bit_or({_bit(word)}) AS word_{word}" for word in range(WORDS_PER_BLOCK)))
-    return _placed(urls, n_blocks).groupBy("block").agg(*words).selectExpr("*", f"{n_blocks}L AS n_blocks")
+    return build_filter(urls, ["url"], n_blocks).selectExpr("*", f"{n_blocks}L AS n_blocks")
 
 
 def ask_seen_filter(urls: DataFrame, seen_filter: DataFrame) -> DataFrame:
     """Each distinct ``url`` with ``maybe_seen``, which is false only for URLs that are not in the filter."""
     any_block = seen_filter.select("n_blocks").first()
-    placed = _placed(urls.select("url").distinct(), any_block.n_blocks if any_block else 1)
-    all_set = " AND ".join(f"(word_{word} & {_bit(word)}) != 0" for word in range(WORDS_PER_BLOCK))
-    return placed.join(seen_filter, "block", "left").selectExpr("url", f"({all_set}) IS TRUE AS maybe_seen")
-
-
-def _placed(urls: DataFrame, n_blocks: int) -> DataFrame:
-    return urls.selectExpr("url", f"pmod(xxhash64(url), {n_blocks}L) AS block", "xxhash64(url, 1) AS pattern")
-
-
-def _bit(word: int) -> str:
-    return f"shiftleft(1L, int(shiftright(pattern, {6 * word}) & 63))"
+    return ask_filter(urls.select("url").distinct(), ["url"], seen_filter, any_block.n_blocks if any_block else 1)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from hearthset.functions.pictures import picture_facts
+from hearthset.functions.pictures import picture_dimensions, picture_format
 from hearthset.functions.sql import exprs
 from hearthset.operators.joins import lookup
 from hearthset.workspace import materialize
@@ -36,7 +36,7 @@ class Limits:
         ]
         if self.aspect_range:
             lowest, highest = self.aspect_range
-            # format_number rounds the exact quotient half to even; '%.2f' would round half up.
+            # format_number takes exact halves to the even digit, where '%.2f' would take them up.
             message = "concat('Invalid aspect ratio: ', format_number(width / height, '0.00'))"
             rules.append((f"width / height NOT BETWEEN {lowest}D AND {highest}D", message))
         return rules
@@ -60,7 +60,9 @@ LOOSE = Limits(min_bytes=1024, min_width=300, min_height=300)
 
 def measure(files: DataFrame) -> DataFrame:
     """Add the size_bytes, format, width and height of each row's ``content``."""
-    return files.selectExpr("*", f"inline(array({picture_facts('content')}))")
+    size = "bigint(coalesce(length(content), 0)) AS size_bytes"
+    typed = files.selectExpr("*", size, f"{picture_format('content')} AS format")
+    return typed.selectExpr("*", f"inline(array({picture_dimensions('content', 'format')}))")
 
 
 def judge(fetches: DataFrame, limits: Limits) -> DataFrame:

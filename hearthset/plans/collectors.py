@@ -20,7 +20,7 @@ from hearthset.sources.api import faulty_answers, offered_photos, parse_answers
 from hearthset.sources.dataset import DatasetFolder
 from hearthset.sources.pages import PHOTOS_PER_PAGE, gallery_photos, listing_photos, search_links
 from hearthset.sources.tables import read_table
-from hearthset.workspace import cached, run_together
+from hearthset.workspace import cached, materialize, run_together
 
 API_FIELDS = (
     "filename",
@@ -37,8 +37,7 @@ API_FIELDS = (
 def collect(dataset: DatasetFolder, data_dir: str, name: str, records: DataFrame, limits: Limits) -> DataFrame:
     """Store the pictures of the wanted ``records`` as the collection ``name``; returns those accepted."""
     fetches = read_table(dataset.spark, data_dir, "image_fetches")
-    with cached(records):
-        dataset.store_pictures(name, match_downloads(records, fetches, limits))
+    dataset.store_pictures(name, match_downloads(materialize(records), fetches, limits))
     return dataset.images(name)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthset.functions.text import CAPTION, mentions_any
 from hearthset.operators import annotations, inventory, wanted
+from hearthset.operators.collecting import match_downloads, per_entry
 from hearthset.operators.dedup import last_per_key, not_yet_recorded
 from hearthset.operators.records import source_counts
 from hearthset.operators.validation import LOOSE, STRICT
@@ -18,8 +19,9 @@ from hearthset.sources.api import offered_photos, parse_answers
 from hearthset.sources.dataset import DatasetFolder
 from hearthset.sources.keyed_table import KeyedTable
 from hearthset.sources.metadata import write_csv, write_json
+from hearthset.sources.pages import gallery_photos
 from hearthset.sources.tables import as_records, read_table
-from hearthset.workspace import cached, counted, run_together
+from hearthset.workspace import cached, counted, materialize, run_together
 
 log = logging.getLogger(__name__)
 
@@ -49,18 +51,23 @@ def collect_catalog_sample(
 def collect_keyless_dataset(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Build one dataset from the sources that need no API key: sample list, gallery and TV list.
 
-    If a collector fails or the run is interrupted, the finished collectors' metadata is still
-    written before the error is passed on.
+    The collectors work out their records in turn and then share one pass over the downloads. If
+    one fails or is interrupted, the finished ones are still saved before the error is passed on.
     """
     dataset = DatasetFolder(spark, output_dir)
-    jobs = (collectors.collect_sample_list, collectors.collect_gallery_large_photos, collectors.collect_tv_list)
-    finished = []
+    lists = read_table(spark, data_dir, "url_lists")
+    finished = [materialize(wanted.from_sample_list(lists))]
     try:
-        for job in jobs:
-            finished.append(as_records(job(spark, data_dir, output_dir=dataset.root)))
+        photos = gallery_photos(read_table(spark, data_dir, "gallery_pages"))
+        finished.append(materialize(wanted.from_gallery(photos, large=True)))
+        finished.append(materialize(wanted.from_tv_list(lists)))
     finally:
-        if finished:
-            metadata = _publish_json(dataset, reduce(DataFrame.union, finished).select(*KEYLESS_FIELDS))
+        records = reduce(DataFrame.union, map(as_records, finished))
+        fetches = read_table(spark, data_dir, "image_fetches")
+        dataset.store_pictures("keyless", match_downloads(records, fetches, STRICT))
+        pictures = dataset.images("keyless").select(*KEYLESS_FIELDS)
+        tv_entries = per_entry(wanted.list_entries(lists, "tv"), pictures.where("has_tv")).select(*KEYLESS_FIELDS)
+        metadata = _publish_json(dataset, pictures.where("has_tv IS NULL").union(tv_entries))
     return metadata
 
 
@@ -99,7 +106,7 @@ def resume_api_collection(spark: SparkSession, data_dir: str, *, output_dir: str
     table.start_with(earlier)
     run = table.next_version()
     offered = wanted.from_apis(offered_photos(parse_answers(read_table(spark, data_dir, "api_responses"))))
-    missing = not_yet_recorded(offered, table.history())
+    missing = not_yet_recorded(materialize(offered), table.history())
     pictures = collectors.collect(dataset, data_dir, f"apis_run_{run}", missing, LOOSE)
     table.commit(as_records(pictures.select(*collectors.API_FIELDS)), run)
     return table.history().where("version > 0").select(*collectors.API_FIELDS)

@@ -56,7 +56,7 @@ def store_accepted_images(spark: SparkSession, data_dir: str, *, output_dir: str
     with cached(_strict_verdicts(fetches)) as verdicts, cached(surviving_files(verdicts)) as files:
         stored, _ = run_together(
             spark,
-            lambda: dataset.save("images", with_content(files, fetches)),
+            lambda: dataset.save("image_store", with_content(files, fetches)),
             lambda: dataset.save("rejected_downloads", verdicts.where("NOT is_valid").drop("is_valid")),
         )
     return stored.selectExpr(

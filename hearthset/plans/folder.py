@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthset.operators.dedup import last_per_key
 from hearthset.operators.inventory import (
     COUNTED_EXTENSIONS,
     current_images,
@@ -12,7 +13,8 @@ from hearthset.operators.inventory import (
     stats_by_source,
 )
 from hearthset.operators.validation import measure
-from hearthset.sources.folders import read_picture_files
+from hearthset.sources.dataset import DatasetFolder
+from hearthset.sources.folders import read_inventory, read_picture_files, write_picture_files
 from hearthset.sources.tables import read_table
 
 
@@ -32,6 +34,17 @@ def metadata_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(read_table(spark, data_dir, "photo_records"), files)
 
 
+def export_image_files(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Unpack a dataset's image store into plain files in its ``images`` folder, for labelling tools.
+
+    Where two URLs got one name, the later download is written. Returns the folder's statistics.
+    """
+    dataset = DatasetFolder(spark, dataset_dir)
+    pictures = dataset.images().select("filename", "content", "downloaded_at", "fetch_id")
+    write_picture_files(last_per_key(pictures, ["filename"], ["downloaded_at", "fetch_id"]), dataset.path("images"))
+    return stats_by_source(current_images(read_inventory(spark, dataset.path("images"))))
+
+
 def scan_image_folder(spark: SparkSession, folder: str, *, pattern: str = "*") -> DataFrame:
     """Size, real format and dimensions of each file in a folder of pictures; broken ones have no dimensions."""
     files = measure(read_picture_files(spark, folder, pattern))

@@ -9,6 +9,7 @@ from hearthset.sources.api import distinct_answers, faulty_answers, offered_phot
 from hearthset.sources.dataset import DatasetFolder
 from hearthset.sources.pages import PHOTOS_PER_PAGE, gallery_photos, listing_photos, search_links
 from hearthset.sources.tables import read_table
+from hearthset.workspace import materialize
 
 
 def gallery_image_candidates(
@@ -47,7 +48,8 @@ def download_queue(spark: SparkSession, data_dir: str, *, output_dir: str | None
 
     URLs whose attempts all failed stay queued.
     """
-    unrecorded = not_yet_recorded(offered_urls(spark, data_dir), read_table(spark, data_dir, "photo_records"), "url")
+    offered = materialize(offered_urls(spark, data_dir))
+    unrecorded = not_yet_recorded(offered, read_table(spark, data_dir, "photo_records"), "url")
     landed = read_table(spark, data_dir, "image_fetches").where("status < 400").select("url").distinct()
     queue = unrecorded.join(landed, "url", "anti").select("source", "url", "n_offers")
     return DatasetFolder(spark, output_dir).save("download_queue", queue)

@@ -16,8 +16,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthset.sources.tables import RECORD_SCHEMA, empty_frame
-from hearthset.workspace import counted, exists, new_folder
+from hearthset.sources.tables import RECORD_SCHEMA
+from hearthset.workspace import counted, empty_frame, exists, new_folder
 
 log = logging.getLogger(__name__)
 

@@ -6,8 +6,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthset.sources.tables import empty_frame
-from hearthset.workspace import exists, qualified
+from hearthset.workspace import empty_frame, exists, qualified
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 

@@ -7,6 +7,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable
 from functools import cache
+from http.client import IncompleteRead
 from typing import NamedTuple
 from urllib.parse import quote, quote_plus, urlsplit
 
@@ -32,7 +33,7 @@ class Response(NamedTuple):
 
 
 class NotSent(Exception):
-    """The request never reached a host. The message is safe to store."""
+    """No request can be sent to this host. The message is safe to store."""
 
 
 class ResponseTooLarge(OSError):
@@ -46,7 +47,7 @@ def http_get(url: str, timeout: float) -> Response:
     """GET a web address within ``timeout`` seconds. Error statuses are responses like any other."""
     address = quote(url.strip(), safe="%/:=&?#+!$,;'@()*[]")
     if urlsplit(address).scheme not in ("http", "https"):
-        raise NotSent("not a web address")
+        raise ValueError("not a web address")
     deadline = time.monotonic() + timeout
     try:
         reply = _opener().open(address, timeout=timeout)
@@ -78,7 +79,18 @@ def get_with_key(transport: Transport, source: str, url: str, timeout: float) ->
 
 @cache
 def _opener() -> urllib.request.OpenerDirector:
-    opener = urllib.request.build_opener()
+    """An opener for HTTP and HTTPS alone, so that no redirect can lead to another kind of resource."""
+    opener = urllib.request.OpenerDirector()
+    for handler in (
+        urllib.request.ProxyHandler,
+        urllib.request.HTTPHandler,
+        urllib.request.HTTPSHandler,
+        urllib.request.HTTPRedirectHandler,
+        urllib.request.HTTPErrorProcessor,
+        urllib.request.HTTPDefaultErrorHandler,
+        urllib.request.UnknownHandler,
+    ):
+        opener.add_handler(handler())
     opener.addheaders = [("User-Agent", f"hearthset/{__version__}")]
     return opener
 
@@ -92,4 +104,6 @@ def _read_body(reply, deadline: float) -> bytes:
             raise ResponseTooLarge
         if time.monotonic() > deadline:
             raise TimeoutError
+    if reply.length:
+        raise IncompleteRead(bytes(content), reply.length)
     return bytes(content)

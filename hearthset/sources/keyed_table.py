@@ -9,8 +9,7 @@ from pyspark.sql.types import StructType
 
 from hearthset.operators.dedup import last_per_key
 from hearthset.operators.joins import narrow
-from hearthset.sources.tables import empty_frame
-from hearthset.workspace import cached, matching_paths
+from hearthset.workspace import cached, empty_frame, matching_paths
 
 
 @dataclass(frozen=True)

@@ -7,15 +7,15 @@ from pyspark.sql.types import ArrayType, StructType
 
 from hearthset.functions.documents import csv_cells, csv_records, whole_json
 from hearthset.functions.sql import once, quoted_list
-from hearthset.sources.tables import RECORD_FIELDS, RECORD_SCHEMA, empty_frame
-from hearthset.workspace import counted, exists
+from hearthset.sources.tables import RECORD_FIELDS, RECORD_SCHEMA
+from hearthset.workspace import counted, empty_frame, exists
 
 log = logging.getLogger(__name__)
 
 # A CSV file with quoted line breaks cannot be split, so each is kept to the size of one task.
 ROWS_PER_CSV_FILE = 500_000
 
-_RFC_4180 = {"header": True, "escape": '"', "lineSep": "\n"}
+_RFC_4180 = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 _INCOMPLETE = "coalesce(filename, '') = '' OR coalesce(source_url, '') = ''"
 _CELL_PATTERNS = {
     "boolean": r"(?i)^(?:true|false)\z",

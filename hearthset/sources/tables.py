@@ -1,8 +1,11 @@
 """The landed input tables, each a Parquet file or folder ``<data_dir>/<name>.parquet``."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthset.workspace import exists
+from hearthset.sources.folders import read_documents, read_inventory
+from hearthset.workspace import empty_frame, exists
 
 # The fields of a metadata record. Each collector fills the first three and some of the others.
 RECORD_FIELDS = {
@@ -42,6 +45,13 @@ SCHEMAS = {
     "filter_keywords": "keyword_id bigint, list_name string, keyword string",
 }
 
+# Tables that can also be given as a folder of plain files in ``data_dir``, and how to read that.
+PLAIN_FOLDERS = {
+    "catalog_files": ("catalog_files", read_documents),
+    "metadata_files": ("metadata_files", read_documents),
+    "stored_files": ("images", read_inventory),
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table called ``name`` lies."""
@@ -49,8 +59,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, missing_ok: bool = False) -> DataFrame:
-    """Read a table with its declared schema; with ``missing_ok`` an absent one is empty."""
+    """Read a table with its declared schema, or else the folder of plain files that stands for it.
+
+    If neither is there, that is an error unless ``missing_ok``, which gives no rows.
+    """
     path = table_path(data_dir, name)
+    if name in PLAIN_FOLDERS and not exists(spark, path):
+        folder, read_folder = PLAIN_FOLDERS[name]
+        if exists(spark, f"{data_dir}/{folder}"):
+            return read_folder(spark, f"{data_dir}/{folder}")
     if missing_ok and not exists(spark, path):
         return empty_frame(spark, SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(path)
@@ -67,15 +84,12 @@ def stream_table(
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
-def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
-    """A frame without rows. The limit lets the optimizer know, so that joins with it vanish."""
-    return spark.createDataFrame([], schema).limit(0)
+def record_columns(present: Collection[str], **computed: str) -> list[str]:
+    """Select items for all record fields in their declared order; null unless ``present`` or ``computed``."""
+    values = {name: name if name in present else f"CAST(NULL AS {kind})" for name, kind in RECORD_FIELDS.items()}
+    return [f"{value} AS {name}" for name, value in (values | computed).items()]
 
 
-def as_records(frame: DataFrame, *extra: str) -> DataFrame:
-    """The frame's record fields in their declared order, null where it has none, then ``extra``."""
-    present = set(frame.columns)
-    fields = [
-        name if name in present else f"CAST(NULL AS {kind}) AS {name}" for name, kind in RECORD_FIELDS.items()
-    ]
-    return frame.selectExpr(*fields, *extra)
+def as_records(frame: DataFrame) -> DataFrame:
+    """The frame's rows in the record schema, whichever of its fields they have."""
+    return frame.selectExpr(*record_columns(frame.columns))

@@ -13,6 +13,7 @@ from hearthset.sources.keyed_table import KeyedTable
 from hearthset.sources.tables import read_table, stream_table
 from hearthset.streaming.dedup import MAX_DELAY, first_sightings, once_per_horizon, without_redeliveries
 from hearthset.streaming.runner import append_to_table, for_each_batch
+from hearthset.workspace import cached
 
 
 def stream_first_seen_urls(
@@ -77,9 +78,9 @@ def stream_new_images(
     table = KeyedTable(spark, dataset.path("new_images"), accepted.schema, picture)
 
     def upsert(batch: DataFrame, _: int) -> None:
-        earliest = first_per_key(batch, picture, FETCH_ORDER)
-        new = not_yet_recorded(earliest, read_table(spark, data_dir, "photo_records"))
-        table.upsert(new, FETCH_ORDER, keep_first=True)
+        with cached(first_per_key(batch, picture, FETCH_ORDER)) as earliest:
+            new = not_yet_recorded(earliest, read_table(spark, data_dir, "photo_records"))
+            table.upsert(new, FETCH_ORDER, keep_first=True)
 
     for_each_batch(accepted, dataset, "new_images", upsert)
     return table.current().selectExpr(

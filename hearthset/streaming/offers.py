@@ -13,6 +13,7 @@ from hearthset.sources.pages import gallery_photos
 from hearthset.sources.tables import read_table, stream_table
 from hearthset.streaming.dedup import first_sightings, without_redeliveries
 from hearthset.streaming.runner import append_to_table, for_each_batch
+from hearthset.workspace import cached
 
 
 def stream_gallery_queue(
@@ -27,7 +28,8 @@ def stream_gallery_queue(
 
     def enqueue(batch: DataFrame, batch_id: int) -> None:
         kept = read_table(spark, data_dir, "photo_records").where("source = 'pexels'")
-        queue.commit(not_yet_recorded(batch, kept, "url"), batch_id)
+        with cached(batch):
+            queue.commit(not_yet_recorded(batch, kept, "url"), batch_id)
 
     for_each_batch(requests, dataset, "gallery_queue", enqueue)
     return queue.history().select("url", "page_id")

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,6 +55,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A frame without rows. The limit lets the optimizer know, so that joins with it vanish."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` into a scratch table and read it from there.
 

@@ -23,6 +23,7 @@ FIELDS = (
     "filename source_url source category has_tv search_term unsplash_id description flickr_id title "
     "property_url coco_id downloaded_at"
 ).split()
+CATALOG_ARRAYS = ("images", "annotations", "categories")
 APIS = ("unsplash", "flickr")
 INTERIOR = ("living", "room", "interior", "kitchen")
 
@@ -98,10 +99,10 @@ def strict_message(fetch):
         return "Unsupported format: webp"
     if fetch.width is None:
         return "Invalid image format"
+    sides, ratio = f"{fetch.width}x{fetch.height}", fetch.width / fetch.height
     if fetch.width >= 400 and fetch.height >= 300:
-        ratio = fetch.width / fetch.height
-        return f"Valid image: {fetch.width}x{fetch.height}" if 0.3 <= ratio <= 3 else f"Invalid aspect ratio: {ratio:.2f}"
-    return f"Image too small: {fetch.width}x{fetch.height}"
+        return f"Valid image: {sides}" if 0.3 <= ratio <= 3 else f"Invalid aspect ratio: {ratio:.2f}"
+    return f"Image too small: {sides}"
 
 
 def start_tags(html, name):
@@ -426,7 +427,7 @@ class BruteForce:
         catalog = SimpleNamespace(images=[], names=set(), boxes=[])
         for file in self._table("catalog_files", "file_id"):
             body = loaded(file.body, dict)
-            images, boxes, categories = (member(body, key, list) or [] for key in ("images", "annotations", "categories"))
+            images, boxes, categories = (member(body, key, list) or [] for key in CATALOG_ARRAYS)
             entries = [(file.file_id, *entry) for entry in enumerate(images) if member(entry[1], "id", int) is not None]
             names = {(member(c, "id", int), c["name"]) for c in categories if member(c, "name", str) is not None}
             listed = {image["id"] for *_, image in entries}
@@ -492,7 +493,8 @@ class BruteForce:
                 yield e.entry_id, *record
 
     def collect_tv_category(self):
-        urls = {image_id: self.catalog.last_entry[image_id].get("coco_url") for image_id in sorted(self.catalog.tv)[:50]}
+        lowest = sorted(self.catalog.tv)[:50]
+        urls = {image_id: self.catalog.last_entry[image_id].get("coco_url") for image_id in lowest}
         return self._strictly_kept(("coco_tv", url, "coco", image_id, "tv") for image_id, url in urls.items() if url)
 
     def retry_with_later_ordinal(self):
@@ -596,7 +598,8 @@ class BruteForce:
                     yield file.file_id, pos, *values
 
     def read_metadata_csv(self):
-        readers = {"has_tv": lambda cell: {"true": True, "false": False}[cell.lower()], "coco_id": int, "downloaded_at": float}
+        truths = {"true": True, "false": False}
+        readers = {"has_tv": lambda cell: truths[cell.lower()], "coco_id": int, "downloaded_at": float}
         for file in self._delivered(".csv"):
             header, *lines = list(csv.reader(io.StringIO(file.body, newline=""))) or [[]]
             for line in lines:
@@ -756,7 +759,8 @@ class BruteForce:
 
     def stream_validate_images(self):
         for f in self.fetches:
-            yield f.fetch_id, "accepted" if f.strict else "rejected", f.message, path_name(*f.pair) if f.strict else None
+            destination, filename = ("accepted", path_name(*f.pair)) if f.strict else ("rejected", None)
+            yield f.fetch_id, destination, f.message, filename
 
     def stream_new_images(self):
         new = firsts((f for f in self.fetches if f.loose and f.pair not in self.recorded), lambda f: f.pair)

@@ -100,7 +100,8 @@ def _gallery_pages():
         <img class="photo-item" src="http://g.example/cut"""
     crowded = '<img class="photo-item">' + "".join(img("photo-item", f"http://g.example/n{n}") for n in range(12))
     promoted = img("photo-item", f"{PROMOTED}?w=800&h=600") + img("photo-item", "http://g.example/t?w=280&h=390")
-    pages = [(9, "tv / wall", tricky), (5, " two  words", promoted), (5, "again", crowded), (1, "x", None), (2, "y", "")]
+    pages = [(9, "tv / wall", tricky), (5, " two  words", promoted), (5, "again", crowded)]
+    pages += [(1, "x", None), (2, "y", "")]
     return [(n, term_id, term, "http://g.example/", html, at(n)) for n, (term_id, term, html) in enumerate(pages, 1)]
 
 
@@ -108,8 +109,9 @@ def _listing_pages():
     results = f"{HOMES}/homes/town/1_p/?q=/a/b"
     links = ["", "../../../homedetails/b/", "//www.homes.example/homedetails/a/", "/HomeDetails/x/", home("a")]
     links += ["/homedetails/../agents/", "./../../../../homedetails/gone/?a=1&amp;b=../2#top", "/homedetails/empty/"]
+    look_alike = '<a data-test="property-card-links" href="/homedetails/z/">'
     pages = [
-        ("search", 4, 1, results, "".join(map(card, links)) + '<a data-test="property-card-links" href="/homedetails/z/">'),
+        ("search", 4, 1, results, "".join(map(card, links)) + look_alike),
         ("search", 8, 1, results, card(home("a"))),
         ("search", 8, 2, results, None),
         ("search", None, None, results, card(home("chain-0"))),
@@ -127,7 +129,8 @@ def _listing_pages():
 
 
 def _api_responses():
-    bad_elements = [None, 5, [stock_photo("nested")], {"id": "x"}, {"id": "y", "urls": "text"}, {"urls": {"regular": "u"}}]
+    bad_elements = [None, 5, [stock_photo("nested")], {"id": "x"}]
+    bad_elements += [{"id": "y", "urls": "text"}, {"urls": {"regular": "u"}}]
     captioned = [stock_photo(f"t{n}", text) for n, text in enumerate(AWKWARD_TEXTS)]
     album = album_body(
         {"id": 70000000000000000001, "title": "TV wall", "url_b": "http://u.example/a", "url_c": "http://u.example/b"},
@@ -181,13 +184,15 @@ def _catalog_files():
         "categories": [{"id": 1, "name": "sofa"}, {"id": 2, "name": "tv"}],
     }
     cut_off = json.dumps({"images": [image(77)], "annotations": boxes((77, 1))})[:-2]
-    bodies = [json.dumps(first), json.dumps(second, indent=2), cut_off, json.dumps({"images": [image(8)]}), "{}", "", "[]"]
+    bodies = [json.dumps(first), json.dumps(second, indent=2), cut_off, json.dumps({"images": [image(8)]})]
+    bodies += ["{}", "", "[]"]
     return [(file_id, f"catalog/{file_id}.json", body) for file_id, body in enumerate(bodies, 1)]
 
 
 def _image_fetches():
     preview = jpeg_segment(0xE1, b"Exif\0\0" + jpeg(160, 120, 300))
-    sides = [(400, 300), (399, 300), (400, 299), (299, 300), (1200, 400), (1201, 400), (1250, 400), (450, 1500), (400, 1334)]
+    sides = [(400, 300), (399, 300), (400, 299), (299, 300)]
+    sides += [(1200, 400), (1201, 400), (1250, 400), (450, 1500), (400, 1334)]
     contents = [None, b"", b"<html>" * 1000, GOOD[:-1], png(800, 600)[:-1], b"RIFF\0\0\0\0WEBP" * 500, b"GIF89a" * 1000]
     contents += [jpeg(800, 600, size) for size in (1023, 1024, 4999, 5000)] + [png(*pair) for pair in sides]
     contents += [jpeg(900, 700, before_frame=preview, frame_marker=0xC2), GOOD + b"trailer"]

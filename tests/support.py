@@ -36,7 +36,8 @@ def arrow_table(schema, rows):
     """An Arrow table from dicts, whose missing keys are null, or from tuples."""
     columns = [column.split() for column in schema.split(",")]
     fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark, schema, rows):
