@@ -19,7 +19,7 @@ _SCRIPT_OR_STYLE = rf"(script|style)(?=[\s/>]){_TAG_BODY}.*?(?:</\1(?=[\s/>])|\z
 _ENTITIES = {
     name: text for name, text in html5.items() if name.rstrip(";") in name2codepoint or text.isascii()
 }
-_ENTITY = r"&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z][A-Za-z0-9]*+(?:;|(?!=)))"
+_ENTITY_TAIL = r"(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z][A-Za-z0-9]*+(?:;|(?!=)))"
 
 
 def tags(html: str, name: str) -> str:
@@ -49,9 +49,9 @@ def _decoded(text: str) -> str:
     character = r"""IF(code BETWEEN 1 AND 1114111 AND code NOT BETWEEN 55296 AND 57343,
         decode(unhex(concat('0000FEFF', lpad(hex(code), 8, '0'))), 'UTF-32'), '\uFFFD')"""
     piecewise = f"""array_join(transform(
-        regexp_extract_all({text}, '{_ENTITY}|&|[^&]++', 0),
+        regexp_extract_all({text}, '&{_ENTITY_TAIL}?|[^&]++', 0),
         piece -> CASE
             WHEN startswith(piece, '&#') THEN {let('code', code, character)}
             WHEN startswith(piece, '&') THEN coalesce({names}[substring(piece, 2)], piece)
             ELSE piece END), '')"""
-    return f"IF({text} RLIKE '(?!&amp;){_ENTITY}', {piecewise}, replace({text}, '&amp;', '&'))"
+    return f"IF({text} RLIKE '&(?!amp;){_ENTITY_TAIL}', {piecewise}, replace({text}, '&amp;', '&'))"

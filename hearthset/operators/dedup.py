@@ -37,3 +37,8 @@ def not_yet_recorded(rows: DataFrame, records: DataFrame, url: str = "source_url
     """
     seen = narrow(records.selectExpr("source", f"source_url AS {url}"), rows, ["source", url])
     return rows.join(seen.distinct(), ["source", url], "anti")
+
+
+def not_yet_downloaded(rows: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The rows whose ``url`` no attempt of any collector has brought in."""
+    return rows.join(fetches.where("status < 400").select("url").distinct(), "url", "anti")

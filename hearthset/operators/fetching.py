@@ -16,15 +16,18 @@ from http.client import HTTPException, InvalidURL
 from itertools import islice
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+import hearthset
 from hearthset.functions.sql import exprs
 from hearthset.functions.urls import url_host
 from hearthset.operators.joins import lookup
 from hearthset.sources.http import NotSent, Response
+from hearthset.workspace import materialize
 
 RESULT_SCHEMA = "status int, content_type string, content binary, error string, fetched_at timestamp"
 
@@ -55,7 +58,7 @@ def fetch_all(
     Each action on the result sends the requests again, so write it before using it.
     """
     n_tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    with_host = requests.selectExpr("*", f"{url_host('url')} AS host")
+    with_host = materialize(requests.selectExpr("*", f"{url_host('url')} AS host"))
     n_lanes = f"least(ceil(count(*) / {politeness.requests_per_lane}), {n_tasks}) AS n_lanes"
     dealt = (
         lookup(with_host, with_host.groupBy("host").agg(*exprs(n_lanes)), ["host"])
@@ -71,6 +74,8 @@ def fetch_all(
         while rows := list(islice(results, _RESULTS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
+    # The sending code travels with the tasks, so executors need not have the package installed.
+    cloudpickle.register_pickle_by_value(hearthset)
     return dealt.mapInArrow(run, schema)
 
 

@@ -16,6 +16,8 @@ from hearthset.workspace import counted, materialize
 
 HOPS_PER_PASS = 6
 
+_MAX_SEPARATE_TABLES = 6
+
 
 def shortest_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Every ``node`` reachable from the nodes in ``starts``, with its least ``depth``; theirs is 1."""
@@ -31,6 +33,8 @@ def shortest_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
         if n_on_frontier() == 0:
             return reduce(DataFrame.union, found)
         frontier = found[-1].where(f"depth = {last_depth}")
+        if len(found) >= _MAX_SEPARATE_TABLES:
+            found = [materialize(reduce(DataFrame.union, found))]
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:

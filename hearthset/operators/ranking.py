@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from hearthset.functions.sql import exprs
+from hearthset.workspace import materialize
 
 # Samples up to this size are a top-k; larger ones are numbered across the cluster.
 MAX_TOP_ROWS = 100_000
 
-_RANKS_PER_PIECE = 1_000_000
-
 
 def with_row_number(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: str, name: str
@@ -29,29 +28,37 @@ def with_row_number(
         .selectExpr(*pieces, f"sum(n) OVER ({within_keys} ORDER BY piece) - n AS n_before")
     )
     place = f"row_number() OVER (PARTITION BY {', '.join(pieces)} ORDER BY {', '.join(order)})"
-    return bucketed.join(offsets, pieces).selectExpr(*rows.columns, f"n_before + {place} AS {name}")
+    # The offsets may sit in a single task, so the rows must not be broadcast to them.
+    placed = bucketed.join(offsets.hint("shuffle_hash"), pieces)
+    return placed.selectExpr(*rows.columns, f"n_before + {place} AS {name}")
 
 
-def _lot(key: str, seed: int) -> str:
-    return f"md5(concat('{seed}:', {key}))"
+def draw(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
+    """A sample without replacement, numbered by ``sample_rank``.
 
+    The random order depends only on ``seed`` and the rows' unique ``key``.
+    """
+    lots = _with_lots(rows, key, seed)
+    if size > MAX_TOP_ROWS:
+        return _ranked(materialize(lots), key).where(f"sample_rank <= {size}")
+    rank = f"bigint(row_number() OVER (ORDER BY lot, {key})) AS sample_rank"
+    return lots.orderBy("lot", key).limit(size).selectExpr(*rows.columns, rank)
 
-def shuffled(rows: DataFrame, key: str, seed: int, name: str = "sample_rank") -> DataFrame:
-    """Number all rows in a random order that depends only on ``seed`` and their unique ``key``."""
-    return with_row_number(rows, [], [_lot(key, seed), key], f"left({_lot(key, seed)}, 4)", name)
 
+def draw_until(rows: DataFrame, eligible: DataFrame, key: str, quota: int, seed: int) -> DataFrame:
+    """Draw ``rows`` until ``quota`` of the ``eligible`` among them are out; returns those with their ranks.
 
-def draw(rows: DataFrame, key: str, size: int, seed: int, name: str = "sample_rank") -> DataFrame:
-    """The first ``size`` rows in the order of ``shuffled``: a sample without replacement."""
-    if size > MAX_TOP_ROWS:
-        return shuffled(rows, key, seed, name).where(f"{name} <= {size}")
-    drawn = rows.selectExpr("*", f"{_lot(key, seed)} AS lot").orderBy("lot", key).limit(size)
-    return drawn.selectExpr(*rows.columns, f"bigint(row_number() OVER (ORDER BY lot, {key})) AS {name}")
+    The winners are found first, so that only the rows drawn before the last one need a rank.
+    """
+    winners = materialize(draw(eligible.select(key), key, quota, seed).select(key))
+    last_lot = _with_lots(winners, key, seed).selectExpr("coalesce(max(lot), '')").first()[0]
+    drawn = _with_lots(rows, key, seed).where(f"lot <= '{last_lot}'")
+    return _ranked(drawn, key).join(winners, key, "semi")
+
+
+def _with_lots(rows: DataFrame, key: str, seed: int) -> DataFrame:
+    return rows.selectExpr("*", f"md5(concat('{seed}:', {key})) AS lot")
 
 
-def lowest_ranks(rows: DataFrame, rank: str, size: int) -> DataFrame:
-    """The ``size`` rows with the lowest values of the unique integer column ``rank``."""
-    if size <= MAX_TOP_ROWS:
-        return rows.orderBy(rank).limit(size)
-    numbered = with_row_number(rows, [], [rank], f"{rank} div {_RANKS_PER_PIECE}", "place")
-    return numbered.where(f"place <= {size}").drop("place")
+def _ranked(lots: DataFrame, key: str) -> DataFrame:
+    return with_row_number(lots, [], ["lot", key], "left(lot, 4)", "sample_rank").drop("lot")

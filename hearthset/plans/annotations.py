@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthset.operators import annotations
 from hearthset.sources.dataset import DatasetFolder
 from hearthset.sources.keyed_table import KeyedTable
-from hearthset.sources.metadata import write_csv
 from hearthset.sources.tables import read_table
 from hearthset.workspace import run_together
 
@@ -17,8 +16,8 @@ def annotation_sheet(spark: SparkSession, data_dir: str, *, output_dir: str | No
     to_label = annotations.blank_rows(annotations.unlabelled_files(records, rows))
     sheet, _ = run_together(
         spark,
-        lambda: write_csv(to_label, dataset.path("annotations/sheet")),
-        lambda: write_csv(annotations.template(spark), dataset.path("annotations/template")),
+        lambda: dataset.save_csv("annotations/sheet", to_label),
+        lambda: dataset.save_csv("annotations/template", annotations.template(spark)),
     )
     return sheet.fillna("")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthset.functions.sql import quoted
 from hearthset.operators.joins import lookup
-from hearthset.operators.ranking import draw, lowest_ranks, shuffled
+from hearthset.operators.ranking import draw, draw_until
 from hearthset.operators.validation import url_outcomes
 from hearthset.sites import SITES, Sites
 from hearthset.sources.catalog import boxes_per_image, category_counts, image_ids, image_url, parse_catalog
@@ -60,11 +60,12 @@ def catalog_fill_quota(
 
     Unlike a plain sample, this makes up for rejected and missing downloads.
     """
-    ranked = shuffled(image_ids(read_table(spark, data_dir, "catalog_files")), "image_id", seed)
+    ids = materialize(image_ids(read_table(spark, data_dir, "catalog_files")))
+    images = ids.selectExpr("image_id", f"{image_url('image_id', sites)} AS url")
     fetches = read_table(spark, data_dir, "image_fetches").where(f"startswith(url, {quoted(sites.catalog_images)})")
-    valid_urls = url_outcomes(fetches).where("passes_strict").selectExpr("url AS source_url")
-    accepted = ranked.selectExpr("*", f"{image_url('image_id', sites)} AS source_url").join(valid_urls, "source_url")
-    return lowest_ranks(accepted.select("image_id", "sample_rank", "source_url"), "sample_rank", quota)
+    accepted = images.join(url_outcomes(fetches).where("passes_strict"), "url", "semi")
+    drawn = draw_until(images, accepted, "image_id", quota, seed)
+    return drawn.selectExpr("image_id", "sample_rank", "url AS source_url")
 
 
 def catalog_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,8 +37,7 @@ API_FIELDS = (
 def collect(dataset: DatasetFolder, data_dir: str, name: str, records: DataFrame, limits: Limits) -> DataFrame:
     """Store the pictures of the wanted ``records`` as the collection ``name``; returns those accepted."""
     fetches = read_table(dataset.spark, data_dir, "image_fetches")
-    dataset.store_pictures(name, match_downloads(materialize(records), fetches, limits))
-    return dataset.images(name)
+    return dataset.store_pictures(name, match_downloads(materialize(records), fetches, limits))
 
 
 def collect_sample_list(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

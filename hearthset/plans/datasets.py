@@ -18,7 +18,6 @@ from hearthset.sites import SITES, Sites
 from hearthset.sources.api import offered_photos, parse_answers
 from hearthset.sources.dataset import DatasetFolder
 from hearthset.sources.keyed_table import KeyedTable
-from hearthset.sources.metadata import write_csv, write_json
 from hearthset.sources.pages import gallery_photos
 from hearthset.sources.tables import as_records, read_table
 from hearthset.workspace import cached, counted, materialize, run_together
@@ -64,8 +63,7 @@ def collect_keyless_dataset(spark: SparkSession, data_dir: str, *, output_dir: s
     finally:
         records = reduce(DataFrame.union, map(as_records, finished))
         fetches = read_table(spark, data_dir, "image_fetches")
-        dataset.store_pictures("keyless", match_downloads(records, fetches, STRICT))
-        pictures = dataset.images("keyless").select(*KEYLESS_FIELDS)
+        pictures = dataset.store_pictures("keyless", match_downloads(records, fetches, STRICT)).select(*KEYLESS_FIELDS)
         tv_entries = per_entry(wanted.list_entries(lists, "tv"), pictures.where("has_tv")).select(*KEYLESS_FIELDS)
         metadata = _publish_json(dataset, pictures.where("has_tv IS NULL").union(tv_entries))
     return metadata
@@ -87,8 +85,8 @@ def collect_api_dataset(spark: SparkSession, data_dir: str, *, output_dir: str |
     files = last_per_key(sizes, ["filename"], ["downloaded_at", "fetch_id"])
     metadata, *_ = run_together(
         spark,
-        lambda: write_csv(records, dataset.path("metadata/csv")),
-        lambda: write_csv(annotations.template(spark), dataset.path("annotations/template")),
+        lambda: dataset.save_csv("metadata/csv", records),
+        lambda: dataset.save_csv("annotations/template", annotations.template(spark)),
         lambda: dataset.report("folder_stats", inventory.stats_by_source(files)),
     )
     return metadata
@@ -130,7 +128,7 @@ def curate_dataset(
     files = inventory.current_images(writes, inventory.COUNTED_EXTENSIONS)
 
     def select_from_saved_metadata() -> tuple[int, int]:
-        saved = write_csv(records, dataset.path("metadata/csv"))
+        saved = dataset.save_csv("metadata/csv", records)
         captions, n_records = counted(saved.selectExpr("filename", f"{CAPTION} AS caption"))
         selected, n_selected = counted(captions.where(mentions_any("caption", keywords)).select("filename"))
         dataset.save("selected_files", selected)
@@ -140,7 +138,7 @@ def curate_dataset(
         spark,
         select_from_saved_metadata,
         lambda: dataset.report("folder_stats", inventory.stats_by_source(files)),
-        lambda: write_csv(annotations.template(spark), dataset.path("annotations/template")),
+        lambda: dataset.save_csv("annotations/template", annotations.template(spark)),
     )
     return sources.selectExpr(
         f"{n_records}L AS n_records",
@@ -154,7 +152,7 @@ def curate_dataset(
 def _publish_json(dataset: DatasetFolder, records: DataFrame) -> DataFrame:
     metadata, _ = run_together(
         dataset.spark,
-        lambda: write_json(records, dataset.path("metadata/json")),
+        lambda: dataset.save_json("metadata/json", records),
         lambda: dataset.report("counts_by_source", source_counts(records)),
     )
     return metadata

@@ -33,7 +33,7 @@ def image_filenames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_images_simple(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Judge each download by the strict limits, and write accepted and rejected ones apart with messages."""
-    verdicts = _strict_verdicts(read_table(spark, data_dir, "image_fetches"))
+    verdicts = _strict_verdicts(read_table(spark, data_dir, "image_fetches")).distinct()
     marked = verdicts.selectExpr("*", "IF(is_valid, 'accepted', 'rejected') AS outcome")
     stored = DatasetFolder(spark, output_dir).save("verdicts", marked, split_by="outcome")
     return stored.select("fetch_id", "is_valid", "message", "size_bytes", "width", "height")
@@ -57,7 +57,7 @@ def store_accepted_images(spark: SparkSession, data_dir: str, *, output_dir: str
         stored, _ = run_together(
             spark,
             lambda: dataset.save("image_store", with_content(files, fetches)),
-            lambda: dataset.save("rejected_downloads", verdicts.where("NOT is_valid").drop("is_valid")),
+            lambda: dataset.save("rejected_downloads", verdicts.where("NOT is_valid").drop("is_valid").distinct()),
         )
     return stored.selectExpr(
         "filename",
@@ -78,7 +78,8 @@ def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Downloads, URLs and bytes per collector and verdict, to see where bandwidth is wasted."""
     verdicts = _strict_verdicts(read_table(spark, data_dir, "image_fetches"))
     figures = exprs("count(*) AS n_fetches", "count(DISTINCT url) AS n_urls", "sum(size_bytes) AS total_bytes")
-    return verdicts.groupBy("source", *exprs("substring_index(message, ':', 1) AS reason")).agg(*figures)
+    reasons = verdicts.selectExpr("fetch_id", "source", "url", "size_bytes", "split_part(message, ':', 1) AS reason")
+    return reasons.distinct().groupBy("source", "reason").agg(*figures)
 
 
 def validation_profile_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,5 +125,5 @@ def fetch_errors_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _strict_verdicts(fetches: DataFrame) -> DataFrame:
-    """One row per download. Redelivered copies are dropped after judging, when the bytes are gone."""
-    return judge(fetches, STRICT).drop("content", "content_type", "landed_at").distinct()
+    """Judged rows without their bytes, from which redelivered copies are cheap to drop."""
+    return judge(fetches, STRICT).drop("content", "content_type", "landed_at")

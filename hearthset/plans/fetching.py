@@ -9,8 +9,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthset.functions.sql import exprs
+from hearthset.operators import wanted
+from hearthset.operators.dedup import not_yet_downloaded
 from hearthset.operators.fetching import Politeness, fetch_all
 from hearthset.operators.searches import api_requests, gallery_requests, unanswered
+from hearthset.plans.catalog import SAMPLE_SEED, SAMPLE_SIZE
+from hearthset.plans.offers import download_queue
 from hearthset.sites import SITES, Sites
 from hearthset.sources.api import parse_answers
 from hearthset.sources.dataset import DatasetFolder
@@ -32,13 +37,44 @@ def download_images(
     return download(queue, DatasetFolder(spark, output_dir).root, politeness, transport)
 
 
+def download_offered_images(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    politeness: Politeness = Politeness(),
+    sites: Sites = SITES,
+    transport: Transport = http_get,
+) -> DataFrame:
+    """Download what pages and API answers offer and the dataset still lacks: the ``download_queue``."""
+    landing_dir = DatasetFolder(spark, output_dir).root
+    queue = download_queue(spark, data_dir, output_dir=landing_dir, sites=sites)
+    return download(queue, landing_dir, politeness, transport)
+
+
+def download_catalog_sample(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    sample_size: int = SAMPLE_SIZE,
+    seed: int = SAMPLE_SEED,
+    politeness: Politeness = Politeness(pause_seconds=0.5),
+    sites: Sites = SITES,
+    transport: Transport = http_get,
+) -> DataFrame:
+    """Download the images that ``collect_catalog_sample`` wants for the same size and seed."""
+    sample = wanted.from_catalog_sample(read_table(spark, data_dir, "catalog_files"), sample_size, seed, sites)
+    queue = sample.selectExpr("source", "source_url AS url")
+    return download(queue, DatasetFolder(spark, output_dir).root, politeness, transport)
+
+
 def download(
     queue: DataFrame, landing_dir: str, politeness: Politeness = Politeness(), transport: Transport = http_get
 ) -> DataFrame:
     """Download any queue of source and url, each URL once, and return all attempts in ``landing_dir``."""
     landed = read_table(queue.sparkSession, landing_dir, "image_fetches", missing_ok=True)
-    done = landed.where("status < 400").select("url").distinct()
-    requests = queue.groupBy("url").agg({"source": "min"}).toDF("url", "source").join(done, "url", "anti")
+    requests = not_yet_downloaded(queue.groupBy("url").agg(*exprs("min(source) AS source")), landed)
     attempts = fetch_all(requests, lambda request, timeout: transport(request["url"], timeout), politeness)
     columns = ["xxhash64(url, fetched_at) AS fetch_id", "source", "url", "status", "content_type", "content"]
     return _land(attempts, columns, landing_dir, "image_fetches")

@@ -6,7 +6,7 @@ from hearthset.operators.dedup import last_per_key
 from hearthset.operators.records import name_collisions, shared_urls, source_counts, without_copies
 from hearthset.sources.dataset import DatasetFolder
 from hearthset.sources.keyed_table import KeyedTable
-from hearthset.sources.metadata import parse_csv_files, parse_files, parse_json_files, write_csv, write_json
+from hearthset.sources.metadata import parse_csv_files, parse_files, parse_json_files
 from hearthset.sources.tables import RECORD_FIELDS, read_table
 from hearthset.workspace import run_together
 
@@ -36,13 +36,13 @@ def union_metadata_files(spark: SparkSession, data_dir: str, *, output_dir: str
 def export_metadata_json(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Export all records as JSON lines and return them as read back, every value intact."""
     records = read_table(spark, data_dir, "photo_records").drop("run_id")
-    return write_json(records, DatasetFolder(spark, output_dir).path("metadata/json"))
+    return DatasetFolder(spark, output_dir).save_json("metadata/json", records)
 
 
 def export_metadata_csv(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Export all records as CSV for spreadsheets and return them as read back; '' becomes null."""
     records = read_table(spark, data_dir, "photo_records").drop("run_id")
-    return write_csv(records, DatasetFolder(spark, output_dir).path("metadata/csv"))
+    return DatasetFolder(spark, output_dir).save_csv("metadata/csv", records)
 
 
 def upsert_metadata(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthset.functions.sql import exprs
-from hearthset.operators.dedup import not_yet_recorded
+from hearthset.operators.dedup import not_yet_downloaded, not_yet_recorded
 from hearthset.sites import SITES, Sites
 from hearthset.sources.api import distinct_answers, faulty_answers, offered_photos, parse_answers
 from hearthset.sources.dataset import DatasetFolder
@@ -43,26 +43,29 @@ def api_response_quarantine(spark: SparkSession, data_dir: str, *, output_dir: s
     return problems.select("response_id", "pos", "source", "reason")
 
 
-def download_queue(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def download_queue(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, sites: Sites = SITES
+) -> DataFrame:
     """Write the offered URLs that their collector has not kept and nobody has downloaded yet.
 
-    URLs whose attempts all failed stay queued.
+    URLs whose attempts all failed stay queued. Tables that a young crawl lacks count as empty.
     """
-    offered = materialize(offered_urls(spark, data_dir))
-    unrecorded = not_yet_recorded(offered, read_table(spark, data_dir, "photo_records"), "url")
-    landed = read_table(spark, data_dir, "image_fetches").where("status < 400").select("url").distinct()
-    queue = unrecorded.join(landed, "url", "anti").select("source", "url", "n_offers")
+    records = read_table(spark, data_dir, "photo_records", missing_ok=True)
+    fetches = read_table(spark, data_dir, "image_fetches", missing_ok=True)
+    unrecorded = not_yet_recorded(materialize(offered_urls(spark, data_dir, sites=sites)), records, "url")
+    queue = not_yet_downloaded(unrecorded, fetches).select("source", "url", "n_offers")
     return DatasetFolder(spark, output_dir).save("download_queue", queue)
 
 
-def search_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source and url of every offer that a gallery or API search made."""
-    gallery = gallery_image_candidates(spark, data_dir).selectExpr("'pexels' AS source", "large_url AS url")
-    return gallery.union(api_photo_candidates(spark, data_dir).select("source", "url"))
+def search_offers(spark: SparkSession, data_dir: str, *, sites: Sites = SITES) -> DataFrame:
+    """The source and url of every offer that a gallery or API search has made so far."""
+    gallery = gallery_photos(read_table(spark, data_dir, "gallery_pages", missing_ok=True), sites=sites)
+    apis = offered_photos(distinct_answers(read_table(spark, data_dir, "api_responses", missing_ok=True)))
+    return gallery.selectExpr("'pexels' AS source", "large_url AS url").union(apis.select("source", "url"))
 
 
-def offered_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source and url that a search or a property page offered, with ``n_offers``."""
-    listings = listing_photo_candidates(spark, data_dir).selectExpr("'zillow' AS source", "url")
-    offers = search_offers(spark, data_dir).union(listings)
+def offered_urls(spark: SparkSession, data_dir: str, *, sites: Sites = SITES) -> DataFrame:
+    """Each source and url that a search or a property page has offered so far, with ``n_offers``."""
+    listings = listing_photos(read_table(spark, data_dir, "listing_pages", missing_ok=True))
+    offers = search_offers(spark, data_dir, sites=sites).union(listings.selectExpr("'zillow' AS source", "url"))
     return offers.groupBy("source", "url").agg(*exprs("count(*) AS n_offers"))

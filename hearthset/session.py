@@ -17,7 +17,13 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start or join a session. What the cluster or ``settings`` define wins over the defaults."""
     builder = SparkSession.builder.appName("hearthset").config(map=settings or {})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in SQL_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    set_defaults(spark, SQL_DEFAULTS)
     return spark
+
+
+def set_defaults(spark: SparkSession, defaults: dict[str, str]) -> list[str]:
+    """Apply those of ``defaults`` that nobody has set, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset

@@ -7,17 +7,19 @@
     metadata/                                      the records as JSON or CSV
     annotations/                                   template, sheet and labels
     quarantine/<name>/                             unusable input with its problems
-    reports/<name>/                                counts and statistics
+    reports/                                       counts and statistics
 
 A job replaces only the tables that it names below the folder, never the folder itself.
 """
 
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthset.sources.metadata import read_csv, read_json, write_csv, write_json
 from hearthset.sources.tables import RECORD_SCHEMA
-from hearthset.workspace import counted, empty_frame, exists, new_folder
+from hearthset.workspace import counted, empty_frame, exists, new_folder, write_text
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +44,22 @@ class DatasetFolder:
         log.info("wrote %s", self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
+    def save_json(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table of JSON lines, and report how many rows it has."""
+        self.report_figures(name, n_saved=write_json(rows, self.path(name)))
+        return read_json(self.spark, self.path(name), rows.schema)
+
+    def save_csv(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a CSV table, and report how many rows it has."""
+        self.report_figures(name, n_saved=write_csv(rows, self.path(name)))
+        return read_csv(self.spark, self.path(name), rows.schema)
+
+    def report_figures(self, subject: str, **figures: int) -> None:
+        """Log a few numbers and keep them in ``reports/<subject>.json``."""
+        text = json.dumps(figures)
+        log.info("%s in %s: %s", subject, self.root, text)
+        write_text(self.spark, self.path(f"reports/{subject}.json"), f"{text}\n")
+
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table of counts or statistics."""
         return self.save(f"reports/{name}", rows)
@@ -55,13 +73,13 @@ class DatasetFolder:
         marked = rows.selectExpr("*", "IF(problem IS NULL, 'loaded', 'quarantined') AS outcome")
         return self.save(name, marked, split_by="outcome").where("outcome = 'loaded'")
 
-    def store_pictures(self, collection: str, pictures: DataFrame) -> int:
-        """Replace one collection of the image store and its rejects; returns the number accepted."""
-        observed, n_accepted = counted(pictures, "outcome = 'accepted'")
-        path = self._pictures_path(collection)
-        observed.write.parquet(path, mode="overwrite", partitionBy="outcome")
-        log.info("%s: accepted %d pictures into %s", collection, n_accepted(), path)
-        return n_accepted()
+    def store_pictures(self, collection: str, pictures: DataFrame) -> DataFrame:
+        """Replace one collection's images and rejects, report their numbers and return the images."""
+        pictures, n_accepted = counted(pictures, "outcome = 'accepted'")
+        pictures, n_rejected = counted(pictures, "outcome = 'rejected'")
+        pictures.write.parquet(self._pictures_path(collection), mode="overwrite", partitionBy="outcome")
+        self.report_figures(collection, n_accepted=n_accepted(), n_rejected=n_rejected())
+        return self.images(collection)
 
     def images(self, collection: str | None = None) -> DataFrame:
         """The accepted pictures of one collection or of all. Bytes are read only if selected."""

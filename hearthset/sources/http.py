@@ -6,7 +6,7 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable
-from functools import cache
+from functools import cached_property
 from http.client import IncompleteRead
 from typing import NamedTuple
 from urllib.parse import quote, quote_plus, urlsplit
@@ -43,24 +43,50 @@ class ResponseTooLarge(OSError):
 Transport = Callable[[str, float], Response]
 
 
-def http_get(url: str, timeout: float) -> Response:
-    """GET a web address within ``timeout`` seconds. Error statuses are responses like any other."""
-    address = quote(url.strip(), safe="%/:=&?#+!$,;'@()*[]")
-    if urlsplit(address).scheme not in ("http", "https"):
-        raise ValueError("not a web address")
-    deadline = time.monotonic() + timeout
-    try:
-        reply = _opener().open(address, timeout=timeout)
-    except urllib.error.HTTPError as error_reply:
-        reply = error_reply
-    except urllib.error.URLError as error:
-        if isinstance(error.reason, socket.gaierror):
-            raise NotSent("unknown host") from None
-        raise
-    with reply:
-        wait = reply.headers.get("Retry-After", "")
-        content = _read_body(reply, deadline)
-        return Response(reply.status, reply.headers["Content-Type"], content, int(wait) if wait.isdecimal() else 0)
+class WebTransport:
+    """Sends GET requests. Error statuses are responses like any other."""
+
+    def __call__(self, url: str, timeout: float) -> Response:
+        address = quote(url.strip(), safe="%/:=&?#+!$,;'@()*[]")
+        if urlsplit(address).scheme not in ("http", "https"):
+            raise ValueError("not a web address")
+        deadline = time.monotonic() + timeout
+        try:
+            reply = self._opener.open(address, timeout=timeout)
+        except urllib.error.HTTPError as error_reply:
+            reply = error_reply
+        except urllib.error.URLError as error:
+            if isinstance(error.reason, socket.gaierror):
+                raise NotSent("unknown host") from None
+            raise
+        with reply:
+            asked = reply.headers.get("Retry-After", "")
+            retry_after = int(asked) if asked.isdecimal() else 0
+            return Response(reply.status, reply.headers["Content-Type"], _read_body(reply, deadline), retry_after)
+
+    def __reduce__(self):
+        """Tasks build their own opener, since its TLS context cannot be sent to them."""
+        return type(self), ()
+
+    @cached_property
+    def _opener(self) -> urllib.request.OpenerDirector:
+        """An opener for HTTP and HTTPS alone, so that no redirect can lead to another kind of resource."""
+        opener = urllib.request.OpenerDirector()
+        for handler in (
+            urllib.request.ProxyHandler,
+            urllib.request.HTTPHandler,
+            urllib.request.HTTPSHandler,
+            urllib.request.HTTPRedirectHandler,
+            urllib.request.HTTPErrorProcessor,
+            urllib.request.HTTPDefaultErrorHandler,
+            urllib.request.UnknownHandler,
+        ):
+            opener.add_handler(handler())
+        opener.addheaders = [("User-Agent", f"hearthset/{__version__}")]
+        return opener
+
+
+http_get = WebTransport()
 
 
 def get_with_key(transport: Transport, source: str, url: str, timeout: float) -> Response:
@@ -77,24 +103,6 @@ def get_with_key(transport: Transport, source: str, url: str, timeout: float) ->
     return response._replace(content=content)
 
 
-@cache
-def _opener() -> urllib.request.OpenerDirector:
-    """An opener for HTTP and HTTPS alone, so that no redirect can lead to another kind of resource."""
-    opener = urllib.request.OpenerDirector()
-    for handler in (
-        urllib.request.ProxyHandler,
-        urllib.request.HTTPHandler,
-        urllib.request.HTTPSHandler,
-        urllib.request.HTTPRedirectHandler,
-        urllib.request.HTTPErrorProcessor,
-        urllib.request.HTTPDefaultErrorHandler,
-        urllib.request.UnknownHandler,
-    ):
-        opener.add_handler(handler())
-    opener.addheaders = [("User-Agent", f"hearthset/{__version__}")]
-    return opener
-
-
 def _read_body(reply, deadline: float) -> bytes:
     """Read in pieces: a socket timeout alone would let a trickling host hold a task for ever."""
     content = bytearray()

@@ -1,7 +1,5 @@
 """Metadata files: parsing those that collectors deliver, and writing JSON and CSV without loss."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
@@ -10,8 +8,6 @@ from hearthset.functions.sql import once, quoted_list
 from hearthset.sources.tables import RECORD_FIELDS, RECORD_SCHEMA
 from hearthset.workspace import counted, empty_frame, exists
 
-log = logging.getLogger(__name__)
-
 # A CSV file with quoted line breaks cannot be split, so each is kept to the size of one task.
 ROWS_PER_CSV_FILE = 500_000
 
@@ -79,12 +75,11 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
     )
 
 
-def write_json(rows: DataFrame, path: str) -> DataFrame:
-    """Replace ``path`` by JSON lines, log the number of rows and return them as read back."""
+def write_json(rows: DataFrame, path: str) -> int:
+    """Replace ``path`` by JSON lines; returns the number of rows."""
     observed, n_rows = counted(rows)
     observed.write.json(path, mode="overwrite")
-    log.info("saved %d rows as JSON in %s", n_rows(), path)
-    return read_json(rows.sparkSession, path, rows.schema)
+    return n_rows()
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str = RECORD_SCHEMA) -> DataFrame:
@@ -94,8 +89,8 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str = RECORD_
     return spark.read.json(path, schema=schema, mode="FAILFAST")
 
 
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Replace ``path`` by RFC 4180 files, log the number of rows and return them as read back.
+def write_csv(rows: DataFrame, path: str) -> int:
+    """Replace ``path`` by RFC 4180 files with a header; returns the number of rows.
 
     Null and '' both become an empty cell and come back as null. All other text survives.
     """
@@ -107,8 +102,7 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=ROWS_PER_CSV_FILE,
     ).csv(path, mode="overwrite")
-    log.info("saved %d rows as CSV in %s", n_rows(), path)
-    return read_csv(rows.sparkSession, path, rows.schema)
+    return n_rows()
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str = RECORD_SCHEMA) -> DataFrame:

@@ -1,11 +1,14 @@
 """The landed input tables, each a Parquet file or folder ``<data_dir>/<name>.parquet``."""
 
+import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthset.sources.folders import read_documents, read_inventory
-from hearthset.workspace import empty_frame, exists
+from hearthset.workspace import empty_frame, exists, size_in_bytes
+
+log = logging.getLogger(__name__)
 
 # The fields of a metadata record. Each collector fills the first three and some of the others.
 RECORD_FIELDS = {
@@ -52,6 +55,10 @@ PLAIN_FOLDERS = {
     "stored_files": ("images", read_inventory),
 }
 
+DOCUMENT_TABLES = ("gallery_pages", "listing_pages", "api_responses", "catalog_files", "metadata_files")
+
+_MEGABYTE = 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table called ``name`` lies."""
@@ -64,13 +71,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str, missing_ok: bool =
     If neither is there, that is an error unless ``missing_ok``, which gives no rows.
     """
     path = table_path(data_dir, name)
-    if name in PLAIN_FOLDERS and not exists(spark, path):
-        folder, read_folder = PLAIN_FOLDERS[name]
-        if exists(spark, f"{data_dir}/{folder}"):
+    if not exists(spark, path):
+        folder, read_folder = PLAIN_FOLDERS.get(name, (None, None))
+        if folder and exists(spark, f"{data_dir}/{folder}"):
             return read_folder(spark, f"{data_dir}/{folder}")
-    if missing_ok and not exists(spark, path):
-        return empty_frame(spark, SCHEMAS[name])
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+        if missing_ok:
+            log.info("%s does not exist and counts as empty", path)
+            return empty_frame(spark, SCHEMAS[name])
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return _on_all_cores(table, size_in_bytes(spark, path)) if name in DOCUMENT_TABLES else table
+
+
+def _on_all_cores(documents: DataFrame, n_bytes: int) -> DataFrame:
+    """Deal out a table that is too small for Spark to split, yet takes seconds to parse."""
+    n_cores = documents.sparkSession.sparkContext.defaultParallelism
+    if _MEGABYTE <= n_bytes < 2 * _MEGABYTE * n_cores:
+        return documents.repartition(n_cores, documents.columns[0])
+    return documents
 
 
 def stream_table(

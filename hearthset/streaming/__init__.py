@@ -2,4 +2,7 @@
 
 Each call works off the files that landed since the last call with the same ``output_dir``, then
 returns the table it maintains. ``files_per_batch`` cuts a backlog into several micro-batches.
+
+Jobs with a watermark take a whole backlog at once unless told otherwise. Files are picked by
+their modification time, and if copying has mixed those up, good rows would be dropped as late.
 """

@@ -12,12 +12,12 @@ from hearthset.sources.dataset import DatasetFolder
 from hearthset.sources.keyed_table import KeyedTable
 from hearthset.sources.tables import read_table, stream_table
 from hearthset.streaming.dedup import MAX_DELAY, first_sightings, once_per_horizon, without_redeliveries
-from hearthset.streaming.runner import append_to_table, for_each_batch
+from hearthset.streaming.runner import FILES_PER_BATCH, append_to_table, for_each_batch
 from hearthset.workspace import cached
 
 
 def stream_first_seen_urls(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep each collector's seen set: a URL is appended once, when a download of it is first accepted."""
     dataset = DatasetFolder(spark, output_dir)
@@ -43,7 +43,7 @@ def stream_dedup_within_horizon(
 
 
 def stream_validate_images(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Validate downloads as they land, storing accepted bytes by name and rejects with their messages.
 
@@ -65,7 +65,7 @@ def stream_validate_images(
 
 
 def stream_new_images(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep a table of the accepted pictures that earlier runs lack, each with its earliest download.
 

@@ -15,7 +15,7 @@ from hearthset.operators.inventory import (
 from hearthset.sources.dataset import DatasetFolder
 from hearthset.sources.keyed_table import KeyedTable
 from hearthset.sources.tables import stream_table
-from hearthset.streaming.runner import for_each_batch
+from hearthset.streaming.runner import FILES_PER_BATCH, for_each_batch
 from hearthset.workspace import cached
 
 _FILE_SCHEMA = "filename string, size_bytes bigint, modified_at timestamp, replaced_bytes bigint"
@@ -23,7 +23,7 @@ _TOTAL_SCHEMA = "source string, n_images bigint, n_bytes bigint"
 
 
 def stream_folder_stats(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep ``folder_stats`` current: a new file adds to its source, an overwrite only its change in size.
 

@@ -12,12 +12,12 @@ from hearthset.sources.keyed_table import KeyedTable
 from hearthset.sources.pages import gallery_photos
 from hearthset.sources.tables import read_table, stream_table
 from hearthset.streaming.dedup import first_sightings, without_redeliveries
-from hearthset.streaming.runner import append_to_table, for_each_batch
+from hearthset.streaming.runner import FILES_PER_BATCH, append_to_table, for_each_batch
 from hearthset.workspace import cached
 
 
 def stream_gallery_queue(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Queue each large gallery photo once, as its page is captured, unless an earlier run kept it."""
     dataset = DatasetFolder(spark, output_dir)

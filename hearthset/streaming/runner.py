@@ -1,11 +1,18 @@
 """Running a stream until it has caught up with the landed files."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from hearthset.session import set_defaults
 from hearthset.sources.dataset import DatasetFolder
+from hearthset.workspace import is_local
+
+# The size of a micro-batch, for the jobs whose result does not depend on the order of files.
+FILES_PER_BATCH = 10_000
 
 # Seen sets outgrow the heap, so state lives in RocksDB unless the session has chosen otherwise.
 STATE_DEFAULTS = {
@@ -13,12 +20,13 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = threading.Lock()
+
 
-def append_to_table(
-    rows: DataFrame, dataset: DatasetFolder, name: str, split_by: str | None = None
-) -> DataFrame:
+def append_to_table(rows: DataFrame, dataset: DatasetFolder, name: str, split_by: str | None = None) -> DataFrame:
     """Append a stream to a Parquet table exactly once, and return the whole table."""
     writer = rows.writeStream.format("parquet").option("path", dataset.path(name))
     _catch_up(writer.partitionBy(split_by) if split_by else writer, dataset, name)
@@ -33,18 +41,26 @@ def for_each_batch(
 
 
 def _catch_up(writer: DataStreamWriter, dataset: DatasetFolder, name: str) -> None:
-    conf = dataset.spark.conf
-    unset = [setting for setting in STATE_DEFAULTS if conf.get(setting, None) is None]
     writer = writer.option("checkpointLocation", dataset.path(f"checkpoints/{name}")).trigger(availableNow=True)
-    try:
-        for setting in unset:
-            conf.set(setting, STATE_DEFAULTS[setting])
+    with _state_defaults(dataset.spark):
         query = writer.start()
-    finally:
-        # The query has taken its own copy of the settings.
-        for setting in unset:
-            conf.unset(setting)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in unset state settings just while a query starts and takes its own copy of them."""
+    defaults = dict(STATE_DEFAULTS)
+    if is_local(spark):
+        # Each partition is a state store of its own, and one machine has no use for the standard 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _starting:
+        filled_in = set_defaults(spark, defaults)
+        try:
+            yield
+        finally:
+            for name in filled_in:
+                spark.conf.unset(name)

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine can reach: ``spark.checkpoint.dir``.
 
@@ -21,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="hearthset-"))
     return context.getCheckpointDir()
@@ -43,6 +48,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern."""
     filesystem, location = _locate(spark, pattern)
@@ -60,18 +71,27 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` into a scratch table and read it from there.
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text file without running a job."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.create(location)) as file:
+        file.write(text.encode())
 
-    The table outlives any executor and gives the optimizer true sizes. Its folder is made here
-    and goes away when the application ends.
-    """
-    spark = frame.sparkSession
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder in the shared one, which goes away when the application ends."""
     path = new_folder(spark, "scratch")
-    frame.write.parquet(path)
     filesystem, location = _locate(spark, path)
+    filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
-    return spark.read.schema(frame.schema).parquet(path)
+    return path
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` into a scratch table, which outlives any executor and has a known size."""
+    path = f"{scratch_folder(frame.sparkSession)}/rows"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def counted(frame: DataFrame, condition: str = "true") -> tuple[DataFrame, Callable[[], int]]:

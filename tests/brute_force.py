@@ -33,10 +33,10 @@ def md5(value):
 
 
 def grouped(rows, key):
-    groups = defaultdict(list)
+    by_key = defaultdict(list)
     for row in rows:
-        groups[key(row)].append(row)
-    return groups
+        by_key[key(row)].append(row)
+    return by_key
 
 
 def firsts(rows, key):
@@ -394,10 +394,9 @@ class BruteForce:
 
     def listings_sharing_photos(self):
         shown = grouped({row[2:] for row in self.listing_photo_candidates()}, lambda pair: pair[1])
-        ties = [(a, b) for pairs in shown.values() if len(pairs) <= 20 for a, _ in pairs for b, _ in pairs if a != b]
-        for url in self.homes:
-            group = depths(ties, {url})
-            yield url, min(group), len(group)
+        ties = [(a, b) for pairs in shown.values() if len(pairs) <= 20 for a, _ in pairs for b, _ in pairs]
+        tied = groups(ties)
+        return [(url, *tied.get(url, (url, 1))) for url in self.homes]
 
     @cached_property
     def offer_counts(self):
@@ -731,7 +730,8 @@ class BruteForce:
 
         counted = [name for name in self.file_sizes if name.endswith((".jpg", ".png"))]
         by_source = grouped(counted, lambda name: name.partition("_")[0])
-        return [(source, *figures(names), *figures(counted)) for source, names in by_source.items()]
+        totals = figures(counted)
+        return [(source, *figures(names), *totals) for source, names in by_source.items()]
 
     def folder_stats_by_extension(self):
         for ending, names in grouped(self.file_sizes, lambda name: name.split(".")[-1] if "." in name else "").items():
@@ -790,6 +790,15 @@ def depths(edges, starts):
     return reached
 
 
+def groups(edges):
+    """The least node and the size of the group of each node that is tied to another."""
+    members = {}
+    for a, b in edges:
+        merged = members.get(a, {a}) | members.get(b, {b})
+        members.update(dict.fromkeys(merged, merged))
+    return {node: (min(group), len(group)) for node, group in members.items() if len(group) > 1}
+
+
 def greedy_picks(offers, n_picks):
     """(pick, term, new, covered) of the greedy cover over (term, URL) pairs."""
     picks, uncovered, n_covered = [], set(offers), 0

@@ -73,8 +73,9 @@ def test_each_bad_record_is_kept_with_its_problem(spark):
 
 def test_written_csv_survives_our_reader_and_the_standard_one(spark, out):
     rows = list(zip(random_texts(4, 3000), random_texts(5, 3000), random_texts(6, 3000)))
-    read_back = metadata.write_csv(frame(spark, "a string, b string, c string", rows), out)
-    assert_same_rows(read_back, [[text or None for text in row] for row in rows])
+    schema = "a string, b string, c string"
+    assert metadata.write_csv(frame(spark, schema, rows), out) == len(rows)
+    assert_same_rows(metadata.read_csv(spark, out, schema), [[text or None for text in row] for row in rows])
     lines = []
     for file in Path(out).glob("*.csv"):
         with file.open(newline="", encoding="utf-8") as text:
@@ -86,7 +87,9 @@ def test_written_csv_survives_our_reader_and_the_standard_one(spark, out):
 
 def test_written_json_keeps_every_value(spark, out):
     rows = [(text, 2**63 - 1, 0.1 + 0.2, None) for text in [*random_texts(7, 1000), None]]
-    assert_same_rows(metadata.write_json(frame(spark, "a string, b bigint, c double, d boolean", rows), out), rows)
+    schema = "a string, b bigint, c double, d boolean"
+    assert metadata.write_json(frame(spark, schema, rows), out) == len(rows)
+    assert_same_rows(metadata.read_json(spark, out, schema), rows)
 
 
 @pytest.mark.parametrize("read", [metadata.read_csv, metadata.read_json])

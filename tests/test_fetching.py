@@ -12,11 +12,11 @@ import pytest
 from pyspark import TaskContext
 
 from hearthset.operators.fetching import Politeness, fetch_all
-from hearthset.plans import collectors, fetching, offers
+from hearthset.plans import collectors, datasets, fetching, offers
 from hearthset.sources import http
 from hearthset.sources.http import NotSent, Response
-from tests.brute_force import grouped
-from tests.odd_tables import GOOD, TABLES
+from tests.brute_force import catalog_url, grouped
+from tests.odd_tables import GOOD, TABLES, stock_body, stock_photo
 from tests.support import assert_same_rows, frame, land, rows_of
 
 HASTY = Politeness(pause_seconds=0)
@@ -121,6 +121,32 @@ def test_gallery_pages_are_captured_once(spark, odd, out):
     assert_same_rows(found, [row[:2] for row in odd.gallery_search_urls()])
 
 
+def test_a_crawl_from_search_terms_to_a_dataset(spark, inbox, monkeypatch):
+    monkeypatch.setitem(spark.sparkContext.environment, "HEARTHSET_UNSPLASH_SECRET", "made-up")
+    answer = stock_body(stock_photo("good"), stock_photo("cut")).encode()
+    pictures = {"http://u.example/good": GOOD, "http://u.example/cut": GOOD[:-9]}
+
+    def transport(url, _):
+        return Response(200, None, pictures.get(url, answer))
+
+    land(inbox, "search_terms", TABLES["search_terms"]())
+    for job in (fetching.fetch_search_results, fetching.download_offered_images):
+        job(spark, inbox, output_dir=inbox, politeness=HASTY, transport=transport)
+    assert_same_rows(datasets.collect_api_dataset(spark, inbox).select("unsplash_id"), [("good",)])
+
+
+def test_a_downloaded_sample_is_the_one_that_gets_collected(spark, odd, inbox):
+    def transport(*_):
+        return Response(200, None, GOOD)
+
+    land(inbox, "catalog_files", TABLES["catalog_files"]())
+    fetching.download_catalog_sample(
+        spark, inbox, output_dir=inbox, sample_size=3, politeness=HASTY, transport=transport
+    )
+    records = datasets.collect_catalog_sample(spark, inbox, sample_size=3)
+    assert_same_rows(records.select("source_url"), zip(map(catalog_url, odd.catalog.shuffled[:3])))
+
+
 @pytest.fixture
 def wire(monkeypatch):
     """Stands in for sockets: connections read ``replies`` in turn, and what they send is kept."""

@@ -7,7 +7,7 @@ import pytest
 from hearthset.operators import wanted
 from hearthset.operators.collecting import match_downloads
 from hearthset.operators.validation import STRICT
-from hearthset.plans import annotations, catalog, downloads, folder, metadata, offers, selection, yields
+from hearthset.plans import annotations, catalog, downloads, estimates, folder, metadata, offers, selection, yields
 from hearthset.sources.tables import read_table
 from hearthset.workspace import materialize
 
@@ -77,4 +77,4 @@ def test_folder_statistics_open_no_file(spark, tmp_path, plan_of):
 def test_filters_reach_the_scan(spark, given, plan_of):
     assert "EqualTo(kind,search)" in plan_of(offers.listing_property_links(spark, given.data_dir))
     assert "StringStartsWith(path,images/)" in plan_of(folder.folder_stats(spark, given.data_dir))
-    assert "StringStartsWith(url," in plan_of(catalog.catalog_fill_quota(spark, given.data_dir))
+    assert "LessThan(status,400)" in plan_of(estimates.approx_image_quantiles(spark, given.data_dir))
