@@ -13,6 +13,8 @@ MAX_BROADCAST_KEYS = 2_000_000
 MAX_BROADCAST_BLOCKS = 2_500_000
 KEYS_PER_BLOCK = 70
 
+MAX_NAMED_FILES = 20_000
+
 # A key is hot from a thousandth of the rows on, so there are never more than a thousand.
 MAX_HOT_KEYS = 1000
 MIN_HOT_ROWS = 1000
@@ -36,6 +38,16 @@ def narrow(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows
 
 
+def skip_files(scan: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Limit a table scan to the files that hold a wanted key, unless there are too many to name.
+
+    Finding them reads only the key columns, which pays when the other columns hold pictures.
+    """
+    holders = narrow(scan.select(*keys, "_metadata.file_path"), wanted, keys).select("file_path").distinct()
+    paths = [row.file_path for row in holders.take(MAX_NAMED_FILES + 1)]
+    return scan if len(paths) > MAX_NAMED_FILES else scan.where(F.col("_metadata.file_path").isin(paths))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that hold too many rows for one task, from a one-pass sketch."""
     sketch = f"approx_top_k({_hash(keys)}, {MAX_HOT_KEYS})"

@@ -13,31 +13,34 @@ from hearthset.functions.sql import exprs
 from hearthset.functions.text import INTERIOR_WORDS, mentions_any
 from hearthset.operators import wanted
 from hearthset.operators.collecting import counts_by_term, match_downloads, per_entry, replay_list
+from hearthset.operators.joins import skip_files
 from hearthset.operators.searches import first_failures, until_first_failure
 from hearthset.operators.validation import LOOSE, STRICT, Limits
 from hearthset.sites import SITES, Sites
 from hearthset.sources.api import faulty_answers, offered_photos, parse_answers
 from hearthset.sources.dataset import DatasetFolder
 from hearthset.sources.pages import PHOTOS_PER_PAGE, gallery_photos, listing_photos, search_links
-from hearthset.sources.tables import read_table
-from hearthset.workspace import cached, materialize, run_together
+from hearthset.sources.tables import read_table, table_path
+from hearthset.workspace import cached, materialize, run_together, size_in_bytes
 
-API_FIELDS = (
-    "filename",
-    "source_url",
-    "source",
-    "unsplash_id",
-    "description",
-    "flickr_id",
-    "title",
-    "downloaded_at",
-)
+API_FIELDS = ("filename", "source_url", "source", "unsplash_id", "description", "flickr_id", "title", "downloaded_at")
+TYPICAL_FILE_BYTES = 128 * 2**20
 
 
 def collect(dataset: DatasetFolder, data_dir: str, name: str, records: DataFrame, limits: Limits) -> DataFrame:
     """Store the pictures of the wanted ``records`` as the collection ``name``; returns those accepted."""
-    fetches = read_table(dataset.spark, data_dir, "image_fetches")
-    return dataset.store_pictures(name, match_downloads(materialize(records), fetches, limits))
+    records = materialize(records)
+    return dataset.store_pictures(name, match_downloads(records, downloads_for(records, data_dir), limits))
+
+
+def downloads_for(records: DataFrame, data_dir: str) -> DataFrame:
+    """The landed downloads. If those fill more files than there are ``records``, only the files that matter."""
+    spark = records.sparkSession
+    fetches = read_table(spark, data_dir, "image_fetches")
+    n_files = size_in_bytes(spark, table_path(data_dir, "image_fetches")) // TYPICAL_FILE_BYTES
+    if n_files > 1 and n_files > records.count():
+        return skip_files(fetches, records.selectExpr("source_url AS url"), ["url"])
+    return fetches
 
 
 def collect_sample_list(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -47,28 +47,33 @@ def collect_catalog_sample(
     return _publish_json(dataset, records)
 
 
-def collect_keyless_dataset(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def collect_keyless_dataset(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, sites: Sites = SITES
+) -> DataFrame:
     """Build one dataset from the sources that need no API key: sample list, gallery and TV list.
 
     The collectors work out their records in turn and then share one pass over the downloads. If
     one fails or is interrupted, the finished ones are still saved before the error is passed on.
     """
-    dataset = DatasetFolder(spark, output_dir)
     lists = read_table(spark, data_dir, "url_lists")
     finished = [materialize(wanted.from_sample_list(lists))]
     try:
-        photos = gallery_photos(read_table(spark, data_dir, "gallery_pages"))
+        photos = gallery_photos(read_table(spark, data_dir, "gallery_pages"), sites=sites)
         finished.append(materialize(wanted.from_gallery(photos, large=True)))
         finished.append(materialize(wanted.from_tv_list(lists)))
     finally:
-        records = reduce(DataFrame.union, map(as_records, finished))
-        fetches = read_table(spark, data_dir, "image_fetches")
-        pictures = dataset.store_pictures("keyless", match_downloads(records, fetches, STRICT)).select(*KEYLESS_FIELDS)
-        tv_entries = per_entry(wanted.list_entries(lists, "tv"), pictures.where("has_tv")).select(*KEYLESS_FIELDS)
-        metadata = _publish_json(dataset, pictures.where("has_tv IS NULL").union(tv_entries))
+        metadata = _save_keyless(DatasetFolder(spark, output_dir), data_dir, finished, lists)
     return metadata
 
 
+def _save_keyless(dataset: DatasetFolder, data_dir: str, finished: list[DataFrame], lists: DataFrame) -> DataFrame:
+    records = reduce(DataFrame.union, map(as_records, finished))
+    matched = match_downloads(records, collectors.downloads_for(records, data_dir), STRICT)
+    pictures = dataset.store_pictures("keyless", matched).select(*KEYLESS_FIELDS)
+    tv_entries = per_entry(wanted.list_entries(lists, "tv"), pictures.where("has_tv")).select(*KEYLESS_FIELDS)
+    return _publish_json(dataset, pictures.where("has_tv IS NULL").union(tv_entries))
+
+
 def collect_api_dataset(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Build one dataset from both APIs: pictures, CSV metadata, annotation template and statistics.
 

@@ -14,7 +14,7 @@ from hearthset.operators.inventory import (
 )
 from hearthset.operators.validation import measure
 from hearthset.sources.dataset import DatasetFolder
-from hearthset.sources.folders import read_inventory, read_picture_files, write_picture_files
+from hearthset.sources.folders import decode_picture_files, read_inventory, read_picture_files, write_picture_files
 from hearthset.sources.tables import read_table
 
 
@@ -49,3 +49,8 @@ def scan_image_folder(spark: SparkSession, folder: str, *, pattern: str = "*") -
     """Size, real format and dimensions of each file in a folder of pictures; broken ones have no dimensions."""
     files = measure(read_picture_files(spark, folder, pattern))
     return files.select("file_name", "size_bytes", "format", "width", "height")
+
+
+def decode_image_folder(spark: SparkSession, folder: str, *, pattern: str = "*") -> DataFrame:
+    """Fully decode each picture in a folder. Far slower than a scan, but it finds damaged pixel data too."""
+    return decode_picture_files(spark, folder, pattern)

@@ -28,6 +28,17 @@ def read_picture_files(spark: SparkSession, folder: str, pattern: str = "*") ->
     )
 
 
+def decode_picture_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """file_name, is_decodable, width and height of the files in a folder, from decoding all their pixels."""
+    decoded = spark.read.load(folder, "image", pathGlobFilter=pattern).select("image.*")
+    return decoded.selectExpr(
+        "url_decode(replace(substring_index(origin, '/', -1), '+', '%2B')) AS file_name",
+        "width > 0 AS is_decodable",
+        "nullif(width, -1) AS width",
+        "nullif(height, -1) AS height",
+    )
+
+
 def read_inventory(spark: SparkSession, image_folder: str) -> DataFrame:
     """An image folder in the shape of the ``stored_files`` table."""
     return read_picture_files(spark, image_folder).selectExpr(

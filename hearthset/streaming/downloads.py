@@ -74,7 +74,14 @@ def stream_new_images(
     dataset = DatasetFolder(spark, output_dir)
     picture = ["source", "source_url"]
     verdicts = judge(stream_table(spark, data_dir, "image_fetches", files_per_batch), LOOSE)
-    accepted = verdicts.where("is_valid").selectExpr("source", "url AS source_url", *FETCH_ORDER)
+    accepted = verdicts.where("is_valid").selectExpr(
+        "source",
+        "url AS source_url",
+        f"{name_by_whole_url('source', 'url')} AS filename",
+        "fetch_id",
+        f"{epoch_seconds('fetched_at')} AS downloaded_at",
+        "fetched_at",
+    )
     table = KeyedTable(spark, dataset.path("new_images"), accepted.schema, picture)
 
     def upsert(batch: DataFrame, _: int) -> None:
@@ -83,12 +90,7 @@ def stream_new_images(
             table.upsert(new, FETCH_ORDER, keep_first=True)
 
     for_each_batch(accepted, dataset, "new_images", upsert)
-    return table.current().selectExpr(
-        *picture,
-        f"{name_by_whole_url('source', 'source_url')} AS filename",
-        "fetch_id",
-        f"{epoch_seconds('fetched_at')} AS downloaded_at",
-    )
+    return table.current().drop("fetched_at")
 
 
 def stream_hourly_fetch_outcomes(

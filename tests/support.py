@@ -71,8 +71,9 @@ def _comparable(value):
 
 
 def assert_same_rows(result, expected):
-    """The DataFrame holds exactly the expected rows, repeats included, in any order."""
-    actual, wanted = Counter(map(_comparable, rows_of(result))), Counter(map(_comparable, expected))
+    """A DataFrame, or its ``rows_of``, holds exactly the expected rows, repeats included, in any order."""
+    rows = result if isinstance(result, list) else rows_of(result)
+    actual, wanted = Counter(map(_comparable, rows)), Counter(map(_comparable, expected))
     unexpected, missing = list((actual - wanted).elements()), list((wanted - actual).elements())
     assert not unexpected and not missing, f"unexpected {unexpected[:3]}, missing {missing[:3]}"
 

@@ -1,5 +1,9 @@
 """Every job with a fixed result, against its brute-force version and its SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from types import SimpleNamespace
+
 import duckdb
 import pytest
 
@@ -7,22 +11,38 @@ from hearthset.cli import all_jobs
 from hearthset.plans.sql import statements
 from hearthset.sources.tables import SCHEMAS, table_path
 from tests.brute_force import BruteForce
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
+
+JOBS = {name: job for name, job in all_jobs().items() if hasattr(BruteForce, name)}
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, request):
+    """A job's columns and rows. On small tables one job leaves most cores idle, so several run at once."""
+    selected = {item.callspec.params.get("name") for item in request.session.items if hasattr(item, "callspec")}
+
+    def run(job, data_dir):
+        result = job(spark, data_dir)
+        return SimpleNamespace(columns=result.columns, rows=rows_of(result))
+
+    @cache
+    def run_selected(data_dir):
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(run, job, data_dir) for name, job in JOBS.items() if name in selected}
 
-JOBS = all_jobs()
+    return lambda name, tables: run_selected(tables.data_dir)[name].result()
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if hasattr(BruteForce, name)])
-def test_job_equals_brute_force(spark, tables, name):
-    assert_same_rows(JOBS[name](spark, tables.data_dir), getattr(tables, name)())
+@pytest.mark.parametrize("name", JOBS)
+def test_job_equals_brute_force(result_of, tables, name):
+    assert_same_rows(result_of(name, tables).rows, getattr(tables, name)())
 
 
 @pytest.mark.parametrize("name", statements())
-def test_job_equals_its_sql(spark, given, name):
+def test_job_equals_its_sql(result_of, given, name):
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.read_parquet(table_path(given.data_dir, table)).create_view(table)
         expected = database.sql(statements()[name])
-        result = JOBS[name](spark, given.data_dir)
-        assert result.columns == expected.columns
-        assert_same_rows(result, expected.fetchall())
+        assert result_of(name, given).columns == expected.columns
+        assert_same_rows(result_of(name, given).rows, expected.fetchall())

@@ -1,13 +1,15 @@
 """Measuring and validating pictures. All broken files here are made up for the tests."""
 
 import random
+from pathlib import Path
 
 import pytest
 
 from hearthset.operators.validation import LOOSE, STRICT, Limits, judge, measure
+from hearthset.plans.folder import decode_image_folder
 from hearthset.sources.folders import write_picture_files
 from hearthset.sources.tables import read_table
-from tests.support import evaluate, frame, given_tables, jpeg, jpeg_segment, png, png_chunk, rows_of
+from tests.support import assert_same_rows, evaluate, frame, given_tables, jpeg, jpeg_segment, png, png_chunk, rows_of
 
 
 def measured(spark, contents):
@@ -69,11 +71,11 @@ def test_damaged_headers_never_raise(spark):
 
 def test_whole_pictures_decode_to_the_measured_dimensions(spark, out):
     fetches = read_table(spark, given_tables("sf0.001"), "image_fetches").dropDuplicates(["fetch_id"])
-    whole = measure(fetches).where("width IS NOT NULL").selectExpr("*", "string(fetch_id) AS filename")
+    whole = measure(fetches).where("width IS NOT NULL").selectExpr("*", "concat(fetch_id, ' +é%.jpg') AS filename")
     assert write_picture_files(whole, out) > 100
-    decoded = spark.read.format("image").load(out).select("image.*")
-    by_decoder = rows_of(decoded.selectExpr("substring_index(origin, '/', -1)", "width", "height"))
-    assert sorted(by_decoder) == sorted(rows_of(whole.select("filename", "width", "height")))
+    Path(out, "filler.png").write_bytes(png(640, 480))
+    expected = rows_of(whole.selectExpr("filename", "true", "width", "height")) + [("filler.png", False, None, None)]
+    assert_same_rows(decode_image_folder(spark, out), expected)
 
 
 def test_limits_at_their_boundaries(spark):
