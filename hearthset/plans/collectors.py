@@ -21,7 +21,7 @@ from hearthset.sources.api import faulty_answers, offered_photos, parse_answers
 from hearthset.sources.dataset import DatasetFolder
 from hearthset.sources.pages import PHOTOS_PER_PAGE, gallery_photos, listing_photos, search_links
 from hearthset.sources.tables import read_table, table_path
-from hearthset.workspace import cached, materialize, run_together, size_in_bytes
+from hearthset.workspace import materialize, run_together, size_in_bytes
 
 API_FIELDS = ("filename", "source_url", "source", "unsplash_id", "description", "flickr_id", "title", "downloaded_at")
 TYPICAL_FILE_BYTES = 128 * 2**20
@@ -103,35 +103,32 @@ def _collect_gallery(dataset: DatasetFolder, data_dir: str, per_page: int, sites
 
 def collect_unsplash_photos(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Collect the stock photo API's search results with their descriptions."""
-    answers = parse_answers(read_table(spark, data_dir, "api_responses"), ["unsplash"])
-    with cached(answers):
-        pictures = collect_answers(DatasetFolder(spark, output_dir), data_dir, "unsplash", answers)
+    pictures = collect_from_apis(DatasetFolder(spark, output_dir), data_dir, "unsplash", ["unsplash"])
     return pictures.select("filename", "source_url", "unsplash_id", "description", "source", "downloaded_at")
 
 
 def collect_flickr_photos(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Collect the album API's tag searches with their titles, in the large size where there is one."""
-    answers = parse_answers(read_table(spark, data_dir, "api_responses"), ["flickr"])
-    with cached(answers):
-        pictures = collect_answers(DatasetFolder(spark, output_dir), data_dir, "flickr", answers)
+    pictures = collect_from_apis(DatasetFolder(spark, output_dir), data_dir, "flickr", ["flickr"])
     return pictures.select("filename", "source_url", "flickr_id", "title", "source", "downloaded_at")
 
 
 def collect_api_until_error(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Collect from both APIs, trusting nothing of a term after its first failed answer."""
     dataset = DatasetFolder(spark, output_dir)
-    with cached(parse_answers(read_table(spark, data_dir, "api_responses"))) as answers:
-        records = wanted.from_apis(offered_photos(until_first_failure(answers)))
-        pictures, _ = run_together(
-            spark,
-            lambda: collect(dataset, data_dir, "apis_until_error", records, LOOSE),
-            lambda: dataset.report("paging_stops", first_failures(answers)),
-        )
+    answers = materialize(parse_answers(read_table(spark, data_dir, "api_responses")).drop("problems", "body"))
+    records = wanted.from_apis(offered_photos(until_first_failure(answers)))
+    pictures, _ = run_together(
+        spark,
+        lambda: collect(dataset, data_dir, "apis_until_error", records, LOOSE),
+        lambda: dataset.report("paging_stops", first_failures(answers)),
+    )
     return pictures.select(*API_FIELDS)
 
 
-def collect_answers(dataset: DatasetFolder, data_dir: str, name: str, answers: DataFrame) -> DataFrame:
-    """Collect the photos of parsed API answers, quarantine the faulty answers and count per term."""
+def collect_from_apis(dataset: DatasetFolder, data_dir: str, name: str, sources: Sequence[str]) -> DataFrame:
+    """Collect the photos that ``sources`` answered with, quarantine their faulty answers and count per term."""
+    answers = materialize(parse_answers(read_table(dataset.spark, data_dir, "api_responses"), sources))
     pictures, _ = run_together(
         dataset.spark,
         lambda: collect(dataset, data_dir, name, wanted.from_apis(offered_photos(answers)), LOOSE),
@@ -165,9 +162,11 @@ def collect_listing_interiors(
 
 def _collect_listings(dataset: DatasetFolder, data_dir: str, name: str, photos: DataFrame) -> DataFrame:
     links = search_links(read_table(dataset.spark, data_dir, "listing_pages"))
-    with cached(wanted.linked_homes(links)) as homes, cached(photos):
-        pictures = collect(dataset, data_dir, name, wanted.from_listings(homes, photos), LOOSE)
-        accepted = pictures.groupBy("property_url").agg(*exprs("count(*) AS n_accepted"))
-        per_home = homes.select("property_url", "n_links").join(accepted, "property_url", "left")
-        dataset.report(f"{name}_by_property", per_home.fillna(0))
+    homes, stored_photos = run_together(
+        dataset.spark, lambda: materialize(wanted.linked_homes(links)), lambda: materialize(photos)
+    )
+    pictures = collect(dataset, data_dir, name, wanted.from_listings(homes, stored_photos), LOOSE)
+    accepted = pictures.groupBy("property_url").agg(*exprs("count(*) AS n_accepted"))
+    per_home = homes.select("property_url", "n_links").join(accepted, "property_url", "left")
+    dataset.report(f"{name}_by_property", per_home.fillna(0))
     return pictures.select("filename", "source_url", "property_url", "source", "downloaded_at")

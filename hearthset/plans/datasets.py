@@ -15,12 +15,12 @@ from hearthset.operators.validation import LOOSE, STRICT
 from hearthset.plans import collectors
 from hearthset.plans.catalog import SAMPLE_SEED, SAMPLE_SIZE
 from hearthset.sites import SITES, Sites
-from hearthset.sources.api import offered_photos, parse_answers
+from hearthset.sources.api import API_SOURCES, offered_photos, parse_answers
 from hearthset.sources.dataset import DatasetFolder
 from hearthset.sources.keyed_table import KeyedTable
 from hearthset.sources.pages import gallery_photos
 from hearthset.sources.tables import as_records, read_table
-from hearthset.workspace import cached, counted, materialize, run_together
+from hearthset.workspace import counted, materialize, run_together
 
 log = logging.getLogger(__name__)
 
@@ -80,8 +80,7 @@ def collect_api_dataset(spark: SparkSession, data_dir: str, *, output_dir: str |
     A run that accepts no picture writes neither metadata nor template.
     """
     dataset = DatasetFolder(spark, output_dir)
-    with cached(parse_answers(read_table(spark, data_dir, "api_responses"))) as answers:
-        pictures = collectors.collect_answers(dataset, data_dir, "apis", answers)
+    pictures = collectors.collect_from_apis(dataset, data_dir, "apis", API_SOURCES)
     records = pictures.select(*collectors.API_FIELDS)
     if records.isEmpty():
         log.warning("no pictures were accepted, so no metadata is written")

@@ -18,7 +18,7 @@ from hearthset.operators.validation import (
 )
 from hearthset.sources.dataset import DatasetFolder
 from hearthset.sources.tables import read_table
-from hearthset.workspace import cached, run_together
+from hearthset.workspace import materialize, run_together
 
 
 def image_filenames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,12 +53,12 @@ def store_accepted_images(spark: SparkSession, data_dir: str, *, output_dir: str
     """
     dataset = DatasetFolder(spark, output_dir)
     fetches = read_table(spark, data_dir, "image_fetches")
-    with cached(_strict_verdicts(fetches)) as verdicts, cached(surviving_files(verdicts)) as files:
-        stored, _ = run_together(
-            spark,
-            lambda: dataset.save("image_store", with_content(files, fetches)),
-            lambda: dataset.save("rejected_downloads", verdicts.where("NOT is_valid").drop("is_valid").distinct()),
-        )
+    verdicts = materialize(_strict_verdicts(fetches))
+    stored, _ = run_together(
+        spark,
+        lambda: dataset.save("image_store", with_content(materialize(surviving_files(verdicts)), fetches)),
+        lambda: dataset.save("rejected_downloads", verdicts.where("NOT is_valid").drop("is_valid").distinct()),
+    )
     return stored.selectExpr(
         "filename",
         "source",

@@ -86,14 +86,14 @@ def _on_all_cores(documents: DataFrame, n_bytes: int) -> DataFrame:
     """Deal out a table that is too small for Spark to split, yet takes seconds to parse."""
     n_cores = documents.sparkSession.sparkContext.defaultParallelism
     if _MEGABYTE <= n_bytes < 2 * _MEGABYTE * n_cores:
-        return documents.repartition(n_cores, documents.columns[0])
+        return documents.repartition(n_cores)
     return documents
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream of its files, in the order in which they landed."""
+    if not exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(table_path(data_dir, name))
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -106,7 +106,7 @@ def counted(frame: DataFrame, condition: str = "true") -> tuple[DataFrame, Calla
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` on the executors while several outputs are written from it."""
+    """Keep ``frame`` on the executors for a few uses. Unlike ``materialize``, this leaves nothing behind."""
     frame.persist()
     try:
         yield frame

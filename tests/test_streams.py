@@ -127,3 +127,8 @@ def test_urls_past_the_horizon_are_forgotten(spark, inbox, out):
     passed = downloads.stream_dedup_within_horizon(spark, inbox, output_dir=out, files_per_batch=1)
     assert_same_rows(passed.select("fetch_id"), [(0,), (2,), (4,)])
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_missing_table_is_an_error(spark, inbox):
+    with pytest.raises(FileNotFoundError, match="image_fetches"):
+        downloads.stream_validate_images(spark, inbox)
