@@ -9,3 +9,8 @@ def epoch_seconds(timestamp: str) -> str:
 def utc_day(timestamp: str) -> str:
     """The UTC calendar day of an instant."""
     return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))"
+
+
+def id_in_time_order(second: str, identity: str) -> str:
+    """An id that grows with time and is the same in every run: the epoch second, then 31 bits of hash."""
+    return f"(shiftleft({second}, 31) + pmod(xxhash64({identity}), {2**31}))"

@@ -9,7 +9,7 @@ from hearthset.operators.dedup import first_per_key, last_per_key
 from hearthset.operators.joins import lookup, narrow
 from hearthset.operators.ranking import with_row_number
 from hearthset.operators.validation import FETCH_ORDER, Limits, first_accepted, judge
-from hearthset.sources.tables import record_columns
+from hearthset.sources.schemas import record_columns
 
 _FACTS = ("fetch_id", "size_bytes", "width", "height")
 _ORDINALS_PER_PIECE = 10_000

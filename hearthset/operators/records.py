@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from hearthset.functions.sql import exprs
 from hearthset.operators.joins import hot_keys, lookup
-from hearthset.sources.tables import RECORD_FIELDS
+from hearthset.sources.schemas import RECORD_FIELDS
 
 
 def source_counts(records: DataFrame) -> DataFrame:

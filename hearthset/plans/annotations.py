@@ -48,4 +48,4 @@ def annotation_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _records_and_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "photo_records"), read_table(spark, data_dir, "annotation_rows")
+    return read_table(spark, data_dir, "photo_records"), read_table(spark, data_dir, "annotation_rows", missing_ok=True)

@@ -19,7 +19,8 @@ from hearthset.sources.api import API_SOURCES, offered_photos, parse_answers
 from hearthset.sources.dataset import DatasetFolder
 from hearthset.sources.keyed_table import KeyedTable
 from hearthset.sources.pages import gallery_photos
-from hearthset.sources.tables import as_records, read_table
+from hearthset.sources.schemas import as_records
+from hearthset.sources.tables import read_table
 from hearthset.workspace import counted, materialize, run_together
 
 log = logging.getLogger(__name__)

@@ -7,7 +7,8 @@ from hearthset.operators.records import name_collisions, shared_urls, source_cou
 from hearthset.sources.dataset import DatasetFolder
 from hearthset.sources.keyed_table import KeyedTable
 from hearthset.sources.metadata import parse_csv_files, parse_files, parse_json_files
-from hearthset.sources.tables import RECORD_FIELDS, read_table
+from hearthset.sources.schemas import RECORD_FIELDS
+from hearthset.sources.tables import read_table
 from hearthset.workspace import run_together
 
 _IDENTITY = ("source", "source_url")

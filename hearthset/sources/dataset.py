@@ -17,8 +17,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthset.functions.times import id_in_time_order
 from hearthset.sources.metadata import read_csv, read_json, write_csv, write_json
-from hearthset.sources.tables import RECORD_SCHEMA
+from hearthset.sources.schemas import RECORD_FIELDS, RECORD_SCHEMA
 from hearthset.workspace import counted, empty_frame, exists, new_folder, write_text
 
 log = logging.getLogger(__name__)
@@ -97,3 +98,12 @@ class DatasetFolder:
 
     def _pictures_path(self, collection: str | None) -> str:
         return self.path(f"pictures/collection={collection}" if collection else "pictures")
+
+
+def read_stored_records(spark: SparkSession, pictures_path: str) -> DataFrame:
+    """An image store's records in the shape of ``photo_records``; each collection counts as a run."""
+    pictures = spark.read.schema(f"{PICTURE_SCHEMA}, collection string").parquet(pictures_path)
+    record_id = id_in_time_order("bigint(downloaded_at)", "collection, source, source_url, coco_id")
+    return pictures.where("outcome = 'accepted'").selectExpr(
+        f"{record_id} AS record_id", "xxhash64(collection) AS run_id", *RECORD_FIELDS
+    )

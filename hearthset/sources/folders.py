@@ -1,14 +1,19 @@
-"""Folders of ordinary files: pictures, delivered documents and their inventory."""
+"""Folders of ordinary files: pictures, delivered documents and annotation sheets."""
 
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hearthset.functions.times import id_in_time_order
+from hearthset.sources.delimited import csv_rows
+from hearthset.sources.schemas import SHEET_FIELDS
 from hearthset.workspace import empty_frame, exists, qualified
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_ROW_NUMBER_BITS = 24
 
 
 def _files(spark: SparkSession, folder: str, pattern: str, recursive: bool) -> DataFrame:
@@ -47,18 +52,27 @@ def read_inventory(spark: SparkSession, image_folder: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, folder: str, pattern: str = "*.{json,csv}") -> DataFrame:
-    """The UTF-8 files below a folder in the shape of ``catalog_files`` and ``metadata_files``.
-
-    ``file_id`` is the second of the file's last change followed by a hash of its path. It grows
-    with each delivery and is the same in every run.
-    """
+    """file_id, path, body and modified_at of the UTF-8 files below a folder; later files have higher ids."""
     return _files(spark, folder, pattern, recursive=True).selectExpr(
-        "shiftleft(unix_seconds(modificationTime), 31) + pmod(xxhash64(path), 2147483648) AS file_id",
+        f"{id_in_time_order('unix_seconds(modificationTime)', 'path')} AS file_id",
         "path",
         r"trim(LEADING '\uFEFF' FROM make_valid_utf8(string(content))) AS body",
+        "modificationTime AS modified_at",
     )
 
 
+def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """The filled-in CSV annotation sheets below a folder, in the shape of ``annotation_rows``.
+
+    A row counts as saved when its file was. One that cannot be read in full loses its score, so
+    it is reported as faulty and never becomes a label.
+    """
+    rows = csv_rows(read_documents(spark, folder, "*.csv"), SHEET_FIELDS)
+    scored = rows.withColumn("quality_score", F.expr("IF(problem IS NULL, quality_score, NULL)"))
+    row_id = f"shiftleft(xxhash64(file_id), {_ROW_NUMBER_BITS}) + pos AS row_id"
+    return scored.selectExpr(row_id, *SHEET_FIELDS, "modified_at AS saved_at")
+
+
 def write_picture_files(pictures: DataFrame, folder: str) -> int:
     """Write each row's ``content`` to ``<folder>/<filename>`` from the executors; returns how many.
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
-from hearthset.functions.documents import csv_cells, csv_records, whole_json
-from hearthset.functions.sql import once, quoted_list
-from hearthset.sources.tables import RECORD_FIELDS, RECORD_SCHEMA
+from hearthset.functions.documents import whole_json
+from hearthset.functions.sql import once
+from hearthset.sources.delimited import csv_rows
+from hearthset.sources.schemas import RECORD_FIELDS, RECORD_SCHEMA
 from hearthset.workspace import counted, empty_frame, exists
 
 # A CSV file with quoted line breaks cannot be split, so each is kept to the size of one task.
@@ -13,11 +14,6 @@ ROWS_PER_CSV_FILE = 500_000
 
 _RFC_4180 = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 _INCOMPLETE = "coalesce(filename, '') = '' OR coalesce(source_url, '') = ''"
-_CELL_PATTERNS = {
-    "boolean": r"(?i)^(?:true|false)\z",
-    "bigint": r"^\s*[+-]?[0-9]+\s*\z",
-    "double": r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z",
-}
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -46,32 +42,15 @@ def parse_json_files(files: DataFrame) -> DataFrame:
 
 def parse_csv_files(files: DataFrame) -> DataFrame:
     """Like ``parse_files``, for CSV files whose headers name their own choice and order of columns."""
-    places = f"transform(array({quoted_list(RECORD_FIELDS)}), name -> int(array_position(header, name)) - 1)"
-    texts = "transform(places, place -> nullif(get(cells, place), ''))"
-    fields, unreadable = [], []
-    for index, (name, kind) in enumerate(RECORD_FIELDS.items()):
-        value = text = f"texts[{index}]"
-        if kind != "string":
-            value = f"IF({text} RLIKE r'{_CELL_PATTERNS[kind]}', try_cast({text} AS {kind}), NULL)"
-            unreadable.append(f"({name} IS NULL AND {text} IS NOT NULL)")
-        fields.append(f"{value} AS {name}")
-    problem = f"""CASE
-        WHEN cells IS NULL THEN 'broken_quoting'
-        WHEN size(cells) != n_columns THEN 'wrong_cell_count'
-        WHEN {_INCOMPLETE} THEN 'incomplete'
-        WHEN {' OR '.join(unreadable)} THEN 'unreadable_value' END"""
-    origin = ("file_id", "path")
-    return (
-        files.where("endswith(path, '.csv')")
-        .selectExpr(*origin, f"{once(csv_records('body'))} AS lines")
-        .selectExpr("*", f"{once(csv_cells('get(lines, 0)'))} AS header")
-        .selectExpr(*origin, "lines", "size(header) AS n_columns", f"{places} AS places")
-        .selectExpr("* EXCEPT (lines)", "posexplode(slice(lines, 2, size(lines))) AS (pos, line)")
-        .selectExpr("*", f"{once(csv_cells('line'))} AS cells")
-        .selectExpr("*", f"{once(texts)} AS texts")
-        .selectExpr("*", *fields)
-        .selectExpr(*origin, "'csv' AS file_format", "pos", *RECORD_FIELDS, f"{problem} AS problem", "line")
-        .selectExpr("* EXCEPT (line)", "IF(problem IS NULL, NULL, line) AS raw")
+    problem = f"coalesce(problem, IF({_INCOMPLETE}, 'incomplete', NULL))"
+    return csv_rows(files.where("endswith(path, '.csv')"), RECORD_FIELDS).selectExpr(
+        "file_id",
+        "path",
+        "'csv' AS file_format",
+        "pos",
+        *RECORD_FIELDS,
+        f"{problem} AS problem",
+        f"IF({problem} IS NULL, NULL, line) AS raw",
     )
 
 

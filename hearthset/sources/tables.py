@@ -1,57 +1,22 @@
 """The landed input tables, each a Parquet file or folder ``<data_dir>/<name>.parquet``."""
 
 import logging
-from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthset.sources.folders import read_documents, read_inventory
+from hearthset.sources.dataset import read_stored_records
+from hearthset.sources.folders import read_documents, read_inventory, read_sheets
+from hearthset.sources.schemas import SCHEMAS
 from hearthset.workspace import empty_frame, exists, size_in_bytes
 
 log = logging.getLogger(__name__)
 
-# The fields of a metadata record. Each collector fills the first three and some of the others.
-RECORD_FIELDS = {
-    "filename": "string",
-    "source_url": "string",
-    "source": "string",
-    "category": "string",
-    "has_tv": "boolean",
-    "search_term": "string",
-    "unsplash_id": "string",
-    "description": "string",
-    "flickr_id": "string",
-    "title": "string",
-    "property_url": "string",
-    "coco_id": "bigint",
-    "downloaded_at": "double",
-}
-RECORD_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RECORD_FIELDS.items())
-
-SCHEMAS = {
-    "search_terms": "term_id bigint, source string, term string, page_count int, per_page int",
-    "url_lists": "entry_id bigint, list_name string, ordinal bigint, url string",
-    "gallery_pages": """page_id bigint, term_id bigint, term string, url string, html string,
-        fetched_at timestamp""",
-    "listing_pages": """page_id bigint, kind string, term_id bigint, page int, url string, html string,
-        fetched_at timestamp""",
-    "api_responses": """response_id bigint, source string, term_id bigint, term string, page int,
-        status int, body string, fetched_at timestamp, landed_at timestamp""",
-    "catalog_files": "file_id bigint, path string, body string",
-    "image_fetches": """fetch_id bigint, source string, url string, status int, content_type string,
-        content binary, fetched_at timestamp, landed_at timestamp""",
-    "photo_records": f"record_id bigint, run_id bigint, {RECORD_SCHEMA}",
-    "metadata_files": "file_id bigint, path string, body string",
-    "stored_files": "path string, size_bytes bigint, modified_at timestamp",
-    "annotation_rows": """row_id bigint, filename string, tv_present boolean, fireplace_present boolean,
-        tv_bbox string, fireplace_bbox string, room_type string, quality_score int, saved_at timestamp""",
-    "filter_keywords": "keyword_id bigint, list_name string, keyword string",
-}
-
-# Tables that can also be given as a folder of plain files in ``data_dir``, and how to read that.
-PLAIN_FOLDERS = {
+# The folder in ``data_dir`` that can stand for a table, and how to read it.
+FOLDER_FORMS = {
+    "annotation_rows": ("annotations/filled", read_sheets),
     "catalog_files": ("catalog_files", read_documents),
     "metadata_files": ("metadata_files", read_documents),
+    "photo_records": ("pictures", read_stored_records),
     "stored_files": ("images", read_inventory),
 }
 
@@ -66,13 +31,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, missing_ok: bool = False) -> DataFrame:
-    """Read a table with its declared schema, or else the folder of plain files that stands for it.
+    """Read a table with its declared schema, or else the folder that stands for it.
 
     If neither is there, that is an error unless ``missing_ok``, which gives no rows.
     """
     path = table_path(data_dir, name)
     if not exists(spark, path):
-        folder, read_folder = PLAIN_FOLDERS.get(name, (None, None))
+        folder, read_folder = FOLDER_FORMS.get(name, (None, None))
         if folder and exists(spark, f"{data_dir}/{folder}"):
             return read_folder(spark, f"{data_dir}/{folder}")
         if missing_ok:
@@ -99,14 +64,3 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source insists on a folder unless the path is a pattern, which fits a single file too.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
-
-
-def record_columns(present: Collection[str], **computed: str) -> list[str]:
-    """Select items for all record fields in their declared order; null unless ``present`` or ``computed``."""
-    values = {name: name if name in present else f"CAST(NULL AS {kind})" for name, kind in RECORD_FIELDS.items()}
-    return [f"{value} AS {name}" for name, value in (values | computed).items()]
-
-
-def as_records(frame: DataFrame) -> DataFrame:
-    """The frame's rows in the record schema, whichever of its fields they have."""
-    return frame.selectExpr(*record_columns(frame.columns))

@@ -404,6 +404,12 @@ class BruteForce:
         listings = [("zillow", row[-1]) for row in self.listing_photo_candidates()]
         return Counter(gallery + listings + [(p.answer.source, p.url) for p in self.api_offers])
 
+    def search_offers(self):
+        return [pair for pair in self.offer_counts.elements() if pair[0] != "zillow"]
+
+    def offered_urls(self):
+        return [(*pair, n) for pair, n in self.offer_counts.items()]
+
     def download_queue(self):
         landed = {f.url for f in self.fetches if f.ok}
         offers = self.offer_counts.items()

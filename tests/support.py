@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from hearthset.sources.tables import SCHEMAS
+from hearthset.sources.schemas import SCHEMAS
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from hearthset.functions.documents import csv_cells, csv_records, whole_json
 from hearthset.sources import metadata
-from hearthset.sources.tables import SCHEMAS
+from hearthset.sources.schemas import SCHEMAS
 from tests.support import assert_same_rows, evaluate, frame
 
 

@@ -90,6 +90,7 @@ def test_downloads_feed_the_collectors_and_only_failures_are_repeated(spark, odd
 
 
 def test_searches_use_their_key_and_never_store_it(spark, odd, out, monkeypatch):
+    # This key is made up for the test.
     key = "made-up/key"
     monkeypatch.setitem(spark.sparkContext.environment, "HEARTHSET_UNSPLASH_SECRET", key)
 

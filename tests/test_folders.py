@@ -2,7 +2,7 @@
 
 from pathlib import Path
 
-from hearthset.plans import catalog, collectors, folder, metadata
+from hearthset.plans import annotations, catalog, collectors, datasets, folder, metadata
 from tests.odd_tables import TABLES
 from tests.support import assert_same_rows, rows_of
 
@@ -45,3 +45,22 @@ def test_a_store_unpacks_into_named_files_inside_its_folder(spark, odd, out):
         assert folder.export_image_files(spark, out).first().total_images == len(records)
     written = {file.name: file.read_bytes() for file in Path(out, "images").iterdir()}
     assert written == {name.replace("/", "%2F"): odd.strict[url].content for name, url, *_ in records}
+
+
+def test_a_collected_dataset_goes_through_curation_and_annotation(spark, odd, out):
+    records = rows_of(datasets.collect_api_dataset(spark, odd.data_dir, output_dir=out))
+    first, second, *others = [filename for filename, *_ in records]
+    assert datasets.curate_dataset(spark, out, output_dir=out).first()[:2] == (len(others) + 2, 2)
+    assert annotations.annotation_sheet(spark, out, output_dir=out).count() == len(others) + 2
+
+    sheet = (
+        "quality_score,filename,tv_present,fireplace_present,tv_bbox,room_type\r\n"
+        f"2,{first},FALSE,FALSE,,office\r\n"
+        f'4,{first},TRUE,FALSE,"1,2,3,4",Den\r\n'
+        f"5,{second},TRUE,FALSE,1,2,3,4,quotes forgotten\r\n"
+    )
+    unpack(out, [("annotations/filled/monday.csv", sheet.encode())])
+    labels = annotations.merge_annotations(spark, out, output_dir=out)
+    assert_same_rows(labels.drop("row_id"), [(first, True, False, [1, 2, 3, 4], None, "den", 4)])
+    assert_same_rows(annotations.check_annotations(spark, out).select("problem"), [("bad_score",), ("bad_tv_bbox",)])
+    assert_same_rows(annotations.annotation_sheet(spark, out).select("filename"), zip([second, *others]))

@@ -9,7 +9,8 @@ import pytest
 
 from hearthset.cli import all_jobs
 from hearthset.plans.sql import statements
-from hearthset.sources.tables import SCHEMAS, table_path
+from hearthset.sources.schemas import SCHEMAS
+from hearthset.sources.tables import table_path
 from tests.brute_force import BruteForce
 from tests.support import assert_same_rows, rows_of
 
