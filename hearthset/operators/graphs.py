@@ -5,8 +5,9 @@ and ends in a scratch table, so a lost executor costs at most that pass. Each ho
 least value per node: popular nodes are reduced before the shuffle, and hubs are salted.
 """
 
+from collections.abc import Iterator
 from functools import reduce
-from itertools import count
+from itertools import count, islice
 
 from pyspark.sql import DataFrame
 
@@ -16,25 +17,68 @@ from hearthset.workspace import counted, materialize
 
 HOPS_PER_PASS = 6
 
+# Shortcuts pay only in deep graphs, and only from nodes that lead to few others.
+PASSES_WITHOUT_SHORTCUTS = 4
+SHORTCUTS_PER_NODE = 8
+
 _MAX_SEPARATE_TABLES = 6
 
 
 def shortest_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """Every ``node`` reachable from the nodes in ``starts``, with its least ``depth``; theirs is 1."""
-    steps, _ = _steps(edges, "origin, node")
+    """Every ``node`` reachable from the nodes in ``starts``, with its least ``depth``; theirs is 1.
+
+    Depths spread from the nodes where they last improved, until none does. If that drags on,
+    shortcuts join the edges, so that a chain takes logarithmically many passes. A shortcut stands
+    for a real path and all edges remain, hence it changes no result.
+    """
+    steps = _steps(edges, "origin, node")[0].selectExpr("*", "int(origin != node) AS length")
     hubs = hot_keys(steps, ["origin"])
-    frontier = materialize(starts.select("node").distinct().selectExpr("node", "1 AS depth"))
+    frontier = materialize(starts.select("node").distinct().selectExpr("node", "1 AS depth", "0 AS n_hops"))
     found = [frontier]
-    for last_depth in count(1 + HOPS_PER_PASS, HOPS_PER_PASS):
-        nearby = _spread(frontier, steps, hubs, "min(depth + int(origin != node)) AS depth")
-        unseen = nearby.join(reduce(DataFrame.union, found), "node", "anti")
-        unseen, n_on_frontier = counted(unseen, f"depth = {last_depth}")
-        found.append(materialize(unseen))
-        if n_on_frontier() == 0:
-            return reduce(DataFrame.union, found)
-        frontier = found[-1].where(f"depth = {last_depth}")
+    for n_passes in count(1):
+        improved, n_unexpanded = counted(_improvements(frontier, steps, hubs, found), f"n_hops = {HOPS_PER_PASS}")
+        found.append(materialize(improved))
+        if n_unexpanded() == 0:
+            return _united(found).groupBy("node").agg(*exprs("min(depth) AS depth"))
+        frontier = found[-1].where(f"n_hops = {HOPS_PER_PASS}")
         if len(found) >= _MAX_SEPARATE_TABLES:
-            found = [materialize(reduce(DataFrame.union, found))]
+            found = [materialize(_united(found))]
+        if n_passes == PASSES_WITHOUT_SHORTCUTS:
+            shortcuts = _shortcuts(lookup(steps, _united(found).select("node").distinct(), ["node"], "anti"))
+        if n_passes >= PASSES_WITHOUT_SHORTCUTS and (longer := list(islice(shortcuts, 3))):
+            steps = materialize(_united([steps, *longer]))
+
+
+def _improvements(frontier: DataFrame, steps: DataFrame, hubs: list[int], found: list[DataFrame]) -> DataFrame:
+    """The nodes near the frontier whose depth beats what was ``found``, with the hops that it took."""
+    # Depth and hops share one number, which keeps the aggregation free of sorting.
+    base = HOPS_PER_PASS + 1
+    ways = frontier.selectExpr("node", f"depth * {base}L AS way")
+    ways = _spread(ways, steps, hubs, f"min(way + length * {base}L + least(length, 1)) AS way")
+    nearby = ways.selectExpr("node", f"int(way div {base}) AS depth", f"int(way % {base}) AS n_hops")
+    known = _united(found).selectExpr("node AS known_node", "depth AS known_depth")
+    return nearby.join(known, exprs("node = known_node", "depth >= known_depth"), "anti")
+
+
+def _shortcuts(paths: DataFrame) -> Iterator[DataFrame]:
+    """Yield ever longer paths, each table by joining the last to itself, until none are left."""
+    # No shortest path has more edges than the graph, while one around a cycle could grow for ever.
+    longest = paths.count()
+    paths = materialize(_from_narrow_nodes(paths))
+    while True:
+        onward = paths.selectExpr("origin AS node", "node AS end")
+        doubled = lookup(paths, onward, ["node"]).selectExpr("origin", "end AS node", "2 * length AS length")
+        paths, n_paths = counted(_from_narrow_nodes(doubled.where(f"length <= {longest}").distinct()))
+        paths = materialize(paths)
+        if n_paths() == 0:
+            return
+        yield paths
+
+
+def _from_narrow_nodes(paths: DataFrame) -> DataFrame:
+    leading_away = paths.where("origin != node")
+    narrow = leading_away.groupBy("origin").count().where(f"count <= {SHORTCUTS_PER_NODE}")
+    return lookup(leading_away, narrow, ["origin"], "semi")
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
@@ -78,3 +122,7 @@ def _merged(rows: DataFrame, column: str, leaders: DataFrame, hot: list[int] | N
     """Replace the nodes in ``column`` by their leaders, where they have one."""
     joined = lookup(rows, leaders.toDF(column, "merged_into"), [column], "left", hot)
     return joined.selectExpr(f"* EXCEPT ({column}, merged_into)", f"coalesce(merged_into, {column}) AS {column}")
+
+
+def _united(tables: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)
