@@ -6,6 +6,11 @@ def epoch_seconds(timestamp: str) -> str:
     return f"(unix_micros({timestamp}) / 1000000D)"
 
 
+def utc_hour(timestamp: str) -> str:
+    """The beginning of an instant's UTC clock hour."""
+    return f"timestamp_seconds(floor(unix_seconds({timestamp}) / 3600) * 3600)"
+
+
 def utc_day(timestamp: str) -> str:
     """The UTC calendar day of an instant."""
     return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthset.functions.boxes import parsed_box
-from hearthset.functions.sql import exprs, once
+from hearthset.functions.sql import exprs, once, quoted_list
 from hearthset.functions.text import is_blank
 from hearthset.operators.dedup import last_per_key
 from hearthset.operators.joins import hot_keys, lookup
@@ -104,7 +104,7 @@ def selection_quality(selected: DataFrame, file_labels: DataFrame) -> DataFrame:
     flags = ", ".join(f"'{target}', {target}_present" for target in TARGETS)
     truths = file_labels.selectExpr("filename", f"stack({len(TARGETS)}, {flags}) AS (target, is_present)")
     picks = selected.selectExpr("target", "filename", "true AS is_selected").distinct()
-    targets = selected.sparkSession.sql(f"SELECT explode(array{TARGETS}) AS target")
+    targets = selected.sparkSession.sql(f"SELECT explode(array({quoted_list(TARGETS)})) AS target")
     counts = exprs(
         "count_if(is_selected AND is_present) AS true_positives",
         "count_if(is_selected AND NOT is_present) AS false_positives",

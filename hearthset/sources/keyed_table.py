@@ -1,12 +1,14 @@
 """A Parquet table that takes upserts without being rewritten."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hearthset.functions.sql import exprs
 from hearthset.operators.dedup import last_per_key
 from hearthset.operators.joins import narrow
 from hearthset.workspace import cached, empty_frame, matching_paths
@@ -24,6 +26,7 @@ class KeyedTable:
     path: str
     schema: StructType
     keys: Sequence[str]
+    split_by: str | None = None
 
     def versions(self) -> list[int]:
         """The finished versions, in order."""
@@ -38,7 +41,7 @@ class KeyedTable:
         """Write ``rows`` as ``version`` and return them as stored. Doing so twice leaves one copy."""
         writer = rows.select(*self.schema.names).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/version={version}", mode="overwrite")
+        writer.parquet(f"{self.path}/version={version}", mode="overwrite", partitionBy=self.split_by)
         return self._read([version]).drop("version")
 
     def start_with(self, rows: DataFrame) -> None:
@@ -46,23 +49,15 @@ class KeyedTable:
         if not self.versions():
             self.commit(rows, 0)
 
-    def history(self) -> DataFrame:
-        """All rows ever committed, with their ``version``."""
-        return self._read(self.versions())
+    def history(self, before: int | None = None) -> DataFrame:
+        """All rows ever committed, or those committed ``before`` a version, with their ``version``."""
+        return self._read([version for version in self.versions() if before is None or version < before])
 
-    def current(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
-        """Each key's latest row, optionally as of just ``before`` a version.
-
-        ``near`` allows leaving out keys that it does not hold, so that looking up a small batch
-        does not shuffle a large table.
-        """
-        versions = [version for version in self.versions() if before is None or version < before]
+    def current(self) -> DataFrame:
+        """Each key's latest row."""
+        versions = self.versions()
         rows = self._read(versions)
-        if versions and near is not None:
-            rows = narrow(rows, near, self.keys)
-        if len(versions) > 1:
-            rows = last_per_key(rows, self.keys, ["version"])
-        return rows.select(*self.schema.names)
+        return (last_per_key(rows, self.keys, ["version"]) if len(versions) > 1 else rows).select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, order: Sequence[str], keep_first: bool = False) -> None:
         """Commit those of ``rows``, one per key, that are new or come after the stored row in ``order``.
@@ -70,14 +65,29 @@ class KeyedTable:
         With ``keep_first`` the earlier row wins instead. Upserting the same rows again changes nothing.
         """
         version = self.next_version()
-        if version == 0:
-            self.commit(rows, version)
-            return
-        rank = f"struct({', '.join(order)})"
-        wins = f"stored_rank IS NULL OR {rank} {'<' if keep_first else '>'} stored_rank"
-        with cached(rows):
-            stored = self.current(near=rows).selectExpr(*self.keys, f"{rank} AS stored_rank")
-            self.commit(rows.join(stored, list(self.keys), "left").where(wins), version)
+        wins = f"stored IS NULL OR struct({', '.join(order)}) {'<' if keep_first else '>'} stored"
+        with self.beside_stored(rows, order, version) as compared:
+            self.commit(compared.where(wins), version)
+
+    def add(self, amounts: DataFrame, version: int) -> None:
+        """Sum ``amounts`` per key and add them to the stored figures. Repeating a version adds nothing twice."""
+        figures = [name for name in self.schema.names if name not in self.keys]
+        sums = amounts.groupBy(*self.keys).agg(*exprs(*(f"sum({name}) AS {name}" for name in figures)))
+        totals = [f"{name} + coalesce(stored.{name}, 0) AS {name}" for name in figures]
+        with self.beside_stored(sums, figures, version) as compared:
+            self.commit(compared.selectExpr(*self.keys, *totals), version)
+
+    @contextmanager
+    def beside_stored(self, rows: DataFrame, columns: Sequence[str], version: int) -> Iterator[DataFrame]:
+        """``rows`` with ``stored``, a struct of their key's ``columns`` before ``version``, or null.
+
+        Only those columns are read, and a small batch does not shuffle a large table.
+        """
+        earlier = self.history(version).selectExpr(*self.keys, "version", f"struct({', '.join(columns)}) AS stored")
+        with ExitStack() as cleanup:
+            if version > 0:
+                earlier = narrow(earlier, cleanup.enter_context(cached(rows)), self.keys)
+            yield rows.join(last_per_key(earlier, self.keys, ["version"]), list(self.keys), "left")
 
     def _read(self, versions: Sequence[int]) -> DataFrame:
         schema = StructType(list(self.schema)).add("version", "long")

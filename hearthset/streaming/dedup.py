@@ -15,16 +15,16 @@ MAX_DELAY = "48 hours"
 _SALTS = 64
 
 
-def first_sightings(rows: DataFrame, keys: Sequence[str], witness: str) -> DataFrame:
-    """Each key once, in the micro-batch that first brings it, with that batch's least ``witness``.
+def first_sightings(rows: DataFrame, keys: Sequence[str], *witnesses: str) -> DataFrame:
+    """Each key once, in the micro-batch that first brings it, with that batch's least ``witnesses``.
 
     Run it in update mode. An aggregation reduces each task's rows before the shuffle, and a key
-    is new exactly if all its sightings carry one batch's timestamp.
+    is new exactly if all its sightings carry one batch's timestamp. Keys are remembered for ever,
+    unless one of them has a watermark.
     """
-    stamped = rows.selectExpr(*keys, witness, "current_timestamp() AS batch_time")
-    sightings = stamped.groupBy(*keys).agg(
-        *exprs(f"min({witness}) AS {witness}", "min(batch_time) = max(batch_time) AS is_new")
-    )
+    stamped = rows.selectExpr(*keys, *witnesses, "current_timestamp() AS batch_time")
+    least = [f"min({witness}) AS {witness}" for witness in witnesses]
+    sightings = stamped.groupBy(*keys).agg(*exprs(*least, "min(batch_time) = max(batch_time) AS is_new"))
     return sightings.where("is_new").drop("is_new")
 
 
@@ -34,7 +34,7 @@ def once_per_horizon(fetches: DataFrame, keys: Sequence[str], horizon: str) -> D
     A first step spreads each key over many tasks and lets one row per task through.
     """
     return (
-        fetches.selectExpr("*", f"pmod(hash(fetch_id), {_SALTS}) AS salt")
+        fetches.selectExpr("*", f"pmod(hash(fetch_id, spark_partition_id()), {_SALTS}) AS salt")
         .withWatermark("fetched_at", horizon)
         .dropDuplicatesWithinWatermark([*keys, "salt"])
         .dropDuplicatesWithinWatermark(list(keys))

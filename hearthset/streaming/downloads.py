@@ -1,20 +1,22 @@
 """Jobs over the stream of landing downloads."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hearthset.functions.naming import name_by_path, name_by_whole_url
-from hearthset.functions.sql import exprs
-from hearthset.functions.times import epoch_seconds
+from hearthset.functions.times import epoch_seconds, utc_hour
 from hearthset.operators.dedup import first_per_key, not_yet_recorded
 from hearthset.operators.validation import FETCH_ORDER, LOOSE, STRICT, judge
 from hearthset.sources.dataset import DatasetFolder
 from hearthset.sources.keyed_table import KeyedTable
 from hearthset.sources.tables import read_table, stream_table
-from hearthset.streaming.dedup import MAX_DELAY, first_sightings, once_per_horizon, without_redeliveries
+from hearthset.streaming.dedup import MAX_DELAY, first_sightings, once_per_horizon
 from hearthset.streaming.runner import FILES_PER_BATCH, append_to_table, for_each_batch
 from hearthset.workspace import cached
 
+_HOURLY_SCHEMA = """source string, hour_start timestamp, n_fetches bigint, n_downloaded bigint, n_not_found bigint,
+    n_other_failures bigint, total_bytes bigint"""
+
 
 def stream_first_seen_urls(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
@@ -47,8 +49,8 @@ def stream_validate_images(
 ) -> DataFrame:
     """Validate downloads as they land, storing accepted bytes by name and rejects with their messages.
 
-    Both go to subfolders of one table, so a single commit covers them. Ids are remembered for
-    ever, because a copy may arrive at any time.
+    Both go to subfolders of one table, so a single commit covers them. A copy may arrive at any
+    time, and is recognised by the ids in that table.
     """
     verdicts = judge(stream_table(spark, data_dir, "image_fetches", files_per_batch), STRICT).selectExpr(
         "fetch_id",
@@ -60,8 +62,13 @@ def stream_validate_images(
         "IF(is_valid, 'accepted', 'rejected') AS destination",
     )
     dataset = DatasetFolder(spark, output_dir)
-    stored = append_to_table(verdicts.dropDuplicates(["fetch_id"]), dataset, "validated", split_by="destination")
-    return stored.select("fetch_id", "destination", "message", "filename")
+    table = KeyedTable(spark, dataset.path("validated"), verdicts.schema, ["fetch_id"], split_by="destination")
+
+    def store(batch: DataFrame, _: int) -> None:
+        table.upsert(batch.dropDuplicates(["fetch_id"]), ["fetch_id"], keep_first=True)
+
+    for_each_batch(verdicts, dataset, "validated", store)
+    return table.history().select("fetch_id", "destination", "message", "filename")
 
 
 def stream_new_images(
@@ -101,19 +108,16 @@ def stream_hourly_fetch_outcomes(
     fetches = stream_table(spark, data_dir, "image_fetches", files_per_batch).selectExpr(
         "fetch_id", "source", "status", "fetched_at", "coalesce(length(content), 0) AS size_bytes"
     )
-    figures = exprs(
-        "count(*) AS n_fetches",
-        "count_if(status < 400) AS n_downloaded",
-        "count_if(status = 404) AS n_not_found",
-        "count_if(status IS NULL OR (status >= 400 AND status != 404)) AS n_other_failures",
-        "sum(size_bytes) AS total_bytes",
-    )
-    hours = (
-        without_redeliveries(fetches, "fetch_id")
-        .groupBy("source", F.window("fetched_at", "1 hour"))
-        .agg(*figures)
-        .selectExpr("source", "window.start AS hour_start", "* EXCEPT (source, window)")
+    outcomes = first_sightings(fetches.withWatermark("fetched_at", MAX_DELAY), fetches.columns).selectExpr(
+        "source",
+        f"{utc_hour('fetched_at')} AS hour_start",
+        "1 AS n_fetches",
+        "IF(status < 400, 1, 0) AS n_downloaded",
+        "IF(status = 404, 1, 0) AS n_not_found",
+        "IF(status < 400 OR status = 404, 0, 1) AS n_other_failures",
+        "size_bytes AS total_bytes",
     )
-    table = KeyedTable(spark, dataset.path("hourly_outcomes"), hours.schema, ["source", "hour_start"])
-    for_each_batch(hours, dataset, "hourly_outcomes", table.commit)
+    schema = StructType.fromDDL(_HOURLY_SCHEMA)
+    table = KeyedTable(spark, dataset.path("hourly_outcomes"), schema, ["source", "hour_start"])
+    for_each_batch(outcomes, dataset, "hourly_outcomes", table.add)
     return table.current()

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hearthset.functions.sql import exprs
 from hearthset.operators.dedup import last_per_key
 from hearthset.operators.inventory import (
     BYTES_PER_GB,
@@ -16,7 +15,6 @@ from hearthset.sources.dataset import DatasetFolder
 from hearthset.sources.keyed_table import KeyedTable
 from hearthset.sources.tables import stream_table
 from hearthset.streaming.runner import FILES_PER_BATCH, for_each_batch
-from hearthset.workspace import cached
 
 _FILE_SCHEMA = "filename string, size_bytes bigint, modified_at timestamp, replaced_bytes bigint"
 _TOTAL_SCHEMA = "source string, n_images bigint, n_bytes bigint"
@@ -34,32 +32,16 @@ def stream_folder_stats(
     totals = KeyedTable(spark, dataset.path("folder_stats"), StructType.fromDDL(_TOTAL_SCHEMA), ["source"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(last_per_key(batch, ["filename"], WRITE_ORDER)) as latest:
-            changed = files.commit(_effective(latest, files.current(batch_id, near=latest)), batch_id)
-        totals.commit(_changed_totals(changed, totals.current(batch_id)), batch_id)
+        with files.beside_stored(last_per_key(batch, ["filename"], WRITE_ORDER), WRITE_ORDER, batch_id) as compared:
+            newer = compared.where(f"stored IS NULL OR struct({', '.join(WRITE_ORDER)}) > stored")
+            changed = files.commit(newer.selectExpr("*", "stored.size_bytes AS replaced_bytes"), batch_id)
+        gains = changed.selectExpr(
+            f"{SOURCE_OF_FILE} AS source",
+            "int(replaced_bytes IS NULL) AS n_images",
+            "size_bytes - coalesce(replaced_bytes, 0) AS n_bytes",
+        )
+        totals.add(gains, batch_id)
 
     writes = image_writes(stream_table(spark, data_dir, "stored_files", files_per_batch), COUNTED_EXTENSIONS)
     for_each_batch(writes, dataset, "folder_stats", apply)
     return totals.current().selectExpr("source", "n_images", f"n_bytes / {BYTES_PER_GB} AS size_gb")
-
-
-def _effective(writes: DataFrame, stored: DataFrame) -> DataFrame:
-    """The writes that are newer than what is stored, with the size that each replaces."""
-    rank = f"struct({', '.join(WRITE_ORDER)})"
-    return (
-        writes.join(stored.selectExpr("filename", f"{rank} AS earlier"), "filename", "left")
-        .where(f"earlier IS NULL OR {rank} > earlier")
-        .selectExpr("*", "earlier.size_bytes AS replaced_bytes")
-    )
-
-
-def _changed_totals(changed_files: DataFrame, totals: DataFrame) -> DataFrame:
-    gains = changed_files.groupBy(*exprs(f"{SOURCE_OF_FILE} AS source")).agg(
-        *exprs(
-            "count_if(replaced_bytes IS NULL) AS more_images",
-            "sum(size_bytes - coalesce(replaced_bytes, 0)) AS more_bytes",
-        )
-    )
-    return gains.join(totals, "source", "left").selectExpr(
-        "source", "coalesce(n_images, 0) + more_images AS n_images", "coalesce(n_bytes, 0) + more_bytes AS n_bytes"
-    )

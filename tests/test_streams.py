@@ -12,7 +12,7 @@ from hearthset.sources.tables import table_path
 from hearthset.streaming import downloads, folder, offers
 from tests.brute_force import grouped
 from tests.odd_tables import fetch_row
-from tests.support import assert_same_rows, land, rows_of
+from tests.support import assert_same_rows, at, land, rows_of
 
 
 def rows_in(tables, name, order=None):
@@ -62,6 +62,14 @@ def test_hourly_outcomes_count_late_rows_in_their_own_hour(feed, given):
     assert_same_rows(hours, given.stream_hourly_fetch_outcomes())
 
 
+def test_hourly_outcomes_close_once_nothing_more_can_arrive(spark, inbox, out):
+    first, within_delay, beyond_delay = fetch_row(1, "a", 0), fetch_row(4, "a", 53), fetch_row(5, "a", 0)
+    for rows in ([first], [fetch_row(2, "a", 100)], [fetch_row(3, "a", 100)], [first, within_delay, beyond_delay]):
+        land(inbox, "image_fetches", rows)
+    hours = downloads.stream_hourly_fetch_outcomes(spark, inbox, output_dir=out, files_per_batch=1)
+    assert_same_rows(hours.select("hour_start", "n_fetches"), [(at(0), 1), (at(53), 1), (at(100), 2)])
+
+
 def test_offers_and_downloads_match_across_batches(feed, given):
     landed = {name: rows_in(given, name, "landed_at") for name in ("api_responses", "image_fetches")}
     assert_same_rows(feed(offers.stream_match_downloads, **landed), given.stream_match_downloads())
@@ -85,19 +93,21 @@ def test_folder_statistics_follow_overwrites_in_any_order(feed, given, direction
     [
         (folder.stream_folder_stats, "stored_files", 3),
         (downloads.stream_first_seen_urls, "image_fetches", 2),
+        (downloads.stream_hourly_fetch_outcomes, "image_fetches", 7),
+        (downloads.stream_validate_images, "image_fetches", 4),
     ],
 )
 def test_a_batch_that_crashes_after_writing_is_not_counted_twice(
     spark, odd, inbox, out, monkeypatch, job, table, n_columns
 ):
-    rows = rows_in(odd, table)
-    land(inbox, table, rows[::2])
-    land(inbox, table, rows[1::2])
+    rows = rows_in(odd, table, "landed_at" if table == "image_fetches" else None)
+    land(inbox, table, rows[: len(rows) // 2])
+    land(inbox, table, rows[len(rows) // 2 :])
     commit = KeyedTable.commit
 
     def commit_and_crash(self, batch, version):
         stored = commit(self, batch, version)
-        if version == 1 and "source" in self.keys:
+        if version == 1 and "filename" not in self.keys:
             raise RuntimeError("power cut")
         return stored
 
