@@ -35,8 +35,8 @@ def template(spark: SparkSession) -> DataFrame:
 
 
 def collected_files(records: DataFrame) -> DataFrame:
-    """Each recorded filename once."""
-    return records.select("filename").distinct()
+    """Each recorded filename once. They grow with the dataset, so no join is to broadcast them."""
+    return records.select("filename").distinct().hint("merge")
 
 
 def unlabelled_files(records: DataFrame, rows: DataFrame) -> DataFrame:

@@ -41,4 +41,4 @@ def not_yet_recorded(rows: DataFrame, records: DataFrame, url: str = "source_url
 
 def not_yet_downloaded(rows: DataFrame, fetches: DataFrame) -> DataFrame:
     """The rows whose ``url`` no attempt of any collector has brought in."""
-    return rows.join(fetches.where("status < 400").select("url").distinct(), "url", "anti")
+    return rows.join(fetches.where("status < 400").select("url").distinct().hint("merge"), "url", "anti")

@@ -33,6 +33,9 @@ RESULT_SCHEMA = "status int, content_type string, content binary, error string,
 
 _RESULTS_PER_BATCH = 16
 
+# A new order in every run, so that a few bad URLs cannot keep blocking the rest of their lane.
+_MIXED = ("xxhash64(url, current_timestamp())",)
+
 Send = Callable[[dict, float], Response]
 
 
@@ -49,9 +52,7 @@ class Politeness:
     threads_per_task: int = 16
 
 
-def fetch_all(
-    requests: DataFrame, send: Send, politeness: Politeness, order: Sequence[str] = ("xxhash64(url)",)
-) -> DataFrame:
+def fetch_all(requests: DataFrame, send: Send, politeness: Politeness, order: Sequence[str] = _MIXED) -> DataFrame:
     """Call ``send`` for each row with a ``url`` and add the columns of ``RESULT_SCHEMA``.
 
     Every request keeps its row; without an answer its status is null and ``error`` says why.
@@ -89,6 +90,7 @@ class _Lane:
         self._pause = politeness.pause_seconds * n_lanes
         self._ready_at = time.monotonic() + politeness.pause_seconds * number
         self._failures: list[str] = []
+        self._was_let_in = False
 
     def send_next(self) -> dict:
         request = self.requests.popleft()
@@ -119,8 +121,11 @@ class _Lane:
             self._failures = ["asked to come back later"] * self._politeness.give_up_after
         elif response.status == HTTPStatus.TOO_MANY_REQUESTS:
             self._failures.append("too many requests")
+        elif response.status in (HTTPStatus.UNAUTHORIZED, HTTPStatus.FORBIDDEN) and not self._was_let_in:
+            self._failures.append("access refused")
         else:
             self._failures.clear()
+            self._was_let_in = True
 
 
 def _work_off(batches: Iterator[pa.RecordBatch], send: Send, politeness: Politeness) -> Iterator[dict]:

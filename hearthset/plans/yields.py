@@ -26,7 +26,7 @@ def accepted_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
     gallery = wanted.from_gallery(gallery_photos(pages), large=False).selectExpr(*offer)
     apis = wanted.from_apis(offered_photos(parse_answers(responses))).selectExpr(*offer)
     outcomes = url_outcomes(read_table(spark, data_dir, "image_fetches"))
-    accepted = gallery.union(apis).join(outcomes, "url").where(_IS_ACCEPTED)
+    accepted = gallery.union(apis).join(outcomes.hint("merge"), "url").where(_IS_ACCEPTED)
     searches = pages.selectExpr("'pexels' AS source", "term").union(responses.select("source", "term"))
     return counts_by_term(accepted, searches)
 
@@ -44,8 +44,8 @@ def collection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         f"count_if({_IS_ACCEPTED}) AS n_accepted",
         f"count_if({_IS_ACCEPTED} AND is_recorded IS NULL) AS n_new",
     )
-    urls = offered_urls(spark, data_dir).join(recorded, ["source", "url"], "left").join(outcomes, "url", "left")
-    return urls.groupBy("source").agg(*steps)
+    urls = offered_urls(spark, data_dir).join(recorded.hint("merge"), ["source", "url"], "left")
+    return urls.join(outcomes.hint("merge"), "url", "left").groupBy("source").agg(*steps)
 
 
 def search_page_yield(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,9 @@ SQL_DEFAULTS = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Compressed pages and JSON take long to parse, so small inputs are worth splitting too.
     "spark.sql.files.openCostInBytes": "256k",
+    # URLs compress so well that estimates mislead, so only sizes measured at run time allow a broadcast.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
 }
 
 

@@ -54,9 +54,10 @@ def test_failures_keep_their_rows_and_troubled_hosts_are_left_alone(spark):
         if host == "unknown":
             raise NotSent("unknown host")
         refusals = {"busy": Response(429, None, b""), "closed": Response(503, None, b"", 3600)}
-        return refusals.get(host, Response(404, None, b""))
+        is_locked = host == "locked" or (host == "choosy" and not request["url"].endswith("0"))
+        return refusals.get(host, Response(403 if is_locked else 404, None, b""))
 
-    hosts = ("silent", "unknown", "busy", "closed", "tidy", "[broken")
+    hosts = ("silent", "unknown", "busy", "closed", "locked", "choosy", "tidy", "[broken")
     attempts = sent(spark, [f"http://{host}/{number}" for host in hosts for number in range(5)], send, HASTY)
     assert Counter((row[1], row[4]) for row in attempts) == {
         (None, "TimeoutError"): 3,
@@ -67,7 +68,9 @@ def test_failures_keep_their_rows_and_troubled_hosts_are_left_alone(spark):
         (None, "gave up after: too many requests"): 2,
         (503, None): 1,
         (None, "gave up after: asked to come back later"): 4,
-        (404, None): 5,
+        (403, None): 3 + 4,
+        (None, "gave up after: access refused"): 2,
+        (404, None): 1 + 5,
         (None, "malformed address"): 5,
     }
 
