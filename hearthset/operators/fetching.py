@@ -92,12 +92,16 @@ class _Lane:
         self._failures: list[str] = []
         self._was_let_in = False
 
+    @property
+    def has_given_up(self) -> bool:
+        return len(self._failures) >= self._politeness.give_up_after
+
     def send_next(self) -> dict:
         request = self.requests.popleft()
         return {**request, **self._attempt(request), "fetched_at": datetime.now(timezone.utc)}
 
     def _attempt(self, request: dict) -> dict:
-        if len(self._failures) >= self._politeness.give_up_after:
+        if self.has_given_up:
             return {"error": f"gave up after: {self._failures[-1]}"}
         time.sleep(max(0.0, self._ready_at - time.monotonic()))
         try:
@@ -129,24 +133,29 @@ class _Lane:
 
 
 def _work_off(batches: Iterator[pa.RecordBatch], send: Send, politeness: Politeness) -> Iterator[dict]:
-    """Let a task's lanes take turns, so that one lane's pause passes while others send."""
+    """Send a task's requests batch by batch. Lanes keep their pace and their failures between batches."""
     lanes: dict[tuple[str, int], _Lane] = {}
-    with ThreadPoolExecutor(politeness.threads_per_task) as pool:
-        for batch in batches:
-            waiting, running = deque(), {}
-            for request in batch.to_pylist():
-                key = request["host"], request["lane"]
-                if key not in lanes:
-                    lanes[key] = _Lane(request["lane"], request["n_lanes"], send, politeness)
-                if not lanes[key].requests:
-                    waiting.append(lanes[key])
-                lanes[key].requests.append(request)
-            while waiting or running:
-                while waiting and len(running) < politeness.threads_per_task:
-                    lane = waiting.popleft()
-                    running[pool.submit(lane.send_next)] = lane
-                for finished in wait(running, return_when=FIRST_COMPLETED).done:
-                    lane = running.pop(finished)
-                    if lane.requests:
-                        waiting.append(lane)
-                    yield finished.result()
+    for batch in batches:
+        for request in batch.to_pylist():
+            key = request["host"], request["lane"]
+            if key not in lanes:
+                lanes[key] = _Lane(request["lane"], request["n_lanes"], send, politeness)
+            lanes[key].requests.append(request)
+        yield from _take_turns(deque(lane for lane in lanes.values() if lane.requests), politeness.threads_per_task)
+
+
+def _take_turns(waiting: deque[_Lane], n_threads: int) -> Iterator[dict]:
+    """Let the lanes send one request at a time, so that one lane's pause passes while others send."""
+    running = {}
+    with ThreadPoolExecutor(n_threads) as pool:
+        while waiting or running:
+            while waiting and len(running) < n_threads:
+                lane = waiting.popleft()
+                running[pool.submit(lane.send_next)] = lane
+            for finished in wait(running, return_when=FIRST_COMPLETED).done:
+                lane = running.pop(finished)
+                yield finished.result()
+                while lane.requests and lane.has_given_up:
+                    yield lane.send_next()
+                if lane.requests:
+                    waiting.append(lane)
