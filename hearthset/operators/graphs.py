@@ -20,6 +20,7 @@ HOPS_PER_PASS = 6
 # Shortcuts pay only in deep graphs, and only from nodes that lead to few others.
 PASSES_WITHOUT_SHORTCUTS = 4
 SHORTCUTS_PER_NODE = 8
+DOUBLINGS_PER_PASS = 3
 
 _MAX_SEPARATE_TABLES = 6
 
@@ -45,7 +46,7 @@ def shortest_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
             found = [materialize(_united(found))]
         if n_passes == PASSES_WITHOUT_SHORTCUTS:
             shortcuts = _shortcuts(lookup(steps, _united(found).select("node").distinct(), ["node"], "anti"))
-        if n_passes >= PASSES_WITHOUT_SHORTCUTS and (longer := list(islice(shortcuts, 3))):
+        if n_passes >= PASSES_WITHOUT_SHORTCUTS and (longer := list(islice(shortcuts, DOUBLINGS_PER_PASS))):
             steps = materialize(_united([steps, *longer]))
 
 

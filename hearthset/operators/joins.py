@@ -13,6 +13,7 @@ MAX_BROADCAST_KEYS = 2_000_000
 MAX_BROADCAST_BLOCKS = 2_500_000
 KEYS_PER_BLOCK = 70
 
+# A scan is limited to a list of files only if that is no longer than this.
 MAX_NAMED_FILES = 20_000
 
 # A key is hot from a thousandth of the rows on, so there are never more than a thousand.

@@ -17,7 +17,7 @@ from hearthset.operators.joins import skip_files
 from hearthset.operators.searches import first_failures, until_first_failure
 from hearthset.operators.validation import LOOSE, STRICT, Limits
 from hearthset.sites import SITES, Sites
-from hearthset.sources.api import faulty_answers, offered_photos, parse_answers
+from hearthset.sources.api import distinct_answers, faulty_answers, offered_photos, parse_answers
 from hearthset.sources.dataset import DatasetFolder
 from hearthset.sources.pages import PHOTOS_PER_PAGE, gallery_photos, listing_photos, search_links
 from hearthset.sources.tables import read_table, table_path
@@ -116,7 +116,7 @@ def collect_flickr_photos(spark: SparkSession, data_dir: str, *, output_dir: str
 def collect_api_until_error(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Collect from both APIs, trusting nothing of a term after its first failed answer."""
     dataset = DatasetFolder(spark, output_dir)
-    answers = materialize(parse_answers(read_table(spark, data_dir, "api_responses")).drop("problems", "body"))
+    answers = materialize(distinct_answers(read_table(spark, data_dir, "api_responses")).drop("problems", "body"))
     records = wanted.from_apis(offered_photos(until_first_failure(answers)))
     pictures, _ = run_together(
         spark,

@@ -20,6 +20,7 @@ FOLDER_FORMS = {
     "stored_files": ("images", read_inventory),
 }
 
+# The tables whose rows are whole pages or files.
 DOCUMENT_TABLES = ("gallery_pages", "listing_pages", "api_responses", "catalog_files", "metadata_files")
 
 _MEGABYTE = 2**20

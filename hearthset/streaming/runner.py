@@ -26,10 +26,10 @@ STATE_DEFAULTS = {
 _starting = threading.Lock()
 
 
-def append_to_table(rows: DataFrame, dataset: DatasetFolder, name: str, split_by: str | None = None) -> DataFrame:
+def append_to_table(rows: DataFrame, dataset: DatasetFolder, name: str) -> DataFrame:
     """Append a stream to a Parquet table exactly once, and return the whole table."""
     writer = rows.writeStream.format("parquet").option("path", dataset.path(name))
-    _catch_up(writer.partitionBy(split_by) if split_by else writer, dataset, name)
+    _catch_up(writer, dataset, name)
     return dataset.spark.read.schema(rows.schema).parquet(dataset.path(name))
 
 
