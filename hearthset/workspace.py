@@ -1,20 +1,25 @@
 """Shared scratch space, and ways to compute an intermediate result only once."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_PACKAGE_ARCHIVE = "hearthset-package.zip"
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -73,9 +78,13 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file without running a job."""
+    _write_bytes(spark, path, text.encode())
+
+
+def _write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     filesystem, location = _locate(spark, path)
     with closing(filesystem.create(location)) as file:
-        file.write(text.encode())
+        file.write(content)
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -94,6 +103,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def materialize_counted(frame: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """Like ``materialize``, and count on the way the rows that meet ``condition``."""
+    observed, n_rows = counted(frame, condition)
+    return materialize(observed), n_rows()
+
+
 def counted(frame: DataFrame, condition: str = "true") -> tuple[DataFrame, Callable[[], int]]:
     """Count the rows that meet ``condition`` as a side effect of the frame's next action.
 
@@ -119,3 +134,19 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors import this package without having it installed. It is sent once per application."""
+    package = Path(__file__).parent
+    is_shipped = any(path.endswith(_PACKAGE_ARCHIVE) for path in spark.sparkContext.listFiles)
+    # A package that is no folder came as an archive, which spark-submit has sent already.
+    if is_shipped or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.write(module, module.relative_to(package.parent))
+    path = f"{scratch_folder(spark)}/{_PACKAGE_ARCHIVE}"
+    _write_bytes(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(qualified(spark, path))
