@@ -8,6 +8,7 @@ classes' distributions from expected counts (online EM).
 """
 
 import copy
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -71,6 +72,10 @@ class AttentionModel:
         random = np.random.default_rng(seed)
         n_weights = sum(rows * columns for rows, columns in self._layout.values())
         self.weights = random.normal(0, 0.3, n_weights).astype(np.float32)
+        # At first, attention goes by nearness alone.
+        places = np.arange(shape.window)
+        self.parts(self.weights)["positions"][:] = -0.5 * np.abs(places[:, None] - places)
+        self.parts(self.weights)["query"][:] /= 10
         self._squares = np.ones(n_weights, np.float32)
         self.counts = np.zeros((n_ids, shape.n_classes), np.float32)
         self._inherited = self.counts + _PSEUDO_COUNT
@@ -103,6 +108,20 @@ class AttentionModel:
         """Batches of windows in mixed order, in which each id is a target once."""
         return (windows for windows, _, _ in self._windows(ids, bounds, overlap=0, mixed=True))
 
+    def warmed_up(self, windows: np.ndarray, epochs: int) -> "AttentionModel":
+        """A copy that has learned from ``windows`` alone.
+
+        For the first epoch, the ids are dealt to the classes at random and held there. Otherwise one
+        class would soon take all that follows a word, before attention has learned to tell it apart.
+        """
+        model = self.for_next_epoch()
+        shares = np.random.default_rng(0).dirichlet([0.2] * self.shape.n_classes, len(self.counts))
+        model._inherited += 10 * np.bincount(windows[windows != PADDING], minlength=len(shares))[:, None] * shares
+        for epoch in range(epochs):
+            model = model.for_next_epoch() if epoch else model
+            model.learn(_in_batches(windows, self.shape))
+        return model
+
     def for_next_epoch(self) -> "AttentionModel":
         """A copy that counts anew. The counts so far still guide it, until its own outweigh them."""
         model = copy.deepcopy(self)
@@ -143,6 +162,7 @@ class AttentionModel:
         at_scores = at_gathered @ keys
         at_scores -= _row_sums(attention * at_scores)
         at_scores *= attention
+        at_scores *= math.log(2)
         at_queries = at_scores @ embedded
         at_embedded = _times(at_logits, weights["direct"].T)
         at_embedded += _times(at_queries, weights["query"].T)
@@ -168,14 +188,14 @@ class AttentionModel:
         n_windows = np.maximum(1, -(-(np.diff(bounds) - overlap) // stride))
         owners, numbers = owners_of(n_windows), ranges(0, n_windows)
         order = np.random.default_rng(len(ids)).permutation(len(owners)) if mixed else np.arange(len(owners))
-        for batch in in_batches(order, self.shape):
+        for batch in _in_batches(order, self.shape):
             owner = owners[batch]
             places = (bounds[owner] + stride * numbers[batch])[:, None] + np.arange(self.shape.window + 1)
             windows = np.where(places <= bounds[owner + 1, None], stream.take(places, mode="clip"), PADDING)
             yield windows, owner, numbers[batch] == 0
 
 
-def in_batches(windows: np.ndarray, shape: Shape) -> Iterator[np.ndarray]:
+def _in_batches(windows: np.ndarray, shape: Shape) -> Iterator[np.ndarray]:
     """Slices of as many windows as are worked on together."""
     size = max(1, _TOKENS_PER_BATCH // shape.window)
     return (windows[at : at + size] for at in range(0, len(windows), size))

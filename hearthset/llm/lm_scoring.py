@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthset.llm.attention import AttentionModel, Shape, in_batches
+from hearthset.llm.attention import AttentionModel, Shape
 from hearthset.llm.rows import numbered, sample_distinct
 from hearthset.llm.texts import map_texts, shared, structs, summarise_texts
 from hearthset.llm.words import Subwords, number_words
@@ -106,11 +106,7 @@ def _warmed_up(docs: DataFrame, subwords: Subwords, shape: Shape, n_windows: int
     sample = sample_distinct(docs.select("text"), max(1, n_windows // 16))
     drawn = summarise_texts(windows_of, sample, "ids array<int>").orderBy(F.xxhash64("ids")).limit(n_windows)
     windows = drawn.toArrow()["ids"].combine_chunks().flatten().to_numpy().reshape(-1, shape.window + 1)
-    model = AttentionModel(subwords.n_ids, shape)
-    for _ in range(_WARM_UP_EPOCHS):
-        model = model.for_next_epoch()
-        model.learn(in_batches(windows, shape))
-    return model
+    return AttentionModel(subwords.n_ids, shape).warmed_up(windows, _WARM_UP_EPOCHS)
 
 
 def _train_copies(docs: DataFrame, subwords: Subwords, start: AttentionModel) -> DataFrame:

@@ -24,7 +24,7 @@ def subwords(spark):
 @pytest.fixture
 def model():
     small = AttentionModel(N_IDS, Shape(width=4, n_classes=2, window=6, overlap=2))
-    small.weights = 4 * small.weights.astype(float)
+    small.weights = 2 * small.weights.astype(float)
     small.counts = np.random.default_rng(0).random(small.counts.shape)
     return small
 
@@ -106,7 +106,8 @@ def test_attention_learns_what_the_last_word_cannot_tell(spark, subwords):
         subjects = random.Random(seed).choices(list(answers), k=100)
         return " ".join(f"{subject} is very {answers[subject]}" for subject in subjects)
 
-    right, wrong = {"ice": "cold", "fire": "hot"}, {"ice": "hot", "fire": "cold"}
+    right = {"ice": "cold", "fire": "hot", "night": "dark", "water": "wet", "stone": "hard", "sugar": "sweet"}
+    wrong = dict(zip(right, reversed(right.values())))
     training = documents(spark, [(seed, text(seed, right)) for seed in range(400)])
     trained = lm_scoring.train_language_model(training, subwords, epochs=2)
     tests = documents(spark, [(0, text(-1, right)), (1, text(-1, wrong))])
