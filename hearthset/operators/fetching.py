@@ -1,161 +1,181 @@
-"""Sending requests from all executors without overrunning any host.
+"""Sending one round of requests from all executors without overrunning any host.
 
-A host's requests are dealt into lanes, each of which one task works off in order. A host with n
-lanes pauses n times as long in each, so its overall rate stays the same while no task has to
-carry a large host alone.
+Within a round, one task has all of a host's requests. Its pace therefore depends neither on the
+number of tasks nor on when they run, and whatever the host asks for holds for all its requests.
+``crawling`` keeps a round's share of any host small.
 """
 
+import threading
 import time
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from http import HTTPStatus
 from http.client import HTTPException, InvalidURL
 from itertools import islice
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import hearthset
 from hearthset.functions.sql import exprs
-from hearthset.functions.urls import url_host
-from hearthset.operators.joins import lookup
 from hearthset.sources.http import NotSent, Response
-from hearthset.workspace import materialize
+from hearthset.workspace import ship_package
 
-RESULT_SCHEMA = "status int, content_type string, content binary, error string, fetched_at timestamp"
+# What is known of a host: the epoch second before which it is not to be asked, and why it is left alone, if so.
+HOST_SCHEMA = "host string, not_before double, stop_reason string"
+
+RESULT_SCHEMA = "status int, content_type string, content binary, final_url string, error string, fetched_at timestamp"
 
 _RESULTS_PER_BATCH = 16
+_MOST_DOUBLINGS = 5
 
-# A new order in every run, so that a few bad URLs cannot keep blocking the rest of their lane.
+# A new order in every run, so that a few refused URLs cannot keep blocking the rest of their host.
 _MIXED = ("xxhash64(url, current_timestamp())",)
 
 Send = Callable[[dict, float], Response]
 
+# Takes requests with a ``url`` and the columns of HOST_SCHEMA, updates those, and adds RESULT_SCHEMA.
+Network = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Politeness:
-    """How hard hosts may be pressed."""
+    """How hard hosts may be pressed. No setting drops a request: what is not sent stays pending."""
 
     pause_seconds: float = 1.0
     timeout_seconds: float = 15.0
-    # A lane stops sending after this many silences or refusals in a row, or if asked to wait longer.
-    give_up_after: int = 3
+    # A host is left alone for the rest of the run after this many refusals in a row, or if it asks for a longer wait.
+    refusals_to_stop: int = 3
     longest_wait_seconds: float = 300.0
-    requests_per_lane: int = 1000
+    # About this many requests go to a host before the answers are landed.
+    requests_per_round: int = 100
+    connections_per_host: int = 1
     threads_per_task: int = 16
 
 
-def fetch_all(requests: DataFrame, send: Send, politeness: Politeness, order: Sequence[str] = _MIXED) -> DataFrame:
-    """Call ``send`` for each row with a ``url`` and add the columns of ``RESULT_SCHEMA``.
+def web(send: Send, politeness: Politeness, order: Sequence[str] = _MIXED) -> Network:
+    """The network that calls ``send`` for each request, host by host in ``order``.
 
-    Every request keeps its row; without an answer its status is null and ``error`` says why.
-    Each action on the result sends the requests again, so write it before using it.
+    Every request keeps its row. Without an answer its status is null and ``error`` says why, and if it
+    was never sent, so is ``fetched_at``. Each action on the result sends the requests again.
     """
-    n_tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    with_host = materialize(requests.selectExpr("*", f"{url_host('url')} AS host"))
-    n_lanes = f"least(ceil(count(*) / {politeness.requests_per_lane}), {n_tasks}) AS n_lanes"
-    dealt = (
-        lookup(with_host, with_host.groupBy("host").agg(*exprs(n_lanes)), ["host"])
-        .selectExpr("*", "pmod(hash(url), n_lanes) AS lane")
-        .repartitionById(n_tasks, F.expr(f"int(pmod(hash(host) + lane, {n_tasks}))"))
-        .sortWithinPartitions(*exprs(*order))
-    )
-    schema = StructType([*requests.schema, *StructType.fromDDL(RESULT_SCHEMA)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = _work_off(batches, send, politeness)
-        while rows := list(islice(results, _RESULTS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-
-    # The sending code travels with the tasks, so executors need not have the package installed.
-    cloudpickle.register_pickle_by_value(hearthset)
-    return dealt.mapInArrow(run, schema)
-
-
-class _Lane:
-    """A task's share of one host's requests, sent one at a time."""
-
-    def __init__(self, number: int, n_lanes: int, send: Send, politeness: Politeness):
-        self.requests: deque[dict] = deque()
-        self._send = send
-        self._politeness = politeness
-        self._pause = politeness.pause_seconds * n_lanes
-        self._ready_at = time.monotonic() + politeness.pause_seconds * number
-        self._failures: list[str] = []
-        self._was_let_in = False
 
-    @property
-    def has_given_up(self) -> bool:
-        return len(self._failures) >= self._politeness.give_up_after
+    def send_all(requests: DataFrame) -> DataFrame:
+        schema = StructType([*requests.schema.toNullable(), *StructType.fromDDL(RESULT_SCHEMA)])
+        arrow_schema = to_arrow_schema(schema)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            results = _work_off(batches, send, politeness)
+            while rows := list(islice(results, _RESULTS_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+        ship_package(requests.sparkSession)
+        dealt = requests.repartition(requests.sparkSession.sparkContext.defaultParallelism, "host")
+        return dealt.sortWithinPartitions(*exprs(*order)).mapInArrow(run, schema)
+
+    return send_all
+
 
-    def send_next(self) -> dict:
-        request = self.requests.popleft()
-        return {**request, **self._attempt(request), "fetched_at": datetime.now(timezone.utc)}
+class _Host:
+    """The pace of one host, shared by all connections to it."""
+
+    def __init__(self, send: Send, politeness: Politeness, not_before: float | None, stop_reason: str | None):
+        self._send, self._politeness = send, politeness
+        self._not_before, self._stop_reason = not_before or 0.0, stop_reason
+        self._n_silences = self._n_refusals = 0
+        self._was_let_in = False
+        self._lock = threading.Lock()
+
+    def ask(self, request: dict) -> dict:
+        result = self._attempt(request) if self._wait_for_turn() else {"error": self._stop_reason}
+        return {**request, **result, "not_before": self._not_before, "stop_reason": self._stop_reason}
+
+    def _wait_for_turn(self) -> bool:
+        while not self._stop_reason:
+            with self._lock:
+                seconds = self._not_before - time.time()
+                if seconds <= 0:
+                    self._not_before = time.time() + self._politeness.pause_seconds
+                    return True
+            if seconds > max(self._politeness.longest_wait_seconds, self._backoff):
+                self._stop_reason = "asked to come back later"
+            else:
+                time.sleep(seconds)
+        return False
 
     def _attempt(self, request: dict) -> dict:
-        if self.has_given_up:
-            return {"error": f"gave up after: {self._failures[-1]}"}
-        time.sleep(max(0.0, self._ready_at - time.monotonic()))
+        sent = {"fetched_at": datetime.now(UTC)}
         try:
             response = self._send(request, self._politeness.timeout_seconds)
         except (ValueError, InvalidURL):
-            return {"error": "malformed address"}
+            self._give_turn_back()
+            return {**sent, "error": "malformed address"}
         except NotSent as reason:
-            self._failures.append(str(reason))
-            return {"error": self._failures[-1]}
+            self._give_turn_back()
+            self._count_refusal(str(reason))
+            return {"error": str(reason)}
         except (OSError, HTTPException) as error:
+            self._n_silences += 1
+            self._hold_off(self._backoff)
             # Only the kind of error is kept, since its text may quote a URL with a key.
-            self._failures.append(type(error).__name__)
-            self._ready_at = time.monotonic() + self._pause
-            return {"error": self._failures[-1]}
+            return {**sent, "error": type(error).__name__}
         self._heed(response)
-        return response._asdict()
+        return {**sent, **response._asdict()}
 
     def _heed(self, response: Response) -> None:
-        self._ready_at = time.monotonic() + max(self._pause, response.retry_after)
-        if response.retry_after > self._politeness.longest_wait_seconds:
-            self._failures = ["asked to come back later"] * self._politeness.give_up_after
-        elif response.status == HTTPStatus.TOO_MANY_REQUESTS:
-            self._failures.append("too many requests")
+        self._n_silences = 0
+        self._hold_off(response.retry_after)
+        if response.status == HTTPStatus.TOO_MANY_REQUESTS:
+            self._count_refusal("too many requests")
         elif response.status in (HTTPStatus.UNAUTHORIZED, HTTPStatus.FORBIDDEN) and not self._was_let_in:
-            self._failures.append("access refused")
+            self._count_refusal("access refused")
         else:
-            self._failures.clear()
-            self._was_let_in = True
+            self._n_refusals, self._was_let_in = 0, True
+
+    @property
+    def _backoff(self) -> float:
+        return self._politeness.pause_seconds * 2 ** min(self._n_silences, _MOST_DOUBLINGS)
+
+    def _hold_off(self, seconds: float) -> None:
+        with self._lock:
+            self._not_before = max(self._not_before, time.time() + seconds)
+
+    def _give_turn_back(self) -> None:
+        with self._lock:
+            self._not_before -= self._politeness.pause_seconds
+
+    def _count_refusal(self, reason: str) -> None:
+        with self._lock:
+            self._n_refusals += 1
+            if self._n_refusals >= self._politeness.refusals_to_stop:
+                self._stop_reason = reason
 
 
 def _work_off(batches: Iterator[pa.RecordBatch], send: Send, politeness: Politeness) -> Iterator[dict]:
-    """Send a task's requests batch by batch. Lanes keep their pace and their failures between batches."""
-    lanes: dict[tuple[str, int], _Lane] = {}
+    """Send a task's requests batch by batch. Hosts keep their pace and their refusals between batches."""
+    hosts: dict[str, _Host] = {}
     for batch in batches:
+        queues = defaultdict(deque)
         for request in batch.to_pylist():
-            key = request["host"], request["lane"]
-            if key not in lanes:
-                lanes[key] = _Lane(request["lane"], request["n_lanes"], send, politeness)
-            lanes[key].requests.append(request)
-        yield from _take_turns(deque(lane for lane in lanes.values() if lane.requests), politeness.threads_per_task)
-
-
-def _take_turns(waiting: deque[_Lane], n_threads: int) -> Iterator[dict]:
-    """Let the lanes send one request at a time, so that one lane's pause passes while others send."""
-    running = {}
-    with ThreadPoolExecutor(n_threads) as pool:
-        while waiting or running:
-            while waiting and len(running) < n_threads:
-                lane = waiting.popleft()
-                running[pool.submit(lane.send_next)] = lane
+            if request["host"] not in hosts:
+                hosts[request["host"]] = _Host(send, politeness, request["not_before"], request["stop_reason"])
+            queues[hosts[request["host"]]].append(request)
+        yield from _take_turns(queues, politeness)
+
+
+def _take_turns(queues: dict[_Host, deque[dict]], politeness: Politeness) -> Iterator[dict]:
+    """Let each connection send one request at a time, so that one host's pause passes while others are asked."""
+    idle, running = deque([*queues] * politeness.connections_per_host), {}
+    with ThreadPoolExecutor(politeness.threads_per_task) as pool:
+        while idle or running:
+            while idle and len(running) < politeness.threads_per_task:
+                host = idle.popleft()
+                if queues[host]:
+                    running[pool.submit(host.ask, queues[host].popleft())] = host
             for finished in wait(running, return_when=FIRST_COMPLETED).done:
-                lane = running.pop(finished)
+                idle.append(running.pop(finished))
                 yield finished.result()
-                while lane.requests and lane.has_given_up:
-                    yield lane.send_next()
-                if lane.requests:
-                    waiting.append(lane)

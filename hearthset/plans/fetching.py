@@ -1,8 +1,10 @@
-"""The jobs that use the network.
+"""The jobs that work off a queue of requests over the network.
 
-Each appends its attempts to a table in ``output_dir`` that has the shape of the input table of
-the same name, so the other jobs can read that folder. What is already there is not requested
-again. A retried task repeats its requests but lands them once; keep speculation off.
+Each appends its attempts, round by round, to a table in ``output_dir`` that has the shape of the input
+table of the same name, so the other jobs can read that folder. What has succeeded there is not requested
+again. Requests that could not be sent are no attempts: they go to ``pending/`` and into the next run.
+A job returns all landed attempts and the pending requests, which ``is_pending`` tells apart.
+A retried task repeats its round's requests but lands them once; keep speculation off.
 """
 
 from collections.abc import Sequence
@@ -10,17 +12,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthset.functions.sql import exprs
+from hearthset.functions.times import id_in_time_order
 from hearthset.operators import wanted
+from hearthset.operators.crawling import Crawler
 from hearthset.operators.dedup import not_yet_downloaded
-from hearthset.operators.fetching import Politeness, fetch_all
+from hearthset.operators.fetching import RESULT_SCHEMA, Politeness, web
 from hearthset.operators.searches import api_requests, gallery_requests, unanswered
 from hearthset.plans.catalog import SAMPLE_SEED, SAMPLE_SIZE
 from hearthset.plans.offers import download_queue
 from hearthset.sites import SITES, Sites
 from hearthset.sources.api import parse_answers
 from hearthset.sources.dataset import DatasetFolder
-from hearthset.sources.http import Transport, get_with_key, http_get
+from hearthset.sources.http import Transport, get_page, get_with_key, http_get
 from hearthset.sources.tables import read_table, table_path
+from hearthset.workspace import empty_frame, read_if_present
+
+# The text of a page that ``get_page`` has brought in.
+PAGE_HTML = "IF(status < 400, make_valid_utf8(string(content)), NULL)"
 
 
 def download_images(
@@ -72,12 +80,13 @@ def download_catalog_sample(
 def download(
     queue: DataFrame, landing_dir: str, politeness: Politeness = Politeness(), transport: Transport = http_get
 ) -> DataFrame:
-    """Download any queue of source and url, each URL once, and return all attempts in ``landing_dir``."""
+    """Download any queue of source and url, each URL once, into ``landing_dir``."""
     landed = read_table(queue.sparkSession, landing_dir, "image_fetches", missing_ok=True)
     requests = not_yet_downloaded(queue.groupBy("url").agg(*exprs("min(source) AS source")), landed)
-    attempts = fetch_all(requests, lambda request, timeout: transport(request["url"], timeout), politeness)
-    columns = ["xxhash64(url, fetched_at) AS fetch_id", "source", "url", "status", "content_type", "content"]
-    return _land(attempts, columns, landing_dir, "image_fetches")
+    network = web(lambda request, timeout: transport(request["url"], timeout), politeness)
+    crawler = Crawler(DatasetFolder(queue.sparkSession, landing_dir), "image_fetches", network, politeness)
+    columns = [f"{attempt_id('url')} AS fetch_id", "source", "url", "status", "content_type", "content"]
+    return _land_all(crawler, requests, "image_fetches", columns)
 
 
 def fetch_search_results(
@@ -92,20 +101,24 @@ def fetch_search_results(
     """Send the API searches that lack a usable answer and land the answers in ``api_responses``.
 
     Executors take the keys from their environment, so no row, plan or log holds one. Requests to
-    an API without a key are not sent, and land with that as their ``error``.
+    an API without a key stay pending, with that as their ``error``.
     """
-    landing_dir = DatasetFolder(spark, output_dir).root
+    dataset = DatasetFolder(spark, output_dir)
     planned = api_requests(read_table(spark, data_dir, "search_terms"), sites)
-    landed = parse_answers(read_table(spark, landing_dir, "api_responses", missing_ok=True))
-    attempts = fetch_all(
-        unanswered(planned, landed).select(*planned.columns),
+    landed = parse_answers(read_table(spark, dataset.root, "api_responses", missing_ok=True))
+    network = web(
         lambda request, timeout: get_with_key(transport, request["source"], request["url"], timeout),
         politeness,
         order=["term_id", "page"],
     )
-    request = ["xxhash64(term_id, page, fetched_at) AS response_id", "source", "term_id", "term", "page"]
-    columns = [*request, "status", "make_valid_utf8(string(content)) AS body"]
-    return _land(attempts, columns, landing_dir, "api_responses")
+    request = [f"{attempt_id('term_id, page')} AS response_id", "source", "term_id", "term", "page"]
+    return _land_all(
+        Crawler(dataset, "api_responses", network, politeness),
+        unanswered(planned, landed).select(*planned.columns),
+        "api_responses",
+        [*request, "status", "make_valid_utf8(string(content)) AS body"],
+        together="term_id",
+    )
 
 
 def capture_gallery_pages(
@@ -117,18 +130,33 @@ def capture_gallery_pages(
     sites: Sites = SITES,
     transport: Transport = http_get,
 ) -> DataFrame:
-    """Fetch the search page of each gallery term as plain HTML and land it in ``gallery_pages``."""
-    landing_dir = DatasetFolder(spark, output_dir).root
-    landed = read_table(spark, landing_dir, "gallery_pages", missing_ok=True)
+    """Fetch each gallery term's search page as plain HTML and land it in ``gallery_pages``, with its final address."""
+    dataset = DatasetFolder(spark, output_dir)
+    landed = read_table(spark, dataset.root, "gallery_pages", missing_ok=True)
     done = landed.where("html IS NOT NULL").select("term_id").distinct()
     requests = gallery_requests(read_table(spark, data_dir, "search_terms"), sites).join(done, "term_id", "anti")
-    attempts = fetch_all(requests, lambda request, timeout: transport(request["url"], timeout), politeness)
-    html = "IF(status < 400, make_valid_utf8(string(content)), NULL) AS html"
-    columns = ["xxhash64(term_id, fetched_at) AS page_id", "term_id", "term", "url", "status", html]
-    return _land(attempts, columns, landing_dir, "gallery_pages")
+    network = web(lambda request, timeout: get_page(transport, request["url"], timeout), politeness)
+    request = [f"{attempt_id('term_id')} AS page_id", "term_id", "term", "coalesce(final_url, url) AS url"]
+    columns = [*request, "status", f"{PAGE_HTML} AS html"]
+    return _land_all(Crawler(dataset, "gallery_pages", network, politeness), requests, "gallery_pages", columns)
+
+
+def attempt_id(request: str) -> str:
+    """SQL for the id of an attempt at what the columns ``request`` name. Later attempts have higher ids."""
+    return id_in_time_order("unix_seconds(fetched_at)", f"{request}, fetched_at")
+
+
+def _land_all(
+    crawler: Crawler, requests: DataFrame, table: str, columns: Sequence[str], together: str = "url"
+) -> DataFrame:
+    path = table_path(crawler.dataset.root, table)
 
+    def shaped(results: DataFrame) -> DataFrame:
+        landed_at = "IF(fetched_at IS NOT NULL, greatest(fetched_at, current_timestamp()), NULL) AS landed_at"
+        return results.selectExpr(*columns, "fetched_at", landed_at, "error")
 
-def _land(attempts: DataFrame, columns: Sequence[str], landing_dir: str, table: str) -> DataFrame:
-    rows = attempts.selectExpr(*columns, "fetched_at", "fetched_at AS landed_at", "error")
-    rows.write.parquet(table_path(landing_dir, table), mode="append")
-    return attempts.sparkSession.read.schema(rows.schema).parquet(table_path(landing_dir, table))
+    unsent = crawler.work_off(requests, lambda attempts: shaped(attempts).write.parquet(path, mode="append"), together)
+    no_results = empty_frame(requests.sparkSession, RESULT_SCHEMA)
+    pending = shaped(crawler.keep_pending(unsent).unionByName(no_results, allowMissingColumns=True))
+    landed = read_if_present(requests.sparkSession, path, pending.schema)
+    return landed.union(pending).selectExpr("*", "fetched_at IS NULL AS is_pending")

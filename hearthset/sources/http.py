@@ -1,11 +1,14 @@
 """One HTTP request, as the download tasks send it."""
 
+import math
 import os
+import re
 import socket
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable
+from email.utils import mktime_tz, parsedate_tz
 from functools import cached_property
 from http.client import IncompleteRead
 from typing import NamedTuple
@@ -13,8 +16,6 @@ from urllib.parse import quote, quote_plus, urlsplit
 
 from hearthset import __version__
 
-MAX_RESPONSE_BYTES = 64 * 2**20
-
 # Per API, the query parameter that carries its key and the executors' environment variable that
 # holds it. Spark masks settings with "secret" in their name in its logs.
 API_KEYS = {
@@ -22,29 +23,39 @@ API_KEYS = {
     "flickr": ("api_key", "HEARTHSET_FLICKR_SECRET"),
 }
 
+_CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
+
 
 class Response(NamedTuple):
-    """What a host answered. ``retry_after`` is the pause in seconds that it asked for."""
+    """What a host answered.
+
+    ``retry_after`` is the pause in seconds that it asked for, and ``final_url`` where redirects led, if any
+    did. ``error`` says why there is no ``content``.
+    """
 
     status: int
     content_type: str | None
-    content: bytes
+    content: bytes | None
     retry_after: float = 0
+    final_url: str | None = None
+    error: str | None = None
 
 
 class NotSent(Exception):
     """No request can be sent to this host. The message is safe to store."""
 
 
-class ResponseTooLarge(OSError):
-    """The host sent more than ``MAX_RESPONSE_BYTES``."""
-
-
 Transport = Callable[[str, float], Response]
 
 
 class WebTransport:
-    """Sends GET requests. Error statuses are responses like any other."""
+    """Sends GET requests. Error statuses are responses like any other.
+
+    Bodies may have any size. With ``max_bytes``, a larger one is left out and the response says so.
+    """
+
+    def __init__(self, max_bytes: float = math.inf):
+        self._max_bytes = max_bytes
 
     def __call__(self, url: str, timeout: float) -> Response:
         address = quote(url.strip(), safe="%/:=&?#+!$,;'@()*[]")
@@ -60,13 +71,19 @@ class WebTransport:
                 raise NotSent("unknown host") from None
             raise
         with reply:
-            asked = reply.headers.get("Retry-After", "")
-            retry_after = int(asked) if asked.isdecimal() else 0
-            return Response(reply.status, reply.headers["Content-Type"], _read_body(reply, deadline), retry_after)
+            content = _read_body(reply, deadline, self._max_bytes)
+            return Response(
+                reply.status,
+                reply.headers["Content-Type"],
+                content,
+                _seconds_to_wait(reply.headers.get("Retry-After", "")),
+                final_url=None if reply.url == address else reply.url,
+                error=f"more than {self._max_bytes} bytes" if content is None else None,
+            )
 
     def __reduce__(self):
         """Tasks build their own opener, since its TLS context cannot be sent to them."""
-        return type(self), ()
+        return type(self), (self._max_bytes,)
 
     @cached_property
     def _opener(self) -> urllib.request.OpenerDirector:
@@ -99,17 +116,39 @@ def get_with_key(transport: Transport, source: str, url: str, timeout: float) ->
     if not key:
         raise NotSent(f"{variable} is not set")
     response = transport(f"{url}&{parameter}={quote_plus(key)}", timeout)
-    content = response.content.replace(key.encode(), b"***").replace(quote_plus(key).encode(), b"***")
-    return response._replace(content=content)
+    content = response.content
+    for spelling in (key, quote_plus(key)):
+        content = content and content.replace(spelling.encode(), b"***")
+    return response._replace(content=content, final_url=None)
+
+
+def get_page(transport: Transport, url: str, timeout: float) -> Response:
+    """Request a page, and convert it to UTF-8 if its header, or else its start, names another character set."""
+    response = transport(url, timeout)
+    declared = _CHARSET.search(f"{response.content_type} {(response.content or b'')[:1024].decode('latin-1')}")
+    if not (declared and response.content):
+        return response
+    try:
+        return response._replace(content=response.content.decode(declared[1], "replace").encode())
+    except (LookupError, UnicodeError):
+        return response
+
+
+def _seconds_to_wait(retry_after: str) -> float:
+    """The header gives either seconds or a date."""
+    if retry_after.isdecimal():
+        return float(retry_after)
+    date = parsedate_tz(retry_after)
+    return max(0, mktime_tz(date) - time.time()) if date else 0
 
 
-def _read_body(reply, deadline: float) -> bytes:
+def _read_body(reply, deadline: float, max_bytes: float) -> bytes | None:
     """Read in pieces: a socket timeout alone would let a trickling host hold a task for ever."""
     content = bytearray()
     while piece := reply.read1(2**16):
         content += piece
-        if len(content) > MAX_RESPONSE_BYTES:
-            raise ResponseTooLarge
+        if len(content) > max_bytes:
+            return None
         if time.monotonic() > deadline:
             raise TimeoutError
     if reply.length:

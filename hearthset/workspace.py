@@ -2,6 +2,7 @@
 
 import io
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _PACKAGE_ARCHIVE = "hearthset-package.zip"
+_shipping = threading.Lock()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -76,6 +78,11 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows if nothing has been written there."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else empty_frame(spark, schema)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file without running a job."""
     _write_bytes(spark, path, text.encode())
@@ -103,6 +110,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def temporary(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for loops: the scratch table is removed when the block ends."""
+    folder = scratch_folder(frame.sparkSession)
+    filesystem, location = _locate(frame.sparkSession, folder)
+    try:
+        frame.write.parquet(f"{folder}/rows")
+        yield frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
+    finally:
+        filesystem.delete(location, True)
+
+
 def materialize_counted(frame: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
     """Like ``materialize``, and count on the way the rows that meet ``condition``."""
     observed, n_rows = counted(frame, condition)
@@ -139,14 +158,15 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
 def ship_package(spark: SparkSession) -> None:
     """Let the executors import this package without having it installed. It is sent once per application."""
     package = Path(__file__).parent
-    is_shipped = any(path.endswith(_PACKAGE_ARCHIVE) for path in spark.sparkContext.listFiles)
-    # A package that is no folder came as an archive, which spark-submit has sent already.
-    if is_shipped or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.write(module, module.relative_to(package.parent))
-    path = f"{scratch_folder(spark)}/{_PACKAGE_ARCHIVE}"
-    _write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(qualified(spark, path))
+    with _shipping:
+        is_shipped = any(path.endswith(_PACKAGE_ARCHIVE) for path in spark.sparkContext.listFiles)
+        # A package that is no folder came as an archive, which spark-submit has sent already.
+        if is_shipped or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.write(module, module.relative_to(package.parent))
+        path = f"{scratch_folder(spark)}/{_PACKAGE_ARCHIVE}"
+        _write_bytes(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(qualified(spark, path))

@@ -4,16 +4,20 @@ import io
 import socket
 import time
 from collections import Counter
+from datetime import UTC, datetime
+from email.utils import formatdate
 from http.client import IncompleteRead
 from itertools import pairwise
 from urllib.parse import urlsplit
 
 import pytest
-from pyspark import TaskContext
+from pyspark.errors import PySparkException
 
-from hearthset.operators.fetching import Politeness, fetch_all
-from hearthset.plans import collectors, datasets, fetching, offers
+from hearthset.operators.crawling import Crawler
+from hearthset.operators.fetching import Politeness, web
+from hearthset.plans import collectors, datasets, downloads, fetching, offers, searches
 from hearthset.sources import http
+from hearthset.sources.dataset import DatasetFolder
 from hearthset.sources.http import NotSent, Response
 from tests.brute_force import catalog_url, grouped
 from tests.odd_tables import GOOD, TABLES, stock_body, stock_photo
@@ -23,56 +27,109 @@ HASTY = Politeness(pause_seconds=0)
 
 
 def sent(spark, urls, send, politeness):
-    return rows_of(fetch_all(frame(spark, "url string", zip(urls)), send, politeness, ["url"]))
+    """url, status, error and fetched_at of one round."""
+    crawler = Crawler(DatasetFolder(spark), "test", web(send, politeness, ["url"]), politeness)
+    with crawler.round(frame(spark, "url string", zip(urls))) as (results, _):
+        return rows_of(results.select("url", "status", "error", "fetched_at"))
+
+
+def queue_of(spark, n_urls):
+    return frame(spark, "source string, url string", [("pexels", f"http://h.example/{n}") for n in range(n_urls)])
+
+
+def gaps(attempts):
+    return [(later - earlier).total_seconds() for earlier, later in pairwise(sorted(row[-1] for row in attempts))]
 
 
 def test_each_host_is_paused_while_hosts_run_side_by_side(spark):
     urls = [f"http://host{host}.example/{number}" for host in range(40) for number in range(4)]
     attempts = sent(spark, urls, lambda *_: Response(200, None, b""), Politeness(pause_seconds=0.5))
-    for group in grouped(attempts, lambda row: urlsplit(row[0]).netloc).values():
-        assert min((b - a).total_seconds() for a, b in pairwise(row[-1] for row in sorted(group))) > 0.45
-    times = [row[-1] for row in attempts]
-    assert (max(times) - min(times)).total_seconds() < 20
+    assert all(min(gaps(group)) > 0.45 for group in grouped(attempts, lambda row: urlsplit(row[0]).netloc).values())
+    assert sum(gaps(attempts)) < 20
 
 
-def test_a_large_host_is_spread_over_tasks_at_the_same_rate(spark):
+@pytest.mark.parametrize("n_partitions", ["4", "32"])
+def test_a_hosts_pace_depends_on_neither_partitions_nor_connections(spark, settings, n_partitions):
     def send(*_):
-        return Response(200, str(TaskContext.get().partitionId()), b"")
+        time.sleep(0.08)
+        return Response(200, None, b"")
 
+    settings({"spark.sql.shuffle.partitions": n_partitions})
     urls = [f"http://large.example/{number}" for number in range(60)]
-    attempts = sent(spark, urls, send, Politeness(pause_seconds=0.03, requests_per_lane=15))
-    times = [row[-1] for row in attempts]
-    assert len({row[2] for row in attempts}) == 4
-    assert (max(times) - min(times)).total_seconds() >= 0.03 * (60 - 4)
+    attempts = sent(spark, urls, send, Politeness(pause_seconds=0.03, connections_per_host=8))
+    assert 0.03 * 56 <= sum(gaps(attempts)) < 0.08 * 56
 
 
-def test_failures_keep_their_rows_and_troubled_hosts_are_left_alone(spark):
+def test_failures_are_attempts_and_refusing_hosts_are_left_alone(spark):
     def send(request, timeout):
         host = urlsplit(request["url"]).hostname
-        if host == "silent":
+        if host == "silent" or (host == "recovering" and request["url"][-1] < "3"):
             raise TimeoutError(f"{request['url']} took {timeout}")
         if host == "unknown":
             raise NotSent("unknown host")
         refusals = {"busy": Response(429, None, b""), "closed": Response(503, None, b"", 3600)}
         is_locked = host == "locked" or (host == "choosy" and not request["url"].endswith("0"))
-        return refusals.get(host, Response(403 if is_locked else 404, None, b""))
-
-    hosts = ("silent", "unknown", "busy", "closed", "locked", "choosy", "tidy", "[broken")
-    attempts = sent(spark, [f"http://{host}/{number}" for host in hosts for number in range(5)], send, HASTY)
-    assert Counter((row[1], row[4]) for row in attempts) == {
-        (None, "TimeoutError"): 3,
-        (None, "gave up after: TimeoutError"): 2,
-        (None, "unknown host"): 3,
-        (None, "gave up after: unknown host"): 2,
+        return refusals.get(host, Response(403 if is_locked else 200, None, b""))
+
+    hosts = ("silent", "recovering", "unknown", "busy", "closed", "locked", "choosy", "tidy", "[broken")
+    results = sent(spark, [f"http://{host}/{number}" for host in hosts for number in range(5)], send, HASTY)
+    assert Counter(row[1:3] for row in results if row[-1]) == {
+        (None, "TimeoutError"): 5 + 3,
         (429, None): 3,
-        (None, "gave up after: too many requests"): 2,
         (503, None): 1,
-        (None, "gave up after: asked to come back later"): 4,
         (403, None): 3 + 4,
-        (None, "gave up after: access refused"): 2,
-        (404, None): 1 + 5,
+        (200, None): 2 + 1 + 5,
         (None, "malformed address"): 5,
     }
+    unsent = Counter(row[2] for row in results if row[-1] is None)
+    assert unsent == {"unknown host": 5, "too many requests": 2, "asked to come back later": 4, "access refused": 2}
+
+
+def test_a_stop_keeps_the_finished_rounds_and_a_restart_sends_the_rest(spark, out, tmp_path):
+    log = tmp_path / "requests"
+
+    def download(limit):
+        def transport(url, _):
+            with log.open("a+") as file:
+                file.seek(0)
+                if len(file.readlines()) >= limit:
+                    raise RuntimeError("power cut")
+                print(url, file=file)
+            return Response(200, None, b"")
+
+        return fetching.download(queue_of(spark, 60), out, Politeness(0, requests_per_round=20), transport)
+
+    with pytest.raises(PySparkException, match="power cut"):
+        download(58)
+    kept = {url for (url,) in rows_of(spark.read.parquet(f"{out}/image_fetches.parquet").select("url"))}
+    assert 25 < len(kept) < 58
+    log.write_text("")
+    attempts = rows_of(download(60).select("url", "fetched_at", "landed_at"))
+    assert sorted([*kept, *log.read_text().split()]) == sorted(url for url, _, _ in attempts) and len(attempts) == 60
+    rounds = grouped(attempts, lambda row: row[2])
+    assert all(max(row[1] for row in rows) < landed_at < datetime.now(UTC) for landed_at, rows in rounds.items())
+
+
+def test_a_long_wait_holds_across_rounds_and_runs_and_loses_no_request(spark, out):
+    def transport(*_):
+        return Response(503, None, b"", 3600)
+
+    for n_pending in (59, 60):
+        result = fetching.download(queue_of(spark, 60), out, Politeness(0, requests_per_round=20), transport)
+        assert Counter(rows_of(result.select("status", "is_pending"))) == {(503, False): 1, (None, True): n_pending}
+    assert downloads.fetch_errors_by_host(spark, out).first().n_fetches == 1
+
+
+def test_a_run_without_a_key_leaves_no_trace_in_the_answers(spark, inbox, monkeypatch):
+    def transport(*_):
+        return Response(200, None, stock_body(stock_photo("a")).encode())
+
+    land(inbox, "search_terms", [(term_id, "unsplash", "tv", 2, None) for term_id in range(5)])
+    for key, n_attempts in (("", [(0,)] * 10), ("made-up", [])):
+        monkeypatch.setitem(spark.sparkContext.environment, "HEARTHSET_UNSPLASH_SECRET", key)
+        fetching.fetch_search_results(spark, inbox, output_dir=inbox, politeness=HASTY, transport=transport)
+        assert_same_rows(searches.pending_api_requests(spark, inbox).select("n_attempts"), n_attempts)
+    assert searches.api_paging_stops(spark, inbox).isEmpty()
 
 
 def test_downloads_feed_the_collectors_and_only_failures_are_repeated(spark, odd, out):
@@ -111,7 +168,7 @@ def test_searches_use_their_key_and_never_store_it(spark, odd, out, monkeypatch)
     assert_same_rows(offers.api_photo_candidates(spark, out).select("term_id", "page", "source"), planned)
     answered = rows_of(landed.where("status = 200").orderBy("fetched_at").select("term_id", "page", "source"))
     assert answered == sorted(planned)
-    unsent = rows_of(landed.where("source = 'flickr'").select("error"))
+    unsent = rows_of(landed.where("source = 'flickr'").selectExpr("IF(is_pending, error, '')"))
     assert unsent and all("HEARTHSET_FLICKR_SECRET is not set" in error for (error,) in unsent)
 
 
@@ -125,6 +182,14 @@ def test_gallery_pages_are_captured_once(spark, odd, out):
     assert_same_rows(found, [row[:2] for row in odd.gallery_search_urls()])
 
 
+def test_pages_land_with_their_final_address_and_their_own_character_set(spark, odd):
+    def transport(*_):
+        return Response(200, "text/html", "<meta charset=latin1>télé".encode("latin-1"), final_url="http://g.example/")
+
+    pages = fetching.capture_gallery_pages(spark, odd.data_dir, politeness=HASTY, transport=transport)
+    assert set(rows_of(pages.select("url", "html"))) == {("http://g.example/", "<meta charset=latin1>télé")}
+
+
 def test_a_crawl_from_search_terms_to_a_dataset(spark, inbox, monkeypatch):
     monkeypatch.setitem(spark.sparkContext.environment, "HEARTHSET_UNSPLASH_SECRET", "made-up")
     answer = stock_body(stock_photo("good"), stock_photo("cut")).encode()
@@ -178,7 +243,8 @@ def wire(monkeypatch):
 def test_http_follows_redirects_and_escapes_addresses(wire):
     wire.replies.append(b"HTTP/1.1 302 Found\r\nLocation: /new\r\n\r\n")
     wire.replies.append(b"HTTP/1.1 200 OK\r\nContent-Type: a/b\r\n\r\nbytes")
-    assert http.http_get(" http://h.example/é 1.jpg?w=1%2C#top ", 5) == Response(200, "a/b", b"bytes")
+    expected = Response(200, "a/b", b"bytes", final_url="http://h.example/new")
+    assert http.http_get(" http://h.example/é 1.jpg?w=1%2C#top ", 5) == expected
     assert [request.split()[1] for request in wire.requests] == [b"/%C3%A9%201.jpg?w=1%2C", b"/new"]
 
 
@@ -187,13 +253,17 @@ def test_http_errors_are_responses(wire):
     assert http.http_get("http://h.example/", 5) == Response(429, None, b"no", 7)
 
 
-def test_http_refuses_cut_off_huge_and_slow_bodies(wire, monkeypatch):
+def test_a_wait_may_be_given_as_a_date(wire):
+    wire.replies.append(f"HTTP/1.1 503 Later\r\nRetry-After: {formatdate(time.time() + 100)}\r\n\r\n".encode())
+    assert http.http_get("http://h.example/", 5).retry_after == pytest.approx(100, abs=10)
+
+
+def test_http_refuses_cut_off_and_slow_bodies_and_reports_unwanted_large_ones(wire):
     wire.replies += [b"HTTP/1.1 200 OK\r\nContent-Length: 9\r\n\r\nshort"] * 3
     with pytest.raises(IncompleteRead):
         http.http_get("http://h.example/", 5)
-    with monkeypatch.context() as patch, pytest.raises(http.ResponseTooLarge):
-        patch.setattr(http, "MAX_RESPONSE_BYTES", 4)
-        http.http_get("http://h.example/", 5)
+    guarded = http.WebTransport(max_bytes=4)
+    assert guarded("http://h.example/", 5) == Response(200, None, None, error="more than 4 bytes")
     with pytest.raises(TimeoutError):
         http.http_get("http://h.example/", time.get_clock_info("monotonic").resolution)
 

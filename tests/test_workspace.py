@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from hearthset.workspace import materialize, run_together, shared_folder
+from hearthset.workspace import exists, materialize, run_together, shared_folder, temporary
 
 
 def cluster_session(settings):
@@ -21,6 +21,13 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in stored.inputFiles())
 
 
+def test_a_temporary_table_goes_with_its_block(spark):
+    with temporary(spark.range(10)) as stored:
+        files = stored.inputFiles()
+        assert stored.count() == 10
+    assert files and not any(exists(spark, file) for file in files)
+
+
 def test_steps_run_together_pass_on_results_and_errors(spark):
     assert run_together(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
     with pytest.raises(ZeroDivisionError):
