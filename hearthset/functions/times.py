@@ -11,9 +11,14 @@ def utc_hour(timestamp: str) -> str:
     return f"timestamp_seconds(floor(unix_seconds({timestamp}) / 3600) * 3600)"
 
 
+def utc_day_number(timestamp: str) -> str:
+    """The UTC calendar day of an instant, counted from 1970."""
+    return f"int(floor(unix_seconds({timestamp}) / 86400))"
+
+
 def utc_day(timestamp: str) -> str:
     """The UTC calendar day of an instant."""
-    return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))"
+    return f"date_from_unix_date({utc_day_number(timestamp)})"
 
 
 def id_in_time_order(second: str, identity: str) -> str:

@@ -11,7 +11,9 @@ from pyspark.sql.types import StructType
 from hearthset.functions.sql import exprs
 from hearthset.operators.dedup import last_per_key
 from hearthset.operators.joins import narrow
-from hearthset.workspace import cached, empty_frame, matching_paths
+from hearthset.workspace import cached, empty_frame, matching_paths, write_text
+
+VERSIONS_PER_SNAPSHOT = 8
 
 
 @dataclass(frozen=True)
@@ -20,6 +22,9 @@ class KeyedTable:
 
     A version counts once Spark has marked it with ``_SUCCESS``. A writer that stops midway thus
     leaves the table as it was, and the next one takes over its number. Use one writer at a time.
+
+    So that a change need not read all earlier ones, the current rows are now and then copied to a
+    snapshot in the order of their keys. Two snapshot folders take turns, and one is always complete.
     """
 
     spark: SparkSession
@@ -55,9 +60,9 @@ class KeyedTable:
 
     def current(self) -> DataFrame:
         """Each key's latest row."""
-        versions = self.versions()
-        rows = self._read(versions)
-        return (last_per_key(rows, self.keys, ["version"]) if len(versions) > 1 else rows).select(*self.schema.names)
+        end = self.next_version()
+        rows = self._standing(end)
+        return (last_per_key(rows, self.keys, ["version"]) if end > 1 else rows).select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, order: Sequence[str], keep_first: bool = False) -> None:
         """Commit those of ``rows``, one per key, that are new or come after the stored row in ``order``.
@@ -83,12 +88,37 @@ class KeyedTable:
 
         Only those columns are read, and a small batch does not shuffle a large table.
         """
-        earlier = self.history(version).selectExpr(*self.keys, "version", f"struct({', '.join(columns)}) AS stored")
+        self._renew_snapshot(version)
+        earlier = self._standing(version).selectExpr(*self.keys, "version", f"struct({', '.join(columns)}) AS stored")
         with ExitStack() as cleanup:
             if version > 0:
-                earlier = narrow(earlier, cleanup.enter_context(cached(rows)), self.keys)
+                cleanup.enter_context(cached(rows))
+                key_range = rows.selectExpr(f"min({self.keys[0]})", f"max({self.keys[0]})").toArrow().to_pylist()[0]
+                earlier = narrow(earlier.where(earlier[self.keys[0]].between(*key_range.values())), rows, self.keys)
             yield rows.join(last_per_key(earlier, self.keys, ["version"]), list(self.keys), "left")
 
+    def _snapshot(self, before: int) -> tuple[int, int]:
+        """How many versions the best snapshot for ``before`` covers, and its folder's number."""
+        markers = matching_paths(self.spark, f"{self.path}/_snapshots/*/_BEFORE_*")
+        found = [re.search(r"(\d)/_BEFORE_(\d+)$", marker) for marker in markers]
+        return max(((int(match[2]), int(match[1])) for match in found if int(match[2]) <= before), default=(0, 1))
+
+    def _standing(self, before: int) -> DataFrame:
+        """Rows among which is each key's last one ``before`` a version."""
+        n_covered, folder = self._snapshot(before)
+        later = self._read(range(n_covered, before))
+        if n_covered == 0:
+            return later
+        return later.unionByName(self.spark.read.schema(later.schema).parquet(f"{self.path}/_snapshots/{folder}"))
+
+    def _renew_snapshot(self, before: int) -> None:
+        n_covered, folder = self._snapshot(before)
+        if before - n_covered >= VERSIONS_PER_SNAPSHOT:
+            path = f"{self.path}/_snapshots/{1 - folder}"
+            latest = last_per_key(self._standing(before), self.keys, ["version"])
+            latest.orderBy(*self.keys).write.parquet(path, mode="overwrite")
+            write_text(self.spark, f"{path}/_BEFORE_{before}", "")
+
     def _read(self, versions: Sequence[int]) -> DataFrame:
         schema = StructType(list(self.schema)).add("version", "long")
         if not versions:

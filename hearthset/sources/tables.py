@@ -1,13 +1,16 @@
 """The landed input tables, each a Parquet file or folder ``<data_dir>/<name>.parquet``."""
 
 import logging
+import re
+from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthset.sources.dataset import read_stored_records
 from hearthset.sources.folders import read_documents, read_inventory, read_sheets
 from hearthset.sources.schemas import SCHEMAS
-from hearthset.workspace import empty_frame, exists, size_in_bytes
+from hearthset.workspace import empty_frame, exists
 
 log = logging.getLogger(__name__)
 
@@ -20,11 +23,6 @@ FOLDER_FORMS = {
     "stored_files": ("images", read_inventory),
 }
 
-# The tables whose rows are whole pages or files.
-DOCUMENT_TABLES = ("gallery_pages", "listing_pages", "api_responses", "catalog_files", "metadata_files")
-
-_MEGABYTE = 2**20
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table called ``name`` lies."""
@@ -44,20 +42,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str, missing_ok: bool =
         if missing_ok:
             log.info("%s does not exist and counts as empty", path)
             return empty_frame(spark, SCHEMAS[name])
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return _on_all_cores(table, size_in_bytes(spark, path)) if name in DOCUMENT_TABLES else table
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def _on_all_cores(documents: DataFrame, n_bytes: int) -> DataFrame:
-    """Deal out a table that is too small for Spark to split, yet takes seconds to parse."""
-    n_cores = documents.sparkSession.sparkContext.defaultParallelism
-    if _MEGABYTE <= n_bytes < 2 * _MEGABYTE * n_cores:
-        return documents.repartition(n_cores)
-    return documents
+def read_files(spark: SparkSession, name: str, uris: Iterable[str]) -> DataFrame:
+    """Read some files of a table, given as ``_metadata.file_path`` spells them."""
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris]
+    return spark.read.schema(SCHEMAS[name]).parquet(*literal_paths)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table as a stream of its files, in the order in which they landed."""
+    """Read a table as a stream of its files, by their modification time."""
     if not exists(spark, table_path(data_dir, name)):
         raise FileNotFoundError(table_path(data_dir, name))
     reader = spark.readStream.schema(SCHEMAS[name])

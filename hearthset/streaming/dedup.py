@@ -1,47 +1,53 @@
 """Seen sets over streams in which one key may hold a third of the rows.
 
-``dropDuplicates`` sends every row of a key to one task. These operators thin the rows out first.
+``dropDuplicates`` sends every row of a key to one task. An aggregation reduces each task's rows before
+the shuffle, and its state store makes a micro-batch cost the same however many keys came before.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from hearthset.functions.sql import exprs
+from hearthset.sources.dataset import DatasetFolder
+from hearthset.sources.keyed_table import KeyedTable
 
-# Rows may land up to this long after they were fetched.
-MAX_DELAY = "48 hours"
 
-_SALTS = 64
+def first_sightings(rows: DataFrame, keys: Sequence[str], known: DataFrame | None = None) -> DataFrame:
+    """Each key once, in the micro-batch that first brings it, with the least of its rows in that batch.
 
+    Run it in update mode. Keys in the stream ``known`` never appear, and keys are remembered for ever.
+    """
+    return _improvements(rows, keys, ["batch_time", *(name for name in rows.columns if name not in keys)], known)
 
-def first_sightings(rows: DataFrame, keys: Sequence[str], *witnesses: str) -> DataFrame:
-    """Each key once, in the micro-batch that first brings it, with that batch's least ``witnesses``.
 
-    Run it in update mode. An aggregation reduces each task's rows before the shuffle, and a key
-    is new exactly if all its sightings carry one batch's timestamp. Keys are remembered for ever,
-    unless one of them has a watermark.
-    """
-    stamped = rows.selectExpr(*keys, *witnesses, "current_timestamp() AS batch_time")
-    least = [f"min({witness}) AS {witness}" for witness in witnesses]
-    sightings = stamped.groupBy(*keys).agg(*exprs(*least, "min(batch_time) = max(batch_time) AS is_new"))
-    return sightings.where("is_new").drop("is_new")
+def earliest_sightings(rows: DataFrame, keys: Sequence[str], known: DataFrame | None = None) -> DataFrame:
+    """Like ``first_sightings``, but a key appears again whenever a lesser row arrives for it."""
+    return _improvements(rows, keys, [*(name for name in rows.columns if name not in keys), "batch_time"], known)
 
 
-def once_per_horizon(fetches: DataFrame, keys: Sequence[str], horizon: str) -> DataFrame:
-    """At most one fetch per key within ``horizon`` of fetched_at; older keys are forgotten.
+def fixed_history(dataset: DatasetFolder, name: str, like: DataFrame, read: Callable[[], DataFrame]) -> DataFrame:
+    """A stream that brings, all in the first micro-batch, the distinct keys which the first call could ``read``.
 
-    A first step spreads each key over many tasks and lets one row per task through.
+    They have the columns of ``like``. From then on they are in the state, and nothing reads them again.
     """
+    keys = KeyedTable(dataset.spark, dataset.path(f"checkpoints/{name}_history"), like.schema, like.columns)
+    if not keys.versions():
+        keys.commit(read().distinct(), 0)
+    return dataset.spark.readStream.schema(like.schema).parquet(f"{keys.path}/version=0")
+
+
+def _improvements(rows: DataFrame, keys: Sequence[str], order: Sequence[str], known: DataFrame | None) -> DataFrame:
+    """A key's least row in ``order`` has changed exactly if it carries the latest batch's timestamp."""
+    sightings = rows.selectExpr("*", "false AS is_known")
+    if known is not None:
+        sightings = sightings.unionByName(known.selectExpr("*", "true AS is_known"), allowMissingColumns=True)
+    state = exprs(f"min(struct({', '.join(order)})) AS least", "max(batch_time) AS latest", "any(is_known) AS is_known")
     return (
-        fetches.selectExpr("*", f"pmod(hash(fetch_id, spark_partition_id()), {_SALTS}) AS salt")
-        .withWatermark("fetched_at", horizon)
-        .dropDuplicatesWithinWatermark([*keys, "salt"])
-        .dropDuplicatesWithinWatermark(list(keys))
-        .drop("salt")
+        sightings.selectExpr("*", "current_timestamp() AS batch_time")
+        .groupBy(*keys)
+        .agg(*state)
+        .where("least.batch_time = latest AND NOT is_known")
+        .select(*keys, "least.*")
+        .select(rows.columns)
     )
-
-
-def without_redeliveries(rows: DataFrame, row_id: str) -> DataFrame:
-    """Drop second deliveries of a row, remembering ids only for as long as one can still arrive."""
-    return rows.withWatermark("fetched_at", MAX_DELAY).dropDuplicates([row_id, "fetched_at"])

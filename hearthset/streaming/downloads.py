@@ -1,22 +1,30 @@
 """Jobs over the stream of landing downloads."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hearthset.functions.naming import name_by_path, name_by_whole_url
-from hearthset.functions.times import epoch_seconds, utc_hour
-from hearthset.operators.dedup import first_per_key, not_yet_recorded
+from hearthset.functions.sql import exprs
+from hearthset.functions.times import epoch_seconds, utc_day_number, utc_hour
+from hearthset.operators.dedup import first_per_key
+from hearthset.operators.joins import narrow
+from hearthset.operators.places import PLACE, rows_at, with_places
 from hearthset.operators.validation import FETCH_ORDER, LOOSE, STRICT, judge
+from hearthset.sources.daily_table import DailyTable
 from hearthset.sources.dataset import DatasetFolder
 from hearthset.sources.keyed_table import KeyedTable
-from hearthset.sources.tables import read_table, stream_table
-from hearthset.streaming.dedup import MAX_DELAY, first_sightings, once_per_horizon
-from hearthset.streaming.runner import FILES_PER_BATCH, append_to_table, for_each_batch
-from hearthset.workspace import cached
+from hearthset.sources.tables import read_files, read_table, stream_table
+from hearthset.streaming.dedup import earliest_sightings, first_sightings, fixed_history
+from hearthset.streaming.runner import FILES_PER_BATCH, for_each_batch
+from hearthset.workspace import cached, temporary
 
 _HOURLY_SCHEMA = """source string, hour_start timestamp, n_fetches bigint, n_downloaded bigint, n_not_found bigint,
     n_other_failures bigint, total_bytes bigint"""
 
+_PAIR = ("source", "url")
+
 
 def stream_first_seen_urls(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
@@ -24,8 +32,8 @@ def stream_first_seen_urls(
     """Keep each collector's seen set: a URL is appended once, when a download of it is first accepted."""
     dataset = DatasetFolder(spark, output_dir)
     accepted = judge(stream_table(spark, data_dir, "image_fetches", files_per_batch), STRICT).where("is_valid")
-    unseen = first_sightings(accepted, ["source", "url"], "fetch_id")
-    table = KeyedTable(spark, dataset.path("seen_urls"), unseen.schema, ["source", "url"])
+    unseen = first_sightings(accepted.select(*_PAIR, "fetch_id"), _PAIR)
+    table = KeyedTable(spark, dataset.path("seen_urls"), unseen.schema, _PAIR)
     for_each_batch(unseen, dataset, "seen_urls", table.commit)
     return table.history().drop("version")
 
@@ -35,13 +43,32 @@ def stream_dedup_within_horizon(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
-    horizon: str = MAX_DELAY,
+    files_per_batch: int = FILES_PER_BATCH,
+    horizon_hours: int = 48,
 ) -> DataFrame:
-    """Pass on a collector's download of a URL at most once per ``horizon``, with state that stays bounded."""
+    """Pass on a collector's download of a URL unless one that was fetched within the horizon has passed.
+
+    A micro-batch looks only at what passed in the days around its own, and so forgets older URLs. It
+    passes at most one download per URL: the earliest that is free.
+    """
+    dataset = DatasetFolder(spark, output_dir)
     fetches = stream_table(spark, data_dir, "image_fetches", files_per_batch).where("status < 400")
-    passed = once_per_horizon(fetches.select("fetch_id", "source", "url", "fetched_at"), ["source", "url"], horizon)
-    return append_to_table(passed, DatasetFolder(spark, output_dir), "recent_downloads")
+    fetches = fetches.select("fetch_id", *_PAIR, "fetched_at")
+    passed = DailyTable(spark, dataset.path("recent_downloads"), fetches.schema)
+    too_close = exprs(
+        *(f"new.{key} = old.{key}" for key in _PAIR),
+        f"abs(unix_micros(new.fetched_at) - unix_micros(old.fetched_at)) < {horizon_hours * 3600 * 10**6}",
+    )
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        dated = batch.selectExpr("*", f"{utc_day_number('fetched_at')} AS day")
+        with cached(first_per_key(dated, [*_PAIR, "day"], FETCH_ORDER)) as candidates:
+            earlier = narrow(passed.near(candidates, math.ceil(horizon_hours / 24), batch_id), candidates, _PAIR)
+            free = candidates.alias("new").join(earlier.alias("old"), too_close, "anti")
+            passed.commit(first_per_key(free, _PAIR, FETCH_ORDER), batch_id)
+
+    for_each_batch(fetches, dataset, "recent_downloads", pass_on)
+    return passed.everything()
 
 
 def stream_validate_images(
@@ -49,26 +76,33 @@ def stream_validate_images(
 ) -> DataFrame:
     """Validate downloads as they land, storing accepted bytes by name and rejects with their messages.
 
-    Both go to subfolders of one table, so a single commit covers them. A copy may arrive at any
-    time, and is recognised by the ids in that table.
+    Both go to subfolders of one table, so a single commit covers them. The stream reads only ids, and
+    tells where the new ones lie; their bytes then go straight from those files to the table.
     """
-    verdicts = judge(stream_table(spark, data_dir, "image_fetches", files_per_batch), STRICT).selectExpr(
+    dataset = DatasetFolder(spark, output_dir)
+    landing = with_places(stream_table(spark, data_dir, "image_fetches", files_per_batch))
+    new = first_sightings(landing.select("fetch_id", *PLACE, "_metadata.file_path"), ["fetch_id"])
+    table = KeyedTable(spark, dataset.path("validated"), _routed(landing).schema, ["fetch_id"], split_by="destination")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with temporary(batch) as places:
+            if paths := [path for (path,) in places.select("file_path").distinct().collect()]:
+                fetches = with_places(read_files(batch.sparkSession, "image_fetches", paths))
+                table.commit(_routed(rows_at(fetches, places)), batch_id)
+
+    for_each_batch(new, dataset, "validated", store)
+    return table.history().select("fetch_id", "destination", "message", "filename")
+
+
+def _routed(fetches: DataFrame) -> DataFrame:
+    return judge(fetches, STRICT).selectExpr(
         "fetch_id",
-        "source",
-        "url",
+        *_PAIR,
         "message",
         f"IF(is_valid, {name_by_path('source', 'url')}, NULL) AS filename",
         "IF(is_valid, content, NULL) AS content",
         "IF(is_valid, 'accepted', 'rejected') AS destination",
     )
-    dataset = DatasetFolder(spark, output_dir)
-    table = KeyedTable(spark, dataset.path("validated"), verdicts.schema, ["fetch_id"], split_by="destination")
-
-    def store(batch: DataFrame, _: int) -> None:
-        table.upsert(batch.dropDuplicates(["fetch_id"]), ["fetch_id"], keep_first=True)
-
-    for_each_batch(verdicts, dataset, "validated", store)
-    return table.history().select("fetch_id", "destination", "message", "filename")
 
 
 def stream_new_images(
@@ -76,39 +110,39 @@ def stream_new_images(
 ) -> DataFrame:
     """Keep a table of the accepted pictures that earlier runs lack, each with its earliest download.
 
-    The table itself is the state: a download replaces the stored one only if it happened earlier.
+    Earlier runs are what ``photo_records`` held at the first call. A download replaces the stored one
+    only if it happened earlier.
     """
     dataset = DatasetFolder(spark, output_dir)
     picture = ["source", "source_url"]
     verdicts = judge(stream_table(spark, data_dir, "image_fetches", files_per_batch), LOOSE)
-    accepted = verdicts.where("is_valid").selectExpr(
-        "source",
-        "url AS source_url",
-        f"{name_by_whole_url('source', 'url')} AS filename",
+    accepted = verdicts.where("is_valid").selectExpr("source", "url AS source_url", *FETCH_ORDER)
+    recorded = fixed_history(
+        dataset, "new_images", accepted[picture], lambda: read_table(spark, data_dir, "photo_records")[picture]
+    )
+    changes = earliest_sightings(accepted, picture, recorded).selectExpr(
+        *picture,
+        f"{name_by_whole_url('source', 'source_url')} AS filename",
         "fetch_id",
         f"{epoch_seconds('fetched_at')} AS downloaded_at",
-        "fetched_at",
     )
-    table = KeyedTable(spark, dataset.path("new_images"), accepted.schema, picture)
-
-    def upsert(batch: DataFrame, _: int) -> None:
-        with cached(first_per_key(batch, picture, FETCH_ORDER)) as earliest:
-            new = not_yet_recorded(earliest, read_table(spark, data_dir, "photo_records"))
-            table.upsert(new, FETCH_ORDER, keep_first=True)
-
-    for_each_batch(accepted, dataset, "new_images", upsert)
-    return table.current().drop("fetched_at")
+    table = KeyedTable(spark, dataset.path("new_images"), changes.schema, picture)
+    for_each_batch(changes, dataset, "new_images", table.commit)
+    return table.current()
 
 
 def stream_hourly_fetch_outcomes(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Watch a running crawl: attempts, failures and bytes per collector and hour, open hours included."""
+    """Watch a running crawl: attempts, failures and bytes per collector and hour.
+
+    Each attempt counts once, in the hour in which it was fetched, however late it or a copy of it arrives.
+    """
     dataset = DatasetFolder(spark, output_dir)
     fetches = stream_table(spark, data_dir, "image_fetches", files_per_batch).selectExpr(
         "fetch_id", "source", "status", "fetched_at", "coalesce(length(content), 0) AS size_bytes"
     )
-    outcomes = first_sightings(fetches.withWatermark("fetched_at", MAX_DELAY), fetches.columns).selectExpr(
+    outcomes = first_sightings(fetches, ["fetch_id"]).selectExpr(
         "source",
         f"{utc_hour('fetched_at')} AS hour_start",
         "1 AS n_fetches",
@@ -118,6 +152,6 @@ def stream_hourly_fetch_outcomes(
         "size_bytes AS total_bytes",
     )
     schema = StructType.fromDDL(_HOURLY_SCHEMA)
-    table = KeyedTable(spark, dataset.path("hourly_outcomes"), schema, ["source", "hour_start"])
+    table = KeyedTable(spark, dataset.path("hourly_outcomes"), schema, ["hour_start", "source"])
     for_each_batch(outcomes, dataset, "hourly_outcomes", table.add)
     return table.current()

@@ -1,62 +1,89 @@
 """Jobs over the streams of captured pages and API answers."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hearthset.functions.sql import quoted_list
-from hearthset.functions.times import utc_day
-from hearthset.operators.dedup import not_yet_recorded
+from hearthset.functions.sql import exprs, quoted_list
+from hearthset.functions.times import utc_day_number
+from hearthset.operators.joins import lookup, narrow
 from hearthset.sources.api import API_SOURCES, offered_photos, parse_answers
+from hearthset.sources.daily_table import DailyTable
 from hearthset.sources.dataset import DatasetFolder
 from hearthset.sources.keyed_table import KeyedTable
 from hearthset.sources.pages import gallery_photos
 from hearthset.sources.tables import read_table, stream_table
-from hearthset.streaming.dedup import first_sightings, without_redeliveries
-from hearthset.streaming.runner import FILES_PER_BATCH, append_to_table, for_each_batch
+from hearthset.streaming.dedup import first_sightings, fixed_history
+from hearthset.streaming.runner import FILES_PER_BATCH, for_each_batch
 from hearthset.workspace import cached
 
+_MATCH_COLUMNS = ("response_id", "pos", "fetch_id", "source", "url", "photo_id", "caption")
+_MICROS_PER_DAY = 24 * 3600 * 10**6
+
 
 def stream_gallery_queue(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Queue each large gallery photo once, as its page is captured, unless an earlier run kept it."""
+    """Queue each large gallery photo once, as its page is captured, unless an earlier run kept it.
+
+    Earlier runs are what ``photo_records`` held at the first call.
+    """
     dataset = DatasetFolder(spark, output_dir)
     photos = gallery_photos(stream_table(spark, data_dir, "gallery_pages", files_per_batch))
-    unseen = first_sightings(photos.selectExpr("large_url AS url", "page_id"), ["url"], "page_id")
-    requests = unseen.selectExpr("'pexels' AS source", "*")
-    queue = KeyedTable(spark, dataset.path("gallery_queue"), requests.schema, ["url"])
+    offers = photos.selectExpr("large_url AS url", "page_id")
 
-    def enqueue(batch: DataFrame, batch_id: int) -> None:
-        kept = read_table(spark, data_dir, "photo_records").where("source = 'pexels'")
-        with cached(batch):
-            queue.commit(not_yet_recorded(batch, kept, "url"), batch_id)
+    def kept() -> DataFrame:
+        return read_table(spark, data_dir, "photo_records").where("source = 'pexels'").selectExpr("source_url AS url")
 
-    for_each_batch(requests, dataset, "gallery_queue", enqueue)
+    unseen = first_sightings(offers, ["url"], fixed_history(dataset, "gallery_queue", offers.select("url"), kept))
+    requests = unseen.selectExpr("'pexels' AS source", "*")
+    queue = KeyedTable(spark, dataset.path("gallery_queue"), requests.schema, ["url"])
+    for_each_batch(requests, dataset, "gallery_queue", queue.commit)
     return queue.history().select("url", "page_id")
 
 
 def stream_match_downloads(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Attach an API photo's id and caption to each download of it within 24 hours of the offer.
 
-    The offer's day is part of the join key, and a download tries its own day and the one before.
-    A popular URL is thereby spread over tasks, and is compared only with what is near in time.
+    Offers and downloads are remembered by day. Whichever of a pair arrives last finds the other in the
+    days around its own, so a micro-batch reads no further back than its own rows reach.
     """
-    answers = parse_answers(stream_table(spark, data_dir, "api_responses", files_per_batch))
-    photos = offered_photos(without_redeliveries(answers.drop("body", "problems"), "response_id"))
-    offers = photos.drop("term_id", "term", "page").selectExpr("*", f"{utc_day('fetched_at')} AS day")
-    fetches = (
+    dataset = DatasetFolder(spark, output_dir)
+    offers = offered_photos(parse_answers(stream_table(spark, data_dir, "api_responses", files_per_batch)))
+    downloads = (
         stream_table(spark, data_dir, "image_fetches", files_per_batch)
         .where(f"status < 400 AND source IN ({quoted_list(API_SOURCES)})")
         .select("fetch_id", "source", "url", "fetched_at")
     )
-    day = utc_day("fetched_at")
-    downloads = without_redeliveries(fetches, "fetch_id").selectExpr("*", f"explode(array({day}, {day} - 1)) AS day")
-    belong_together = F.expr("""
-        offer.source = download.source AND offer.url = download.url AND offer.day = download.day
-        AND download.fetched_at >= offer.fetched_at
-        AND download.fetched_at <= offer.fetched_at + INTERVAL 24 HOURS""")
-    matches = offers.alias("offer").join(downloads.alias("download"), belong_together)
-    rows = matches.select("response_id", "pos", "fetch_id", "offer.source", "offer.url", "photo_id", "caption")
-    return append_to_table(rows, DatasetFolder(spark, output_dir), "matched_downloads")
+    events = offers.drop("term_id", "term", "page").unionByName(downloads, allowMissingColumns=True)
+    memory = DailyTable(spark, dataset.path("checkpoints/matched_downloads_events"), events.schema)
+    schema = events.select(*_MATCH_COLUMNS).schema
+    matches = KeyedTable(spark, dataset.path("matched_downloads"), schema, _MATCH_COLUMNS[:3])
+    is_copy = exprs(*(f"new.{key} <=> old.{key}" for key in matches.keys))
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.distinct()) as arrived:
+            nearby = narrow(memory.near(arrived, 1, batch_id), arrived, ["source", "url"])
+            with cached(nearby) as old, cached(arrived.alias("new").join(old.alias("old"), is_copy, "anti")) as new:
+                matches.commit(pairs_in_time(new.union(old), new).union(pairs_in_time(new, old)), batch_id)
+                memory.commit(new, batch_id)
+
+    for_each_batch(events, dataset, "matched_downloads", match)
+    return matches.history().drop("version")
+
+
+def pairs_in_time(with_offers: DataFrame, with_downloads: DataFrame) -> DataFrame:
+    """Each offer among the first events with each of its downloads among the second.
+
+    A download is compared with the offers of its own day and the one before, and those of a popular
+    URL are spread over many tasks.
+    """
+    day = utc_day_number("fetched_at")
+    offers = with_offers.where("fetch_id IS NULL").selectExpr(
+        "* EXCEPT (fetch_id, fetched_at)", f"{day} AS day", "unix_micros(fetched_at) AS offered"
+    )
+    downloads = with_downloads.where("fetch_id IS NOT NULL").selectExpr(
+        "fetch_id", "source", "url", "unix_micros(fetched_at) AS fetched", f"explode(array({day}, {day} - 1)) AS day"
+    )
+    pairs = lookup(downloads, offers, ["source", "url", "day"])
+    return pairs.where(f"fetched - offered BETWEEN 0 AND {_MICROS_PER_DAY}").select(*_MATCH_COLUMNS)

@@ -5,13 +5,11 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
-from hearthset.session import set_defaults
+from hearthset.session import SQL_DEFAULTS, set_defaults
 from hearthset.sources.dataset import DatasetFolder
 from hearthset.workspace import is_local
 
-# The size of a micro-batch, for the jobs whose result does not depend on the order of files.
 FILES_PER_BATCH = 10_000
 
 # Seen sets outgrow the heap, so state lives in RocksDB unless the session has chosen otherwise.
@@ -26,21 +24,11 @@ STATE_DEFAULTS = {
 _starting = threading.Lock()
 
 
-def append_to_table(rows: DataFrame, dataset: DatasetFolder, name: str) -> DataFrame:
-    """Append a stream to a Parquet table exactly once, and return the whole table."""
-    writer = rows.writeStream.format("parquet").option("path", dataset.path(name))
-    _catch_up(writer, dataset, name)
-    return dataset.spark.read.schema(rows.schema).parquet(dataset.path(name))
-
-
 def for_each_batch(
     rows: DataFrame, dataset: DatasetFolder, name: str, handle: Callable[[DataFrame, int], object]
 ) -> None:
     """Hand each micro-batch's new or changed rows to ``handle``, which must bear a repeated call."""
-    _catch_up(rows.writeStream.outputMode("update").foreachBatch(handle), dataset, name)
-
-
-def _catch_up(writer: DataStreamWriter, dataset: DatasetFolder, name: str) -> None:
+    writer = rows.writeStream.outputMode("update").foreachBatch(handle)
     writer = writer.option("checkpointLocation", dataset.path(f"checkpoints/{name}")).trigger(availableNow=True)
     with _state_defaults(dataset.spark):
         query = writer.start()
@@ -52,8 +40,8 @@ def _catch_up(writer: DataStreamWriter, dataset: DatasetFolder, name: str) -> No
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in unset state settings just while a query starts and takes its own copy of them."""
-    defaults = dict(STATE_DEFAULTS)
+    """Fill in unset settings just while a query starts and takes its own copy of them."""
+    defaults = SQL_DEFAULTS | STATE_DEFAULTS
     if is_local(spark):
         # Each partition is a state store of its own, and one machine has no use for the standard 200.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

@@ -1,12 +1,15 @@
 """The streaming jobs over several micro-batches, restarts and repeated batches."""
 
+from collections import Counter
 from datetime import timedelta
 from itertools import pairwise
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hearthset.sources.daily_table import DailyTable
 from hearthset.sources.keyed_table import KeyedTable
 from hearthset.sources.tables import table_path
 from hearthset.streaming import downloads, folder, offers
@@ -22,19 +25,24 @@ def rows_in(tables, name, order=None):
 
 @pytest.fixture
 def feed(spark, inbox, out):
-    """Land each table in three files and run the job file by file, with a restart before the last."""
+    """Land each table in parts, by default three in order, and run the job after each group of them."""
 
-    def run(job, **tables):
-        for parts in ([0, 1], [2]):
+    def run(job, calls=([0, 1], [2]), files_per_batch=1, **tables):
+        n_parts = len({part for parts in calls for part in parts})
+        for parts in calls:
             for name, rows in tables.items():
                 for part in parts:
-                    land(inbox, name, rows[part * len(rows) // 3 : (part + 1) * len(rows) // 3])
-            result = job(spark, inbox, output_dir=out, files_per_batch=1)
+                    land(inbox, name, rows[part * len(rows) // n_parts : (part + 1) * len(rows) // n_parts])
+            result = job(spark, inbox, output_dir=out, files_per_batch=files_per_batch)
         return result
 
     return run
 
 
+# Files in landing order, and mixed up with one delivered twice.
+ARRIVALS = [(([0, 1], [2]), 1), (([2, 0], [1, 2]), 1), (([4, 0, 3, 1], [2, 0]), 3), (([2], [1, 0, 2]), None)]
+
+
 def test_each_accepted_url_is_seen_once(feed, given):
     seen = rows_of(feed(downloads.stream_first_seen_urls, image_fetches=rows_in(given, "image_fetches")[::-1] * 2))
     valid = {(*f.pair, f.fetch_id) for f in given.fetches if f.strict}
@@ -57,22 +65,50 @@ def test_late_and_replayed_downloads_change_nothing(feed, given, inbox, job):
     assert_same_rows(feed(job, image_fetches=newest_first * 2), getattr(given, job.__name__)())
 
 
-def test_hourly_outcomes_count_late_rows_in_their_own_hour(feed, given):
-    hours = feed(downloads.stream_hourly_fetch_outcomes, image_fetches=rows_in(given, "image_fetches", "landed_at"))
+@pytest.mark.parametrize("arrival", ARRIVALS)
+def test_hourly_outcomes_count_late_rows_in_their_own_hour(feed, given, arrival):
+    landed = rows_in(given, "image_fetches", "landed_at")
+    hours = feed(downloads.stream_hourly_fetch_outcomes, *arrival, image_fetches=landed)
     assert_same_rows(hours, given.stream_hourly_fetch_outcomes())
 
 
-def test_hourly_outcomes_close_once_nothing_more_can_arrive(spark, inbox, out):
-    first, within_delay, beyond_delay = fetch_row(1, "a", 0), fetch_row(4, "a", 53), fetch_row(5, "a", 0)
-    for rows in ([first], [fetch_row(2, "a", 100)], [fetch_row(3, "a", 100)], [first, within_delay, beyond_delay]):
+def test_a_file_that_turns_up_days_later_counts_but_its_copies_do_not(spark, inbox, out):
+    first, recent, old = fetch_row(1, "a", 0), fetch_row(4, "a", 53), fetch_row(5, "a", 0)
+    for rows in ([first], [fetch_row(2, "a", 100)], [fetch_row(3, "a", 100)], [first, recent, old]):
         land(inbox, "image_fetches", rows)
     hours = downloads.stream_hourly_fetch_outcomes(spark, inbox, output_dir=out, files_per_batch=1)
-    assert_same_rows(hours.select("hour_start", "n_fetches"), [(at(0), 1), (at(53), 1), (at(100), 2)])
+    assert_same_rows(hours.select("hour_start", "n_fetches"), [(at(0), 2), (at(53), 1), (at(100), 2)])
 
 
-def test_offers_and_downloads_match_across_batches(feed, given):
+@pytest.mark.parametrize("arrival", ARRIVALS)
+def test_offers_and_downloads_match_across_batches(feed, given, arrival):
     landed = {name: rows_in(given, name, "landed_at") for name in ("api_responses", "image_fetches")}
-    assert_same_rows(feed(offers.stream_match_downloads, **landed), given.stream_match_downloads())
+    assert_same_rows(feed(offers.stream_match_downloads, *arrival, **landed), given.stream_match_downloads())
+
+
+def test_the_downloads_of_a_popular_api_url_are_spread_over_tasks(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    common = "0 AS pos", "'flickr' AS source", "'' AS photo_id", "'' AS caption", "timestamp_seconds(0) AS fetched_at"
+    offered = spark.range(30_000).selectExpr("id AS response_id", "bigint(NULL) AS fetch_id", "id AS url", *common)
+    fetched = spark.range(30_000).selectExpr("id AS fetch_id", "IF(id % 3 = 0, 0, id) AS url", *common)
+    per_task = Counter(rows_of(offers.pairs_in_time(offered, fetched).selectExpr("spark_partition_id()")))
+    assert per_task.total() == 30_000 and max(per_task.values()) < 1.3 * 30_000 / 8
+
+
+@pytest.mark.parametrize("job", [downloads.stream_validate_images, downloads.stream_new_images])
+def test_later_batches_read_neither_the_fixed_history_nor_earlier_output(spark, tmp_path, out, job):
+    inbox = str(tmp_path / "in put%41")
+    land(inbox, "photo_records", [{"source": "pexels", "source_url": "known"}])
+    land(inbox, "image_fetches", [fetch_row(1, "a", 0)])
+    job(spark, inbox, output_dir=out)
+    # Opening these files, corrupted for the test, would fail.
+    for file in [*Path(inbox).glob("photo_records.parquet/*"), *Path(out).glob("**/version=0/**/*.parquet")]:
+        file.write_bytes(b"broken")
+    land(inbox, "image_fetches", [fetch_row(1, "a", 0), fetch_row(2, "known", 1), fetch_row(3, "b", 1)])
+    job(spark, inbox, output_dir=out)
+    (added,) = Path(out).glob("*/version=1")
+    expected = [(3,)] if job is downloads.stream_new_images else [(2,), (3,)]
+    assert_same_rows(spark.read.parquet(str(added)).select("fetch_id"), expected)
 
 
 def test_downloads_wait_for_offers_that_arrive_after_them(spark, odd, inbox, out):
@@ -119,9 +155,28 @@ def test_a_batch_that_crashes_after_writing_is_not_counted_twice(
     assert_same_rows(restarted.select(columns), rows_of(undisturbed.select(columns)))
 
 
-def test_downloads_of_a_url_are_a_horizon_apart(feed, given):
+@pytest.mark.parametrize("job", [downloads.stream_dedup_within_horizon, offers.stream_match_downloads])
+def test_a_batch_that_crashes_after_writing_its_days_is_not_repeated(spark, odd, inbox, out, monkeypatch, job):
+    for table in ("api_responses", "image_fetches"):
+        land(inbox, table, rows_in(odd, table)[::2])
+        land(inbox, table, rows_in(odd, table))
+    commit = DailyTable.commit
+
+    def commit_and_crash(self, rows, batch_id):
+        commit(self, rows, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(DailyTable, "commit", commit_and_crash)
+        job(spark, inbox, output_dir=out, files_per_batch=1)
+    assert_same_rows(job(spark, inbox, output_dir=out), rows_of(job(spark, inbox, files_per_batch=1)))
+
+
+@pytest.mark.parametrize("arrival", ARRIVALS)
+def test_downloads_of_a_url_are_a_horizon_apart(feed, given, arrival):
     landed = rows_in(given, "image_fetches", "landed_at")
-    passed = rows_of(feed(downloads.stream_dedup_within_horizon, image_fetches=landed))
+    passed = rows_of(feed(downloads.stream_dedup_within_horizon, *arrival, image_fetches=landed))
     successes = {(f.fetch_id, *f.pair, f.fetched_at) for f in given.fetches if f.ok}
     assert set(passed) <= successes
     assert {row[1:3] for row in passed} == {row[1:3] for row in successes}
@@ -131,7 +186,6 @@ def test_downloads_of_a_url_are_a_horizon_apart(feed, given):
 
 
 def test_urls_past_the_horizon_are_forgotten(spark, inbox, out):
-    # The first "b" moves the watermark, and the batch after it ends by clearing the state.
     for fetch_id, (url, hours) in enumerate([("a", 0), ("a", 47), ("b", 100), ("b", 100), ("a", 101)]):
         land(inbox, "image_fetches", [fetch_row(fetch_id, url, hours)])
     passed = downloads.stream_dedup_within_horizon(spark, inbox, output_dir=out, files_per_batch=1)
