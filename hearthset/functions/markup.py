@@ -5,7 +5,7 @@ broken it is.
 """
 
 import json
-from html.entities import html5, name2codepoint
+from html.entities import html5
 
 from hearthset.functions.sql import let, quoted
 
@@ -15,10 +15,9 @@ _ATTRIBUTE = rf"[^\s/][^\s/=]*+(?:\s*+{_VALUE})?+"
 _COMMENT = r"!--(?:-?>|.*?(?:--!?>|\z))"
 _SCRIPT_OR_STYLE = rf"(script|style)(?=[\s/>]){_TAG_BODY}.*?(?:</\1(?=[\s/>])|\z)"
 
-# Named entities that can matter in a URL or class: those of HTML 4 and those for ASCII signs.
-_ENTITIES = {
-    name: text for name, text in html5.items() if name.rstrip(";") in name2codepoint or text.isascii()
-}
+# HTML reads the numbers 128 to 159 as Windows-1252, where that has a character for them.
+_WINDOWS_CODES = bytes(code for code in range(128, 160) if bytes([code]).decode("cp1252", "ignore"))
+
 _ENTITY_TAIL = r"(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z][A-Za-z0-9]*+(?:;|(?!=)))"
 
 
@@ -43,11 +42,14 @@ def attribute(tag: str, name: str) -> str:
 
 def _decoded(text: str) -> str:
     """Replace entities by their characters. A query's bare ``&name=`` is no entity."""
-    names = f"from_json({quoted(json.dumps(_ENTITIES))}, 'map<string,string>')"
+    table = json.dumps(html5, ensure_ascii=False, separators=(",", ":"))
+    names = f"from_json({quoted(table)}, 'map<string,string>')"
     digits = "regexp_extract(piece, '^&#[xX]?0*([0-9a-fA-F]*)', 1)"
     code = f"bigint(conv(left({digits}, 8), IF(piece RLIKE '^&#[xX]', 16, 10), 10))"
     character = r"""IF(code BETWEEN 1 AND 1114111 AND code NOT BETWEEN 55296 AND 57343,
         decode(unhex(concat('0000FEFF', lpad(hex(code), 8, '0'))), 'UTF-32'), '\uFFFD')"""
+    as_numbered, as_meant = (quoted(_WINDOWS_CODES.decode(charset)) for charset in ("latin-1", "cp1252"))
+    character = f"translate({character}, {as_numbered}, {as_meant})"
     piecewise = f"""array_join(transform(
         regexp_extract_all({text}, '&{_ENTITY_TAIL}?|[^&]++', 0),
         piece -> CASE

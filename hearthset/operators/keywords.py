@@ -1,15 +1,19 @@
 """Matching captions against named keyword lists."""
 
 from collections import defaultdict
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row
+import ahocorasick
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from hearthset.functions.sql import exprs, quoted
 from hearthset.functions.text import CAPTION
-from hearthset.operators.joins import lookup
 
-# Up to this many keywords travel with the query; more are joined.
+# Up to this many keywords travel with the query; more are broadcast, in blocks of about this size.
 MAX_INLINE_KEYWORDS = 500
+BYTES_PER_AUTOMATON = 2**23
 
 
 def keyword_hits(records: DataFrame, keywords: DataFrame) -> DataFrame:
@@ -23,7 +27,7 @@ def keyword_hits(records: DataFrame, keywords: DataFrame) -> DataFrame:
     first_keywords = listed.take(MAX_INLINE_KEYWORDS + 1)
     if 0 < len(first_keywords) <= MAX_INLINE_KEYWORDS:
         return _hits_by_scan(texts, first_keywords)
-    return _hits_by_join(texts, listed.distinct())
+    return _hits_by_automata(texts, listed.distinct())
 
 
 def hit_counts(records: DataFrame, keywords: DataFrame) -> DataFrame:
@@ -57,18 +61,33 @@ def _hits_by_scan(texts: DataFrame, keywords: list[Row]) -> DataFrame:
     )
 
 
-def _hits_by_join(texts: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Cut each text into all pieces that are as long as some keyword, and look those up."""
-    lengths = keywords.selectExpr("collect_set(length(keyword))").scalar()
-    starts = "sequence(1, length(text) - n + 1)"
-    pieces = (
-        texts.withColumn("lengths", lengths)
-        .selectExpr("record_id", "filename", "text", "explode(lengths) AS n")
-        .where("n <= length(text)")
-        .selectExpr("*", f"array_distinct(transform({starts}, i -> substring(text, i, n))) AS pieces")
-        .selectExpr("record_id", "filename", "explode_outer(pieces) AS keyword")
-    )
-    matches = lookup(pieces, keywords, ["keyword"])
-    return matches.groupBy("record_id", "filename", "list_name").agg(
-        *exprs("array_sort(collect_list(keyword)) AS hits")
+def _hits_by_automata(texts: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Read each text once per block of keywords, however many those are, and without a shuffle."""
+    n_bytes = keywords.selectExpr("sum(octet_length(list_name) + octet_length(keyword) + 16)").first()[0]
+    n_blocks = (n_bytes or 0) // BYTES_PER_AUTOMATON + 1
+    blocks = (keywords.where(f"pmod(hash(list_name, keyword), {n_blocks}) = {number}") for number in range(n_blocks))
+    return (
+        texts.withColumn("found", F.concat(*(_finder(block)("text") for block in blocks)))
+        .selectExpr("*", "explode_outer(array_distinct(found.list_name)) AS list_name")
+        .where("list_name IS NOT NULL")
+        .selectExpr("* EXCEPT (text, found)", "filter(found, hit -> hit.list_name = list_name).keyword AS hits")
     )
+
+
+def _finder(keywords: DataFrame) -> Callable[[str], Column]:
+    """A column function for the list names and keywords that occur in a text, by Aho-Corasick."""
+    entries = defaultdict(list)
+    for list_name, keyword in keywords.collect():
+        entries[keyword].append((list_name, keyword))
+    everywhere, automaton = entries.pop("", []), ahocorasick.Automaton()
+    for keyword, pairs in entries.items():
+        automaton.add_word(keyword, pairs)
+    automaton.make_automaton()
+    shared = keywords.sparkSession.sparkContext.broadcast(automaton)
+
+    def occurring(texts: pa.Array) -> pa.Array:
+        matches = (shared.value.iter(text) if len(shared.value) else () for text in texts.to_pylist())
+        found = [sorted({*everywhere, *(pair for _, pairs in of_text for pair in pairs)}) for of_text in matches]
+        return pa.array(found, pa.list_(pa.struct({"list_name": pa.string(), "keyword": pa.string()})))
+
+    return F.arrow_udf(occurring, "array<struct<list_name: string, keyword: string>>")

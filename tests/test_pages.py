@@ -1,6 +1,8 @@
 """Reading HTML. The broken markup is made up for the tests."""
 
 import random
+from html import unescape
+from html.entities import html5
 
 import pytest
 
@@ -45,6 +47,12 @@ def test_entities_are_decoded_once(spark):
     assert sources_of(spark, [f'<img src="{raw}">' for raw in cases]) == [[text] for text in cases.values()]
 
 
+def test_every_named_entity_and_windows_code_is_decoded(spark):
+    entities = [f"&{name}" for name in html5] + [f"&#{code};" for code in range(128, 161)] + ["&#x96;"]
+    found = sources_of(spark, [f'<img src="a{entity}/b">' for entity in entities])
+    assert found == [[f"a{unescape(entity)}/b"] for entity in entities]
+
+
 def test_random_pages_read_like_the_standard_parser(spark):
     chance = random.Random(3)
 
