@@ -86,11 +86,12 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFra
     hits = lookup(materialize(_with_seeds(distinct, "excerpt", "tokens", bloom)), item_seeds, ["seed"])
     alignments = materialize(hits.selectExpr("excerpt", "item_row", "item_at - at AS shift").distinct())
     verified = _verify(lookup(alignments, items, ["item_row"]), distinct)
+    places_in_item = "transform(matched, at -> at + shift)"
     overlaps = (
         lookup(found.drop("tokens"), verified, ["excerpt"])
         .groupBy("row_id", "doc_id", "text_hash", "item_row", "item_id", "item_tokens")
         .agg(
-            F.expr("size(array_distinct(flatten(collect_set(transform(matched, at -> at + shift))))) AS matched_tokens"),
+            F.expr(f"size(array_distinct(flatten(collect_set({places_in_item})))) AS matched_tokens"),
             F.expr("min(starts[matched[0]]) AS start"),
             F.expr("max(ends[element_at(matched, -1)]) AS end"),
         )
@@ -103,7 +104,8 @@ def _verify(alignments: DataFrame, excerpts: DataFrame) -> DataFrame:
     facing = f"transform(sequence(shift, shift + {_STRETCH + 2 * WINDOW}), at -> get(item, at)) AS facing"
     aligned = alignments.selectExpr("* EXCEPT (item)", "size(item) AS item_tokens", f"{_NEEDED} AS needed", facing)
     equal = "filter(sequence(0, size(tokens) - 1), at -> tokens[at] = facing[at]) AS equal"
-    windows = f"transform(equal, (at, i) -> IF(get(equal, i + needed - 1) - at < {WINDOW}, slice(equal, i + 1, needed), NULL))"
+    opens_window = f"get(equal, i + needed - 1) - at < {WINDOW}"
+    windows = f"transform(equal, (at, i) -> IF({opens_window}, slice(equal, i + 1, needed), NULL))"
     return (
         aligned.join(excerpts, "excerpt")
         .selectExpr("*", equal)
@@ -143,7 +145,8 @@ def _with_seeds(rows: DataFrame, key: str, tokens: str, bloom: Broadcast | None
         at = places - offsets_of(sizes)[owners[places]]
         return lists(structs(at=at.astype(np.int32), seed=seeds), owners[places], len(sizes))
 
-    return rows.select(key, F.inline_outer(F.arrow_udf(seeds_of, "array<struct<at: int, seed: bigint>>")(tokens))).dropna()
+    seed_lists = F.arrow_udf(seeds_of, "array<struct<at: int, seed: bigint>>")(tokens)
+    return rows.select(key, F.inline_outer(seed_lists)).dropna()
 
 
 def _build_filter(seeds: DataFrame) -> np.ndarray:

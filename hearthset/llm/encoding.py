@@ -111,7 +111,7 @@ class _Codec:
     def __init__(self, model: PieceModel):
         self._searched = PreTokenMemo(model, _search_each)
         self._surfaces = pa.array([*model.surfaces(), b""])
-        self._has_dummy_space = model.proto.normalizer_spec.add_dummy_prefix
+        self._has_dummy_space = model.file.has_dummy_space
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         by_pre_token, bounds = self._searched(texts)

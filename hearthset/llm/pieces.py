@@ -15,10 +15,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
-from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from hearthset.llm.texts import offsets_of
-from hearthset.llm.vocabularies import PIECE_MODEL, read_vocabulary
+from hearthset.llm.vocabularies import (
+    BPE,
+    BYTE,
+    CONTROL,
+    NORMAL,
+    PIECE_MODEL,
+    UNIGRAM,
+    UNKNOWN,
+    UNUSED,
+    USER_DEFINED,
+    PieceFile,
+    read_vocabulary,
+)
 
 # SentencePiece writes a space as this character. Here, pieces and normalised texts have plain spaces.
 _SPACE_MARK = "▁"
@@ -31,7 +42,6 @@ _MAX_REMEMBERED_LINKS = 2**20
 _MAX_REMEMBERED_BYTES = 40 * 2**20
 
 _IMPOSSIBLE = -math.inf
-_Piece = ModelProto.SentencePiece
 
 
 class _State(dict):
@@ -52,17 +62,16 @@ class PieceModel:
     """A unigram or BPE model. Only its file travels to the tasks, which build their own tables."""
 
     def __init__(self, content: bytes):
-        self._content = content
-        self.proto = ModelProto.FromString(content)
-        if self.proto.trainer_spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
+        self.content, self.file = content, PieceFile.parse(content)
+        if self.file.model_type not in (UNIGRAM, BPE):
             raise ValueError("only unigram and BPE models are supported")
-        if self.proto.trainer_spec.treat_whitespace_as_suffix:
+        if self.file.has_trailing_spaces:
             raise ValueError("models that put the space after a word are not supported")
-        if any(piece.type in (_Piece.USER_DEFINED, _Piece.UNUSED) for piece in self.proto.pieces):
+        if any(piece.type in (USER_DEFINED, UNUSED) for piece in self.file.pieces):
             raise ValueError("models with user-defined or unused pieces are not supported")
-        self._is_unigram = self.proto.trainer_spec.model_type == TrainerSpec.UNIGRAM
-        normal = [(id_, piece) for id_, piece in enumerate(self.proto.pieces) if piece.type == _Piece.NORMAL]
-        self._ids = {piece.piece.replace(_SPACE_MARK, " "): (id_,) for id_, piece in normal}
+        self._is_unigram = self.file.model_type == UNIGRAM
+        normal = [(id_, piece) for id_, piece in enumerate(self.file.pieces) if piece.type == NORMAL]
+        self._ids = {piece.text.replace(_SPACE_MARK, " "): (id_,) for id_, piece in normal}
         self._scores = {text: piece.score for text, (_, piece) in zip(self._ids, normal, strict=True)}
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
         self.longest_piece = max(map(len, self._ids))
@@ -76,7 +85,7 @@ class PieceModel:
         return cls(read_vocabulary(spark, path, PIECE_MODEL))
 
     def __reduce__(self):
-        return type(self), (self._content,)
+        return type(self), (self.content,)
 
     def normalise(self, text: str) -> str:
         """``text`` as the model wants to read it."""
@@ -122,18 +131,16 @@ class PieceModel:
         """A piece's id. An unknown character gives its bytes, or else one unknown id for a run of such."""
         if ids := self._ids.get(piece):
             return ids
-        if self.proto.trainer_spec.byte_fallback:
+        if self.file.has_byte_fallback:
             return [self._library.piece_to_id(f"<0x{byte:02X}>") for byte in piece.encode()]
         return () if before and before not in self._ids else (self._library.unk_id(),)
 
     def surfaces(self) -> list[bytes]:
         """The bytes for which each id stands."""
-        fixed = {_Piece.CONTROL: "", _Piece.UNKNOWN: self.proto.trainer_spec.unk_surface}
+        fixed = {CONTROL: "", UNKNOWN: " ⁇ "}
         return [
-            bytes.fromhex(piece.piece[3:5])
-            if piece.type == _Piece.BYTE
-            else fixed.get(piece.type, piece.piece.replace(_SPACE_MARK, " ")).encode()
-            for piece in self.proto.pieces
+            bytes.fromhex(text[3:5]) if kind == BYTE else fixed.get(kind, text.replace(_SPACE_MARK, " ")).encode()
+            for text, _, kind in self.file.pieces
         ]
 
     def _stay_apart(self, before: str, piece: str) -> bool:
@@ -181,7 +188,7 @@ class PieceModel:
     def _cuts(self) -> np.ndarray:
         """For each two bytes, whether a character begins between them and no piece holds the pair."""
         cuts = np.zeros((256, 256), bool)
-        if self.proto.trainer_spec.byte_fallback:
+        if self.file.has_byte_fallback:
             cuts[:, np.arange(256) >> 6 != 0b10] = True
         else:
             # Unknown characters in a row share one id, so they have to stay together.
@@ -194,7 +201,7 @@ class PieceModel:
     @cached_property
     def _library(self) -> SentencePieceProcessor:
         """For normalising and for looking up ids; it segments nothing."""
-        return SentencePieceProcessor(model_proto=self._content)
+        return SentencePieceProcessor(model_proto=self.content)
 
 
 class PreTokenMemo:

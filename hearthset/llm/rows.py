@@ -38,13 +38,20 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """
     keys, n_keys = materialize_counted(unwanted.groupBy("doc_id", "text_hash").count())
     if n_keys <= MAX_BROADCAST_ROWS:
-        return matching(docs, F.broadcast(keys), "anti")
+        return _matching(docs, F.broadcast(keys), "anti")
     n_rows = keys.agg(F.sum("count")).first()[0]
     most_repeated = keys.where(F.col("count") > n_rows / MAX_BROADCAST_ROWS)
-    return matching(matching(docs, F.broadcast(most_repeated), "anti"), keys.hint("shuffle_hash"), "anti")
+    return _matching(_matching(docs, F.broadcast(most_repeated), "anti"), keys.hint("shuffle_hash"), "anti")
 
 
-def matching(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+def one_of_each(docs: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
+    """One row of ``docs`` for each ``doc_id`` and ``text_hash`` in ``keys``. Each task drops its own repeats first."""
+    if n_keys <= MAX_BROADCAST_ROWS:
+        return _matching(docs, F.broadcast(keys), "semi").dropDuplicates(["doc_id", "text"])
+    return _matching(docs.dropDuplicates(["doc_id", "text"]), keys.hint("shuffle_hash"), "semi")
+
+
+def _matching(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """The semi or anti join of ``docs`` with ``keys`` on ``doc_id`` and ``text_hash``."""
     keys = keys.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
     return docs.join(keys, docs["doc_id"].eqNullSafe(keys["id"]) & (text_hash(docs["text"]) == keys["hash"]), how)

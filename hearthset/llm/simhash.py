@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from hearthset.llm.rows import matching, numbered, text_hash, without
+from hearthset.llm.rows import numbered, one_of_each, text_hash, without
 from hearthset.llm.texts import map_texts, offsets_of, owners_of, ranges
 from hearthset.llm.words import split_words
 from hearthset.operators.graphs import connected_groups
@@ -67,9 +67,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
     keys = rows.groupBy("doc_id", "text_hash", is_kept).count()
     surplus, n_repeated = materialize_counted(keys.where("count > 1 OR NOT is_kept"), "is_kept")
     single = without(docs, surplus)
-    if n_repeated == 0:
-        return single
-    return single.union(matching(docs, surplus.where("is_kept"), "semi").dropDuplicates(["doc_id", "text"]))
+    return single.union(one_of_each(docs, surplus.where("is_kept"), n_repeated)) if n_repeated else single
 
 
 def links(fingerprints: DataFrame, n_fingerprints: int, radius: int = RADIUS) -> DataFrame:

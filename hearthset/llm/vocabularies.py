@@ -1,12 +1,48 @@
 """Finding and reading the files of ready-made tokenizers."""
 
 import os
+import struct
+from collections.abc import Iterator
+from io import BytesIO
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_PAIR_RANKS = "byte_bpe_multi_50k.tiktoken"
 
+# The numbers by which a SentencePiece file names the types of pieces and of models.
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
+UNIGRAM, BPE = 1, 2
+
+
+class Piece(NamedTuple):
+    """An entry of a SentencePiece vocabulary."""
+
+    text: str
+    score: float
+    type: int
+
+
+class PieceFile(NamedTuple):
+    """What a SentencePiece ``.model`` file says about segmenting. A piece's place is its id."""
+
+    pieces: list[Piece]
+    model_type: int
+    has_trailing_spaces: bool
+    has_byte_fallback: bool
+    has_dummy_space: bool
+
+    @classmethod
+    def parse(cls, content: bytes) -> "PieceFile":
+        """The field numbers and defaults are those of the format's ``ModelProto`` message."""
+        fields = list(_fields(content))
+        entries = (dict(_fields(value)) for number, value in fields if number == 1)
+        pieces = [Piece(e[1].decode(), *struct.unpack("<f", e.get(2, bytes(4))), e.get(3, NORMAL)) for e in entries]
+        trainer, normalizer = (dict(_fields(dict(fields).get(number, b""))) for number in (2, 3))
+        flags = trainer.get(24, False), trainer.get(35, False), normalizer.get(3, True)
+        return cls(pieces, trainer.get(3, UNIGRAM), *map(bool, flags))
+
 
 def read_vocabulary(spark: SparkSession, path: str | None, default_name: str) -> bytes:
     """The file at ``path`` on any file system that Spark reads, or else the local one in ``TOKENIZER_DIR``."""
@@ -16,3 +52,16 @@ def read_vocabulary(spark: SparkSession, path: str | None, default_name: str) ->
         raise ValueError(f"give the tokenizer's path, or set TOKENIZER_DIR to the folder of {default_name}")
     with open(os.path.join(os.environ["TOKENIZER_DIR"], default_name), "rb") as file:
         return file.read()
+
+
+def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
+    """The numbers and raw values of the fields of a protocol buffer."""
+    stream = BytesIO(message)
+
+    def varint() -> int:
+        (byte,) = stream.read(1)
+        return byte if byte < 128 else byte - 128 + 128 * varint()
+
+    while stream.tell() < len(message):
+        number, wire_type = divmod(varint(), 8)
+        yield number, varint() if wire_type == 0 else stream.read({1: 8, 5: 4}.get(wire_type) or varint())

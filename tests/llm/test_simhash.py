@@ -47,7 +47,7 @@ def plain_components(docs):
 def odd_docs():
     long = prose(1, 4000)
     near = [(100 + copy, f"{long} ending {copy}") for copy in range(6)]
-    repeats = [(200, prose(2, 50))] * 3 + [(200, prose(3, 50)), (None, prose(4, 50)), (None, prose(4, 50)), (None, long)]
+    repeats = [(200, prose(2, 50))] * 3 + [(None, prose(4, 50))] * 2 + [(200, prose(3, 50)), (None, long)]
     return [*enumerate(ODD_TEXTS), *near, *repeats]
 
 
@@ -86,7 +86,7 @@ def test_odd_rows_get_their_components(spark, odd_docs):
     assert len({bits for _, bits, least in found if least == 100}) > 1
 
 
-@pytest.mark.parametrize("n_broadcast", [3, 1000])
+@pytest.mark.parametrize("n_broadcast", [1, 3, 1000])
 def test_one_row_of_each_group_stays(spark, odd_docs, monkeypatch, n_broadcast):
     monkeypatch.setattr(rows, "MAX_BROADCAST_ROWS", n_broadcast)
     docs = documents(spark, odd_docs + [(201, prose(2, 50))] * 30)

@@ -1,21 +1,33 @@
 import random
+import struct
 from itertools import cycle, islice
 
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
-from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from hearthset.llm import pieces, queries
 from hearthset.llm.encoding import decode, encode, encode_checked, stream_ids
 from hearthset.llm.pieces import PieceModel, PreTokenMemo
 from hearthset.llm.token_counts import CountingTrie, count_tokens
+from hearthset.llm.vocabularies import BYTE, UNIGRAM
 from tests.llm.corpus import ODD_TEXTS, documents, for_texts, given_rows, prose
 from tests.support import assert_same_rows, given_tables, rows_of
 
 
 def library_of(model):
-    return SentencePieceProcessor(model_proto=model.proto.SerializeToString())
+    return SentencePieceProcessor(model_proto=model.content)
+
+
+def model_file(entries, model_type, has_bytes):
+    """A protocol buffer of pieces, the trainer's settings, and a normaliser that keeps all spaces."""
+
+    def field(number, content):
+        return bytes([8 * number + 2, len(content)]) + content
+
+    listed = [field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for text, score, kind in entries]
+    settings = field(2, bytes([0x18, model_type, 0x98, 0x02, has_bytes])) + field(3, b"\x20\x00")
+    return b"".join(field(1, piece) for piece in listed) + settings
 
 
 def hard_texts():
@@ -34,12 +46,9 @@ def model(request, bpe):
     """The given model, and unigram models of its pieces. Their scores are small integers, so ties abound."""
     if request.param == "bpe":
         return bpe
-    proto = ModelProto(trainer_spec=bpe.proto.trainer_spec, normalizer_spec=bpe.proto.normalizer_spec)
-    proto.trainer_spec.model_type, proto.trainer_spec.byte_fallback = TrainerSpec.UNIGRAM, request.param == "unigram"
-    for rank, piece in enumerate(bpe.proto.pieces):
-        if piece.type != piece.BYTE or proto.trainer_spec.byte_fallback:
-            proto.pieces.add(piece=piece.piece, type=piece.type, score=-rank.bit_length())
-    return PieceModel(proto.SerializeToString())
+    has_bytes = request.param == "unigram"
+    scored = [piece._replace(score=-rank.bit_length()) for rank, piece in enumerate(bpe.file.pieces)]
+    return PieceModel(model_file([piece for piece in scored if has_bytes or piece.type != BYTE], UNIGRAM, has_bytes))
 
 
 def test_ids_and_counts_are_those_of_the_library(spark, model):
@@ -85,7 +94,7 @@ def test_a_shared_prefix_is_scored_once(bpe):
 def test_forgetting_changes_no_result(bpe, monkeypatch):
     monkeypatch.setattr(pieces, "_MAX_REMEMBERED_LINKS", 500)
     monkeypatch.setattr(pieces, "_MAX_REMEMBERED_BYTES", 4000)
-    forgetful = PieceModel(bpe.proto.SerializeToString())
+    forgetful = PieceModel(bpe.content)
 
     def count_each(model, words):
         return pa.array([sum(map(len, stream_ids(model, word))) for word in words.to_pylist()], pa.int32())
@@ -96,9 +105,7 @@ def test_forgetting_changes_no_result(bpe, monkeypatch):
 
 
 def test_a_model_is_read_from_its_path_and_unsupported_ones_are_refused(spark, bpe, tmp_path):
-    proto = ModelProto.FromString(bpe.proto.SerializeToString())
-    proto.trainer_spec.model_type = TrainerSpec.WORD
-    (tmp_path / "words.model").write_bytes(proto.SerializeToString())
+    (tmp_path / "words.model").write_bytes(model_file(bpe.file.pieces, model_type=3, has_bytes=True))
     with pytest.raises(ValueError, match="only unigram and BPE"):
         PieceModel.load(spark, str(tmp_path / "words.model"))
 
