@@ -17,12 +17,14 @@ def picture_format(content: str) -> str:
         ELSE 'other' END"""
 
 
-def picture_dimensions(content: str, known_format: str) -> str:
+def picture_dimensions(content: str, known_format: str, with_webp: bool = False) -> str:
     """A struct of the stored ``width`` and ``height``, without EXIF rotation; never fails.
 
-    It is null unless ``content``, whose ``picture_format`` is given, is a whole JPEG or PNG.
+    It is null unless ``content``, whose ``picture_format`` is given, is a whole JPEG or PNG, or
+    ``with_webp`` a whole WebP.
     """
-    return let("bytes", content, f"CASE {known_format} WHEN 'jpeg' THEN {_jpeg()} WHEN 'png' THEN {_png()} END")
+    cases = f"WHEN 'jpeg' THEN {_jpeg()} WHEN 'png' THEN {_png()}" + f" WHEN 'webp' THEN {_webp()}" * with_webp
+    return let("bytes", content, f"CASE {known_format} {cases} END")
 
 
 def _jpeg() -> str:
@@ -59,6 +61,23 @@ def _png() -> str:
     return _dimensions(is_whole, _number("17", 4), _number("21", 4))
 
 
+def _webp() -> str:
+    """A whole WebP is as long as its header says. Its first chunk is a lossy or lossless picture, or the canvas."""
+    n_bytes, chunk_size = _little_endian(5, 4), _little_endian(17, 4)
+    fits = f"{n_bytes} + 8 BETWEEN {chunk_size} + 20 AND length(bytes)"
+    lossy = _dimensions(
+        f"{fits} AND {chunk_size} >= 10 AND substring(bytes, 24, 3) = X'9D012A'",
+        *(f"int({_little_endian(at, 2)} & 16383)" for at in (27, 29)),
+    )
+    lossless = _dimensions(
+        f"{fits} AND {chunk_size} >= 5 AND substring(bytes, 21, 1) = X'2F'",
+        *(f"int((shiftright({_little_endian(22, 4)}, {bits}) & 16383) + 1)" for bits in (0, 14)),
+    )
+    extended = _dimensions(f"{fits} AND {n_bytes} > 30", *(f"int({_little_endian(at, 3)} + 1)" for at in (25, 28)))
+    return f"""CASE string(substring(bytes, 13, 4))
+        WHEN 'VP8 ' THEN {lossy} WHEN 'VP8L' THEN {lossless} WHEN 'VP8X' THEN {extended} END"""
+
+
 def _walk(start: str, step: str) -> str:
     """The position where ``step`` stops. It gives the next ``at``, ``-at`` to stop, or null to fail.
 
@@ -78,3 +97,8 @@ def _dimensions(is_whole: str, width: str, height: str) -> str:
 def _number(at: str, n_bytes: int) -> str:
     """The big-endian unsigned integer at a position; null beyond the file's end or 31 bits."""
     return f"try_cast(conv(hex(substring(bytes, {at}, {n_bytes})), 16, 10) AS int)"
+
+
+def _little_endian(at: int, n_bytes: int) -> str:
+    """The little-endian unsigned integer at a position; null beyond the file's end."""
+    return f"({' + '.join(f'{256**n}L * {_number(str(at + n), 1)}' for n in range(n_bytes))})"

@@ -29,6 +29,15 @@ def blank_rows(files: DataFrame) -> DataFrame:
     return files.selectExpr("filename", *(f"{value} AS {name}" for name, value in SHEET_DEFAULTS.items()))
 
 
+def prefilled_rows(known: DataFrame) -> DataFrame:
+    """A sheet with each ``filename``'s known flags and boxes, in which room type and score are left to do."""
+    cells = dict(SHEET_DEFAULTS)
+    for target in TARGETS:
+        cells[f"{target}_present"] = f"{target}_present"
+        cells[f"{target}_bbox"] = f"array_join(transform({target}_box, x -> format_number(x, '0.{'#' * 17}')), ',')"
+    return known.selectExpr("filename", *(f"{value} AS {name}" for name, value in cells.items()))
+
+
 def template(spark: SparkSession) -> DataFrame:
     """A sheet with a single untouched row and no filename, to show annotators the format."""
     return blank_rows(spark.sql("SELECT '' AS filename"))

@@ -7,8 +7,9 @@ from hearthset.functions.sql import exprs
 from hearthset.functions.times import epoch_seconds
 from hearthset.operators.dedup import first_per_key, last_per_key
 from hearthset.operators.joins import lookup, narrow
+from hearthset.operators.places import PLACE, rows_at
 from hearthset.operators.ranking import with_row_number
-from hearthset.operators.validation import FETCH_ORDER, Limits, first_accepted, judge
+from hearthset.operators.validation import FETCH_ORDER, Limits, first_accepted, judge, measure
 from hearthset.sources.schemas import record_columns
 
 _FACTS = ("fetch_id", "size_bytes", "width", "height")
@@ -43,16 +44,17 @@ def surviving_files(verdicts: DataFrame) -> DataFrame:
     Each source and URL contributes its earliest valid fetch. Where two URLs get one name, the
     later download overwrites the earlier.
     """
-    valid = verdicts.where("is_valid").selectExpr("source", "url AS source_url", "fetched_at", *_FACTS)
+    valid = verdicts.where("is_valid").selectExpr("source", "url AS source_url", *FETCH_ORDER, *PLACE)
     firsts = first_per_key(valid, ["source", "source_url"], FETCH_ORDER)
     named = firsts.selectExpr(f"{name_by_path('source', 'source_url')} AS filename", "*")
     return last_per_key(named, ["filename"], FETCH_ORDER)
 
 
 def with_content(chosen: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Add the bytes to accepted downloads, given by a unique ``fetch_id``, with one shuffle of them."""
-    contents = narrow(fetches.where("status < 400").select("fetch_id", "content"), chosen, ["fetch_id"])
-    return chosen.join(contents.dropDuplicates(["fetch_id"]).hint("merge"), "fetch_id")
+    """The stored ``surviving_files`` with their bytes. These are read from their places, and never sorted."""
+    named = f"{name_by_path('source', 'url')} AS filename"
+    found = measure(rows_at(fetches, chosen))
+    return found.selectExpr(named, "source", "url AS source_url", "fetched_at", *_FACTS, "content")
 
 
 def replay_list(entries: DataFrame, fetches: DataFrame, limits: Limits) -> DataFrame:

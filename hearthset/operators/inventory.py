@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from hearthset.functions.sql import exprs, quoted_list
 from hearthset.operators.dedup import last_per_key
+from hearthset.operators.joins import hot_keys, lookup
 
 # The standard statistics cover only these extensions, in exactly this case.
 COUNTED_EXTENSIONS = ("jpg", "png")
@@ -49,6 +50,18 @@ def stats_by_source(files: DataFrame) -> DataFrame:
     )
 
 
+def with_source_stats(files: DataFrame) -> DataFrame:
+    """Add each file's ``source``, whether it ``is_counted``, and ``stats_by_source`` over the counted ones."""
+    is_counted = f"{_EXTENSION} IN ({quoted_list(COUNTED_EXTENSIONS)}) AS is_counted"
+    marked = files.selectExpr("*", f"{SOURCE_OF_FILE} AS source", is_counted)
+    figures = "count_if(is_counted) AS n_images", f"sum(IF(is_counted, size_bytes, 0)) / {BYTES_PER_GB} AS size_gb"
+    with_totals = marked.withColumn("total", marked.selectExpr(f"struct({', '.join(figures)})").scalar())
+    per_source = marked.groupBy("source").agg(*exprs(*figures))
+    return lookup(with_totals, per_source, ["source"], hot=hot_keys(marked, ["source"])).selectExpr(
+        *marked.columns, "n_images", "size_gb", "total.n_images AS total_images", "total.size_gb AS total_size_gb"
+    )
+
+
 def stats_by_extension(files: DataFrame) -> DataFrame:
     """Number and size of the files per extension, and whether the standard statistics see them."""
     figures = exprs(

@@ -38,11 +38,24 @@ def draw(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
 
     The random order depends only on ``seed`` and the rows' unique ``key``.
     """
-    lots = _with_lots(rows, key, seed)
     if size > MAX_TOP_ROWS:
-        return _ranked(materialize(lots), key).where(f"sample_rank <= {size}")
+        return draw_all(rows, key, seed).where(f"sample_rank <= {size}")
     rank = f"bigint(row_number() OVER (ORDER BY lot, {key})) AS sample_rank"
-    return lots.orderBy("lot", key).limit(size).selectExpr(*rows.columns, rank)
+    return _with_lots(rows, key, seed).orderBy("lot", key).limit(size).selectExpr(*rows.columns, rank)
+
+
+def draw_all(rows: DataFrame, key: str, seed: int) -> DataFrame:
+    """All rows with the ``sample_rank`` at which ``draw`` would take them."""
+    return _ranked(materialize(_with_lots(rows, key, seed)), key)
+
+
+def nth_lowest(rows: DataFrame, column: str, n: int) -> int | None:
+    """The nth lowest value, from 1, of a column of distinct integers; None if there is none."""
+    values = rows.select(column)
+    if n > MAX_TOP_ROWS:
+        found = with_row_number(values, [], [column], f"{column} div {MAX_TOP_ROWS}", "place").where(f"place = {n}")
+        return found.selectExpr(f"max({column})").first()[0]
+    return values.orderBy(column).limit(n).selectExpr(f"IF(count(*) = {n}, max({column}), NULL)").first()[0]
 
 
 def draw_until(rows: DataFrame, eligible: DataFrame, key: str, quota: int, seed: int) -> DataFrame:

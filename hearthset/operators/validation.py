@@ -23,6 +23,7 @@ class Limits:
     min_width: int
     min_height: int
     aspect_range: tuple[float, float] | None = None
+    accepts_webp: bool = False
 
     def _rules(self) -> list[tuple[str, str]]:
         """SQL for each rule's failure and for its message, in the order of checking."""
@@ -30,7 +31,7 @@ class Limits:
         rules = [
             ("status IS NULL OR status >= 400", "'Download failed'"),
             (f"size_bytes < {self.min_bytes}", "'File too small'"),
-            ("format = 'webp'", "'Unsupported format: webp'"),
+            (f"format = 'webp' AND NOT {self.accepts_webp}", "'Unsupported format: webp'"),
             ("width IS NULL", "'Invalid image format'"),
             (too_small, f"concat('Image too small: ', {_DIMENSIONS})"),
         ]
@@ -58,16 +59,17 @@ STRICT = Limits(min_bytes=5000, min_width=400, min_height=300, aspect_range=(0.3
 LOOSE = Limits(min_bytes=1024, min_width=300, min_height=300)
 
 
-def measure(files: DataFrame) -> DataFrame:
-    """Add the size_bytes, format, width and height of each row's ``content``."""
+def measure(files: DataFrame, with_webp: bool = False) -> DataFrame:
+    """Add the size_bytes, format, width and height of each row's ``content``; WebP is measured only if asked."""
     size = "bigint(coalesce(length(content), 0)) AS size_bytes"
     typed = files.selectExpr("*", size, f"{picture_format('content')} AS format")
-    return typed.selectExpr("*", f"inline(array({picture_dimensions('content', 'format')}))")
+    return typed.selectExpr("*", f"inline(array({picture_dimensions('content', 'format', with_webp)}))")
 
 
 def judge(fetches: DataFrame, limits: Limits) -> DataFrame:
     """Measure downloads and add ``is_valid`` and ``message``. Works on streams too."""
-    return measure(fetches).selectExpr("*", f"{limits.passed} AS is_valid", f"{limits.message} AS message")
+    measured = measure(fetches, limits.accepts_webp)
+    return measured.selectExpr("*", f"{limits.passed} AS is_valid", f"{limits.message} AS message")
 
 
 def url_outcomes(fetches: DataFrame, keys: Sequence[str] = ("url",)) -> DataFrame:

@@ -51,9 +51,13 @@ def from_tv_list(url_lists: DataFrame) -> DataFrame:
 def from_catalog_sample(files: DataFrame, size: int, seed: int, sites: Sites = SITES) -> DataFrame:
     """A repeatable random sample of the catalog's images."""
     sample = draw(image_ids(files), "image_id", size, seed)
-    return sample.selectExpr(f"{image_url('image_id', sites)} AS source_url").selectExpr(
-        _named_by_path("'coco_sample'"), "source_url", "'coco_dataset' AS source", "'tv_detection' AS category"
-    )
+    return as_catalog_samples(sample.selectExpr(f"{image_url('image_id', sites)} AS source_url"))
+
+
+def as_catalog_samples(images: DataFrame) -> DataFrame:
+    """Add the other record fields to the ``source_url`` of images that were drawn from the catalog."""
+    labels = "'coco_dataset' AS source", "'tv_detection' AS category"
+    return images.selectExpr(_named_by_path("'coco_sample'"), "*", *labels)
 
 
 def from_catalog_category(files: DataFrame, category: str, limit: int) -> DataFrame:

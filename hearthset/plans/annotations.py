@@ -2,11 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthset.functions.sql import quoted
 from hearthset.operators import annotations
+from hearthset.operators.dedup import last_per_key
+from hearthset.operators.joins import lookup
+from hearthset.sites import SITES, Sites
+from hearthset.sources.catalog import annotated_objects, image_url
 from hearthset.sources.dataset import DatasetFolder
 from hearthset.sources.keyed_table import KeyedTable
 from hearthset.sources.tables import read_table
-from hearthset.workspace import run_together
+from hearthset.workspace import materialize, run_together
 
 
 def annotation_sheet(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -22,6 +27,25 @@ def annotation_sheet(spark: SparkSession, data_dir: str, *, output_dir: str | No
     return sheet.fillna("")
 
 
+def prefill_catalog_annotations(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, sites: Sites = SITES
+) -> DataFrame:
+    """Write a CSV sheet for the collected catalog pictures, with the catalog's own TV and fireplace boxes.
+
+    A filename stands for the URL of its last record. A flag is null where the catalog does not know the
+    category, and unreadable annotation files are passed over.
+    """
+    records = read_table(spark, data_dir, "photo_records").select("filename", "source_url", "record_id")
+    latest = last_per_key(records, ["filename"], ["record_id"])
+    pictures = materialize(latest.where(f"startswith(source_url, {quoted(sites.catalog_images)})"))
+    objects = annotated_objects(read_table(spark, data_dir, "catalog_files"), annotations.TARGETS)
+    found = lookup(pictures, objects.selectExpr("*", f"{image_url('image_id', sites)} AS source_url"), ["source_url"])
+    facts = [f"{target}_{fact}" for fact in ("present", "box") for target in annotations.TARGETS]
+    known = materialize(found.select("filename", "image_id", *facts))
+    DatasetFolder(spark, output_dir).save_csv("annotations/prefilled", annotations.prefilled_rows(known))
+    return known
+
+
 def check_annotations(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Quarantine sheet rows that are malformed, contradictory or name no collected file; lists each problem."""
     records, rows = _records_and_rows(spark, data_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthset.functions.text import CAPTION, mentions_any
 from hearthset.operators import annotations, inventory, wanted
-from hearthset.operators.collecting import match_downloads, per_entry
+from hearthset.operators.collecting import per_entry
 from hearthset.operators.dedup import last_per_key, not_yet_recorded
 from hearthset.operators.records import source_counts
 from hearthset.operators.validation import LOOSE, STRICT
@@ -39,13 +39,13 @@ def collect_catalog_sample(
 ) -> DataFrame:
     """Build a dataset from a random sample of the catalog: pictures, rejects, JSON metadata and counts.
 
-    Sampled images that fail validation are not replaced; ``catalog_fill_quota`` does that.
+    Sampled images that fail validation are not replaced; ``download_catalog_until_quota`` does that.
     """
     dataset = DatasetFolder(spark, output_dir)
     sample = wanted.from_catalog_sample(read_table(spark, data_dir, "catalog_files"), sample_size, seed, sites)
     pictures = collectors.collect(dataset, data_dir, "catalog_sample", sample, STRICT)
     records = pictures.select("filename", "source_url", "source", "category", "fetch_id")
-    return _publish_json(dataset, records)
+    return publish_json(dataset, records)
 
 
 def collect_keyless_dataset(
@@ -53,28 +53,25 @@ def collect_keyless_dataset(
 ) -> DataFrame:
     """Build one dataset from the sources that need no API key: sample list, gallery and TV list.
 
-    The collectors work out their records in turn and then share one pass over the downloads. If
-    one fails or is interrupted, the finished ones are still saved before the error is passed on.
+    Each collector stores its own collection before the next one starts. If one fails or is
+    interrupted, the metadata of the finished ones is written before the error is passed on.
     """
-    lists = read_table(spark, data_dir, "url_lists")
-    finished = [materialize(wanted.from_sample_list(lists))]
+    dataset, lists = DatasetFolder(spark, output_dir), read_table(spark, data_dir, "url_lists")
+
+    def collected(name: str, records: DataFrame) -> DataFrame:
+        return collectors.collect(dataset, data_dir, name, records, STRICT).select(*KEYLESS_FIELDS)
+
+    finished = [collected("sample_list", wanted.from_sample_list(lists))]
     try:
         photos = gallery_photos(read_table(spark, data_dir, "gallery_pages"), sites=sites)
-        finished.append(materialize(wanted.from_gallery(photos, large=True)))
-        finished.append(materialize(wanted.from_tv_list(lists)))
+        finished.append(collected("gallery_large", wanted.from_gallery(photos, large=True)))
+        tv_entries = per_entry(wanted.list_entries(lists, "tv"), collected("tv_list", wanted.from_tv_list(lists)))
+        finished.append(tv_entries.select(*KEYLESS_FIELDS))
     finally:
-        metadata = _save_keyless(DatasetFolder(spark, output_dir), data_dir, finished, lists)
+        metadata = publish_json(dataset, reduce(DataFrame.union, finished))
     return metadata
 
 
-def _save_keyless(dataset: DatasetFolder, data_dir: str, finished: list[DataFrame], lists: DataFrame) -> DataFrame:
-    records = reduce(DataFrame.union, map(as_records, finished))
-    matched = match_downloads(records, collectors.downloads_for(records, data_dir), STRICT)
-    pictures = dataset.store_pictures("keyless", matched).select(*KEYLESS_FIELDS)
-    tv_entries = per_entry(wanted.list_entries(lists, "tv"), pictures.where("has_tv")).select(*KEYLESS_FIELDS)
-    return _publish_json(dataset, pictures.where("has_tv IS NULL").union(tv_entries))
-
-
 def collect_api_dataset(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Build one dataset from both APIs: pictures, CSV metadata, annotation template and statistics.
 
@@ -154,7 +151,8 @@ def curate_dataset(
     )
 
 
-def _publish_json(dataset: DatasetFolder, records: DataFrame) -> DataFrame:
+def publish_json(dataset: DatasetFolder, records: DataFrame) -> DataFrame:
+    """Replace the dataset's JSON metadata and its counts by source; returns the metadata as written."""
     metadata, _ = run_together(
         dataset.spark,
         lambda: dataset.save_json("metadata/json", records),

@@ -1,5 +1,7 @@
 """Naming, validating and storing landed downloads, and finding out why they fail."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthset.functions.naming import name_by_path, name_by_whole_url, picture_extension
@@ -7,6 +9,7 @@ from hearthset.functions.sql import exprs
 from hearthset.functions.urls import url_host
 from hearthset.operators.collecting import surviving_files, with_content
 from hearthset.operators.dedup import first_per_key
+from hearthset.operators.places import PLACE, with_places
 from hearthset.operators.validation import (
     FETCH_ORDER,
     LOOSE,
@@ -32,8 +35,11 @@ def image_filenames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_images_simple(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Judge each download by the strict limits, and write accepted and rejected ones apart with messages."""
-    verdicts = _strict_verdicts(read_table(spark, data_dir, "image_fetches")).distinct()
+    """Judge each download by the strict limits, and write accepted and rejected ones apart with messages.
+
+    Unlike the collectors, this takes WebP pictures as well as JPEG and PNG.
+    """
+    verdicts = _strict_verdicts(read_table(spark, data_dir, "image_fetches"), accepts_webp=True).distinct()
     marked = verdicts.selectExpr("*", "IF(is_valid, 'accepted', 'rejected') AS outcome")
     stored = DatasetFolder(spark, output_dir).save("verdicts", marked, split_by="outcome")
     return stored.select("fetch_id", "is_valid", "message", "size_bytes", "width", "height")
@@ -52,12 +58,12 @@ def store_accepted_images(spark: SparkSession, data_dir: str, *, output_dir: str
     Which download gets a name is settled on the verdicts alone; only then are bytes fetched.
     """
     dataset = DatasetFolder(spark, output_dir)
-    fetches = read_table(spark, data_dir, "image_fetches")
+    fetches = with_places(read_table(spark, data_dir, "image_fetches"))
     verdicts = materialize(_strict_verdicts(fetches))
     stored, _ = run_together(
         spark,
         lambda: dataset.save("image_store", with_content(materialize(surviving_files(verdicts)), fetches)),
-        lambda: dataset.save("rejected_downloads", verdicts.where("NOT is_valid").drop("is_valid").distinct()),
+        lambda: dataset.save("rejected_downloads", verdicts.where("NOT is_valid").drop("is_valid", *PLACE).distinct()),
     )
     return stored.selectExpr(
         "filename",
@@ -124,6 +130,6 @@ def fetch_errors_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _strict_verdicts(fetches: DataFrame) -> DataFrame:
+def _strict_verdicts(fetches: DataFrame, accepts_webp: bool = False) -> DataFrame:
     """Judged rows without their bytes, from which redelivered copies are cheap to drop."""
-    return judge(fetches, STRICT).drop("content", "content_type", "landed_at")
+    return judge(fetches, replace(STRICT, accepts_webp=accepts_webp)).drop("content", "content_type", "landed_at")

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthset.operators.dedup import last_per_key
 from hearthset.operators.inventory import (
@@ -11,11 +12,15 @@ from hearthset.operators.inventory import (
     reconcile,
     stats_by_extension,
     stats_by_source,
+    with_source_stats,
 )
+from hearthset.operators.places import PLACE, rows_at, with_places
 from hearthset.operators.validation import measure
-from hearthset.sources.dataset import DatasetFolder
-from hearthset.sources.folders import decode_picture_files, read_inventory, read_picture_files, write_picture_files
+from hearthset.plans.downloads import store_accepted_images
+from hearthset.sources.dataset import PICTURE_SCHEMA, DatasetFolder
+from hearthset.sources.folders import IS_WRITABLE_NAME, decode_picture_files, read_picture_files, write_picture_files
 from hearthset.sources.tables import read_table
+from hearthset.workspace import counted, materialize
 
 
 def folder_stats(spark: SparkSession, data_dir: str, *, extensions: Sequence[str] = COUNTED_EXTENSIONS) -> DataFrame:
@@ -34,15 +39,35 @@ def metadata_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(read_table(spark, data_dir, "photo_records"), files)
 
 
-def export_image_files(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    """Unpack a dataset's image store into plain files in its ``images`` folder, for labelling tools.
+def export_image_files(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Validate the landed downloads, store the accepted ones, and unpack them as plain files in ``images``."""
+    dataset = DatasetFolder(spark, output_dir)
+    store_accepted_images(spark, data_dir, output_dir=dataset.root)
+    return unpack_image_store(spark, dataset.path("image_store"), output_dir=dataset.root)
 
-    Where two URLs got one name, the later download is written. Returns the folder's statistics.
+
+def unpack_image_store(
+    spark: SparkSession, store_dir: str, *, output_dir: str | None = None, slash: str = "/"
+) -> DataFrame:
+    """Write a dataset's ``pictures`` or ``image_store`` as plain files in ``images``, for labelling tools.
+
+    Where two URLs got one name, the later download is written. Names that no file can have go to
+    ``reports/unwritable_names``; to keep those with a "/", give what to write for it as ``slash``.
+    Returns the files as read back, each with the statistics of its source and of the whole folder.
     """
-    dataset = DatasetFolder(spark, dataset_dir)
-    pictures = dataset.images().select("filename", "content", "downloaded_at", "fetch_id")
-    write_picture_files(last_per_key(pictures, ["filename"], ["downloaded_at", "fetch_id"]), dataset.path("images"))
-    return stats_by_source(current_images(read_inventory(spark, dataset.path("images"))))
+    dataset = DatasetFolder(spark, output_dir)
+    store = with_places(spark.read.schema(PICTURE_SCHEMA).parquet(store_dir)).where("NOT outcome <=> 'rejected'")
+    store = store.withColumn("filename", F.replace("filename", F.lit("/"), F.lit(slash)))
+    order = ["downloaded_at", "fetch_id"]
+    names = materialize(last_per_key(store.select("filename", *order, *PLACE), ["filename"], order))
+    unwritable, n_unwritable = counted(names.where(f"NOT {IS_WRITABLE_NAME}").select("filename", "fetch_id"))
+    dataset.report("unwritable_names", unwritable)
+    n_written = write_picture_files(rows_at(store, names), dataset.path("images"))
+    dataset.report_figures("images", n_written=n_written, n_unwritable=n_unwritable())
+    files = read_picture_files(spark, dataset.path("images")).selectExpr(
+        "file_name AS filename", "length AS size_bytes", "md5(content) AS content_md5"
+    )
+    return with_source_stats(materialize(files))
 
 
 def scan_image_folder(spark: SparkSession, folder: str, *, pattern: str = "*") -> DataFrame:

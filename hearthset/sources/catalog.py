@@ -1,7 +1,9 @@
 """Annotation files of an image catalog in the COCO layout."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructType, VariantType
 
 from hearthset.functions.documents import whole_json
 from hearthset.functions.naming import zero_padded
@@ -22,11 +24,15 @@ _ELEMENTS = {
 }
 
 
-def parse_catalog(files: DataFrame, *arrays: str) -> DataFrame:
+def parse_catalog(files: DataFrame, *arrays: str, with_boxes: bool = False) -> DataFrame:
     """Add ``catalog``, a struct of the named arrays or of all three; null for an unreadable file."""
     schema = StructType()
     for name in arrays or _ELEMENTS:
-        schema.add(name, ArrayType(_ELEMENTS[name]))
+        element = StructType(list(_ELEMENTS[name]))
+        if with_boxes and name == "annotations":
+            # Any value fits a variant, so a malformed box does not cost its annotation the other fields.
+            element.add("bbox", VariantType())
+        schema.add(name, ArrayType(element))
     return files.selectExpr("*", f"{once(whole_json('body', schema))} AS catalog")
 
 
@@ -68,6 +74,45 @@ def boxes_per_image(files: DataFrame, category: str) -> DataFrame:
     )
 
 
+def annotated_objects(files: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Each listed image_id with ``<category>_present`` and ``<category>_box`` for each of ``categories``.
+
+    Only the files that list an image count. An object is present if they annotate it, absent if one of
+    them knows its category, and otherwise unknown. Its box is the largest well-formed one, or of equal
+    ones the first by file and position.
+    """
+    ids = [f"filter(catalog.categories, entry -> entry.name = {quoted(name)}).id AS {name}_ids" for name in categories]
+    named = ", ".join(f"size({name}_ids) > 0" for name in categories)
+    shown = ", ".join(f"array_contains({name}_ids, note.category_id)" for name in categories)
+    mentions = f"""concat(
+        transform(catalog.images, image ->
+            named_struct('image_id', image.id, 'pos', int(NULL), 'bbox', string(NULL), 'applies', array({named}))),
+        coalesce(filter(transform(catalog.annotations, (note, pos) ->
+            named_struct('image_id', note.image_id, 'pos', pos, 'bbox', to_json(note.bbox), 'applies', array({shown}))),
+            note -> array_max(note.applies)), array()))"""
+    box = r"from_json(IF(bbox RLIKE r'^\[([-+.0-9E]+,){3}[-+.0-9E]+\]\z', bbox, NULL), 'array<double>') AS box"
+    ranked = "IF(box[2] > 0 AND box[3] > 0, struct(-box[2] * box[3] AS area, file_id, pos, box), NULL)"
+    per_file, per_image = ["count_if(pos IS NULL) AS n_entries"], []
+    for at, name in enumerate(categories):
+        per_file += [
+            f"max(IF(applies[{at}], pos IS NOT NULL, NULL)) AS {name}_present",
+            f"min(IF(applies[{at}], {ranked}, NULL)) AS {name}_best",
+        ]
+        per_image += [f"max({name}_present) AS {name}_present", f"min({name}_best).box AS {name}_box"]
+    return (
+        parse_catalog(files, with_boxes=True)
+        .selectExpr("file_id", "catalog", *ids)
+        .selectExpr("file_id", f"inline({mentions})")
+        .where("image_id IS NOT NULL")
+        .selectExpr("*", box)
+        .groupBy("file_id", "image_id")
+        .agg(*exprs(*per_file))
+        .where("n_entries > 0")
+        .groupBy("image_id")
+        .agg(*exprs(*per_image))
+    )
+
+
 def category_counts(parsed: DataFrame) -> DataFrame:
     """Annotations and distinct images per category name, from the output of ``parse_catalog``."""
     listed = parsed.selectExpr("file_id", "explode(catalog.images.id) AS image_id").distinct()

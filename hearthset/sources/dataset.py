@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthset.functions.times import id_in_time_order
 from hearthset.sources.metadata import read_csv, read_json, write_csv, write_json
 from hearthset.sources.schemas import RECORD_FIELDS, RECORD_SCHEMA
-from hearthset.workspace import counted, empty_frame, exists, new_folder, write_text
+from hearthset.workspace import counted, new_folder, read_if_present, write_text
 
 log = logging.getLogger(__name__)
 
@@ -82,19 +82,21 @@ class DatasetFolder:
         self.report_figures(collection, n_accepted=n_accepted(), n_rejected=n_rejected())
         return self.images(collection)
 
+    def add_pictures(self, collection: str, pictures: DataFrame) -> None:
+        """Add images and rejects to a collection."""
+        pictures.write.parquet(self._pictures_path(collection), mode="append", partitionBy="outcome")
+
     def images(self, collection: str | None = None) -> DataFrame:
         """The accepted pictures of one collection or of all. Bytes are read only if selected."""
-        return self._pictures(collection).where("outcome = 'accepted'")
+        return self.pictures(collection).where("outcome = 'accepted'")
 
     def rejects(self, collection: str | None = None) -> DataFrame:
         """The wanted URLs that gave no picture, each with the ``message`` that says why."""
-        return self._pictures(collection).where("outcome = 'rejected'").drop("content")
+        return self.pictures(collection).where("outcome = 'rejected'").drop("content")
 
-    def _pictures(self, collection: str | None) -> DataFrame:
-        path = self._pictures_path(collection)
-        if not exists(self.spark, path):
-            return empty_frame(self.spark, PICTURE_SCHEMA)
-        return self.spark.read.schema(PICTURE_SCHEMA).parquet(path)
+    def pictures(self, collection: str | None, *own_columns: str) -> DataFrame:
+        """Images and rejects together, with any further columns that the collection has."""
+        return read_if_present(self.spark, self._pictures_path(collection), ", ".join([PICTURE_SCHEMA, *own_columns]))
 
     def _pictures_path(self, collection: str | None) -> str:
         return self.path(f"pictures/collection={collection}" if collection else "pictures")

@@ -1,6 +1,14 @@
-"""Folders of ordinary files: pictures, delivered documents and annotation sheets."""
+"""Folders of ordinary files: pictures, delivered documents and annotation sheets.
 
+Spark's readers pass over empty files and names that start with ``_`` or ``.``, and its writers choose
+their own names. Picture files are therefore listed, read and written by tasks through PyArrow, which
+takes its credentials from the executors' environment.
+"""
+
+import re
 from collections.abc import Iterator
+from fnmatch import fnmatchcase
+from itertools import batched, product
 
 import pyarrow as pa
 from pyarrow import fs
@@ -10,35 +18,69 @@ from pyspark.sql import functions as F
 from hearthset.functions.times import id_in_time_order
 from hearthset.sources.delimited import csv_rows
 from hearthset.sources.schemas import SHEET_FIELDS
-from hearthset.workspace import empty_frame, exists, qualified
+from hearthset.workspace import empty_frame, exists, materialize_counted, qualified, ship_package
+
+# SQL for whether a ``filename`` can be the name of a file.
+IS_WRITABLE_NAME = r"(filename NOT RLIKE r'[/\x00]|^\.{0,2}\z' AND octet_length(filename) <= 255)"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _ROW_NUMBER_BITS = 24
+_FILES_PER_TASK = 1000
+_FILES_PER_BATCH = 64
 
 
-def _files(spark: SparkSession, folder: str, pattern: str, recursive: bool) -> DataFrame:
-    """The non-empty files of a folder; none if it is missing."""
-    if not exists(spark, folder):
-        return empty_frame(spark, _BINARY_FILE_SCHEMA)
-    return spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=recursive)
+def _open_folder(address: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path of a ``qualified`` folder."""
+    return fs.FileSystem.from_uri(address.removeprefix("file:").replace("s3a://", "s3://"))
 
 
 def read_picture_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """file_name, length, modified_at and content of the files in a folder.
+    """file_name, length, modified_at and content of all files in a folder; none if it is missing.
 
-    Files are opened only if ``content`` is selected.
+    ``pattern`` is a glob such as ``*.{jpg,png}``. Files are opened only if ``content`` is selected.
     """
-    return _files(spark, folder, pattern, recursive=False).selectExpr(
-        "substring_index(path, '/', -1) AS file_name", "length", "modificationTime AS modified_at", "content"
-    )
+    address = qualified(spark, folder)
+    choices = [part.split(",") if at % 2 else [part] for at, part in enumerate(re.split(r"\{(.*?)\}", pattern))]
+    globs = list(map("".join, product(*choices)))
+
+    def listed(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = _open_folder(address)
+        entries = filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True))
+        files = (file for file in entries if file.is_file and any(fnmatchcase(file.base_name, glob) for glob in globs))
+        for some in batched(files, _FILES_PER_TASK):
+            rows = [{"file_name": file.base_name, "length": file.size, "modified_at": file.mtime} for file in some]
+            yield pa.RecordBatch.from_pylist(rows)
+
+    def contents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        filesystem, root = _open_folder(address)
+
+        def read(name: str) -> bytes:
+            with filesystem.open_input_stream(f"{root}/{name}", compression=None) as file:
+                return file.read()
+
+        for names in batches:
+            yield from (pa.array(map(read, some), pa.binary()) for some in batched(names.to_pylist(), _FILES_PER_BATCH))
+
+    ship_package(spark)
+    listing = spark.range(0, 1, 1, 1).mapInArrow(listed, "file_name string, length bigint, modified_at timestamp")
+    files, n_files = materialize_counted(listing)
+    dealt = files.repartition(n_files // _FILES_PER_TASK + 1, "file_name")
+    return dealt.withColumn("content", F.arrow_udf(contents, "binary")("file_name"))
 
 
 def decode_picture_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """file_name, is_decodable, width and height of the files in a folder, from decoding all their pixels."""
-    decoded = spark.read.load(folder, "image", pathGlobFilter=pattern).select("image.*")
-    return decoded.selectExpr(
-        "url_decode(replace(substring_index(origin, '/', -1), '+', '%2B')) AS file_name",
-        "width > 0 AS is_decodable",
+    """file_name, is_decodable, width and height of the files in a folder, from decoding all their pixels.
+
+    The decoder is Spark's, so for a name that starts with ``_`` or ``.`` all three are null.
+    """
+    decoded = spark.read.load(folder, "image", pathGlobFilter=pattern).selectExpr(
+        "url_decode(replace(substring_index(image.origin, '/', -1), '+', '%2B')) AS file_name",
+        "image.width",
+        "image.height",
+    )
+    return read_picture_files(spark, folder, pattern).join(decoded.hint("merge"), "file_name", "left").selectExpr(
+        "file_name",
+        "length > 0 AND width > 0 AS is_decodable",
         "nullif(width, -1) AS width",
         "nullif(height, -1) AS height",
     )
@@ -53,7 +95,11 @@ def read_inventory(spark: SparkSession, image_folder: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, folder: str, pattern: str = "*.{json,csv}") -> DataFrame:
     """file_id, path, body and modified_at of the UTF-8 files below a folder; later files have higher ids."""
-    return _files(spark, folder, pattern, recursive=True).selectExpr(
+    if exists(spark, folder):
+        files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    else:
+        files = empty_frame(spark, _BINARY_FILE_SCHEMA)
+    return files.selectExpr(
         f"{id_in_time_order('unix_seconds(modificationTime)', 'path')} AS file_id",
         "path",
         r"trim(LEADING '\uFEFF' FROM make_valid_utf8(string(content))) AS body",
@@ -77,18 +123,19 @@ def write_picture_files(pictures: DataFrame, folder: str) -> int:
     """Write each row's ``content`` to ``<folder>/<filename>`` from the executors; returns how many.
 
     Filenames must be unique. A repeated task writes the same bytes again, so retries are safe.
-    Names derive from search terms, hence path separators in them are escaped.
+    Names derive from search terms; those that fail ``IS_WRITABLE_NAME`` are left out.
     """
     target = qualified(pictures.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = fs.FileSystem.from_uri(target.removeprefix("file:").replace("s3a://", "s3://"))
+        filesystem, root = _open_folder(target)
         filesystem.create_dir(root)
         for batch in batches:
-            for name, content in zip(batch["name"].to_pylist(), batch["content"]):
+            for name, content in zip(batch["filename"].to_pylist(), batch["content"]):
                 with filesystem.open_output_stream(f"{root}/{name}", compression=None) as file:
                     file.write(content.as_buffer())
             yield pa.record_batch({"n": [batch.num_rows]})
 
-    named = pictures.selectExpr(r"replace(replace(filename, '/', '%2F'), '\\', '%5C') AS name", "content")
+    ship_package(pictures.sparkSession)
+    named = pictures.where(IS_WRITABLE_NAME).select("filename", "content")
     return named.mapInArrow(write, "n bigint").selectExpr("coalesce(sum(n), 0)").first()[0]

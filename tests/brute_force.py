@@ -90,6 +90,19 @@ def dimensions(data):
     return None, None
 
 
+def webp_dimensions(data):
+    """Width and height of a whole WebP, else two Nones."""
+    if len(data) >= 30 and 22 <= int.from_bytes(data[4:8], "little") <= len(data) - 8:
+        if data[12:16] == b"VP8 ":
+            return tuple(side % 2**14 for side in struct.unpack("<HH", data[26:30]))
+        if data[12:16] == b"VP8L":
+            bits = int.from_bytes(data[21:25], "little")
+            return bits % 2**14 + 1, bits // 2**14 % 2**14 + 1
+        if data[12:16] == b"VP8X":
+            return tuple(int.from_bytes(side, "little") + 1 for side in (data[24:27], data[27:30]))
+    return None, None
+
+
 def strict_message(fetch):
     if not fetch.ok:
         return "Download failed"
@@ -197,7 +210,10 @@ class BruteForce:
         return [(*pair, path_name(*pair), whole_name(*pair)) for pair in {f.pair for f in self.fetches}]
 
     def validate_images_simple(self):
-        return [(f.fetch_id, f.strict, f.message, f.size, f.width, f.height) for f in self.fetches]
+        for f in self.fetches:
+            width, height = webp_dimensions(f.content) if f.format == "webp" else (f.width, f.height)
+            message = strict_message(SimpleNamespace(ok=f.ok, size=f.size, format=None, width=width, height=height))
+            yield f.fetch_id, message.startswith("Valid"), message, f.size, width, height
 
     def validate_images_api(self):
         return [(f.fetch_id, f.loose, f.format == "webp", f.size, f.width, f.height) for f in self.fetches]
@@ -207,6 +223,16 @@ class BruteForce:
         store = {path_name(*pair): f for pair, f in chosen.items()}
         return [(name, *f.pair, f.fetch_id, f.size, md5(f.content)) for name, f in store.items()]
 
+    def export_image_files(self):
+        files = [(row[0], *row[4:]) for row in self.store_accepted_images()]
+        files = [file for file in files if not re.search("[/\0]", file[0]) and len(file[0].encode()) <= 255]
+        counted = [file for file in files if file[0].endswith((".jpg", ".png"))]
+        by_source = grouped(counted, lambda file: file[0].partition("_")[0])
+        for name, size, checksum in files:
+            source = name.partition("_")[0]
+            own, total = ((len(some), sum(file[1] for file in some) / 2**30) for some in (by_source[source], counted))
+            yield name, size, checksum, source, name.endswith((".jpg", ".png")), *own, *total
+
     def first_accepted_fetch(self):
         for pair, tries in grouped(self.fetches, lambda f: f.pair).items():
             for n, f in [(n, f) for n, f in enumerate(tries) if f.strict][:1]:
@@ -462,6 +488,29 @@ class BruteForce:
         ranked = [(image_id, rank, catalog_url(image_id)) for rank, image_id in enumerate(self.catalog.shuffled, 1)]
         return [row for row in ranked if row[2] in self.strict][:quota]
 
+    def prefill_catalog_annotations(self):
+        files = defaultdict(list)
+        for file in self._table("catalog_files", "file_id"):
+            images, notes, categories = (member(loaded(file.body, dict), key, list) or [] for key in CATALOG_ARRAYS)
+            for image_id in {member(image, "id", int) for image in images} - {None}:
+                files[catalog_url(image_id)].append((image_id, notes, categories))
+
+        def facts(url, name):
+            present, boxes = None, []
+            for image_id, notes, categories in files[url]:
+                ids = {member(entry, "id", int) for entry in categories if member(entry, "name", str) == name}
+                own = [note for note in notes if member(note, "image_id", int) == image_id]
+                shown = [note for note in own if member(note, "category_id", int) in ids - {None}]
+                boxes += [member(note, "bbox", list) or [] for note in shown]
+                present = bool(boxes) if ids else present
+            boxes = [box for box in boxes if [type(x) in (int, float) for x in box] == [True] * 4 and min(box[2:]) > 0]
+            return present, max(boxes, key=lambda box: box[2] * box[3], default=None)
+
+        for name, record in self.last_records.items():
+            if record.source_url in files:
+                flags, boxes = zip(*(facts(record.source_url, target) for target in ("tv", "fireplace")))
+                yield name, files[record.source_url][0][0], *flags, *boxes
+
     def catalog_category_counts(self):
         boxes = grouped(self.catalog.boxes, lambda pair: pair[0])
         return [(name, len(boxes[name]), len(set(boxes[name]))) for name in self.catalog.names]
@@ -753,6 +802,17 @@ class BruteForce:
             elif not size:
                 yield name, "missing_file" if size is None else "empty_file", n_records[name], size
 
+    def restore_missing_images(self):
+        fetched = {f.url for f in self.fetches}
+        for name, problem, n_records, _ in self.metadata_file_audit():
+            if n_records:
+                record = self.last_records[name]
+                url, valid = record.source_url, self.loose if record.source in (*APIS, "zillow") else self.strict
+                if url in valid:
+                    yield name, problem, url, "restored", valid[url].fetch_id, valid[url].size, md5(valid[url].content)
+                else:
+                    yield name, problem, url, "rejected" if url in fetched else "not_fetched", None, None, None
+
     def curate_dataset(self):
         n_selected = sum(bool(re.search("tv|fireplace", caption(r).lower())) for r in self.records)
         sources = self.folder_stats()

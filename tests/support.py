@@ -99,3 +99,13 @@ def png(width, height, size=6000, before_data=b""):
     header = png_chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, 0, 0, 0, 0))
     head = b"\x89PNG\r\n\x1a\n" + header + before_data
     return head + png_chunk(b"IDAT", bytes(size - len(head) - 24)) + png_chunk(b"IEND", b"")
+
+
+def webp(kind, width, height, size=6000):
+    """The structure of a WebP of exactly ``size`` bytes; its data is filler, made up for the tests."""
+    headers = {
+        b"VP8 ": b"\0\0\0\x9d\x01\x2a" + struct.pack("<HH", width | 0x4000, height),
+        b"VP8L": b"\x2f" + struct.pack("<I", (width - 1) | (height - 1) << 14 | 1 << 28),
+        b"VP8X": bytes(4) + (width - 1).to_bytes(3, "little") + (height - 1).to_bytes(3, "little"),
+    }
+    return struct.pack("<4sI4s4sI", b"RIFF", size - 8, b"WEBP", kind, size - 20) + headers[kind].ljust(size - 20, b"\0")

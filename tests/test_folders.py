@@ -3,8 +3,9 @@
 from pathlib import Path
 
 from hearthset.plans import annotations, catalog, collectors, datasets, folder, metadata
-from tests.odd_tables import TABLES
-from tests.support import assert_same_rows, rows_of
+from tests.brute_force import BruteForce, path_name
+from tests.odd_tables import GOOD, TABLES, fetch_row
+from tests.support import assert_same_rows, land, rows_of
 
 
 def unpack(root, files):
@@ -38,15 +39,36 @@ def test_statistics_of_a_real_folder(spark, inbox):
     assert folder.folder_stats(spark, inbox, extensions=["webp"]).first().source == "pexels"
 
 
+def test_empty_and_hidden_files_are_scanned_counted_and_audited(spark, inbox):
+    files = {"a_1.jpg": b"", "a_2.jpg": GOOD, "_3.jpg": GOOD, ".4.png": b"x"}
+    unpack(Path(inbox, "images"), [*files.items(), ("sub/a_5.jpg", GOOD)])
+    land(inbox, "photo_records", [{"filename": name} for name in files])
+    scanned = [("a_1.jpg", 0, "other", None), ("a_2.jpg", 6000, "jpeg", 800), ("_3.jpg", 6000, "jpeg", 800)]
+    assert_same_rows(folder.scan_image_folder(spark, f"{inbox}/images", pattern="*.{jpg,gif}").drop("height"), scanned)
+    assert_same_rows(folder.folder_stats(spark, inbox).select("source", "n_images"), [("a", 2), ("", 1), (".4.png", 1)])
+    assert_same_rows(folder.metadata_file_audit(spark, inbox), [("a_1.jpg", "empty_file", 1, 0)])
+
+
 def test_a_store_unpacks_into_named_files_inside_its_folder(spark, odd, out):
     records = rows_of(collectors.collect_gallery_photos(spark, odd.data_dir, output_dir=out))
     assert any("/" in filename for filename, *_ in records)
     for _ in range(2):
-        assert folder.export_image_files(spark, out).first().total_images == len(records)
+        files = folder.unpack_image_store(spark, f"{out}/pictures", output_dir=out, slash="%2F")
+        assert files.count() == len(records)
     written = {file.name: file.read_bytes() for file in Path(out, "images").iterdir()}
     assert written == {name.replace("/", "%2F"): odd.strict[url].content for name, url, *_ in records}
 
 
+def test_names_are_exported_as_they_are_or_reported(spark, inbox, out):
+    writable, unwritable = ["", ".dot", "a b\\%41*", "é" * 121], ["../up", "nul\0", "é" * 122]
+    land(inbox, "image_fetches", [fetch_row(n, "u", 0, source=name) for n, name in enumerate(writable + unwritable)])
+    assert_same_rows(folder.export_image_files(spark, inbox, output_dir=out), BruteForce(inbox).export_image_files())
+    written = {file.name: file.read_bytes() for file in Path(out, "images").iterdir()}
+    assert written == {path_name(source, "u"): GOOD for source in writable}
+    reported = spark.read.parquet(f"{out}/reports/unwritable_names").select("filename")
+    assert_same_rows(reported, [(path_name(source, "u"),) for source in unwritable])
+
+
 def test_a_collected_dataset_goes_through_curation_and_annotation(spark, odd, out):
     records = rows_of(datasets.collect_api_dataset(spark, odd.data_dir, output_dir=out))
     first, second, *others = [filename for filename, *_ in records]

@@ -12,6 +12,7 @@ from hearthset.plans.sql import statements
 from hearthset.sources.schemas import SCHEMAS
 from hearthset.sources.tables import table_path
 from tests.brute_force import BruteForce
+from tests.result_schemas import assert_schema
 from tests.support import assert_same_rows, rows_of
 
 JOBS = {name: job for name, job in all_jobs().items() if hasattr(BruteForce, name)}
@@ -23,7 +24,7 @@ def result_of(spark, request):
     selected = {item.callspec.params.get("name") for item in request.session.items if hasattr(item, "callspec")}
 
     def run(job, data_dir):
-        result = job(spark, data_dir)
+        result = assert_schema(job.__name__, job(spark, data_dir))
         return SimpleNamespace(columns=result.columns, rows=rows_of(result))
 
     @cache
@@ -39,6 +40,15 @@ def test_job_equals_brute_force(result_of, tables, name):
     assert_same_rows(result_of(name, tables).rows, getattr(tables, name)())
 
 
+def test_the_other_jobs_have_their_columns_too(spark, empty, tmp_path):
+    def check(name):
+        reads_files = name in ("scan_image_folder", "decode_image_folder", "unpack_image_store")
+        rows_of(assert_schema(name, all_jobs()[name](spark, str(tmp_path) if reads_files else empty.data_dir)))
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(check, sorted(set(all_jobs()) - set(JOBS))))
+
+
 @pytest.mark.parametrize("name", statements())
 def test_job_equals_its_sql(result_of, given, name):
     with duckdb.connect() as database:

@@ -5,8 +5,9 @@ import re
 import pytest
 
 from hearthset.operators import wanted
-from hearthset.operators.collecting import match_downloads
-from hearthset.operators.validation import STRICT
+from hearthset.operators.collecting import match_downloads, surviving_files, with_content
+from hearthset.operators.places import with_places
+from hearthset.operators.validation import STRICT, judge
 from hearthset.plans import annotations, catalog, downloads, estimates, folder, metadata, offers, selection, yields
 from hearthset.sources.tables import read_table
 from hearthset.workspace import materialize
@@ -63,6 +64,13 @@ def test_collecting_reads_and_shuffles_the_bytes_once(spark, given, plan_of):
     assert plan.index("partial_min_by") < plan.index("Generate inline") < plan.index("LeftSemi")
 
 
+def test_storing_neither_sorts_nor_shuffles_the_bytes(spark, given, plan_of):
+    fetches = with_places(read_table(spark, given.data_dir, "image_fetches"))
+    plan = plan_of(with_content(materialize(surviving_files(judge(fetches, STRICT))), fetches))
+    above_the_bytes = plan[: plan.index("content:binary")]
+    assert "BroadcastHashJoin" in above_the_bytes and not re.search("Sort|Exchange", above_the_bytes)
+
+
 @pytest.mark.parametrize("job", [downloads.image_filenames, downloads.fetch_errors_by_host])
 def test_bytes_are_not_read_unless_needed(spark, given, plan_of, job):
     assert "content" not in plan_of(job(spark, given.data_dir))
@@ -71,7 +79,7 @@ def test_bytes_are_not_read_unless_needed(spark, given, plan_of, job):
 def test_folder_statistics_open_no_file(spark, tmp_path, plan_of):
     (tmp_path / "images").mkdir()
     plan = plan_of(folder.folder_stats(spark, str(tmp_path)))
-    assert "binaryFile" in plan and "content" not in plan
+    assert "file_name" in plan and "content" not in plan
 
 
 def test_filters_reach_the_scan(spark, given, plan_of):
