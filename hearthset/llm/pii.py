@@ -24,13 +24,15 @@ from hearthset.llm.tokens import DIGIT, IDEOGRAPH, UPPER, Tokens, places_in
 
 LABELS = (None, *KINDS, "name")
 
-# The field reports a token if its label is at least this likely.
+# A run of tokens with one label is reported if, for so many of them, the label is at least this likely.
 MIN_PROBABILITY = 0.9
+_MIN_SURE_TOKENS = {"email": 4, "ip": 4, "card": 1, "phone": 2, "name": 1}
 
 # What may stand between two tokens; anything else is one more kind of gap, and so is a text's edge.
 _GAPS = (" ", ". ", ", ", ": ", ".", ",", "-", "@", "(", ")", " (", ") ", " [", "] ", " <", " +", "\n", ",\n", ".\n")
 _OTHER_GAP, _EDGE = len(_GAPS), len(_GAPS) + 1
 _N_GAPS = len(_GAPS) + 2
+_WITHIN_PHRASE = np.array([gap not in (". ", ", ") and "\n" not in gap for gap in _GAPS] + [False, False])
 
 # A shape is a token's style (lower case, capitalised, capitals, mixed, ideograph, stutter), or its number of digits.
 _DIGIT_COUNTS = np.array([1, 2, 3, 4, 5, 7, 9, 13, 20])
@@ -57,14 +59,15 @@ class Tagger:
         tokens, spans = Tokens(texts.to_pylist()), pattern_spans(texts)
         matched = _labels(tokens, spans)
         marginals = self.field.marginals(self.graph(tokens, matched))
-        found, labels = np.nonzero(((marginals[1:] >= MIN_PROBABILITY) & (matched == 0)).T)
-        adjoins = (np.diff(found) == 1) & (np.diff(labels) == 0) & (_gaps(tokens)[found[1:]] < _GAPS.index("\n"))
-        for run in np.split(np.arange(len(found)), np.flatnonzero(~adjoins) + 1) if len(found) else ():
-            first, last, label = found[run[0]], found[run[-1]], labels[run[0]] + 1
-            start, end = np.array([tokens.starts[first], tokens.ends[last]]) - tokens.origins[tokens.owners[first]]
-            kind = f"likely_{LABELS[label]}" if LABELS[label] in KINDS else LABELS[label]
-            probability = float(marginals[label, first : last + 1].min())
-            spans[tokens.owners[first]].append(Span(kind, int(start), int(end), probability))
+        found, labels = np.nonzero(((marginals[1:] > 0.5) & (matched == 0)).T)
+        adjoins = (np.diff(found) == 1) & (np.diff(labels) == 0) & _WITHIN_PHRASE[_gaps(tokens)[found[1:]]]
+        for run in np.split(found, np.flatnonzero(~adjoins) + 1) if len(found) else ():
+            label, owner = marginals[:, run[0]].argmax(), tokens.owners[run[0]]
+            kind, probabilities = LABELS[label], marginals[label, run]
+            if np.count_nonzero(probabilities >= MIN_PROBABILITY) >= _MIN_SURE_TOKENS[kind]:
+                start, end = (int(at - tokens.origins[owner]) for at in (tokens.starts[run[0]], tokens.ends[run[-1]]))
+                kind = f"likely_{kind}" if kind in KINDS else kind
+                spans[owner].append(Span(kind, start, end, float(probabilities.mean())))
         return [in_order(of_text) for of_text in spans]
 
     def graph(self, tokens: Tokens, matched: np.ndarray) -> Graph:
@@ -93,9 +96,9 @@ class Tagger:
             (np.roll(entered, -1) * has_next * _N_SHAPES + shape, _N_GAPS * _N_SHAPES**2),
             (styled + word, n_styled),
             ((styled + previous_word) * _N_GAPS + gap, n_styled * _N_GAPS),
-            (styled + np.roll(previous_word, 1) * has_previous, n_styled),
+            (styled + np.roll(previous_word, 1) * _WITHIN_PHRASE[gap], n_styled),
             (styled + next_word, n_styled),
-            (styled + np.roll(next_word, -1) * has_next, n_styled),
+            (styled + np.roll(next_word, -1) * _WITHIN_PHRASE[next_gap], n_styled),
         ]
 
 
@@ -103,7 +106,7 @@ def find_personal_data(tagger: Tagger, text: Column | str = "text") -> Column:
     """Each text's spans, by start and then by kind; none for a null or empty text.
 
     The patterns' spans are all kept. Outside them the field adds spans of the kinds ``name``,
-    ``likely_phone`` and so on, whose score is the probability of their least certain token.
+    ``likely_phone`` and so on, whose score is the mean probability of their tokens.
     """
     on_workers = shared(tagger)
     return map_texts(lambda texts: span_lists(on_workers.value.spans(texts)), text, SPANS_TYPE)
@@ -200,9 +203,9 @@ def _repeats(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _stutters(tokens: Tokens) -> np.ndarray:
-    """Whether each token has a neighbour that is the same word."""
-    repeats = (np.diff(tokens.hashes) == 0) & (np.diff(tokens.owners) == 0)
-    stutters = np.zeros(len(tokens), bool)
-    stutters[1:] |= repeats
-    stutters[:-1] |= repeats
+    """Whether each token is in a word, or a pair of words, that stands twice in a row."""
+    words, stutters = tokens.hashes + tokens.owners.astype(np.uint64), np.zeros(len(tokens), bool)
+    two_apart = words[2:] == words[:-2]
+    for length, repeats in ((2, words[1:] == words[:-1]), (4, two_apart[1:] & two_apart[:-1])):
+        stutters[np.flatnonzero(repeats)[:, None] + np.arange(length)] = True
     return stutters
