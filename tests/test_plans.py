@@ -34,7 +34,7 @@ def plan_of(capsys, settings):
     ],
 )
 def test_extraction_needs_neither_shuffle_nor_python(spark, given, plan_of, job):
-    assert not re.search("Exchange|Python|Arrow", plan_of(job(spark, given.data_dir)))
+    assert not re.search("Exchange|Python|InArrow|InPandas", plan_of(job(spark, given.data_dir)))
 
 
 @pytest.mark.parametrize(
