@@ -10,11 +10,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from hearthset.llm.pieces import PieceModel, PreTokenMemo, Step
-from hearthset.llm.texts import map_texts, offsets_of, shared, structs
+from hearthset.llm.texts import LARGE_CHUNK_BYTES, map_texts, offsets_of, shared, structs
 from hearthset.workspace import ship_package
 
-_CHUNK_BYTES = 2**22
-
 
 def encode(model: PieceModel, text: Column | str = "text") -> Column:
     """The ids of each text, without begin or end marks; none for a null or empty one.
@@ -22,7 +20,7 @@ def encode(model: PieceModel, text: Column | str = "text") -> Column:
     Of two paths with equal scores, the one with the longer last piece wins.
     """
     codec = shared(_Codec(model))
-    return map_texts(lambda texts: codec.value.encode(texts), text, "array<int>", _CHUNK_BYTES)
+    return map_texts(lambda texts: codec.value.encode(texts), text, "array<int>", LARGE_CHUNK_BYTES)
 
 
 def decode(model: PieceModel, ids: Column | str) -> Column:
@@ -52,7 +50,7 @@ def encode_checked(model: PieceModel, text: Column | str = "text") -> Column:
         ids = codec.value.encode(texts)
         return structs(ids=ids, round_trip=pc.equal(codec.value.decode(ids), texts.cast(pa.binary())))
 
-    return map_texts(checked, text, "struct<ids: array<int>, round_trip: boolean>", _CHUNK_BYTES)
+    return map_texts(checked, text, "struct<ids: array<int>, round_trip: boolean>", LARGE_CHUNK_BYTES)
 
 
 def stream_ids(model: PieceModel, characters: Iterable[str]) -> Iterator[list[int]]:

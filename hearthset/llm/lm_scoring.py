@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hearthset.llm.attention import AttentionModel, Shape
 from hearthset.llm.rows import numbered, sample_distinct
-from hearthset.llm.texts import map_texts, shared, structs, summarise_texts
+from hearthset.llm.texts import LARGE_CHUNK_BYTES, map_texts, shared, structs, summarise_texts
 from hearthset.llm.words import Subwords, number_words
 from hearthset.operators.joins import lookup
 from hearthset.workspace import materialize
@@ -27,7 +27,6 @@ from hearthset.workspace import materialize
 MAX_BROADCAST_WORDS = 1_000_000
 _LONGEST_BROADCAST_WORD = 32
 
-_CHUNK_BYTES = 2**23
 _WARM_UP_EPOCHS = 8
 
 # A row of a partition's findings has either a word, or the number of a weight or class count of the model.
@@ -76,7 +75,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         lambda texts: _figures(*on_workers.value, texts),
         "text",
         "struct<n_tokens: bigint, logs: double, others: array<string>, n_subwords: bigint, score: double>",
-        _CHUNK_BYTES,
+        LARGE_CHUNK_BYTES,
     )
     scored, _ = numbered(docs.select("doc_id", figures.alias("figures")).select("doc_id", "figures.*"))
     others = scored.select("row_id", F.explode("others").alias("word"))
@@ -124,7 +123,7 @@ def _train_copies(docs: DataFrame, subwords: Subwords, start: AttentionModel) ->
         if model:
             yield _changes(before, model)
 
-    return summarise_texts(train_copy, docs, _FINDINGS, _CHUNK_BYTES)
+    return summarise_texts(train_copy, docs, _FINDINGS, LARGE_CHUNK_BYTES)
 
 
 def _changes(before: AttentionModel, after: AttentionModel) -> pa.RecordBatch:

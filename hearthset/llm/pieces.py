@@ -38,8 +38,8 @@ _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
 
 # What a worker may remember: verdicts on pairs of pieces and transitions of the matcher, and bytes of results.
-_MAX_REMEMBERED_LINKS = 2**20
-_MAX_REMEMBERED_BYTES = 40 * 2**20
+_MAX_REMEMBERED_LINKS = 2**19
+_MAX_REMEMBERED_BYTES = 16 * 2**20
 
 _IMPOSSIBLE = -math.inf
 
@@ -220,6 +220,7 @@ class PreTokenMemo:
         results = pa.concat_arrays([*self._results, self._compute(self._model, new)])
         self._known, self._results = numbered.dictionary, [results]
         if self._known.nbytes + results.nbytes > _MAX_REMEMBERED_BYTES:
-            recent = numbers.unique()
-            self._known, self._results = self._known.take(recent), [results.take(recent)]
+            # This chunk's pre-tokens stay, and the half that was met first, which has the frequent ones.
+            kept = pa.concat_arrays([numbers, pa.array(np.arange(len(results) // 2, dtype=np.int32))]).unique()
+            self._known, self._results = self._known.take(kept), [results.take(kept)]
         return results.take(numbers), bounds

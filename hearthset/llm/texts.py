@@ -9,11 +9,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthset.session import set_defaults
 from hearthset.workspace import ship_package
 
 # Small enough for the arrays that derive from a chunk to stay in the processor's cache.
 CHUNK_BYTES = 2**18
 
+# For work that gains from words which repeat within a chunk.
+LARGE_CHUNK_BYTES = 2**22
+
+# A task holds a batch several times over outside the heap, and the standard 10,000 texts may be large.
+_BATCH_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(LARGE_CHUNK_BYTES)}
+
 
 def map_texts(
     function: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str, chunk_bytes: int = CHUNK_BYTES
@@ -23,7 +30,7 @@ def map_texts(
     def for_each_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(function, _chunks(batches, chunk_bytes))
 
-    ship_package(SparkSession.active())
+    _prepare(SparkSession.active())
     return F.arrow_udf(for_each_text, result_type)(readable(text))
 
 
@@ -34,7 +41,7 @@ def summarise_texts(
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """The rows that ``function`` makes of the chunks of each partition's ``text``."""
-    ship_package(docs.sparkSession)
+    _prepare(docs.sparkSession)
     return docs.select(readable("text").alias("text")).mapInArrow(
         lambda batches: function(_chunks((batch["text"] for batch in batches), chunk_bytes)), schema
     )
@@ -50,12 +57,18 @@ def shared(model: object) -> Broadcast:
     return SparkSession.active().sparkContext.broadcast(model)
 
 
+def _prepare(spark: SparkSession) -> None:
+    ship_package(spark)
+    set_defaults(spark, _BATCH_DEFAULTS)
+
+
 def _chunks(batches: Iterable[pa.Array], chunk_bytes: int) -> Iterator[pa.Array]:
     """Slices of about ``chunk_bytes``. No text is cut, so memory follows the longest one."""
     for texts in batches:
         chunk_of_text = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // chunk_bytes
         _, firsts, sizes = np.unique(chunk_of_text, return_index=True, return_counts=True)
         yield from map(texts.slice, firsts, sizes)
+        pa.default_memory_pool().release_unused()
 
 
 def texts_with(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:

@@ -11,9 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from hearthset.llm.pieces import PieceModel, PreTokenMemo
-from hearthset.llm.texts import map_texts, offsets_of, shared, structs
-
-_CHUNK_BYTES = 2**23
+from hearthset.llm.texts import LARGE_CHUNK_BYTES, map_texts, offsets_of, shared, structs
 
 # In sorted order, pre-tokens that share a prefix are neighbours, so small tries share nearly all that one large would.
 _PRE_TOKENS_PER_TRIE = 1024
@@ -31,7 +29,7 @@ def count_tokens(model: PieceModel, text: Column | str = "text") -> Column:
         counts, bounds = counted.value(texts)
         return structs(n_pre_tokens=np.diff(bounds), n_tokens=np.diff(offsets_of(counts.to_numpy())[bounds]))
 
-    return map_texts(count, text, "struct<n_pre_tokens: bigint, n_tokens: bigint>", _CHUNK_BYTES)
+    return map_texts(count, text, "struct<n_pre_tokens: bigint, n_tokens: bigint>", LARGE_CHUNK_BYTES)
 
 
 class CountingTrie:

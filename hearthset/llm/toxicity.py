@@ -160,7 +160,7 @@ class _Design:
 def _select_cues(toxic: DataFrame, unlabelled: DataFrame, prior: float, max_cues: int) -> Cues:
     """The words and stems that are more common in toxic texts, both beyond chance and by a wide margin."""
     n_toxic, n_unlabelled = max(1, toxic.count()), max(1, unlabelled.count())
-    counted = [summarise_texts(_count_texts, docs, "hash bigint, n bigint", 2**22) for docs in (toxic, unlabelled)]
+    counted = [summarise_texts(_count_texts, docs, "hash bigint, n bigint", 2**20) for docs in (toxic, unlabelled)]
     both = counted[0].selectExpr("hash", "n AS a", "0L AS b").union(counted[1].selectExpr("hash", "0L", "n"))
     a, b = F.sum("a"), F.sum("b")
     pooled = (a + b) / (n_toxic + n_unlabelled)
