@@ -10,6 +10,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -22,20 +23,30 @@ Job = Callable[..., DataFrame]
 
 def all_jobs() -> dict[str, Job]:
     """The public functions of ``plans`` and ``streaming`` that take a session and a folder, by name."""
+    packages = (pkgutil.iter_modules(package.__path__, f"{package.__name__}.") for package in (plans, streaming))
+    return jobs_in(*(import_module(found.name) for modules in packages for found in modules))
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The modules' own public functions that take a session and return a DataFrame, by name."""
     jobs = {}
-    for package in (plans, streaming):
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-                is_own = function.__module__ == found.name and not name.startswith("_")
-                if is_own and "spark" in inspect.signature(function).parameters:
-                    jobs[name] = function
+    for module in modules:
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_own = function.__module__ == module.__name__ and not name.startswith("_")
+            signature = inspect.signature(function)
+            if is_own and "spark" in signature.parameters and signature.return_annotation is DataFrame:
+                jobs[name] = function
     return dict(sorted(jobs.items()))
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and show or save its result."""
-    jobs = all_jobs()
-    given = _parser(jobs).parse_args(arguments)
+    """Run the photo job that the arguments name."""
+    run_command("hearthset", "Build and curate datasets of room photos.", all_jobs(), arguments)
+
+
+def run_command(program: str, purpose: str, jobs: dict[str, Job], arguments: Sequence[str] | None = None) -> None:
+    """Run the one of ``jobs`` that the arguments name, and show or save its result."""
+    given = _parser(program, purpose, jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hearthset").setLevel(logging.INFO)
     job = jobs[given.job]
@@ -46,8 +57,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(given.rows, truncate=60)
 
 
-def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("hearthset", description="Build and curate datasets of room photos.")
+def _parser(program: str, description: str, jobs: dict[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(program, description=description)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs.items():
         purpose = inspect.getdoc(job).replace("``", "")

@@ -16,14 +16,14 @@ _FACTS = ("fetch_id", "size_bytes", "width", "height")
 _ORDINALS_PER_PIECE = 10_000
 
 
-def match_downloads(wanted: DataFrame, fetches: DataFrame, limits: Limits) -> DataFrame:
+def match_downloads(wanted: DataFrame, fetches: DataFrame, limits: Limits, n_wanted: int | None = None) -> DataFrame:
     """Give each wanted record its URL's earliest valid download, whichever collector fetched it.
 
     ``outcome`` is 'accepted', with the bytes in ``content``, or 'rejected', with the first
     attempt's ``message``. The bytes are read once and shuffled once, and before that each task
     drops failed attempts, all but one attempt per URL and, if ``wanted`` is small, other URLs.
     """
-    attempts = narrow(fetches.withColumnRenamed("url", "source_url"), wanted, ["source_url"])
+    attempts = narrow(fetches.withColumnRenamed("url", "source_url"), wanted, ["source_url"], n_wanted)
     verdicts = judge(attempts, limits).selectExpr(
         "source_url", "fetched_at", "is_valid", "message", *_FACTS, "IF(is_valid, content, NULL) AS content"
     )

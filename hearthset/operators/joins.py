@@ -22,13 +22,13 @@ MIN_HOT_ROWS = 1000
 SALTS = 512
 
 
-def narrow(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def narrow(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], n_wanted: int | None = None) -> DataFrame:
     """Drop, without a shuffle, rows whose keys are not in ``wanted``, as far as its size allows.
 
-    Unwanted rows may remain, so an exact join must follow. ``wanted`` is counted here, and should
-    be cached or stored.
+    Unwanted rows may remain, so an exact join must follow. Unless its size is given, ``wanted`` is
+    counted here, and should be cached or stored.
     """
-    n_wanted = wanted.count()
+    n_wanted = wanted.count() if n_wanted is None else n_wanted
     n_blocks = n_wanted // KEYS_PER_BLOCK + 1
     if n_wanted <= MAX_BROADCAST_KEYS:
         hashes = wanted.selectExpr(f"{_hash(keys)} AS wanted_hash")

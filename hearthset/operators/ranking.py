@@ -49,13 +49,17 @@ def draw_all(rows: DataFrame, key: str, seed: int) -> DataFrame:
     return _ranked(materialize(_with_lots(rows, key, seed)), key)
 
 
+def lowest(rows: DataFrame, column: str, n: int) -> DataFrame:
+    """The ``n`` rows with the lowest values in a column of distinct integers."""
+    if n <= MAX_TOP_ROWS:
+        return rows.orderBy(column).limit(n)
+    placed = with_row_number(materialize(rows), [], [column], f"{column} div {MAX_TOP_ROWS}", "place")
+    return placed.where(f"place <= {n}").drop("place")
+
+
 def nth_lowest(rows: DataFrame, column: str, n: int) -> int | None:
     """The nth lowest value, from 1, of a column of distinct integers; None if there is none."""
-    values = rows.select(column)
-    if n > MAX_TOP_ROWS:
-        found = with_row_number(values, [], [column], f"{column} div {MAX_TOP_ROWS}", "place").where(f"place = {n}")
-        return found.selectExpr(f"max({column})").first()[0]
-    return values.orderBy(column).limit(n).selectExpr(f"IF(count(*) = {n}, max({column}), NULL)").first()[0]
+    return lowest(rows.select(column), column, n).selectExpr(f"IF(count(*) = {n}, max({column}), NULL)").first()[0]
 
 
 def draw_until(rows: DataFrame, eligible: DataFrame, key: str, quota: int, seed: int) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from hearthset.functions.naming import gallery_prefix, name_by_path, name_by_whole_url, sample_prefix
 from hearthset.functions.sql import quoted
 from hearthset.operators.dedup import first_per_key
-from hearthset.operators.joins import lookup
-from hearthset.operators.ranking import draw
+from hearthset.operators.joins import hot_keys, lookup
+from hearthset.operators.ranking import draw, lowest
 from hearthset.sites import SITES, Sites
 from hearthset.sources.catalog import boxes_per_image, image_ids, image_url
 
@@ -62,8 +62,8 @@ def as_catalog_samples(images: DataFrame) -> DataFrame:
 
 def from_catalog_category(files: DataFrame, category: str, limit: int) -> DataFrame:
     """The ``limit`` lowest catalog ids annotated with ``category``, unless they lack an address."""
-    lowest = boxes_per_image(files, category).where("n_boxes > 0").orderBy("image_id").limit(limit)
-    addressed = lowest.where("coco_url != ''").selectExpr("coco_url AS source_url", "image_id AS coco_id")
+    chosen = lowest(boxes_per_image(files, category).where("n_boxes > 0"), "image_id", limit)
+    addressed = chosen.where("coco_url != ''").selectExpr("coco_url AS source_url", "image_id AS coco_id")
     return addressed.selectExpr(
         _named_by_path(quoted(f"coco_{category}")), "*", "'coco' AS source", f"{quoted(category)} AS category"
     )
@@ -100,7 +100,8 @@ def linked_homes(links: DataFrame) -> DataFrame:
 
 def from_listings(homes: DataFrame, photos: DataFrame) -> DataFrame:
     """Each photo of the ``linked_homes``, credited to the home that was linked first."""
-    offers = lookup(photos.selectExpr("property_url", "url AS source_url").distinct(), homes, ["property_url"])
+    shown = photos.selectExpr("property_url", "url AS source_url")
+    offers = lookup(shown.distinct(), homes, ["property_url"], hot=hot_keys(shown, ["property_url"]))
     firsts = first_per_key(offers, ["source_url"], LINK_ORDER)
     return firsts.selectExpr("source_url", "property_url", "'zillow' AS source").selectExpr(
         f"{name_by_whole_url('source', 'source_url')} AS filename", "*"

@@ -21,7 +21,7 @@ from hearthset.sources.api import distinct_answers, faulty_answers, offered_phot
 from hearthset.sources.dataset import DatasetFolder
 from hearthset.sources.pages import PHOTOS_PER_PAGE, gallery_photos, listing_photos, search_links
 from hearthset.sources.tables import read_table, table_path
-from hearthset.workspace import materialize, run_together, size_in_bytes
+from hearthset.workspace import materialize, materialize_counted, run_together, size_in_bytes
 
 API_FIELDS = ("filename", "source_url", "source", "unsplash_id", "description", "flickr_id", "title", "downloaded_at")
 TYPICAL_FILE_BYTES = 128 * 2**20
@@ -29,18 +29,12 @@ TYPICAL_FILE_BYTES = 128 * 2**20
 
 def collect(dataset: DatasetFolder, data_dir: str, name: str, records: DataFrame, limits: Limits) -> DataFrame:
     """Store the pictures of the wanted ``records`` as the collection ``name``; returns those accepted."""
-    records = materialize(records)
-    return dataset.store_pictures(name, match_downloads(records, downloads_for(records, data_dir), limits))
-
-
-def downloads_for(records: DataFrame, data_dir: str) -> DataFrame:
-    """The landed downloads. If those fill more files than there are ``records``, only the files that matter."""
-    spark = records.sparkSession
-    fetches = read_table(spark, data_dir, "image_fetches")
-    n_files = size_in_bytes(spark, table_path(data_dir, "image_fetches")) // TYPICAL_FILE_BYTES
-    if n_files > 1 and n_files > records.count():
-        return skip_files(fetches, records.selectExpr("source_url AS url"), ["url"])
-    return fetches
+    records, n_records = materialize_counted(records)
+    fetches = read_table(dataset.spark, data_dir, "image_fetches")
+    # If the downloads fill more files than there are records, most files hold nothing that is wanted.
+    if size_in_bytes(dataset.spark, table_path(data_dir, "image_fetches")) // TYPICAL_FILE_BYTES > max(1, n_records):
+        fetches = skip_files(fetches, records.selectExpr("source_url AS url"), ["url"])
+    return dataset.store_pictures(name, match_downloads(records, fetches, limits, n_records))
 
 
 def collect_sample_list(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
