@@ -8,6 +8,7 @@ from hearthset.llm.encoding import encode_checked
 from hearthset.llm.pieces import PieceModel
 from hearthset.llm.pii_patterns import KINDS
 from hearthset.llm.spans import digest
+from hearthset.llm.tables import is_held_out, read_table
 from hearthset.llm.token_counts import count_tokens
 from hearthset.llm.top_k import quantise, top_k
 from hearthset.llm.words import Subwords
@@ -16,16 +17,6 @@ from hearthset.llm.words import Subwords
 _RECORD_OVERHEAD = 16
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet file or folder ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def is_held_out(n_folds: int) -> Column:
-    """Whether a row is kept out of training: one ``doc_id`` in ``n_folds`` is, by its checksum, and no null one."""
-    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(1)
-
-
 def encoded(docs: DataFrame, model: PieceModel) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids`` and ``round_trip`` of each row of ``docs``."""
     found = docs.select("doc_id", encode_checked(model).alias("found"))

@@ -3,6 +3,7 @@
 import random
 import re
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -39,6 +40,22 @@ def documents(spark, rows):
     return docs.withColumns({name: F.lit(name) for name in CLASHING_NAMES})
 
 
+def write_corpus(folder, docs, labels, benchmark, embeddings):
+    """Write the four tables from pairs of an id and a value, each with further columns whose names clash."""
+    tables = {
+        "documents": ("doc_id", "text", pa.string(), docs),
+        "labels": ("doc_id", "toxic", pa.int32(), labels),
+        "benchmark": ("item_id", "text", pa.string(), benchmark),
+        "embeddings": ("vec_id", "embedding", pa.list_(pa.float32()), embeddings),
+    }
+    for name, (id_name, value_name, value_type, rows) in tables.items():
+        names = (*CLASHING_NAMES, "held_out", "shard", "slot", "size", "vector", "spans")
+        columns = dict.fromkeys(names, pa.array(["x"] * len(rows), pa.string()))
+        columns[id_name] = pa.array([row[0] for row in rows], pa.int64())
+        columns[value_name] = pa.array([row[1] for row in rows], value_type)
+        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+
+
 def given_rows(table, *columns, scale="sf0.01"):
     found = pq.read_table(f"{given_tables(scale)}/{table}.parquet")
     return list(zip(*(found[column].to_pylist() for column in columns)))

@@ -1,10 +1,7 @@
-import pyarrow.parquet as pq
-import pytest
-
 import corpus_pipeline
-from tests.llm.corpus import ODD_TEXTS, documents, given_rows, prose
+from tests.llm.corpus import ODD_TEXTS, documents, given_rows, prose, write_corpus
 from tests.llm.test_simhash import plain_components
-from tests.support import arrow_table, assert_same_rows, given_tables, rows_of
+from tests.support import assert_same_rows, given_tables, rows_of
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, out):
@@ -40,17 +37,6 @@ def test_odd_rows_and_clashing_columns_pass_through_every_stage(spark, out):
     assert spark.read.parquet(f"{out}/pii").where("doc_id IS NULL").first().text == "write to <EMAIL> today"
 
 
-@pytest.fixture
-def empty_tables(tmp_path):
-    schemas = {
-        "documents": "doc_id bigint, text string, n_chars bigint",
-        "labels": "doc_id bigint, toxic int",
-        "benchmark": "item_id bigint, text string",
-    }
-    for name, schema in schemas.items():
-        pq.write_table(arrow_table(schema, []), tmp_path / f"{name}.parquet")
-    return str(tmp_path)
-
-
-def test_empty_tables_give_no_rows(spark, empty_tables):
-    assert corpus_pipeline.run(spark, empty_tables).collect() == []
+def test_empty_tables_give_no_rows(spark, tmp_path):
+    write_corpus(tmp_path, [], [], [], [])
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
