@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hearthset.llm import decontamination, pii, queries, simhash, toxicity
 from hearthset.llm.pieces import PieceModel
+from hearthset.llm.tables import read_table
 from hearthset.session import build_session
 from hearthset.workspace import scratch_folder
 
@@ -31,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the folder's benchmark."""
-    return decontamination.drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
+    return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     ``output_dir`` the results are scratch tables, which last as long as the application.
     """
     output_dir = output_dir or scratch_folder(spark)
-    docs = queries.read_table(spark, sf_dir, "documents")
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
         docs = spark.read.parquet(f"{output_dir}/{name}")
