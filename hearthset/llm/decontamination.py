@@ -46,7 +46,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     It has ``doc_id``, ``item_id``, the item's ``item_tokens`` and how many of them are ``matched_tokens``,
     and the code points ``start`` and ``end`` between which the text has them. Null and empty texts overlap
-    nothing, and neither do items of under five tokens, which any corpus holds by chance.
+    nothing, and neither do items of under five tokens, which any corpus holds by chance. Texts are read
+    whole, rows with null or repeated ids each count on their own, and further columns are ignored. If either
+    frame has no rows, there are no overlaps.
     """
     return _overlaps(docs, benchmark)[1].drop("row_id", "text_hash")
 

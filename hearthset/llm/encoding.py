@@ -1,4 +1,8 @@
-"""SentencePiece encoding by streaming Viterbi search, and decoding. Neither needs a shuffle."""
+"""SentencePiece encoding by streaming Viterbi search, and decoding. Neither needs a shuffle.
+
+Each row stands alone: texts of any length are read whole, repeated rows get equal results, no other
+column is read, and no rows give no rows.
+"""
 
 from array import array
 from collections.abc import Iterable, Iterator

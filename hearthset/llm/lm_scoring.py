@@ -67,7 +67,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     - ``base_score``: that of its ``n_tokens`` words by their counts plus one half; ``n_known`` have a count.
     - ``train_tokens``: the number of words that the model learned from.
 
-    A text's end counts as a word and as a subword, and is all that a null or empty text has.
+    A text's end counts as a word and as a subword, and is all that a null or empty text has. Rows
+    with a null or repeated id are scored like any other, further columns are ignored, and no rows give no rows.
     """
     frequent, train_tokens, n_distinct = _frequent_words(model.word_counts)
     on_workers = shared((model.subwords, model.attention, frequent))

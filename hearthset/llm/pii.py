@@ -3,6 +3,9 @@
 The field labels every token from its shape, its neighbours and the patterns' matches. Skip edges tie
 the mentions of one capitalised word or number within a text, so a name that is introduced once is
 found wherever else it stands. Tagging needs no shuffle.
+
+Each row stands alone: texts of any length are read whole, repeated rows get equal results, no other
+column is read, and no rows give no rows.
 """
 
 from collections.abc import Iterable, Sequence

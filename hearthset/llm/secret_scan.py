@@ -5,6 +5,9 @@ so the longer they are. A first pass therefore counts the p-values of the whole
 length. In each such stratum the upper half tells how many strings are random (Storey, 2002), and the
 excess below it how many are not. A stratum's cut-off is the lowest that keeps their estimated share of
 the findings within the false-discovery rate. Only the strings' hashes are shuffled.
+
+Texts of any length are read whole, repeated rows get equal results, no other column is read,
+and no rows give no rows.
 """
 
 import math

@@ -50,7 +50,7 @@ def with_slots(rows: DataFrame, key: str, n_shards: int) -> DataFrame:
 
     Slots follow the ``key``, nulls first; rows with equal keys share a shard and take consecutive slots
     in any order. Rows are sorted across the cluster and numbered where they lie, so neither a shard nor
-    a repeated key has to fit in one task.
+    a repeated key has to fit in one task. All other columns pass through, and no rows give no rows.
     """
     names = rows.drop("shard", "slot").columns
     place, first, n_before = (f"{name}_{uuid.uuid4().hex}" for name in ("place", "first", "n_before"))

@@ -52,7 +52,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
     """One row per row of ``docs``: ``doc_id``, ``fingerprint`` and ``component_id``.
 
     That is the smallest id among the rows to which links of at most ``radius`` bits lead, the row's
-    own included; it is null only if all of them are.
+    own included; it is null only if all of them are. Texts are read whole, and null and empty ones are copies
+    of each other. Repeated rows keep their rows, further columns are ignored, and no rows give no rows.
     """
     return _with_keepers(docs, shingle_words, radius).selectExpr("doc_id", "fingerprint", "keeper.id AS component_id")
 

@@ -3,6 +3,9 @@
 A trie node is a prefix. It holds the forward score of the best path to its end and that path's
 number of tokens, so both are computed once however many pre-tokens share the prefix, and a
 pre-token's count is found at its terminal node. No shuffle is needed.
+
+Each row stands alone: texts of any length are read whole, repeated rows get equal results, no other
+column is read, and no rows give no rows.
 """
 
 import numpy as np

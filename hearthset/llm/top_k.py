@@ -37,7 +37,8 @@ def top_k(
     Both frames have a ``vec_id`` and an integer ``vector``; rows in which either is or holds a null take
     no part. A query never finds a candidate with its own id. Other rows that repeat an id are searched,
     and found, each on their own. Ties go to the smaller id. Shorter vectors count as padded with zeros,
-    and scores beyond the range of a long as its ends.
+    and scores beyond the range of a long as its ends. Further columns are ignored, and if either frame has
+    no rows, neither has the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -4,6 +4,9 @@ Moderators confirm what is toxic, but nobody confirms the rest. Unlabelled text
 known share of toxic text, the class prior, so the risk on harmless text is the risk on the mixture
 less that share of the risk on toxic text. Training never lets this estimate fall below zero (Kiryo,
 Niu, du Plessis and Sugiyama, 2017), which is what a model that learns its examples by heart would do.
+
+Rows are scored alone: texts of any length are read whole, repeated rows get equal results, no other
+column is read, and no rows give no rows.
 """
 
 from collections.abc import Iterator
