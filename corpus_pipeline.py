@@ -1,8 +1,8 @@
 """From raw documents to token ids: drop what should not be trained on, mask personal data, and encode the rest.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the input
-tables. All but the last return the columns that they were given. Null and empty texts are neither toxic
-nor contaminated, and are near duplicates of each other. Ids may be null or repeated.
+tables. All but the last return the columns that they were given. These may have any names
+and hold nulls, texts may have any length, and no documents give no documents.
 
     spark-submit corpus_pipeline.py INPUT_DIR OUTPUT_DIR
 """
@@ -20,23 +20,35 @@ from hearthset.workspace import scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the folder's documents and labels, rejects."""
+    """Drop the documents that a classifier, trained on the folder's documents and labels, rejects.
+
+    Each row goes by its own whole text; null and empty ones stay, and a score right at the threshold goes.
+    """
     classifier = queries.train_toxicity_classifier(spark, sf_dir)
     return docs.where(toxicity.toxicity_score(classifier) < toxicity.THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates, a null id only if there is no other.
+
+    Null and empty texts form one group, and of repeated rows one stays.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's benchmark."""
+    """Drop the documents that hold a passage of the folder's benchmark, anywhere in their text.
+
+    Null and empty texts stay, and rows with a null or repeated id go by their own text.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags. Where a text changes, so does its ``n_chars``."""
+    """Replace personal data by tags. Where a text changes, so does its ``n_chars``.
+
+    Every row stays, and null and empty texts stay as they are.
+    """
     masked = pii.mask_personal_data(pii.train_without_annotations(docs))
     changes = {"text": masked}
     if "n_chars" in docs.columns:
@@ -46,7 +58,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's SentencePiece ids, checked by decoding them."""
+    """Each document's SentencePiece ids, checked by decoding them. Every row stays; a null or empty text has none."""
     return queries.encoded(docs, PieceModel.load(spark))
 
 
