@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hearthset.functions.sql import exprs
 from hearthset.operators.joins import lookup
-from hearthset.workspace import materialize
+from hearthset.workspace import ScratchTables
 
 # Terms compared in one pass. Their overlaps come to fewer than 2 ** SHORTLIST counts.
 SHORTLIST = 20
@@ -22,13 +22,16 @@ def greedy_cover(offers: DataFrame, n_picks: int) -> DataFrame:
     A term's gain never rises. So one pass over the data settles several picks: as long as the
     best of the leading terms still beats what the best other term had, no other can win.
     """
-    uncovered = materialize(offers.select("term_id", "url").distinct())
+    scratch = ScratchTables()
+    uncovered = scratch.store(offers.select("term_id", "url").distinct())
     picks: dict[int, int] = {}
     while settled := dict(islice(_certain_picks(uncovered), n_picks - len(picks))):
         picks.update(settled)
         if len(picks) < n_picks:
             covered = uncovered.where(F.col("term_id").isin(list(settled))).select("url").distinct()
-            uncovered = materialize(lookup(uncovered, covered, ["url"], "anti"))
+            uncovered = scratch.store(lookup(uncovered, covered, ["url"], "anti"))
+            scratch.keep_only(uncovered)
+    scratch.clear()
     columns = {
         "pick": pa.array(range(1, len(picks) + 1), pa.int32()),
         "term_id": pa.array(list(picks), pa.int64()),

@@ -2,7 +2,8 @@
 
 Both work in passes. A pass follows several hops in one query, which shuffles the edges only once,
 and ends in a scratch table, so a lost executor costs at most that pass. Each hop keeps only the
-least value per node: popular nodes are reduced before the shuffle, and hubs are salted.
+least value per node: popular nodes are reduced before the shuffle, and hubs are salted. A pass's tables
+are removed once the next pass has replaced them.
 """
 
 from collections.abc import Iterator
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from hearthset.functions.sql import exprs
 from hearthset.operators.joins import hot_keys, lookup
-from hearthset.workspace import counted, materialize
+from hearthset.workspace import ScratchTables, counted
 
 HOPS_PER_PASS = 6
 
@@ -32,22 +33,27 @@ def shortest_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     shortcuts join the edges, so that a chain takes logarithmically many passes. A shortcut stands
     for a real path and all edges remain, hence it changes no result.
     """
-    steps = _steps(edges, "origin, node")[0].selectExpr("*", "int(origin != node) AS length")
+    step_tables, depth_tables = ScratchTables(), ScratchTables()
+    steps = _steps(step_tables, edges, "origin, node")[0].selectExpr("*", "int(origin != node) AS length")
     hubs = hot_keys(steps, ["origin"])
-    frontier = materialize(starts.select("node").distinct().selectExpr("node", "1 AS depth", "0 AS n_hops"))
+    frontier = depth_tables.store(starts.select("node").distinct().selectExpr("node", "1 AS depth", "0 AS n_hops"))
     found = [frontier]
     for n_passes in count(1):
         improved, n_unexpanded = counted(_improvements(frontier, steps, hubs, found), f"n_hops = {HOPS_PER_PASS}")
-        found.append(materialize(improved))
+        found.append(depth_tables.store(improved))
+        depth_tables.keep_only(*found)
         if n_unexpanded() == 0:
+            step_tables.clear()
             return _united(found).groupBy("node").agg(*exprs("min(depth) AS depth"))
         frontier = found[-1].where(f"n_hops = {HOPS_PER_PASS}")
         if len(found) >= _MAX_SEPARATE_TABLES:
-            found = [materialize(_united(found))]
+            found = [depth_tables.store(_united(found))]
         if n_passes == PASSES_WITHOUT_SHORTCUTS:
-            shortcuts = _shortcuts(lookup(steps, _united(found).select("node").distinct(), ["node"], "anti"))
+            ahead = lookup(steps, _united(found).select("node").distinct(), ["node"], "anti")
+            shortcuts = _shortcuts(step_tables, ahead)
         if n_passes >= PASSES_WITHOUT_SHORTCUTS and (longer := list(islice(shortcuts, DOUBLINGS_PER_PASS))):
-            steps = materialize(_united([steps, *longer]))
+            steps = step_tables.store(_united([steps, *longer]))
+            step_tables.keep_only(steps, longer[-1])
 
 
 def _improvements(frontier: DataFrame, steps: DataFrame, hubs: list[int], found: list[DataFrame]) -> DataFrame:
@@ -61,16 +67,16 @@ def _improvements(frontier: DataFrame, steps: DataFrame, hubs: list[int], found:
     return nearby.join(known, exprs("node = known_node", "depth >= known_depth"), "anti")
 
 
-def _shortcuts(paths: DataFrame) -> Iterator[DataFrame]:
+def _shortcuts(scratch: ScratchTables, paths: DataFrame) -> Iterator[DataFrame]:
     """Yield ever longer paths, each table by joining the last to itself, until none are left."""
     # No shortest path has more edges than the graph, while one around a cycle could grow for ever.
     longest = paths.count()
-    paths = materialize(_from_narrow_nodes(paths))
+    paths = scratch.store(_from_narrow_nodes(paths))
     while True:
         onward = paths.selectExpr("origin AS node", "node AS end")
         doubled = lookup(paths, onward, ["node"]).selectExpr("origin", "end AS node", "2 * length AS length")
         paths, n_paths = counted(_from_narrow_nodes(doubled.where(f"length <= {longest}").distinct()))
-        paths = materialize(paths)
+        paths = scratch.store(paths)
         if n_paths() == 0:
             return
         yield paths
@@ -89,27 +95,29 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     a constant factor, so even a chain needs only logarithmically many passes (local contraction:
     Lacki, Mirrokni and Wlodarczyk, 2018).
     """
-    members = None
+    scratch, members = ScratchTables(), None
     for seed in count():
-        steps, n_steps = _steps(edges, "origin, node", "node, origin")
+        steps, n_steps = _steps(scratch, edges, "origin, node", "node, origin")
+        scratch.keep_only(steps, members)
         if n_steps == 0 and members is not None:
             break
         hubs = hot_keys(steps, ["origin"])
         lots = steps.where("origin = node").selectExpr("node", f"struct(xxhash64(node, {seed}), node) AS lot")
         leaders = _spread(lots, steps, hubs, "min(lot) AS lot").selectExpr("node", "lot.node AS leader")
-        leaders = materialize(leaders)
-        members = leaders if members is None else materialize(_merged(members, "leader", leaders))
+        leaders = scratch.store(leaders)
+        members = leaders if members is None else scratch.store(_merged(members, "leader", leaders))
         edges = _merged(_merged(steps.where("origin < node"), "origin", leaders, hubs), "node", leaders, hubs)
+    scratch.keep_only(members)
     groups = members.groupBy("leader").agg(*exprs("min(node) AS least_node", "count(*) AS group_size"))
     return lookup(members, groups, ["leader"]).drop("leader")
 
 
-def _steps(edges: DataFrame, *directions: str) -> tuple[DataFrame, int]:
+def _steps(scratch: ScratchTables, edges: DataFrame, *directions: str) -> tuple[DataFrame, int]:
     """The distinct edges in ``directions`` and a loop at each end, which lets a node keep its value."""
     pairs = [*directions, "origin, origin", "node, node"]
     stacked = f"stack({len(pairs)}, {', '.join(pairs)}) AS (origin, node)"
     steps, n_steps = counted(edges.where("origin != node").selectExpr(stacked).distinct())
-    return materialize(steps), n_steps()
+    return scratch.store(steps), n_steps()
 
 
 def _spread(values: DataFrame, steps: DataFrame, hubs: list[int], least: str) -> DataFrame:

@@ -103,23 +103,44 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
+class ScratchTables:
+    """The scratch tables of a loop, each of which can go as soon as no later pass reads it."""
+
+    def __init__(self):
+        self._folders: dict[DataFrame, str] = {}
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Compute ``frame`` into a new table, and return it as read from there."""
+        folder = scratch_folder(frame.sparkSession)
+        frame.write.parquet(f"{folder}/rows")
+        stored = frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
+        self._folders[stored] = folder
+        return stored
+
+    def keep_only(self, *needed: DataFrame | None) -> None:
+        """Remove the tables that ``store`` made, but for those that it returned as ``needed``."""
+        for stored in self._folders.keys() - set(needed):
+            filesystem, location = _locate(stored.sparkSession, self._folders.pop(stored))
+            filesystem.delete(location, True)
+
+    def clear(self) -> None:
+        """Remove all tables that ``store`` made."""
+        self.keep_only()
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` into a scratch table, which outlives any executor and has a known size."""
-    path = f"{scratch_folder(frame.sparkSession)}/rows"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return ScratchTables().store(frame)
 
 
 @contextmanager
 def temporary(frame: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, for loops: the scratch table is removed when the block ends."""
-    folder = scratch_folder(frame.sparkSession)
-    filesystem, location = _locate(frame.sparkSession, folder)
+    scratch = ScratchTables()
     try:
-        frame.write.parquet(f"{folder}/rows")
-        yield frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
+        yield scratch.store(frame)
     finally:
-        filesystem.delete(location, True)
+        scratch.clear()
 
 
 def materialize_counted(frame: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:

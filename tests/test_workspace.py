@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from hearthset.workspace import exists, materialize, run_together, shared_folder, temporary
+from hearthset.workspace import ScratchTables, exists, materialize, run_together, shared_folder, temporary
 
 
 def cluster_session(settings):
@@ -28,6 +28,14 @@ def test_a_temporary_table_goes_with_its_block(spark):
     assert files and not any(exists(spark, file) for file in files)
 
 
+def test_a_loop_removes_only_its_own_tables_that_are_not_needed(spark):
+    scratch, foreign = ScratchTables(), materialize(spark.range(1))
+    files, needed = scratch.store(spark.range(2)).inputFiles(), scratch.store(spark.range(3))
+    scratch.keep_only(needed)
+    assert files and not any(exists(spark, file) for file in files)
+    assert (foreign.count(), needed.count()) == (1, 3)
+
+
 def test_steps_run_together_pass_on_results_and_errors(spark):
     assert run_together(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
     with pytest.raises(ZeroDivisionError):
