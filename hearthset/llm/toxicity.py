@@ -118,7 +118,11 @@ def train(
 
 
 def fit_weights(toxic: pa.StructArray, unlabelled: pa.StructArray, n_cues: int, prior: float) -> np.ndarray:
-    """Minimise the non-negative risk under the sigmoid loss with Adam. A cue can only raise a score."""
+    """Minimise the non-negative risk under the sigmoid loss with Adam.
+
+    A cue can only raise a score, and a proven one keeps at least the weight that it starts with. The risk
+    alone would drop an insult whose examples all hold other cues too, and then miss it where it stands alone.
+    """
     weights = np.zeros(n_cues + 2)
     weights[-1] = np.log(max(prior, 1e-9) / max(1 - prior, 1e-9))
     if not (n_cues and len(toxic) and len(unlabelled)):
@@ -126,6 +130,8 @@ def fit_weights(toxic: pa.StructArray, unlabelled: pa.StructArray, n_cues: int,
     # Starting with cues that just outweigh the prior avoids the flat optimum in which nothing is toxic.
     weights[:n_cues] = max(1, -weights[-1])
     positives, mixture = _Design(toxic, len(weights)), _Design(unlabelled, len(weights))
+    n_per_example = prior * len(unlabelled) / len(toxic)
+    floors = weights[:n_cues] * _are_proven(positives.n_texts_by_cue(), mixture.n_texts_by_cue(), n_per_example)
     mean, square = np.zeros((2, len(weights)))
     for step in range(1, _STEPS + 1):
         toxic_hits, toxic_slope = positives.mean_score(weights)
@@ -136,10 +142,18 @@ def fit_weights(toxic: pa.StructArray, unlabelled: pa.StructArray, n_cues: int,
         mean += 0.1 * (gradient - mean)
         square += 0.001 * (gradient**2 - square)
         weights -= _LEARNING_RATE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-9)
-        weights[:n_cues] = weights[:n_cues].clip(min=0)
+        weights[:n_cues] = weights[:n_cues].clip(min=floors)
     return weights
 
 
+def _are_proven(n_toxic: np.ndarray, n_unlabelled: np.ndarray, n_per_example: float) -> np.ndarray:
+    """Whether most texts with a cue are toxic, even if its examples are two standard errors too many.
+
+    Each toxic example stands for ``n_per_example`` of the unlabelled texts.
+    """
+    return n_per_example * (n_toxic - 2 * np.sqrt(n_toxic)) >= (n_unlabelled + 0.5) / 2
+
+
 class _Design:
     """The sparse matrix of some texts' features."""
 
@@ -149,6 +163,9 @@ class _Design:
         self._rows = owners_of(found.field("cues").value_lengths().to_numpy())
         self._lengths = np.log1p(found.field("n_words").to_numpy() / 300)
 
+    def n_texts_by_cue(self) -> np.ndarray:
+        return np.bincount(self._columns, minlength=self._n_columns - 2)
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self._rows, weights[self._columns], self._n_rows) + weights[-2] * self._lengths + weights[-1]
 

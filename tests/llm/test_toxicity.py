@@ -2,6 +2,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hearthset.llm import queries, toxicity
@@ -36,6 +37,17 @@ def test_confirmed_examples_and_a_prior_are_enough(spark, corpus):
     assert scores[80] == scores[81]
 
 
+def test_proven_cues_count_although_no_example_needs_them():
+    def texts(*groups):
+        return pa.array([{"n_words": 100, "cues": cues} for n_texts, cues in groups for _ in range(n_texts)])
+
+    # Cue 0 alone explains every example, and cue 3 is common in harmless texts.
+    toxic = texts((95, [0, 1, 2]), (5, [0, 3]))
+    unlabelled = texts((190, [0, 1, 2]), (10, [0, 3]), (10, [1, 2]), (90, [3]), (700, []))
+    weights = toxicity.fit_weights(toxic, unlabelled, n_cues=4, prior=0.2)
+    assert min(weights[1:3]) >= np.log(0.8 / 0.2) > weights[3]
+
+
 def test_which_documents_are_labelled_harmless_does_not_matter(spark, corpus):
     docs = documents(spark, [*corpus, (None, None), (5, ""), corpus[10]])
     confirmed = [(id_, 1) for id_ in range(0, 500, 5)] + [(None, 1), (3, None), (5, 1), (5, 0)]
