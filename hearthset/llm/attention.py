@@ -21,8 +21,11 @@ from hearthset.llm.texts import owners_of, ranges
 PADDING = -1
 
 _TOKENS_PER_BATCH = 4096
-_LEARNING_RATE = 0.15
-_PSEUDO_COUNT = 0.01
+_LEARNING_RATE = 0.3
+_PSEUDO_COUNT = 0.003
+
+# The query matrix stands between two embeddings. Full steps would fix attention on one place for good.
+_QUERY_LEARNING_RATE = 0.02
 
 # When an epoch begins, the counts of the last one weigh no more than this many tokens.
 _INHERITED_TOKENS = 20_000
@@ -33,7 +36,7 @@ class Shape:
     """The size of a model. In scoring, a window's first ``overlap`` ids are the last of the one before."""
 
     width: int = 16
-    n_classes: int = 16
+    n_classes: int = 32
     window: int = 16
     overlap: int = 4
 
@@ -135,16 +138,18 @@ class AttentionModel:
         counts = self.counts + self._inherited
         totals = counts.sum(axis=0, dtype=np.float64)
         for windows in batches:
-            emissions = _times(counts.take(windows[:, 1:], axis=0), np.diag(1 / totals).astype(np.float32))
+            emissions = counts.take(windows[:, 1:], axis=0)
+            emissions *= np.tile((1 / totals).astype(np.float32), (self.shape.window, 1))
             gradients, posterior = self.gradients(windows, emissions)
             ids, (at_embeddings, expected) = _sums_by_id(windows, gradients.pop("embeddings"), posterior)
             counts[ids] = counts.take(ids, axis=0) + expected
             totals += expected.sum(axis=0)
             rows, row_squares = weights["embeddings"].take(ids, axis=0), squares["embeddings"].take(ids, axis=0)
-            _adagrad(rows, row_squares, at_embeddings)
+            _adagrad(rows, row_squares, at_embeddings, _LEARNING_RATE)
             weights["embeddings"][ids], squares["embeddings"][ids] = rows, row_squares
             for name, gradient in gradients.items():
-                _adagrad(weights[name], squares[name], gradient)
+                rate = _QUERY_LEARNING_RATE if name == "query" else _LEARNING_RATE
+                _adagrad(weights[name], squares[name], gradient, rate)
         self.counts = counts - self._inherited
 
     def gradients(self, windows: np.ndarray, emissions: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
@@ -216,9 +221,9 @@ def _sums_by_id(windows: np.ndarray, of_inputs: np.ndarray, of_targets: np.ndarr
     return ordered[firsts], sums
 
 
-def _adagrad(weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray) -> None:
+def _adagrad(weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray, rate: float) -> None:
     squares += gradient * gradient
-    weights -= _LEARNING_RATE * gradient / np.sqrt(squares)
+    weights -= rate * gradient / np.sqrt(squares)
 
 
 def _forward(weights: dict[str, np.ndarray], inputs: np.ndarray) -> _Activations:

@@ -122,20 +122,21 @@ def _train_copies(docs: DataFrame, subwords: Subwords, start: AttentionModel) ->
             model.learn(model.training_batches(*vocabulary.ids(words)))
             yield _findings(word=words.distinct, n=np.bincount(words.numbers))
         if model:
-            yield _changes(before, model)
+            yield from _changes(before, model)
 
     return summarise_texts(train_copy, docs, _FINDINGS, LARGE_CHUNK_BYTES)
 
 
-def _changes(before: AttentionModel, after: AttentionModel) -> pa.RecordBatch:
+def _changes(before: AttentionModel, after: AttentionModel) -> Iterator[pa.RecordBatch]:
     """Each weight's change times the number ``n`` of tokens that it has seen, and then the class counts."""
     by_id = after.counts.sum(axis=1, keepdims=True).round().astype(np.int64)
     seen = np.full(len(after.weights), by_id.sum())
     after.parts(seen)["embeddings"][:] = by_id
-    totals = np.append((after.weights - before.weights) * seen, after.counts)
-    seen = np.append(seen, np.broadcast_to(by_id, after.counts.shape))
-    touched = np.flatnonzero(seen).astype(np.int32)
-    return _findings(parameter=touched, total=totals[touched], n=seen[touched])
+    moved = np.flatnonzero(seen).astype(np.int32)
+    yield _findings(parameter=moved, total=(after.weights[moved] - before.weights[moved]) * seen[moved], n=seen[moved])
+    met = np.flatnonzero(np.broadcast_to(by_id > 0, after.counts.shape)).astype(np.int32)
+    counts = after.counts.take(met).astype(float)
+    yield _findings(parameter=met + len(seen), total=counts, n=by_id.take(met // after.shape.n_classes))
 
 
 def _findings(**columns: pa.Array | np.ndarray) -> pa.RecordBatch:
@@ -144,12 +145,12 @@ def _findings(**columns: pa.Array | np.ndarray) -> pa.RecordBatch:
 
 
 def _merged(start: AttentionModel, sums: pa.Table) -> AttentionModel:
-    totals, seen = np.zeros((2, start.weights.size + start.counts.size))
-    parameters = sums["parameter"].to_numpy()
-    totals[parameters], seen[parameters] = sums["total"].to_numpy(), sums["n"].to_numpy()
+    parameters, totals, seen = (sums[name].to_numpy() for name in ("parameter", "total", "n"))
+    is_weight = parameters < start.weights.size
     model = copy.deepcopy(start)
-    model.weights += (totals / np.maximum(1, seen))[: start.weights.size]
-    model.counts = totals[start.weights.size :].reshape(start.counts.shape).astype(np.float32)
+    model.weights[parameters[is_weight]] += (totals / seen)[is_weight]
+    model.counts[:] = 0
+    model.counts.put(parameters[~is_weight] - start.weights.size, totals[~is_weight])
     return model
 
 

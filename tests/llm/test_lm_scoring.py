@@ -15,6 +15,9 @@ from tests.support import given_tables
 
 N_IDS = 7
 
+RIGHT = {"ice": "cold", "fire": "hot", "night": "dark", "water": "wet", "stone": "hard", "sugar": "sweet"}
+WRONG = dict(zip(RIGHT, reversed(RIGHT.values())))
+
 
 @pytest.fixture(scope="module")
 def subwords(spark):
@@ -101,16 +104,27 @@ def test_odd_rows_get_exact_base_scores_however_much_is_broadcast(spark, subword
     assert trained.attention.counts.sum() == pytest.approx(n_learned, rel=1e-4)
 
 
-def test_attention_learns_what_the_last_word_cannot_tell(spark, subwords):
-    def text(seed, answers):
-        subjects = random.Random(seed).choices(list(answers), k=100)
-        return " ".join(f"{subject} is very {answers[subject]}" for subject in subjects)
+def statements(seed, answers):
+    subjects = random.Random(seed).choices(list(answers), k=100)
+    return " ".join(f"{subject} is very {answers[subject]}" for subject in subjects)
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_the_warm_up_finds_a_distant_word_from_any_start(subwords, seed):
+    def ids_of(texts):
+        return subwords.ids(number_words(pa.array(texts)))
 
-    right = {"ice": "cold", "fire": "hot", "night": "dark", "water": "wet", "stone": "hard", "sugar": "sweet"}
-    wrong = dict(zip(right, reversed(right.values())))
-    training = documents(spark, [(seed, text(seed, right)) for seed in range(400)])
+    untrained = AttentionModel(subwords.n_ids, seed=seed)
+    batches = untrained.training_batches(*ids_of([statements(number, RIGHT) for number in range(400)]))
+    trained = untrained.warmed_up(np.concatenate(list(batches)), epochs=8)
+    likely, unlikely = trained.log10_probabilities(*ids_of([statements(-1, RIGHT), statements(-1, WRONG)]))
+    assert likely > unlikely + 50
+
+
+def test_attention_learns_what_the_last_word_cannot_tell(spark, subwords):
+    training = documents(spark, [(seed, statements(seed, RIGHT)) for seed in range(400)])
     trained = lm_scoring.train_language_model(training, subwords, epochs=2)
-    tests = documents(spark, [(0, text(-1, right)), (1, text(-1, wrong))])
+    tests = documents(spark, [(0, statements(-1, RIGHT)), (1, statements(-1, WRONG))])
     likely, unlikely = lm_scoring.score_texts(tests, trained).orderBy("doc_id").collect()
     assert likely.score > unlikely.score + 50
 
