@@ -18,7 +18,8 @@ from hearthset.operators.places import PLACE, rows_at, with_places
 from hearthset.operators.validation import measure
 from hearthset.plans.downloads import store_accepted_images
 from hearthset.sources.dataset import PICTURE_SCHEMA, DatasetFolder
-from hearthset.sources.folders import IS_WRITABLE_NAME, decode_picture_files, read_picture_files, write_picture_files
+from hearthset.sources.exports import CONTENT_FIGURES, FileExport
+from hearthset.sources.folders import IS_WRITABLE_NAME, decode_picture_files, read_picture_files
 from hearthset.sources.tables import read_table
 from hearthset.workspace import counted, materialize
 
@@ -54,25 +55,32 @@ def unpack_image_store(
     Where two URLs got one name, the later download is written. Names that no file can have go to
     ``reports/unwritable_names``; to keep those with a "/", give what to write for it as ``slash``.
     Returns the files as read back, each with the statistics of its source and of the whole folder.
+
+    A repeated export writes only what is missing. One that would have to remove or change a file goes
+    to a new folder below ``editions`` instead; ``manifests/images.json`` names the current folder.
     """
     dataset = DatasetFolder(spark, output_dir)
     store = with_places(spark.read.schema(PICTURE_SCHEMA).parquet(store_dir)).where("NOT outcome <=> 'rejected'")
     store = store.withColumn("filename", F.replace("filename", F.lit("/"), F.lit(slash)))
+    store = store.selectExpr("*", "concat('images/', filename) AS path")
     order = ["downloaded_at", "fetch_id"]
-    names = materialize(last_per_key(store.select("filename", *order, *PLACE), ["filename"], order))
+    described = store.selectExpr("filename", "path", *order, *PLACE, *CONTENT_FIGURES)
+    names = materialize(last_per_key(described, ["filename"], [*order, "content_md5"]))
     unwritable, n_unwritable = counted(names.where(f"NOT {IS_WRITABLE_NAME}").select("filename", "fetch_id"))
     dataset.report("unwritable_names", unwritable)
-    n_written = write_picture_files(rows_at(store, names), dataset.path("images"))
-    dataset.report_figures("images", n_written=n_written, n_unwritable=n_unwritable())
-    files = read_picture_files(spark, dataset.path("images")).selectExpr(
-        "file_name AS filename", "length AS size_bytes", "md5(content) AS content_md5"
-    )
-    return with_source_stats(materialize(files))
+    export = FileExport(dataset, "images", ["images/"])
+    _, files = export.publish(names.where(IS_WRITABLE_NAME), lambda missing: rows_at(store, missing))
+    files = files.selectExpr("substring_index(path, '/', -1) AS filename", "size_bytes", "content_md5")
+    dataset.report_figures("images", n_written=files.count(), n_unwritable=n_unwritable())
+    return with_source_stats(files)
+
 
+def scan_image_folder(spark: SparkSession, folder: str, *, pattern: str = "*", depth: int = 0) -> DataFrame:
+    """Size, real format and dimensions of each file in a folder of pictures; broken ones have no dimensions.
 
-def scan_image_folder(spark: SparkSession, folder: str, *, pattern: str = "*") -> DataFrame:
-    """Size, real format and dimensions of each file in a folder of pictures; broken ones have no dimensions."""
-    files = measure(read_picture_files(spark, folder, pattern))
+    Subfolders are entered to the given ``depth``, and their files named by their path.
+    """
+    files = measure(read_picture_files(spark, folder, pattern, depth))
     return files.select("file_name", "size_bytes", "format", "width", "height")
 
 

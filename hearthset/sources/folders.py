@@ -1,13 +1,13 @@
 """Folders of ordinary files: pictures, delivered documents and annotation sheets.
 
 Spark's readers pass over empty files and names that start with ``_`` or ``.``, and its writers choose
-their own names. Picture files are therefore listed, read and written by tasks through PyArrow, which
-takes its credentials from the executors' environment.
+their own names. Picture files are therefore read and written by tasks through PyArrow, which takes its
+credentials from the executors' environment.
 """
 
 import re
 from collections.abc import Iterator
-from fnmatch import fnmatchcase
+from fnmatch import translate
 from itertools import batched, product
 
 import pyarrow as pa
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from hearthset.functions.times import id_in_time_order
 from hearthset.sources.delimited import csv_rows
+from hearthset.sources.listing import list_files
 from hearthset.sources.schemas import SHEET_FIELDS
-from hearthset.workspace import empty_frame, exists, materialize_counted, qualified, ship_package
+from hearthset.workspace import empty_frame, exists, qualified, ship_package
 
 # SQL for whether a ``filename`` can be the name of a file.
 IS_WRITABLE_NAME = r"(filename NOT RLIKE r'[/\x00]|^\.{0,2}\z' AND octet_length(filename) <= 255)"
@@ -29,30 +30,30 @@ _FILES_PER_TASK = 1000
 _FILES_PER_BATCH = 64
 
 
-def _open_folder(address: str) -> tuple[fs.FileSystem, str]:
-    """The file system and the path of a ``qualified`` folder."""
+def open_store(address: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path of a ``qualified`` file or folder, for use in a task."""
     return fs.FileSystem.from_uri(address.removeprefix("file:").replace("s3a://", "s3://"))
 
 
-def read_picture_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+def read_picture_files(spark: SparkSession, folder: str, pattern: str = "*", depth: int = 0) -> DataFrame:
     """file_name, length, modified_at and content of all files in a folder; none if it is missing.
 
-    ``pattern`` is a glob such as ``*.{jpg,png}``. Files are opened only if ``content`` is selected.
+    ``pattern`` is a glob such as ``*.{jpg,png}``. Files in subfolders count to the given ``depth``, and are
+    named by their path. Files are opened only if ``content`` is selected.
     """
-    address = qualified(spark, folder)
     choices = [part.split(",") if at % 2 else [part] for at, part in enumerate(re.split(r"\{(.*?)\}", pattern))]
-    globs = list(map("".join, product(*choices)))
+    globs = "|".join(translate("".join(parts)) for parts in product(*choices))
+    is_wanted = F.substring_index("file_name", "/", -1).rlike(rf"^(?:{globs})\z")
+    files = list_files(spark, folder, depth=depth).where(is_wanted)
+    return with_file_content(files, folder, "file_name", files.count())
 
-    def listed(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = _open_folder(address)
-        entries = filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True))
-        files = (file for file in entries if file.is_file and any(fnmatchcase(file.base_name, glob) for glob in globs))
-        for some in batched(files, _FILES_PER_TASK):
-            rows = [{"file_name": file.base_name, "length": file.size, "modified_at": file.mtime} for file in some]
-            yield pa.RecordBatch.from_pylist(rows)
+
+def with_file_content(files: DataFrame, folder: str, path: str, n_files: int) -> DataFrame:
+    """Add the ``content`` of about ``n_files`` files, whose paths from ``folder`` are in the column ``path``."""
+    address = qualified(files.sparkSession, folder)
 
     def contents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        filesystem, root = _open_folder(address)
+        filesystem, root = open_store(address)
 
         def read(name: str) -> bytes:
             with filesystem.open_input_stream(f"{root}/{name}", compression=None) as file:
@@ -61,11 +62,9 @@ def read_picture_files(spark: SparkSession, folder: str, pattern: str = "*") ->
         for names in batches:
             yield from (pa.array(map(read, some), pa.binary()) for some in batched(names.to_pylist(), _FILES_PER_BATCH))
 
-    ship_package(spark)
-    listing = spark.range(0, 1, 1, 1).mapInArrow(listed, "file_name string, length bigint, modified_at timestamp")
-    files, n_files = materialize_counted(listing)
-    dealt = files.repartition(n_files // _FILES_PER_TASK + 1, "file_name")
-    return dealt.withColumn("content", F.arrow_udf(contents, "binary")("file_name"))
+    ship_package(files.sparkSession)
+    dealt = files.repartition(n_files // _FILES_PER_TASK + 1, path)
+    return dealt.withColumn("content", F.arrow_udf(contents, "binary")(path))
 
 
 def decode_picture_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -88,7 +87,7 @@ def decode_picture_files(spark: SparkSession, folder: str, pattern: str = "*") -
 
 def read_inventory(spark: SparkSession, image_folder: str) -> DataFrame:
     """An image folder in the shape of the ``stored_files`` table."""
-    return read_picture_files(spark, image_folder).selectExpr(
+    return list_files(spark, image_folder).selectExpr(
         "concat('images/', file_name) AS path", "length AS size_bytes", "modified_at"
     )
 
@@ -120,22 +119,28 @@ def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_picture_files(pictures: DataFrame, folder: str) -> int:
-    """Write each row's ``content`` to ``<folder>/<filename>`` from the executors; returns how many.
+    """Write each row's ``content`` to ``<folder>/<filename>``, as ``write_files`` does.
 
-    Filenames must be unique. A repeated task writes the same bytes again, so retries are safe.
     Names derive from search terms; those that fail ``IS_WRITABLE_NAME`` are left out.
     """
-    target = qualified(pictures.sparkSession, folder)
+    return write_files(pictures.where(IS_WRITABLE_NAME).selectExpr("filename AS path", "content"), folder)
+
+
+def write_files(files: DataFrame, folder: str) -> int:
+    """Write each row's ``content`` to ``<folder>/<path>`` from the executors; returns how many.
+
+    Paths must be unique, and their subfolders exist. A repeated task writes the same bytes again, so retries are safe.
+    """
+    target = qualified(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = _open_folder(target)
+        filesystem, root = open_store(target)
         filesystem.create_dir(root)
         for batch in batches:
-            for name, content in zip(batch["filename"].to_pylist(), batch["content"]):
-                with filesystem.open_output_stream(f"{root}/{name}", compression=None) as file:
+            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                with filesystem.open_output_stream(f"{root}/{path}", compression=None) as file:
                     file.write(content.as_buffer())
             yield pa.record_batch({"n": [batch.num_rows]})
 
-    ship_package(pictures.sparkSession)
-    named = pictures.where(IS_WRITABLE_NAME).select("filename", "content")
-    return named.mapInArrow(write, "n bigint").selectExpr("coalesce(sum(n), 0)").first()[0]
+    ship_package(files.sparkSession)
+    return files.select("path", "content").mapInArrow(write, "n bigint").selectExpr("coalesce(sum(n), 0)").first()[0]

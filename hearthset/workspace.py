@@ -67,6 +67,21 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
 
 
+def folder_entries(spark: SparkSession, path: str) -> Iterator[tuple[str, bool, int, int]]:
+    """Name, whether it is a folder, size and millisecond of modification of each entry, as the store pages them."""
+    filesystem, location = _locate(spark, path)
+    entries = filesystem.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
+        yield entry.getPath().getName(), entry.isDirectory(), entry.getLen(), entry.getModificationTime()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and those above it, as far as they are missing."""
+    filesystem, location = _locate(spark, path)
+    filesystem.mkdirs(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme and authority that Spark would assume for it."""
     filesystem, location = _locate(spark, path)
