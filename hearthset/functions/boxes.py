@@ -10,3 +10,17 @@ def parsed_box(text: str) -> str:
     well_formed = rf"{text} RLIKE r'^{_NUMBER}(?:,{_NUMBER}){{3}}\z'"
     numbers = f"try_cast(split({text}, ',') AS array<double>)"
     return f"IF({well_formed}, {let('box', numbers, 'IF(box[2] > 0 AND box[3] > 0, box, NULL)')}, NULL)"
+
+
+def relative_box(box: str, width: str, height: str) -> str:
+    """Centre x, centre y, width and height of a box's part inside a picture, as fractions of the picture's sides.
+
+    It is null if that part has no area.
+    """
+    edges = f"""array(
+        least({box}[0], {width}), least({box}[0] + {box}[2], {width}),
+        least({box}[1], {height}), least({box}[1] + {box}[3], {height}))"""
+    fractions = f"""array(
+        (edge[0] + edge[1]) / 2 / {width}, (edge[2] + edge[3]) / 2 / {height},
+        (edge[1] - edge[0]) / {width}, (edge[3] - edge[2]) / {height})"""
+    return let("edge", edges, f"IF(edge[1] > edge[0] AND edge[3] > edge[2], {fractions}, NULL)")

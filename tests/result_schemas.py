@@ -99,6 +99,10 @@ RESULT_SCHEMAS = {
     "drop_reemitted_records": (
         "record_id bigint, run_id bigint, filename string, source_url string, source string, n_copies bigint"
     ),
+    "export_detection_dataset": (
+        "filename string, outcome string, split string, tv_box array<double>, fireplace_box array<double>, "
+        "content_md5 string"
+    ),
     "export_image_files": (
         "filename string, size_bytes bigint, content_md5 string, source string, is_counted boolean, n_images bigint, "
         "size_gb double, total_images bigint, total_size_gb double"
@@ -191,6 +195,7 @@ RESULT_SCHEMAS = {
         "source string, page int, n_responses bigint, n_offers bigint, n_first_offers bigint, new_per_response double"
     ),
     "search_term_cover": "pick int, term_id bigint, n_new bigint, n_covered bigint",
+    "split_train_validation": "filename string, group_name string, stratum string, split string",
     "store_accepted_images": (
         "filename string, source string, source_url string, fetch_id bigint, size_bytes bigint, content_md5 string"
     ),
