@@ -1,4 +1,4 @@
-"""Format, dimensions and completeness of encoded pictures, read from their structure.
+"""Format, dimensions, orientation and completeness of encoded pictures, read from their structure.
 
 No pixels are decoded. Stepping from header to header touches a few dozen bytes per file, passes
 over embedded previews and notices cut-off files, which decoders often fill up with grey.
@@ -6,6 +6,8 @@ over embedded previews and notices cut-off files, which decoders often fill up w
 
 from hearthset.functions.sql import let
 
+_ORIENTATION_TAG = 0x0112
+
 
 def picture_format(content: str) -> str:
     """'jpeg', 'png', 'webp', 'gif' or 'other', by the leading bytes alone."""
@@ -27,6 +29,54 @@ def picture_dimensions(content: str, known_format: str, with_webp: bool = False)
     return let("bytes", content, f"CASE {known_format} {cases} END")
 
 
+def png_checksums_hold(content: str) -> str:
+    """Whether the chunks that make up a whole PNG's picture match their checksums. Comments and the like need not."""
+    payload = _number("at", 4)
+    stored = f"bigint(conv(hex(substring(bytes, at + 8 + {payload}, 4)), 16, 10))"
+    is_damaged = f"substring(bytes, at + 4, 1) < X'61' AND crc32(substring(bytes, at + 4, {payload} + 4)) != {stored}"
+    return let("bytes", content, f"substring(bytes, {_png_chunk(is_damaged)} + 4, 4) <=> binary('IEND')")
+
+
+def exif_orientation(content: str, known_format: str) -> str:
+    """The EXIF orientation of a JPEG or PNG, in which 5 to 8 swap the sides; null if it has none. Never fails."""
+    is_exif = "substring(bytes, at, 2) = X'FFE1' AND substring(bytes, at + 4, 6) = X'457869660000'"
+    segment = f"IF({is_exif}, substring(bytes, at + 10, {_number('at + 2', 2)} - 8), NULL)"
+    chunk = f"substring(bytes, at + 8, {_number('at', 4)})"
+    block = f"""CASE {known_format}
+        WHEN 'jpeg' THEN {let('at', _past_jpeg_extras('3', is_exif), segment)}
+        WHEN 'png' THEN {let('at', _png_chunk(_is_chunk('eXIf')), chunk)} END"""
+    entries = f"transform(array_repeat(0, {_tiff_number('offset + 1', 2)}), (unused, n) -> offset + 3 + 12 * n)"
+    entry = f"get(filter({entries}, at -> {_tiff_number('at', 2)} = {_ORIENTATION_TAG}), 0)"
+    value = f"IF(offset < length(tiff), {let('entry', entry, _tiff_number('entry + 8', 2))}, NULL)"
+    return let("tiff", let("bytes", content, block), let("offset", _tiff_number("5", 4), value))
+
+
+def plain_samples(content: str) -> str:
+    """A whole JPEG or PNG, relabelled so that Spark's decoder gives its samples as they are stored.
+
+    The decoder would apply a JPEG's colour profile, and keep the wrong half of 16-bit grey samples. Those are
+    declared as two 8-bit channels each, which puts the grey of one that ``is_deep_grey_with_alpha`` in red.
+    """
+    renamed = f"IF({_is_chunk('tRNS')}, overlay(bytes, binary('r'), at + 5), bytes)"
+    opaque = let("at", _png_chunk(_is_chunk("tRNS")), renamed)
+    cases = f"""WHEN startswith(bytes, X'FFD8') THEN binary(replace(string(bytes), 'ICC_PROFILE', 'ICC_IGNORED'))
+        WHEN substring(bytes, 25, 2) = X'1000' THEN overlay({opaque}, X'0804', 25)
+        WHEN {is_deep_grey_with_alpha('bytes')} THEN overlay(bytes, X'0806', 25)"""
+    return let("bytes", content, f"CASE {cases} ELSE {opaque} END")
+
+
+def is_deep_grey_with_alpha(content: str) -> str:
+    """Whether ``content`` is a PNG with 16 bits each of grey and alpha."""
+    return f"(substring({content}, 13, 4) = binary('IHDR') AND substring({content}, 25, 2) = X'1004')"
+
+
+def jpeg_with_surplus_data(content: str) -> str:
+    """A whole JPEG with arbitrary bytes after the data of its last scan. Decoders pass over what they do not need."""
+    scans = "binary(substring_index(string(substring(bytes, scan)), string(X'FFD9'), 1))"
+    padded = f"concat(substring(bytes, 1, scan - 1), {scans}, X'{bytes(range(255)).hex()}FFD9')"
+    return let("bytes", content, _with_frame_and_scan(padded))
+
+
 def _jpeg() -> str:
     """A whole JPEG has a frame header, then a scan, then an end-of-image marker."""
     scan_data = f"scan + 2 + {_number('scan + 2', 2)}"
@@ -34,15 +84,20 @@ def _jpeg() -> str:
         AND substring(bytes, scan, 2) = X'FFDA'
         AND {scan_data} < length(bytes)
         AND (substring(bytes, -2) = X'FFD9' OR contains(substring(bytes, {scan_data}), X'FFD9'))"""
-    dimensions = _dimensions(is_whole, _number("frame + 7", 2), _number("frame + 5", 2))
+    return _with_frame_and_scan(_dimensions(is_whole, _number("frame + 7", 2), _number("frame + 5", 2)))
+
+
+def _with_frame_and_scan(body: str) -> str:
+    """Let ``body`` use the positions at which a JPEG's ``frame`` header and its first ``scan`` should be."""
     after_frame = f"frame + 2 + {_number('frame + 2', 2)}"
-    return let("frame", _past_jpeg_extras("3"), let("scan", _past_jpeg_extras(after_frame), dimensions))
+    return let("frame", _past_jpeg_extras("3"), let("scan", _past_jpeg_extras(after_frame), body))
 
 
-def _past_jpeg_extras(start: str) -> str:
-    """Skip fill bytes, markers without a payload, and segments of tables, comments and previews."""
+def _past_jpeg_extras(start: str, is_wanted: str = "false") -> str:
+    """Skip fill bytes, markers without a payload, and segments of tables, comments and previews, unless wanted."""
     marker = "substring(bytes, at, 2)"
     step = f"""CASE
+        WHEN {is_wanted} THEN -at
         WHEN {marker} = X'FFFF' THEN at + 1
         WHEN {marker} >= X'FFDB' OR {marker} = X'FFC4' OR {marker} = X'FFCC' THEN at + 2 + {_number('at + 2', 2)}
         WHEN {marker} BETWEEN X'FFD0' AND X'FFD7' OR {marker} = X'FF01' THEN at + 2
@@ -52,13 +107,22 @@ def _past_jpeg_extras(start: str) -> str:
 
 def _png() -> str:
     """A whole PNG's chunks lead from IHDR to a complete IEND."""
+    is_whole = f"substring(bytes, 13, 4) = binary('IHDR') AND {_png_chunk()} > 0"
+    return _dimensions(is_whole, _number("17", 4), _number("21", 4))
+
+
+def _png_chunk(is_wanted: str = "false") -> str:
+    """The position of a PNG's first wanted chunk, or else of IEND; null if the file ends before."""
     payload = _number("at", 4)
     step = f"""CASE
         WHEN {payload} > length(bytes) - at - 11 THEN NULL
-        WHEN substring(bytes, at + 4, 4) = binary('IEND') THEN -at
+        WHEN {_is_chunk('IEND')} OR {is_wanted} THEN -at
         ELSE at + 12 + {payload} END"""
-    is_whole = f"substring(bytes, 13, 4) = binary('IHDR') AND {_walk('9', step)} > 0"
-    return _dimensions(is_whole, _number("17", 4), _number("21", 4))
+    return _walk("9", step)
+
+
+def _is_chunk(kind: str) -> str:
+    return f"substring(bytes, at + 4, 4) = binary('{kind}')"
 
 
 def _webp() -> str:
@@ -102,3 +166,10 @@ def _number(at: str, n_bytes: int) -> str:
 def _little_endian(at: int, n_bytes: int) -> str:
     """The little-endian unsigned integer at a position; null beyond the file's end."""
     return f"({' + '.join(f'{256**n}L * {_number(str(at + n), 1)}' for n in range(n_bytes))})"
+
+
+def _tiff_number(at: str, n_bytes: int) -> str:
+    """The unsigned integer at a position of a ``tiff`` block, which names its byte order; null beyond 31 bits."""
+    backwards = ", ".join(f"substring(tiff, {at} + {n}, 1)" for n in reversed(range(n_bytes)))
+    digits = f"IF(startswith(tiff, binary('II')), concat({backwards}), substring(tiff, {at}, {n_bytes}))"
+    return f"try_cast(conv(hex({digits}), 16, 10) AS int)"

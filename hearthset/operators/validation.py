@@ -68,7 +68,11 @@ def measure(files: DataFrame, with_webp: bool = False) -> DataFrame:
 
 def judge(fetches: DataFrame, limits: Limits) -> DataFrame:
     """Measure downloads and add ``is_valid`` and ``message``. Works on streams too."""
-    measured = measure(fetches, limits.accepts_webp)
+    return with_verdicts(measure(fetches, limits.accepts_webp), limits)
+
+
+def with_verdicts(measured: DataFrame, limits: Limits) -> DataFrame:
+    """Add ``is_valid`` and ``message`` to downloads that have a status and the columns of ``measure``."""
     return measured.selectExpr("*", f"{limits.passed} AS is_valid", f"{limits.message} AS message")
 
 

@@ -8,6 +8,7 @@ from hearthset.functions.naming import name_by_path, name_by_whole_url, picture_
 from hearthset.functions.sql import exprs
 from hearthset.functions.urls import url_host
 from hearthset.operators.collecting import surviving_files, with_content
+from hearthset.operators.decoding import Decoding, decode
 from hearthset.operators.dedup import first_per_key
 from hearthset.operators.places import PLACE, with_places
 from hearthset.operators.validation import (
@@ -18,6 +19,7 @@ from hearthset.operators.validation import (
     judge,
     measure,
     url_outcomes,
+    with_verdicts,
 )
 from hearthset.sources.dataset import DatasetFolder
 from hearthset.sources.tables import read_table
@@ -52,6 +54,31 @@ def validate_images_api(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.selectExpr(*columns).distinct()
 
 
+def decode_downloaded_images(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, decoding: Decoding = Decoding()
+) -> DataFrame:
+    """Decode all pixels of each download, and judge the upright picture by the strict limits.
+
+    This is far slower than ``validate_images_simple``, but it rejects files that are damaged inside, and it
+    measures turned photos as they are shown. Accepted and rejected downloads go to ``decoded_verdicts``.
+    """
+    return judge_by_pixels(read_table(spark, data_dir, "image_fetches"), DatasetFolder(spark, output_dir), decoding)
+
+
+def judge_by_pixels(
+    fetches: DataFrame, dataset: DatasetFolder, decoding: Decoding = Decoding(), length: str = "size_bytes"
+) -> DataFrame:
+    """The same for any scan of Parquet files with a fetch_id, status and content.
+
+    Where the content has been edited since its download, ``length`` names the column with its original length.
+    """
+    decoded = decode(with_places(fetches), decoding).selectExpr("* EXCEPT (size_bytes)", f"{length} AS size_bytes")
+    verdicts = with_verdicts(decoded, STRICT).drop(*PLACE, "content_type", "landed_at").distinct()
+    marked = verdicts.selectExpr("*", "IF(is_valid, 'accepted', 'rejected') AS outcome")
+    stored = dataset.save("decoded_verdicts", marked, split_by="outcome")
+    return stored.select("fetch_id", "is_decoded", "width", "height", "brightness", "is_valid", "message")
+
+
 def store_accepted_images(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store one accepted picture per filename, write the rejects, and describe the stored bytes.
 

@@ -1,5 +1,8 @@
 """A Spark session with settings that suit rows holding whole pictures and pages."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SQL_DEFAULTS = {
@@ -30,3 +33,14 @@ def set_defaults(spark: SparkSession, defaults: dict[str, str]) -> list[str]:
     for name in unset:
         spark.conf.set(name, defaults[name])
     return unset
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Like ``set_defaults``, until the block ends."""
+    filled_in = set_defaults(spark, defaults)
+    try:
+        yield
+    finally:
+        for name in filled_in:
+            spark.conf.unset(name)

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthset.session import SQL_DEFAULTS, set_defaults
+from hearthset.session import SQL_DEFAULTS, temporary_defaults
 from hearthset.sources.dataset import DatasetFolder
 from hearthset.workspace import is_local
 
@@ -45,10 +45,5 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     if is_local(spark):
         # Each partition is a state store of its own, and one machine has no use for the standard 200.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _starting:
-        filled_in = set_defaults(spark, defaults)
-        try:
-            yield
-        finally:
-            for name in filled_in:
-                spark.conf.unset(name)
+    with _starting, temporary_defaults(spark, defaults):
+        yield

@@ -118,6 +118,17 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a ``scratch_folder`` that is removed when the block ends."""
+    path = scratch_folder(spark)
+    try:
+        yield path
+    finally:
+        filesystem, location = _locate(spark, path)
+        filesystem.delete(location, True)
+
+
 class ScratchTables:
     """The scratch tables of a loop, each of which can go as soon as no later pass reads it."""
 

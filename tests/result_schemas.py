@@ -78,6 +78,10 @@ RESULT_SCHEMAS = {
     ),
     "counts_by_source": "source string, n_records bigint, total_records bigint",
     "curate_dataset": "n_records bigint, n_selected bigint, total_images bigint, size_gb double, n_sources bigint",
+    "decode_downloaded_images": (
+        "fetch_id bigint, is_decoded boolean, width int, height int, brightness double, is_valid boolean, "
+        "message string"
+    ),
     "decode_image_folder": "file_name string, is_decodable boolean, width int, height int",
     "download_catalog_sample": (
         "fetch_id bigint, source string, url string, status int, content_type string, content binary, fetched_at "
@@ -139,6 +143,10 @@ RESULT_SCHEMAS = {
     "gallery_image_candidates": "page_id bigint, pos int, term_id bigint, url string, large_url string",
     "gallery_search_urls": "term_id bigint, url string, prefix string",
     "image_filenames": "source string, url string, path_name string, whole_url_name string",
+    "index_catalog_file": (
+        "pos bigint, image_id bigint, file_name string, width int, height int, url string, n_annotations bigint, "
+        "categories array<string>"
+    ),
     "interior_url_filter": "source_url string, matched_words array<string>",
     "keyword_filter": "list_name string, record_id bigint, filename string",
     "keyword_filter_quality": (
