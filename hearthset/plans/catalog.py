@@ -1,5 +1,7 @@
 """Reading, sampling and auditing the annotated image catalog."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthset.functions.sql import quoted
@@ -8,9 +10,11 @@ from hearthset.operators.ranking import draw, draw_until
 from hearthset.operators.validation import url_outcomes
 from hearthset.sites import SITES, Sites
 from hearthset.sources.catalog import boxes_per_image, category_counts, image_ids, image_url, parse_catalog
+from hearthset.sources.catalog_index import CatalogIndex, read_catalog_file
 from hearthset.sources.dataset import DatasetFolder
+from hearthset.sources.large_json import UnreadableFile
 from hearthset.sources.tables import read_table
-from hearthset.workspace import materialize
+from hearthset.workspace import materialize, run_together
 
 SAMPLE_SIZE = 1000
 SAMPLE_SEED = 42
@@ -40,6 +44,30 @@ def catalog_images(
     )
 
 
+def index_catalog_file(
+    spark: SparkSession,
+    path: str,
+    *,
+    output_dir: str | None = None,
+    range_bytes: int | None = None,
+    sites: Sites = SITES,
+) -> DataFrame:
+    """Load one annotation file of any size into tables, and tell what each of its images shows.
+
+    Tasks share the file in ranges of ``range_bytes``, and write ``catalog_index/images``, ``annotations`` and
+    ``categories``. A cut-off or invalid file changes none of these: it is entered in ``quarantine/catalog_file``
+    with its problem, and the job fails.
+    """
+    dataset = DatasetFolder(spark, output_dir)
+    try:
+        index = read_catalog_file(spark, path, range_bytes, sites)
+    except UnreadableFile as problem:
+        dataset.quarantine("catalog_file", spark.sql("SELECT ? AS path, ? AS problem", [path, str(problem)]))
+        raise UnreadableFile(f"{path} was not indexed: {problem}") from None
+    writes = [partial(dataset.save, f"catalog_index/{name}", rows) for name, rows in index._asdict().items()]
+    return CatalogIndex(*run_together(spark, *writes)).contents()
+
+
 def catalog_tv_images(spark: SparkSession, data_dir: str, *, category: str = "tv") -> DataFrame:
     """The catalog images annotated with a TV, or another ``category``, and their number of boxes."""
     images = boxes_per_image(read_table(spark, data_dir, "catalog_files"), category)

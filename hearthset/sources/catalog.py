@@ -31,7 +31,7 @@ def parse_catalog(files: DataFrame, *arrays: str, with_boxes: bool = False) -> D
         element = StructType(list(_ELEMENTS[name]))
         if with_boxes and name == "annotations":
             # Any value fits a variant, so a malformed box does not cost its annotation the other fields.
-            element.add("bbox", VariantType())
+            element.add("bbox", VariantType()).add("id", "long")
         schema.add(name, ArrayType(element))
     return files.selectExpr("*", f"{once(whole_json('body', schema))} AS catalog")
 
@@ -41,6 +41,11 @@ def image_url(image_id: str, sites: Sites = SITES) -> str:
     return f"concat({quoted(sites.catalog_images)}, {zero_padded(image_id, 12)}, '.jpg')"
 
 
+def box_numbers(text: str) -> str:
+    """SQL for the x, y, width and height in a box's compact JSON; null unless that is an array of four numbers."""
+    return rf"from_json(regexp_substr({text}, r'^\[([-+.0-9E]+,){{3}}[-+.0-9E]+\]\z'), 'array<double>')"
+
+
 def image_ids(files: DataFrame) -> DataFrame:
     """Each image_id that a readable file lists, once."""
     listed = parse_catalog(files, "images").selectExpr("explode(catalog.images.id) AS image_id")
@@ -90,7 +95,7 @@ def annotated_objects(files: DataFrame, categories: Sequence[str]) -> DataFrame:
         coalesce(filter(transform(catalog.annotations, (note, pos) ->
             named_struct('image_id', note.image_id, 'pos', pos, 'bbox', to_json(note.bbox), 'applies', array({shown}))),
             note -> array_max(note.applies)), array()))"""
-    box = r"from_json(IF(bbox RLIKE r'^\[([-+.0-9E]+,){3}[-+.0-9E]+\]\z', bbox, NULL), 'array<double>') AS box"
+    box = f"{box_numbers('bbox')} AS box"
     ranked = "IF(box[2] > 0 AND box[3] > 0, struct(-box[2] * box[3] AS area, file_id, pos, box), NULL)"
     per_file, per_image = ["count_if(pos IS NULL) AS n_entries"], []
     for at, name in enumerate(categories):

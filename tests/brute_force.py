@@ -145,6 +145,18 @@ def member(value, key, *kinds):
     return found if type(found) in kinds else None
 
 
+def indexed_images(catalog):
+    """The rows that the index of one annotation file gives."""
+    images, boxes, categories = (member(catalog, key, list) or [] for key in CATALOG_ARRAYS)
+    boxes_of = grouped(boxes, lambda annotation: member(annotation, "image_id", int))
+    entries_of = grouped((c for c in categories if member(c, "id", int) is not None), lambda category: category["id"])
+    for pos, image in enumerate(images):
+        if (image_id := member(image, "id", int)) is not None:
+            names = {c.get("name") for b in boxes_of[image_id] for c in entries_of[member(b, "category_id", int)]}
+            entry = image.get("file_name"), member(image, "width", int), member(image, "height", int)
+            yield pos, image_id, *entry, catalog_url(image_id), len(boxes_of[image_id]), sorted(names - {None})
+
+
 def box(text):
     parts = (text or "").split(",")
     if len(parts) == 4 and all(re.fullmatch(r" *[0-9]+(\.[0-9]+)? *", part) for part in parts):

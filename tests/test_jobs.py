@@ -41,9 +41,13 @@ def test_job_equals_brute_force(result_of, tables, name):
 
 
 def test_the_other_jobs_have_their_columns_too(spark, empty, tmp_path):
+    (tmp_path / "folder").mkdir()
+    (tmp_path / "catalog.json").write_text("{}")
+    inputs = dict.fromkeys(("scan_image_folder", "decode_image_folder", "unpack_image_store"), f"{tmp_path}/folder")
+    inputs["index_catalog_file"] = f"{tmp_path}/catalog.json"
+
     def check(name):
-        reads_files = name in ("scan_image_folder", "decode_image_folder", "unpack_image_store")
-        rows_of(assert_schema(name, all_jobs()[name](spark, str(tmp_path) if reads_files else empty.data_dir)))
+        rows_of(assert_schema(name, all_jobs()[name](spark, inputs.get(name, empty.data_dir))))
 
     with ThreadPoolExecutor(4) as pool:
         list(pool.map(check, sorted(set(all_jobs()) - set(JOBS))))
