@@ -3,19 +3,25 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthset.llm import decontamination, lm_scoring, pii, secret_scan, sharding, simhash, toxicity
+from hearthset.llm import decontamination, jaccard, lm_scoring, pii, secret_scan, sharding, simhash, toxicity
 from hearthset.llm.encoding import encode_checked
+from hearthset.llm.lexical_search import search
 from hearthset.llm.pieces import PieceModel
 from hearthset.llm.pii_patterns import KINDS
 from hearthset.llm.spans import digest
 from hearthset.llm.tables import is_held_out, read_table
 from hearthset.llm.token_counts import count_tokens
 from hearthset.llm.top_k import quantise, top_k
+from hearthset.llm.whitening import fit_whitening, identity_error, whiten
 from hearthset.llm.words import Subwords
+from hearthset.workspace import materialize
 
 # What a document takes in a shard beside its text.
 _RECORD_OVERHEAD = 16
 
+# What stands for zero in a quantised embedding that is stored without signs.
+_ZERO_LEVEL = 1_000_000
+
 
 def encoded(docs: DataFrame, model: PieceModel) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids`` and ``round_trip`` of each row of ``docs``."""
@@ -98,3 +104,43 @@ def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a passage of the benchmark, and of which items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.contamination(docs, benchmark)
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str, *, n_components: int = 16) -> DataFrame:
+    """Each quantised embedding's whitened coordinates, a row per component; the fit takes equal vectors once.
+
+    ``deviation`` is n squared times the squared distance from the mean, exactly, or null if no long holds that. An
+    entry too large to quantise counts as not finite.
+    """
+    levels = F.transform(quantise("embedding", 64), lambda level: F.try_add(level, F.lit(_ZERO_LEVEL)))
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", levels.alias("vector"))
+    distinct = materialize(vectors.select("vector").distinct()).where(F.forall("vector", F.isnotnull))
+    whitening = fit_whitening(distinct, n_components)
+    sums = distinct.select(F.posexplode("vector")).groupBy("pos").agg(F.try_sum("col")).collect()
+    n = F.lit(whitening.n_vectors).cast("long")
+    distances = F.zip_with(
+        "vector",
+        F.lit([total for _, total in sorted(sums)]).cast("array<long>"),
+        lambda level, total: F.try_subtract(F.try_multiply(n, F.coalesce(level, F.lit(0))), total),
+    )
+    deviation = F.aggregate(distances, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    measured = vectors.select("vec_id", deviation.alias("deviation"), whiten(whitening).alias("coordinates"))
+    return measured.select("*", F.posexplode("coordinates").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(whitening.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(identity_error(distinct, whitening)).alias("identity_error"),
+    )
+
+
+def search_benchmark_items(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+    """The documents that match each benchmark item best, by BM25."""
+    return search(read_table(spark, data_dir, "benchmark"), read_table(spark, data_dir, "documents"), k)
+
+
+def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of distinct shingles, and the smallest id among the documents that overlap ties it to."""
+    return jaccard.similar_groups(read_table(spark, data_dir, "documents"))

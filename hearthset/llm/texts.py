@@ -47,6 +47,22 @@ def summarise_texts(
     )
 
 
+def map_rows(
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    rows: DataFrame,
+    schema: str,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> DataFrame:
+    """Like ``summarise_texts``, with chunks that hold the other columns beside ``text``."""
+
+    def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(batch.slice, *_cuts(batch["text"], chunk_bytes))
+
+    _prepare(rows.sparkSession)
+    return rows.withColumn("text", readable("text")).mapInArrow(lambda batches: function(in_chunks(batches)), schema)
+
+
 def readable(text: Column | str) -> Column:
     """``text`` with null as empty, and the replacement character for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
@@ -65,12 +81,16 @@ def _prepare(spark: SparkSession) -> None:
 def _chunks(batches: Iterable[pa.Array], chunk_bytes: int) -> Iterator[pa.Array]:
     """Slices of about ``chunk_bytes``. No text is cut, so memory follows the longest one."""
     for texts in batches:
-        chunk_of_text = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // chunk_bytes
-        _, firsts, sizes = np.unique(chunk_of_text, return_index=True, return_counts=True)
-        yield from map(texts.slice, firsts, sizes)
+        yield from map(texts.slice, *_cuts(texts, chunk_bytes))
         pa.default_memory_pool().release_unused()
 
 
+def _cuts(texts: pa.Array, chunk_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first text and the number of texts of each chunk."""
+    chunk_of_text = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // chunk_bytes
+    return np.unique(chunk_of_text, return_index=True, return_counts=True)[1:]
+
+
 def texts_with(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
     """The texts that hold a match, with their numbers. Arrow finds them many times faster than ``re`` would."""
     for number in np.flatnonzero(pc.match_substring_regex(texts, pattern)):

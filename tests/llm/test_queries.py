@@ -23,6 +23,10 @@ SCHEMAS = {
     "shard_manifest": "doc_id long, size long, text_crc32 long, law string, shard int, slot long, grown_shard int",
     "score_toxicity": "doc_id long, held_out boolean, score double, predicted int",
     "find_contamination": "doc_id long, contaminated boolean, item_ids array<long>, matched_tokens long",
+    "whiten_embeddings": """vec_id long, component int, n long, deviation long, whitened double, explained double,
+        identity_error double""",
+    "search_benchmark_items": "item_id long, rank int, doc_id long, score long",
+    "group_similar_documents": "doc_id long, n_shingles long, component_id long",
 }
 
 ODD_TABLES = (
@@ -39,7 +43,12 @@ def test_each_job_gives_its_columns_and_a_row_per_document(spark, tmp_path, tabl
         result = jobs_in(queries)[name](spark, str(tmp_path))
         assert result.schema.simpleString() == StructType.fromDDL(SCHEMAS[name]).simpleString()
         rows = rows_of(result)
-        expected = tables[3][:1] if name == "nearest_embeddings" else tables[0]
+        docs, _, items, vectors = tables
+        expected = {
+            "nearest_embeddings": vectors[:1],
+            "whiten_embeddings": 2 * [*vectors[:2], *vectors[5:]],
+            "search_benchmark_items": items[2:3],
+        }.get(name, docs)
         assert_same_rows([row[:1] for row in rows], [row[:1] for row in expected])
         assert not any(None in row for row in rows if row[0] is not None)
 
