@@ -1,17 +1,24 @@
-"""Working off requests in rounds, so that a stop loses at most the round that it interrupts."""
+"""Working off requests in rounds, so that a stop loses at most the round that it interrupts.
 
-import math
+A round ends at its deadline, and what a slow host has not got through by then carries over to the next. So no
+host waits for another, and no request is lost.
+"""
+
+import time
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 
-from hearthset.functions.sql import exprs
 from hearthset.functions.urls import url_host
+from hearthset.operators.dedup import last_per_key
 from hearthset.operators.fetching import HOST_SCHEMA, Network, Politeness
+from hearthset.operators.host_queues import HostQueues
 from hearthset.operators.joins import lookup
 from hearthset.sources.dataset import DatasetFolder
-from hearthset.workspace import counted, materialize, materialize_counted, read_if_present, scratch_folder, temporary
+from hearthset.workspace import ScratchTables, counted, materialize, read_if_present, temporary, temporary_folder
+
+_WORTH_KEEPING = "stop_reason IS NOT NULL OR not_before > unix_timestamp() OR n_silences + n_refusals > 0"
 
 
 class Crawler:
@@ -23,39 +30,53 @@ class Crawler:
 
     def __init__(self, dataset: DatasetFolder, name: str, network: Network, politeness: Politeness):
         self.dataset, self.politeness = dataset, politeness
-        self._name, self._network = name, network
+        self._name, self._network, self._was_idle = name, network, False
         earlier = read_if_present(dataset.spark, dataset.path(f"hosts/{name}"), HOST_SCHEMA)
-        self._hosts = earlier.selectExpr("host", "not_before", "string(NULL) AS stop_reason")
+        self._hosts = earlier.selectExpr(
+            "host", "not_before", "string(NULL) AS stop_reason", "0 AS n_silences", "0 AS n_refusals"
+        )
 
     @contextmanager
     def round(self, requests: DataFrame) -> Iterator[tuple[DataFrame, int]]:
-        """Send ``requests``, which have a ``url``; gives their results, and how many of them were not sent."""
+        """Send ``requests``, which have a ``url``; gives their results, and how many of them were not sent.
+
+        An unsent request has an ``error`` if its host is stopped, and none if the round was too short for it.
+        """
         with_host = requests.drop("host").selectExpr("*", f"{url_host('url')} AS host")
-        sending, n_unsent = counted(self._network(with_host.join(self._hosts, "host", "left")), "fetched_at IS NULL")
+        with_host = with_host.join(self._hosts, "host", "left")
+        if self._was_idle:
+            # Tasks do not wait beyond their deadline, so here is where a pause of all hosts passes.
+            first_turn = with_host.selectExpr("min(IF(stop_reason IS NULL, coalesce(not_before, 0), 0))").first()[0]
+            time.sleep(min(max(0.0, (first_turn or 0) - time.time()), self.politeness.longest_wait_seconds))
+        sending, n_unsent = counted(self._network(with_host), "fetched_at IS NULL")
+        sending, n_results = counted(sending)
         with temporary(sending) as results:
             yield results, n_unsent()
-            news = self._hosts.union(results.select(self._hosts.columns)).groupBy("host")
-            news = news.agg(*exprs("max(not_before) AS not_before", "max(stop_reason) AS stop_reason"))
-            self._hosts = materialize(news.where("stop_reason IS NOT NULL OR not_before > unix_timestamp()"))
-        self.dataset.save(f"hosts/{self._name}", self._hosts)
+            self._was_idle = n_unsent() == n_results()
+            self._remember(results)
 
     def work_off(self, requests: DataFrame, land: Callable[[DataFrame], object], together: str = "url") -> DataFrame:
         """Send all ``requests`` and ``land`` each round's attempts; returns those that stay pending.
 
-        Requests with the same value of ``together`` share a round.
+        Requests with the same value of ``together`` enter the same round.
         """
-        queue, last_rounds = self._in_rounds(requests, together)
-        unsent_path, columns = f"{scratch_folder(self.dataset.spark)}/rows", [*requests.columns, "error"]
-        number = 0
-        while self._has_open_host(last_rounds.where(f"last_round >= {number}")):
-            with self.round(queue.where(f"round = {number}")) as (results, n_unsent):
-                land(results.where("fetched_at IS NOT NULL"))
-                if n_unsent:
-                    results.where("fetched_at IS NULL").select(columns).write.parquet(unsent_path, mode="append")
-            number += 1
-        stopped = self._hosts.selectExpr("host", "stop_reason AS error")
-        never_tried = lookup(queue.where(f"round >= {number}"), stopped, ["host"]).select(columns)
-        return never_tried.union(read_if_present(self.dataset.spark, unsent_path, never_tried.schema))
+        spark, columns = self.dataset.spark, [*requests.columns, "error"]
+        lot_size = self.politeness.requests_per_round
+        round_size = spark.sparkContext.defaultParallelism * self.politeness.threads_per_task * lot_size
+        with ExitStack() as cleanup:
+            refused_path, scratch = f"{cleanup.enter_context(temporary_folder(spark))}/rows", ScratchTables()
+            cleanup.callback(scratch.clear)
+            with_host = requests.selectExpr("*", f"{url_host('url')} AS host")
+            queues = HostQueues(scratch, with_host, together, lot_size, round_size)
+            while (taken := queues.take(self._stopped())) is not None:
+                with self.round(taken) as (results, n_unsent):
+                    land(results.where("fetched_at IS NOT NULL"))
+                    unsent = results.where("fetched_at IS NULL")
+                    queues.carry_over(unsent.where("error IS NULL"))
+                    if n_unsent:
+                        unsent.where("error IS NOT NULL").select(columns).write.parquet(refused_path, mode="append")
+            never_tried = lookup(queues.never_taken(), self._stopped(), ["host"]).select(columns)
+            return materialize(never_tried.union(read_if_present(spark, refused_path, never_tried.schema)))
 
     def keep_pending(self, requests: DataFrame) -> DataFrame:
         """Replace the table of pending requests, and report their number."""
@@ -64,22 +85,12 @@ class Crawler:
         self.dataset.report_figures(f"pending/{self._name}", n_pending=n_pending())
         return saved
 
-    def _in_rounds(self, requests: DataFrame, together: str) -> tuple[DataFrame, DataFrame]:
-        """The requests with their ``round``, stored in that order, and each host's ``last_round``.
-
-        A large host takes many rounds. Small ones are spread over as many as the threads need for all.
-        """
-        per_round = self.politeness.requests_per_round
-        queue, n_requests = materialize_counted(requests.selectExpr("*", f"{url_host('url')} AS host"))
-        n_threads = self.dataset.spark.sparkContext.defaultParallelism * self.politeness.threads_per_task
-        n_shared = math.ceil(n_requests / (n_threads * per_round))
-        hosts = queue.groupBy("host").agg(*exprs(f"ceil(count(*) / {per_round}) AS n_rounds"))
-        first_round = f"pmod(hash(host, 'round'), greatest(1, {n_shared} - n_rounds + 1))"
-        hosts = materialize(hosts.selectExpr("*", f"{first_round} + n_rounds - 1 AS last_round"))
-        dealt = lookup(queue, hosts, ["host"]).selectExpr(
-            *queue.columns, f"last_round - pmod(hash({together}), n_rounds) AS round"
-        )
-        return materialize(dealt.orderBy("round", together)), hosts
+    def _stopped(self) -> DataFrame:
+        return self._hosts.where("stop_reason IS NOT NULL").selectExpr("host", "stop_reason AS error")
 
-    def _has_open_host(self, hosts: DataFrame) -> bool:
-        return not hosts.join(self._hosts.where("stop_reason IS NOT NULL"), "host", "anti").isEmpty()
+    def _remember(self, results: DataFrame) -> None:
+        """Keep each host's last state. Unsent requests have that of the round's end."""
+        news = results.selectExpr(*self._hosts.columns, "coalesce(double(fetched_at), double('inf')) AS known_at")
+        latest = last_per_key(self._hosts.selectExpr("*", "0D AS known_at").union(news), ["host"], ["known_at"])
+        with temporary(latest.where(_WORTH_KEEPING).select(self._hosts.columns)) as hosts:
+            self._hosts = self.dataset.save(f"hosts/{self._name}", hosts)

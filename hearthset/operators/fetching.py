@@ -2,19 +2,19 @@
 
 Within a round, one task has all of a host's requests. Its pace therefore depends neither on the
 number of tasks nor on when they run, and whatever the host asks for holds for all its requests.
-``crawling`` keeps a round's share of any host small.
+``crawling`` keeps a round, and its share of any host, small.
 """
 
-import threading
+import heapq
 import time
-from collections import defaultdict, deque
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http import HTTPStatus
 from http.client import HTTPException, InvalidURL
-from itertools import islice
+from itertools import count, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,13 +25,15 @@ from hearthset.functions.sql import exprs
 from hearthset.sources.http import NotSent, Response
 from hearthset.workspace import ship_package
 
-# What is known of a host: the epoch second before which it is not to be asked, and why it is left alone, if so.
-HOST_SCHEMA = "host string, not_before double, stop_reason string"
+# What is known of a host: the epoch second before which it is not to be asked, why it is left alone, if so,
+# and how often in a row it has not answered or has refused.
+HOST_SCHEMA = "host string, not_before double, stop_reason string, n_silences int, n_refusals int"
 
 RESULT_SCHEMA = "status int, content_type string, content binary, final_url string, error string, fetched_at timestamp"
 
 _RESULTS_PER_BATCH = 16
 _MOST_DOUBLINGS = 5
+_QUICK_ANSWER_SECONDS = 0.1
 
 # A new order in every run, so that a few refused URLs cannot keep blocking the rest of their host.
 _MIXED = ("xxhash64(url, current_timestamp())",)
@@ -48,20 +50,32 @@ class Politeness:
 
     pause_seconds: float = 1.0
     timeout_seconds: float = 15.0
-    # A host is left alone for the rest of the run after this many refusals in a row, or if it asks for a longer wait.
+    # A host is left alone for the rest of the run after this many refusals or failures to answer in a row,
+    # or if it asks for a longer wait.
     refusals_to_stop: int = 3
+    silences_to_stop: int = 20
     longest_wait_seconds: float = 300.0
-    # About this many requests go to a host before the answers are landed.
+    # A host gets about this many further requests for each round, after which the answers are landed.
     requests_per_round: int = 100
+    # No request starts later than this in a round. By default it is what a healthy host needs for its share.
+    round_seconds: float | None = None
     connections_per_host: int = 1
     threads_per_task: int = 16
 
+    @property
+    def deadline_seconds(self) -> float:
+        """``round_seconds``, or its default."""
+        if self.round_seconds is not None:
+            return self.round_seconds
+        return self.requests_per_round * max(self.pause_seconds, _QUICK_ANSWER_SECONDS)
+
 
 def web(send: Send, politeness: Politeness, order: Sequence[str] = _MIXED) -> Network:
     """The network that calls ``send`` for each request, host by host in ``order``.
 
     Every request keeps its row. Without an answer its status is null and ``error`` says why, and if it
-    was never sent, so is ``fetched_at``. Each action on the result sends the requests again.
+    was never sent, so is ``fetched_at``. One for which the round was too short has no ``error`` either.
+    Each action on the result sends the requests again.
     """
 
     def send_all(requests: DataFrame) -> DataFrame:
@@ -81,101 +95,136 @@ def web(send: Send, politeness: Politeness, order: Sequence[str] = _MIXED) -> Ne
 
 
 class _Host:
-    """The pace of one host, shared by all connections to it."""
-
-    def __init__(self, send: Send, politeness: Politeness, not_before: float | None, stop_reason: str | None):
-        self._send, self._politeness = send, politeness
-        self._not_before, self._stop_reason = not_before or 0.0, stop_reason
-        self._n_silences = self._n_refusals = 0
-        self._was_let_in = False
-        self._lock = threading.Lock()
-
-    def ask(self, request: dict) -> dict:
-        result = self._attempt(request) if self._wait_for_turn() else {"error": self._stop_reason}
-        return {**request, **result, "not_before": self._not_before, "stop_reason": self._stop_reason}
-
-    def _wait_for_turn(self) -> bool:
-        while not self._stop_reason:
-            with self._lock:
-                seconds = self._not_before - time.time()
-                if seconds <= 0:
-                    self._not_before = time.time() + self._politeness.pause_seconds
-                    return True
-            if seconds > max(self._politeness.longest_wait_seconds, self._backoff):
-                self._stop_reason = "asked to come back later"
-            else:
-                time.sleep(seconds)
-        return False
-
-    def _attempt(self, request: dict) -> dict:
-        sent = {"fetched_at": datetime.now(UTC)}
+    """One host's waiting requests and its pace. Only the thread that deals out turns touches it."""
+
+    def __init__(self, politeness: Politeness, known: dict):
+        self.requests: deque[dict] = deque()
+        self.not_before, self.stop_reason = known["not_before"] or 0.0, known["stop_reason"]
+        self.n_silences, self.n_refusals = known["n_silences"] or 0, known["n_refusals"] or 0
+        self._politeness, self._was_let_in = politeness, False
+        self._silence_seconds = politeness.timeout_seconds
+        self._stop_if_put_off()
+
+    def state(self) -> dict:
+        """The columns of ``HOST_SCHEMA`` that change."""
+        return {name: getattr(self, name) for name in ("not_before", "stop_reason", "n_silences", "n_refusals")}
+
+    def has_turn_left(self, began: float, now: float) -> bool:
+        """Whether a request fits into the round. A silent host is expected to take as long to fail as before."""
+        expected_seconds = self._silence_seconds if self.n_silences else 0
+        last_start = began + max(0.0, self._politeness.deadline_seconds - expected_seconds)
+        return bool(self.requests) and not self.stop_reason and max(now, self.not_before) <= last_start
+
+    def start(self) -> dict:
+        """Take the next request, stamped with the present time."""
+        now = time.time()
+        self.not_before = now + self._politeness.pause_seconds
+        return {**self.requests.popleft(), "fetched_at": datetime.fromtimestamp(now, UTC)}
+
+    def finish(self, request: dict, answer: Future) -> dict | None:
+        """The result of a request, or None if it never left and is waiting again."""
         try:
-            response = self._send(request, self._politeness.timeout_seconds)
+            response = answer.result()
         except (ValueError, InvalidURL):
-            self._give_turn_back()
-            return {**sent, "error": "malformed address"}
+            self.not_before -= self._politeness.pause_seconds
+            result = {"error": "malformed address"}
         except NotSent as reason:
-            self._give_turn_back()
+            self.requests.appendleft({**request, "fetched_at": None})
             self._count_refusal(str(reason))
-            return {"error": str(reason)}
+            return None
         except (OSError, HTTPException) as error:
-            self._n_silences += 1
-            self._hold_off(self._backoff)
+            self._count_silence(time.time() - request["fetched_at"].timestamp())
             # Only the kind of error is kept, since its text may quote a URL with a key.
-            return {**sent, "error": type(error).__name__}
-        self._heed(response)
-        return {**sent, **response._asdict()}
+            result = {"error": type(error).__name__}
+        else:
+            self._heed(response)
+            result = response._asdict()
+        return {**request, **result, **self.state()}
 
     def _heed(self, response: Response) -> None:
-        self._n_silences = 0
-        self._hold_off(response.retry_after)
+        self.n_silences = 0
+        self.not_before = max(self.not_before, time.time() + response.retry_after)
+        self._stop_if_put_off()
         if response.status == HTTPStatus.TOO_MANY_REQUESTS:
             self._count_refusal("too many requests")
         elif response.status in (HTTPStatus.UNAUTHORIZED, HTTPStatus.FORBIDDEN) and not self._was_let_in:
             self._count_refusal("access refused")
         else:
-            self._n_refusals, self._was_let_in = 0, True
-
-    @property
-    def _backoff(self) -> float:
-        return self._politeness.pause_seconds * 2 ** min(self._n_silences, _MOST_DOUBLINGS)
+            self.n_refusals, self._was_let_in = 0, True
 
-    def _hold_off(self, seconds: float) -> None:
-        with self._lock:
-            self._not_before = max(self._not_before, time.time() + seconds)
+    def _stop_if_put_off(self) -> None:
+        longest_backoff = self._politeness.pause_seconds * 2**_MOST_DOUBLINGS
+        if self.not_before - time.time() > max(self._politeness.longest_wait_seconds, longest_backoff):
+            self.stop_reason = "asked to come back later"
 
-    def _give_turn_back(self) -> None:
-        with self._lock:
-            self._not_before -= self._politeness.pause_seconds
+    def _count_silence(self, seconds: float) -> None:
+        self.n_silences, self._silence_seconds = self.n_silences + 1, seconds
+        backoff = self._politeness.pause_seconds * 2 ** min(self.n_silences, _MOST_DOUBLINGS)
+        self.not_before = max(self.not_before, time.time() + backoff)
+        if self.n_silences >= self._politeness.silences_to_stop:
+            self.stop_reason = "does not answer"
 
     def _count_refusal(self, reason: str) -> None:
-        with self._lock:
-            self._n_refusals += 1
-            if self._n_refusals >= self._politeness.refusals_to_stop:
-                self._stop_reason = reason
+        self.n_refusals += 1
+        if self.n_refusals >= self._politeness.refusals_to_stop:
+            self.stop_reason = reason
 
 
 def _work_off(batches: Iterator[pa.RecordBatch], send: Send, politeness: Politeness) -> Iterator[dict]:
-    """Send a task's requests batch by batch. Hosts keep their pace and their refusals between batches."""
+    """Send a task's share of a round, and then give back what is left of it."""
     hosts: dict[str, _Host] = {}
     for batch in batches:
-        queues = defaultdict(deque)
         for request in batch.to_pylist():
             if request["host"] not in hosts:
-                hosts[request["host"]] = _Host(send, politeness, request["not_before"], request["stop_reason"])
-            queues[hosts[request["host"]]].append(request)
-        yield from _take_turns(queues, politeness)
+                hosts[request["host"]] = _Host(politeness, request)
+            hosts[request["host"]].requests.append(request)
+    yield from _take_turns(list(hosts.values()), send, politeness)
+    for host in hosts.values():
+        yield from ({**request, "error": host.stop_reason, **host.state()} for request in host.requests)
+
+
+def _take_turns(hosts: list[_Host], send: Send, politeness: Politeness) -> Iterator[dict]:
+    """Give each free thread to the connection whose turn came first, until no more requests fit into the round.
+
+    A pause takes no thread, and hosts that failed to answer share half of the threads.
+    """
+    began = now = time.time()
+    idle, held_back, running, tickets = [], deque(), {}, count()
+
+    def line_up(host: _Host) -> None:
+        if host.has_turn_left(began, now):
+            heapq.heappush(idle, (host.not_before, next(tickets), host))
 
+    def can_start() -> bool:
+        return bool(idle) and len(running) < politeness.threads_per_task
 
-def _take_turns(queues: dict[_Host, deque[dict]], politeness: Politeness) -> Iterator[dict]:
-    """Let each connection send one request at a time, so that one host's pause passes while others are asked."""
-    idle, running = deque([*queues] * politeness.connections_per_host), {}
+    for host in hosts * politeness.connections_per_host:
+        line_up(host)
     with ThreadPoolExecutor(politeness.threads_per_task) as pool:
         while idle or running:
-            while idle and len(running) < politeness.threads_per_task:
-                host = idle.popleft()
-                if queues[host]:
-                    running[pool.submit(host.ask, queues[host].popleft())] = host
-            for finished in wait(running, return_when=FIRST_COMPLETED).done:
-                idle.append(running.pop(finished))
-                yield finished.result()
+            while can_start() and idle[0][0] <= now:
+                host = heapq.heappop(idle)[-1]
+                n_silent = sum(other.n_silences > 0 for other, _ in running.values())
+                if host.not_before > now or not host.has_turn_left(began, now):
+                    line_up(host)
+                elif host.n_silences and 2 * n_silent >= politeness.threads_per_task:
+                    held_back.append(host)
+                else:
+                    request = host.start()
+                    running[pool.submit(send, request, politeness.timeout_seconds)] = host, request
+            answers = _next_answers(running, max(0.0, idle[0][0] - time.time()) if can_start() else None)
+            now = time.time()
+            for answer in answers:
+                host, request = running.pop(answer)
+                if result := host.finish(request, answer):
+                    yield result
+                line_up(host)
+                if held_back:
+                    line_up(held_back.popleft())
+
+
+def _next_answers(running: dict[Future, tuple], seconds: float | None) -> set[Future]:
+    """Wait until a request ends or ``seconds`` have passed."""
+    if not running:
+        time.sleep(seconds or 0)
+    return wait(running, seconds, FIRST_COMPLETED).done

@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthset.functions.times import epoch_seconds
 from hearthset.operators import wanted
@@ -88,7 +89,7 @@ def crawl_listings(crawler: Crawler, terms: DataFrame, sites: Sites = SITES) ->
     n_links = homes.selectExpr("coalesce(sum(count), 0)").first()[0]
     dataset.report_figures("property_links", n_links=n_links, n_homes=n_homes)
     details = ["'detail' AS kind", "property_url AS url", "bigint(NULL) AS term_id", "int(NULL) AS page"]
-    crawler.keep_pending(materialize(pending_searches).union(capture(homes.selectExpr(*details))))
+    crawler.keep_pending(pending_searches.union(capture(homes.selectExpr(*details))))
     return last_per_key(attempts(), ["kind", "request_url"], ["fetched_at"]).drop("error", "fetched_at")
 
 
@@ -114,8 +115,9 @@ def fill_quota(
 ) -> DataFrame:
     """Request the images of the catalog ``files`` by rising ``sample_rank``, each once, and store each round at once.
 
-    Returns a row per requested image up to the one that fills the quota. If the host stops
-    answering before, the run ends there and its metadata covers what has been stored.
+    Returns a row per requested image up to the one that fills the quota. A request that could not be sent is tried
+    again. Only if the host has to be left alone does the run end early: its metadata then covers what has been
+    stored, and the images not yet requested are pending.
     """
     dataset = crawler.dataset
     drawn = draw_all(image_ids(files), "image_id", seed).orderBy("sample_rank")
@@ -129,15 +131,19 @@ def fill_quota(
     n_asked, n_accepted = stored().selectExpr("count(*)", "count_if(is_accepted)").first()
     waiting = materialize(ranked.join(stored().select("image_id"), "image_id", "anti")) if n_asked else ranked
     rank = waiting.selectExpr(f"coalesce(min(sample_rank), {n_images + 1})").first()[0]
-    n_unsent = 0
-    while n_accepted < quota and rank <= n_images and not n_unsent:
+    waiting, stop_reason = waiting.selectExpr("*", "source_url AS url"), None
+    while n_accepted < quota and rank <= n_images and not stop_reason:
         # As many as should fill the quota, if they do as well as those so far.
         expected_need = math.ceil((quota - n_accepted) * (n_asked + 1) / (n_accepted + 1))
-        size = min(expected_need, crawler.politeness.requests_per_round)
-        requests = waiting.where(f"sample_rank BETWEEN {rank} AND {rank + size - 1}")
-        with crawler.round(requests.selectExpr("*", "source_url AS url")) as (results, n_unsent):
-            n_accepted += _store_until(dataset, results.where("fetched_at IS NOT NULL"), quota - n_accepted)
-        rank, n_asked = rank + size, n_asked + size
+        end = rank + min(expected_need, crawler.politeness.requests_per_round)
+        with crawler.round(waiting.where(f"sample_rank >= {rank} AND sample_rank < {end}")) as (results, n_unsent):
+            if n_unsent:
+                unsent = results.where("fetched_at IS NULL")
+                end, stop_reason = unsent.selectExpr("min(sample_rank)", "max(error)").first()
+            n_accepted += _store_until(dataset, results.where(f"sample_rank < {end}"), quota - n_accepted)
+        rank, n_asked = end, n_asked + end - rank
+    pending = waiting.where(f"sample_rank >= {rank if n_accepted < quota else n_images + 1}")
+    crawler.keep_pending(pending.select("image_id", "sample_rank", "url", F.lit(stop_reason or "").alias("error")))
     tried = materialize(stored())
     last_rank = nth_lowest(tried.where("is_accepted"), "sample_rank", quota)
     counting = tried.where(f"sample_rank <= {n_images if last_rank is None else last_rank} AND {quota} > 0")

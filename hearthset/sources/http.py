@@ -61,13 +61,14 @@ class WebTransport:
         address = quote(url.strip(), safe="%/:=&?#+!$,;'@()*[]")
         if urlsplit(address).scheme not in ("http", "https"):
             raise ValueError("not a web address")
-        deadline = time.monotonic() + timeout
+        request, deadline = urllib.request.Request(address), time.monotonic() + timeout
         try:
-            reply = self._opener.open(address, timeout=timeout)
+            reply = self._opener.open(request, timeout=timeout)
         except urllib.error.HTTPError as error_reply:
             reply = error_reply
         except urllib.error.URLError as error:
-            if isinstance(error.reason, socket.gaierror):
+            # An unknown host behind a redirect is a failure of this one address.
+            if isinstance(error.reason, socket.gaierror) and not hasattr(request, "redirect_dict"):
                 raise NotSent("unknown host") from None
             raise
         with reply:

@@ -248,6 +248,20 @@ def test_http_follows_redirects_and_escapes_addresses(wire):
     assert [request.split()[1] for request in wire.requests] == [b"/%C3%A9%201.jpg?w=1%2C", b"/new"]
 
 
+def test_an_unknown_host_behind_a_redirect_fails_only_that_request(wire, monkeypatch):
+    def connect(address, *_):
+        if address[0] == "gone.example":
+            raise socket.gaierror
+        return wire()
+
+    monkeypatch.setattr(socket, "create_connection", connect)
+    wire.replies.append(b"HTTP/1.1 302 Found\r\nLocation: http://gone.example/\r\n\r\n")
+    with pytest.raises(OSError):
+        http.http_get("http://h.example/", 5)
+    with pytest.raises(NotSent):
+        http.http_get("http://gone.example/", 5)
+
+
 def test_http_errors_are_responses(wire):
     wire.replies.append(b"HTTP/1.1 429 Slow down\r\nRetry-After: 7\r\nContent-Length: 2\r\n\r\nno")
     assert http.http_get("http://h.example/", 5) == Response(429, None, b"no", 7)
