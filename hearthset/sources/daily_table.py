@@ -34,6 +34,12 @@ class DailyTable:
         wanted = {day + offset for (day,) in days for offset in range(-n_days, n_days + 1)}
         return self._read(wanted).where(f"batch < {batch_id}").select(self.schema.names)
 
+    def newest_day(self, batch_id: int) -> int | None:
+        """The number of the last day for which earlier micro-batches stored anything."""
+        folders = matching_paths(self.spark, f"{self.path}/day=*/batch=*") if batch_id else []
+        places = [re.search(r"(-?\d+)/batch=(\d+)$", folder).groups() for folder in folders]
+        return max((int(day) for day, batch in places if int(batch) < batch_id), default=None)
+
     def everything(self) -> DataFrame:
         """All stored rows."""
         return self._read(None).select(self.schema.names)

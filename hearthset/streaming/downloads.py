@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from hearthset.functions.naming import name_by_path, name_by_whole_url
 from hearthset.functions.sql import exprs
-from hearthset.functions.times import epoch_seconds, utc_day_number, utc_hour
+from hearthset.functions.times import epoch_seconds, utc_hour
 from hearthset.operators.dedup import first_per_key
 from hearthset.operators.joins import narrow
 from hearthset.operators.places import PLACE, rows_at, with_places
@@ -17,6 +17,7 @@ from hearthset.sources.dataset import DatasetFolder
 from hearthset.sources.keyed_table import KeyedTable
 from hearthset.sources.tables import read_files, read_table, stream_table
 from hearthset.streaming.dedup import earliest_sightings, first_sightings, fixed_history
+from hearthset.streaming.expiry import ExpiringSeenSet
 from hearthset.streaming.runner import FILES_PER_BATCH, for_each_batch
 from hearthset.workspace import cached, temporary
 
@@ -24,6 +25,7 @@ _HOURLY_SCHEMA = """source string, hour_start timestamp, n_fetches bigint, n_dow
     n_other_failures bigint, total_bytes bigint"""
 
 _PAIR = ("source", "url")
+_MINUTE = 60 * 10**6
 
 
 def stream_first_seen_urls(
@@ -48,24 +50,30 @@ def stream_dedup_within_horizon(
 ) -> DataFrame:
     """Pass on a collector's download of a URL unless one that was fetched within the horizon has passed.
 
-    A micro-batch looks only at what passed in the days around its own, and so forgets older URLs. It
-    passes at most one download per URL: the earliest that is free.
+    A micro-batch looks only at what passed in the days around its own, and so forgets older URLs. A download is
+    free if all of the minute in which it was fetched lies a horizon from those passed. So only each minute's first
+    needs looking at, however popular the URL, and downloads in time order give the same rows at any batch size.
     """
     dataset = DatasetFolder(spark, output_dir)
     fetches = stream_table(spark, data_dir, "image_fetches", files_per_batch).where("status < 400")
     fetches = fetches.select("fetch_id", *_PAIR, "fetched_at")
     passed = DailyTable(spark, dataset.path("recent_downloads"), fetches.schema)
-    too_close = exprs(
-        *(f"new.{key} = old.{key}" for key in _PAIR),
-        f"abs(unix_micros(new.fetched_at) - unix_micros(old.fetched_at)) < {horizon_hours * 3600 * 10**6}",
-    )
+    horizon = horizon_hours * 60 * _MINUTE
+
+    def too_close(new: str, old: str) -> str:
+        return f"unix_micros({old}.fetched_at) - {new}.minute BETWEEN {1 - horizon} AND {horizon + _MINUTE - 2}"
+
+    add_if_free = f"(kept, new) -> IF({too_close('new', 'try_element_at(kept, -1)')}, kept, concat(kept, array(new)))"
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.selectExpr("*", f"{utc_day_number('fetched_at')} AS day")
-        with cached(first_per_key(dated, [*_PAIR, "day"], FETCH_ORDER)) as candidates:
+        timed = batch.selectExpr("*", f"unix_micros(fetched_at) - pmod(unix_micros(fetched_at), {_MINUTE}) AS minute")
+        with cached(first_per_key(timed, [*_PAIR, "minute"], FETCH_ORDER)) as candidates:
             earlier = narrow(passed.near(candidates, math.ceil(horizon_hours / 24), batch_id), candidates, _PAIR)
-            free = candidates.alias("new").join(earlier.alias("old"), too_close, "anti")
-            passed.commit(first_per_key(free, _PAIR, FETCH_ORDER), batch_id)
+            blocks = exprs(*(f"new.{key} = old.{key}" for key in _PAIR), too_close("new", "old"))
+            free = candidates.alias("new").join(earlier.alias("old"), blocks, "anti").groupBy(*_PAIR)
+            in_order = free.agg(*exprs("sort_array(collect_list((minute, fetched_at, fetch_id))) AS free"))
+            spaced = in_order.selectExpr(*_PAIR, f"inline(aggregate(free, slice(free, 1, 0), {add_if_free}))")
+            passed.commit(spaced, batch_id)
 
     for_each_batch(fetches, dataset, "recent_downloads", pass_on)
     return passed.everything()
@@ -132,26 +140,30 @@ def stream_new_images(
 
 
 def stream_hourly_fetch_outcomes(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    remembered_days: int = 2,
 ) -> DataFrame:
     """Watch a running crawl: attempts, failures and bytes per collector and hour.
 
-    Each attempt counts once, in the hour in which it was fetched, however late it or a copy of it arrives.
+    Each attempt counts once, in the hour in which it was fetched, however late it or a copy of it arrives. Ids leave
+    the state a day after ``remembered_days``, which the first call fixes; older ones are looked up in their files.
     """
     dataset = DatasetFolder(spark, output_dir)
-    fetches = stream_table(spark, data_dir, "image_fetches", files_per_batch).selectExpr(
-        "fetch_id", "source", "status", "fetched_at", "coalesce(length(content), 0) AS size_bytes"
-    )
-    outcomes = first_sightings(fetches, ["fetch_id"]).selectExpr(
+    schema = StructType.fromDDL(_HOURLY_SCHEMA)
+    table = KeyedTable(spark, dataset.path("hourly_outcomes"), schema, ["hour_start", "source"])
+    outcome = [
         "source",
         f"{utc_hour('fetched_at')} AS hour_start",
         "1 AS n_fetches",
         "IF(status < 400, 1, 0) AS n_downloaded",
         "IF(status = 404, 1, 0) AS n_not_found",
         "IF(status < 400 OR status = 404, 0, 1) AS n_other_failures",
-        "size_bytes AS total_bytes",
-    )
-    schema = StructType.fromDDL(_HOURLY_SCHEMA)
-    table = KeyedTable(spark, dataset.path("hourly_outcomes"), schema, ["hour_start", "source"])
-    for_each_batch(outcomes, dataset, "hourly_outcomes", table.add)
+        "coalesce(length(content), 0) AS total_bytes",
+    ]
+    fetches = ExpiringSeenSet(dataset, "hourly_outcomes", "image_fetches", "fetch_id", remembered_days)
+    fetches.for_each_batch(stream_table(spark, data_dir, "image_fetches", files_per_batch), outcome, table.add)
     return table.current()

@@ -3,45 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hearthset.operators.dedup import last_per_key
-from hearthset.operators.inventory import (
-    BYTES_PER_GB,
-    COUNTED_EXTENSIONS,
-    SOURCE_OF_FILE,
-    WRITE_ORDER,
-    image_writes,
-)
+from hearthset.operators.inventory import BYTES_PER_GB, COUNTED_EXTENSIONS, SOURCE_OF_FILE, image_writes
 from hearthset.sources.dataset import DatasetFolder
 from hearthset.sources.keyed_table import KeyedTable
-from hearthset.sources.tables import stream_table
-from hearthset.streaming.runner import FILES_PER_BATCH, for_each_batch
+from hearthset.sources.tables import read_table, stream_table
+from hearthset.streaming.runner import FILES_PER_BATCH, for_each_batch, lasting_number
+from hearthset.streaming.sizes import CHANGE_SCHEMA, size_changes
 
-_FILE_SCHEMA = "filename string, size_bytes bigint, modified_at timestamp, replaced_bytes bigint"
-_TOTAL_SCHEMA = "source string, n_images bigint, n_bytes bigint"
+FILES_PER_BUCKET = 256
 
 
 def stream_folder_stats(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    expected_images: int = 250_000,
 ) -> DataFrame:
     """Keep ``folder_stats`` current: a new file adds to its source, an overwrite only its change in size.
 
-    A micro-batch reads both tables as they were before it, so repeating it counts nothing twice.
+    The files' sizes live in the stream's state. The first call lays that out for ``expected_images`` files, or for
+    as many as it finds writes if those are more. A folder that outgrows this gets the same figures, more slowly.
     """
     dataset = DatasetFolder(spark, output_dir)
-    files = KeyedTable(spark, dataset.path("folder_files"), StructType.fromDDL(_FILE_SCHEMA), ["filename"])
-    totals = KeyedTable(spark, dataset.path("folder_stats"), StructType.fromDDL(_TOTAL_SCHEMA), ["source"])
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        with files.beside_stored(last_per_key(batch, ["filename"], WRITE_ORDER), WRITE_ORDER, batch_id) as compared:
-            newer = compared.where(f"stored IS NULL OR struct({', '.join(WRITE_ORDER)}) > stored")
-            changed = files.commit(newer.selectExpr("*", "stored.size_bytes AS replaced_bytes"), batch_id)
-        gains = changed.selectExpr(
-            f"{SOURCE_OF_FILE} AS source",
-            "int(replaced_bytes IS NULL) AS n_images",
-            "size_bytes - coalesce(replaced_bytes, 0) AS n_bytes",
-        )
-        totals.add(gains, batch_id)
-
     writes = image_writes(stream_table(spark, data_dir, "stored_files", files_per_batch), COUNTED_EXTENSIONS)
-    for_each_batch(writes, dataset, "folder_stats", apply)
+
+    def enough_buckets() -> int:
+        return max(expected_images, read_table(spark, data_dir, "stored_files").count()) // FILES_PER_BUCKET + 1
+
+    n_buckets = lasting_number(dataset, "folder_stats_buckets", enough_buckets)
+    changes = size_changes(writes.selectExpr("*", f"{SOURCE_OF_FILE} AS source"), n_buckets)
+    totals = KeyedTable(spark, dataset.path("folder_stats"), StructType.fromDDL(CHANGE_SCHEMA), ["source"])
+    for_each_batch(changes, dataset, "folder_stats", totals.add)
     return totals.current().selectExpr("source", "n_images", f"n_bytes / {BYTES_PER_GB} AS size_gb")

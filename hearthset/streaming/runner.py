@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthset.session import SQL_DEFAULTS, temporary_defaults
 from hearthset.sources.dataset import DatasetFolder
-from hearthset.workspace import is_local
+from hearthset.workspace import is_local, matching_paths, write_text
 
 FILES_PER_BATCH = 10_000
 
@@ -19,6 +19,8 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Expired state can wait for the next batch that has rows.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 _starting = threading.Lock()
@@ -38,6 +40,16 @@ def for_each_batch(
         query.stop()
 
 
+def lasting_number(dataset: DatasetFolder, name: str, choose: Callable[[], int]) -> int:
+    """A number on which a stream's state depends: the first call may ``choose`` it, and later ones get the same."""
+    folder = dataset.path(f"checkpoints/{name}")
+    if chosen := matching_paths(dataset.spark, f"{folder}/[0-9]*"):
+        return int(chosen[0].rpartition("/")[2])
+    number = choose()
+    write_text(dataset.spark, f"{folder}/{number}", "")
+    return number
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in unset settings just while a query starts and takes its own copy of them."""

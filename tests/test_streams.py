@@ -143,7 +143,7 @@ def test_a_batch_that_crashes_after_writing_is_not_counted_twice(
 
     def commit_and_crash(self, batch, version):
         stored = commit(self, batch, version)
-        if version == 1 and "filename" not in self.keys:
+        if version == 1:
             raise RuntimeError("power cut")
         return stored
 
