@@ -1,20 +1,27 @@
 """Matching captions against named keyword lists."""
 
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Iterator
+from functools import cached_property
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
 from hearthset.functions.sql import exprs, quoted
 from hearthset.functions.text import CAPTION
+from hearthset.workspace import ship_package
 
-# Up to this many keywords travel with the query; more are broadcast, in blocks of about this size.
+# Up to this many keywords travel with the query, and one automaton's worth may be broadcast.
 MAX_INLINE_KEYWORDS = 500
 BYTES_PER_AUTOMATON = 2**23
 
+# Beyond that, a task gets one automaton's keywords and about this many bytes of captions.
+BYTES_PER_SHARD = 2**26
+
+_HIT_SCHEMA = "record_id bigint, filename string, list_name string, hits array<string>"
+_RECORDS_AT_ONCE = 10_000
+
 
 def keyword_hits(records: DataFrame, keywords: DataFrame) -> DataFrame:
     """record_id, filename, list_name and the matching keywords, ``hits``, per record and list that match.
@@ -62,32 +69,74 @@ def _hits_by_scan(texts: DataFrame, keywords: list[Row]) -> DataFrame:
 
 
 def _hits_by_automata(texts: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Read each text once per block of keywords, however many those are, and without a shuffle."""
-    n_bytes = keywords.selectExpr("sum(octet_length(list_name) + octet_length(keyword) + 16)").first()[0]
-    n_blocks = (n_bytes or 0) // BYTES_PER_AUTOMATON + 1
-    blocks = (keywords.where(f"pmod(hash(list_name, keyword), {n_blocks}) = {number}") for number in range(n_blocks))
-    return (
-        texts.withColumn("found", F.concat(*(_finder(block)("text") for block in blocks)))
-        .selectExpr("*", "explode_outer(array_distinct(found.list_name)) AS list_name")
-        .where("list_name IS NOT NULL")
-        .selectExpr("* EXCEPT (text, found)", "filter(found, hit -> hit.list_name = list_name).keyword AS hits")
-    )
+    """Read each text once per block of keywords. Only a single block is broadcast, which spares the shuffle."""
+    ship_package(texts.sparkSession)
+    n_blocks = _n_bytes(keywords, "list_name", "keyword") // BYTES_PER_AUTOMATON + 1
+    if n_blocks > 1:
+        return _hits_by_blocks(texts, keywords, n_blocks)
+    shared = texts.sparkSession.sparkContext.broadcast(_Matcher(keywords.toArrow()))
 
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(shared.value.hits, batches)
 
-def _finder(keywords: DataFrame) -> Callable[[str], Column]:
-    """A column function for the list names and keywords that occur in a text, by Aho-Corasick."""
-    entries = defaultdict(list)
-    for list_name, keyword in keywords.collect():
-        entries[keyword].append((list_name, keyword))
-    everywhere, automaton = entries.pop("", []), ahocorasick.Automaton()
-    for keyword, pairs in entries.items():
-        automaton.add_word(keyword, pairs)
-    automaton.make_automaton()
-    shared = keywords.sparkSession.sparkContext.broadcast(automaton)
+    return texts.mapInArrow(match, _HIT_SCHEMA)
 
-    def occurring(texts: pa.Array) -> pa.Array:
-        matches = (shared.value.iter(text) if len(shared.value) else () for text in texts.to_pylist())
-        found = [sorted({*everywhere, *(pair for _, pairs in of_text for pair in pairs)}) for of_text in matches]
-        return pa.array(found, pa.list_(pa.struct({"list_name": pa.string(), "keyword": pa.string()})))
 
-    return F.arrow_udf(occurring, "array<struct<list_name: string, keyword: string>>")
+def _hits_by_blocks(texts: DataFrame, keywords: DataFrame, n_blocks: int) -> DataFrame:
+    """Let each block of keywords meet each shard of texts in a task, which builds that block's automaton."""
+    n_tasks = texts.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(_n_bytes(texts, "filename", "text") // BYTES_PER_SHARD, n_tasks // n_blocks) + 1
+    blocks = keywords.selectExpr(
+        "*", f"pmod(hash(list_name, keyword), {n_blocks}) AS block", f"explode(sequence(0, {n_shards - 1})) AS shard"
+    )
+    shards = texts.selectExpr(
+        "*", f"explode(sequence(0, {n_blocks - 1})) AS block", f"pmod(hash(record_id), {n_shards}) AS shard"
+    )
+
+    def match(block: pa.Table, shard: pa.Table) -> pa.Table:
+        batches = shard.to_batches(_RECORDS_AT_ONCE) or [pa.RecordBatch.from_pylist([], shard.schema)]
+        return pa.Table.from_batches(map(_Matcher(block).hits, batches))
+
+    found = blocks.groupBy("block", "shard").cogroup(shards.groupBy("block", "shard")).applyInArrow(match, _HIT_SCHEMA)
+    merged = exprs("sort_array(flatten(collect_list(hits))) AS hits")
+    return found.groupBy("record_id", "filename", "list_name").agg(*merged)
+
+
+def _n_bytes(rows: DataFrame, *columns: str) -> int:
+    return rows.selectExpr(f"sum(octet_length(concat_ws('', {', '.join(columns)})) + 16)").first()[0] or 0
+
+
+class _Matcher:
+    """Finds a block of keywords by Aho-Corasick. The automaton is built where it is first used."""
+
+    def __init__(self, keywords: pa.Table):
+        self._lists_of = defaultdict(list)
+        for list_name, keyword in zip(keywords["list_name"].to_pylist(), keywords["keyword"].to_pylist(), strict=True):
+            self._lists_of[keyword].append(list_name)
+
+    def hits(self, records: pa.RecordBatch) -> pa.RecordBatch:
+        """The rows of ``_HIT_SCHEMA`` for some records."""
+        rows, list_names, hits = [], [], []
+        for row, text in enumerate(records["text"].to_pylist()):
+            by_list = defaultdict(list)
+            for keyword in sorted(self._occurring(text)):
+                for list_name in self._lists_of[keyword]:
+                    by_list[list_name].append(keyword)
+            rows += [row] * len(by_list)
+            list_names += by_list.keys()
+            hits += by_list.values()
+        matched = records.select(["record_id", "filename"]).take(pa.array(rows, pa.int64()))
+        matched = matched.append_column("list_name", pa.array(list_names, pa.string()))
+        return matched.append_column("hits", pa.array(hits, pa.list_(pa.string())))
+
+    def _occurring(self, text: str) -> set[str]:
+        found = {keyword for _, keyword in self._automaton.iter(text)} if len(self._automaton) else set()
+        return found | {""} if "" in self._lists_of else found
+
+    @cached_property
+    def _automaton(self) -> ahocorasick.Automaton:
+        automaton = ahocorasick.Automaton()
+        for keyword in self._lists_of.keys() - {""}:
+            automaton.add_word(keyword, keyword)
+        automaton.make_automaton()
+        return automaton
