@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from hearthset.functions.sql import exprs
 from hearthset.llm.rows import numbered, one_of_each
-from hearthset.llm.shingles import screened, shingle_set
+from hearthset.llm.shingles import rarest_first, screened, shingle_set
 from hearthset.operators.graphs import connected_groups
-from hearthset.operators.joins import MAX_HOT_KEYS, MIN_HOT_ROWS, hot_keys, lookup, narrow
+from hearthset.operators.joins import hot_keys, lookup, narrow
 from hearthset.workspace import materialize, materialize_counted, temporary
 
 SHINGLE_WORDS = 5
@@ -97,22 +97,16 @@ def _prepare(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFra
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("a shingle has at least one word, and the similarity is 1 to 100 percent")
     rows = screened(docs, shingle_words, percent)
-    one_row = F.expr("min((doc_id, text_hash)) AS row")
-    wanted, n_wanted = materialize_counted(rows.where("may_link").groupBy("digest").agg(one_row).select("row.*"))
+    one_row = F.expr("min((doc_id, text_hash, n_shingles)) AS row")
+    wanted = materialize(rows.where("may_link").groupBy("digest").agg(one_row).select("row.*"))
+    n_wanted, n_hashes = wanted.selectExpr("count(*)", "coalesce(sum(n_shingles), 0)").first()
     texts = one_of_each(narrow(docs.select("doc_id", "text"), wanted, ["doc_id"], n_wanted), wanted, n_wanted)
-    sets, _ = numbered(texts.select(shingle_set("text", shingle_words).alias("set")).select("set.*"))
-    held = sets.selectExpr("row_id AS set_id", "explode(shingles) AS shingle")
-    with temporary(held.groupBy("shingle").count().where("count > 1")) as counts:
-        frequent = counts.where(F.col("count") >= MIN_HOT_ROWS).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-        hot = [key for (key,) in frequent.select(F.xxhash64("shingle")).collect()]
-        in_order = F.expr("sort_array(collect_list((count, shingle))).shingle AS shared")
-        shared = lookup(held, counts, ["shingle"], hot=hot).groupBy("set_id").agg(in_order)
-        sized = shared.join(sets.selectExpr("row_id AS set_id", "digest", "bigint(size(shingles)) AS size"), "set_id")
-        prefix_size = f"int(size(shared) - ({percent} * size + 99) div 100 + 1)"
-        prefixed = sized.where(f"{prefix_size} > 0").selectExpr(
+    prefix_size = f"int(size(shared) - ({percent} * size + 99) div 100 + 1)"
+    with temporary(texts.select(shingle_set("text", shingle_words).alias("set")).select("set.*")) as sets:
+        prefixed = rarest_first(sets, n_hashes).where(f"{prefix_size} > 0").selectExpr(
             "*", "size - size(shared) AS n_own", f"slice(shared, 1, {prefix_size}) AS prefix"
         )
-        return rows, materialize(prefixed)
+        return rows, numbered(prefixed)[0].withColumnRenamed("row_id", "set_id")
 
 
 def _with_group(members: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The sets of word shingles of texts, and which of them are too unlike all others to be worth a join.
+"""The sets of word shingles of texts, and which of their shingles they share with others.
 
 A shingle is stood for by a 64-bit hash, and a whole set by a 128-bit digest. Two texts of 10,000 words have a
 chance below 10**-11 that their overlap is miscounted by one.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from hearthset.llm.rows import text_hash
-from hearthset.llm.texts import LARGE_CHUNK_BYTES, map_texts, offsets_of, owners_of, ranges, structs
+from hearthset.llm.texts import LARGE_CHUNK_BYTES, lists, map_texts, offsets_of, owners_of, structs
 from hearthset.llm.words import number_words
 from hearthset.workspace import materialize, temporary
 
@@ -26,13 +26,14 @@ HASHES_AT_ONCE = 2**20
 _CHUNK_BYTES = LARGE_CHUNK_BYTES // 4
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PACKET = "bucket long, first_row long, marks binary, holders binary"
+_COUNTS = "sender long, hashes binary, counts binary"
 
 # The holder of a hash that several rows of a block have. A block spans fewer rows than this.
 _SEVERAL = np.iinfo(np.uint16).max
 
 
 def shingle_set(text: Column | str, shingle_words: int) -> Column:
-    """A struct of the ascending hashes of a text's distinct ``shingles``, and their ``digest``.
+    """A struct of the ascending hashes of a text's distinct ``shingles``, eight bytes each, and their ``digest``.
 
     Words are split at ASCII white space, with A-Z in lower case. A text with too few words is one shingle, and
     one with none, null included, has none.
@@ -40,9 +41,23 @@ def shingle_set(text: Column | str, shingle_words: int) -> Column:
 
     def sets(texts: pa.Array) -> pa.Array:
         hashes, bounds = _hashes(texts, shingle_words)
-        return structs(digest=_digests(hashes, bounds), shingles=pa.ListArray.from_arrays(bounds, hashes.view("i8")))
+        return structs(digest=_digests(hashes, bounds), shingles=_packed(hashes, bounds))
 
-    return map_texts(sets, text, "digest binary, shingles array<long>", _CHUNK_BYTES)
+    return map_texts(sets, text, "digest binary, shingles binary", _CHUNK_BYTES)
+
+
+def rarest_first(sets: DataFrame, n_hashes: int) -> DataFrame:
+    """Each ``shingle_set``'s ``digest`` and ``size``, and the shingles ``shared`` with others, from rare to frequent.
+
+    The sets, which have about ``n_hashes`` shingles in all, are dealt into blocks. Each block sends its own counts
+    to buckets of hashes and gets the totals back, so even a shingle of every set takes one entry per block.
+    """
+    n_blocks = 2 * n_hashes // HASHES_AT_ONCE + 1
+    blocks = sets.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(n_blocks))).groupBy("block")
+    counts = blocks.applyInArrow(lambda block: _block_counts(block, n_blocks), f"bucket long, {_COUNTS}")
+    totals = counts.groupBy("bucket").applyInArrow(_shared_totals, _COUNTS)
+    answered = blocks.cogroup(totals.groupBy("sender"))
+    return answered.applyInArrow(_ordered, "digest binary, size long, shared array<long>")
 
 
 def screened(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -79,20 +94,25 @@ def screened(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
 def _hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Text i has the distinct, ascending shingle hashes ``hashes[bounds[i]:bounds[i + 1]]``."""
     words = number_words(texts)
-    spelled = words.distinct.cast(pa.binary()).to_pylist()
+    spelled = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
     word_hashes = np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64, len(spelled)).take(words.numbers)
-    n_words = np.diff(words.bounds) - 1
-    sizes = np.maximum(n_words - shingle_words + 1, n_words > 0)
-    firsts, ends = ranges(words.bounds[:-1], sizes), np.repeat(words.bounds[1:] - 1, sizes)
-    hashes, bounds = np.zeros(len(firsts), np.uint64), offsets_of(sizes)
-    for step in range(shingle_words):
-        # A text with too few words is filled up with the empty word at its end.
-        hashes = (hashes ^ (hashes >> 29)) * _MULTIPLIER + word_hashes.take(np.minimum(firsts + step, ends))
-    for start, end in pairwise(bounds.tolist()):
-        hashes[start:end].sort()
+    n_words, ends = np.diff(words.bounds) - 1, words.bounds[1:] - 1
+    # A text with too few words is filled up with the empty word at its end.
+    n_missing = np.maximum(shingle_words - n_words, 0)
+    word_hashes = np.insert(word_hashes, np.repeat(ends, n_missing), word_hashes[-1])
+    hashes = word_hashes[: len(word_hashes) - shingle_words + 1].copy()
+    for step in range(1, shingle_words):
+        hashes *= _MULTIPLIER
+        hashes += word_hashes[step : step + len(hashes)]
+    starts, sizes = offsets_of(n_words + n_missing + 1), np.maximum(n_words - shingle_words + 1, n_words > 0)
+    is_shingle = np.zeros(len(hashes), bool)
+    for start, size in zip(starts[:-1].tolist(), sizes.tolist(), strict=True):
+        hashes[start : start + size].sort()
+        is_shingle[start : start + size] = True
     is_new = _run_starts(hashes)
-    is_new[bounds[:-1][sizes > 0]] = True
-    return hashes[is_new], offsets_of(is_new)[bounds]
+    is_new[starts[:-1]] = True
+    kept = np.flatnonzero(is_shingle & is_new)
+    return hashes[kept], np.searchsorted(kept, starts)
 
 
 def _digests(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -142,6 +162,37 @@ def _count_own(packets: pa.Table) -> pa.Table:
     return pa.table(list(np.unique(row_ids, return_counts=True)), ["row_id", "n"])
 
 
+def _block_counts(block: pa.Table, n_buckets: int) -> pa.Table:
+    """A row per bucket, which is a range of hashes, with those of a block and how many of its sets hold each."""
+    hashes, counts = np.unique(_unpacked(block["shingles"].combine_chunks(), np.uint64)[0], return_counts=True)
+    buckets = ((hashes >> 32) * np.uint64(n_buckets) >> 32).astype(np.int64)
+    starts = np.flatnonzero(_run_starts(buckets))
+    bounds, sender = np.append(starts, len(hashes)), np.full(len(starts), block["block"][0].as_py())
+    columns = [buckets[starts], sender, _packed(hashes, bounds), _packed(counts.astype(np.uint32), bounds)]
+    return pa.table(columns, ["bucket", "sender", "hashes", "counts"])
+
+
+def _shared_totals(bucket: pa.Table) -> pa.Table:
+    """Answer each sender with those of its hashes that several sets hold, and with how many do."""
+    hashes, owners = _unpacked(bucket["hashes"].combine_chunks(), np.uint64)
+    numbers = np.unique(hashes, return_inverse=True)[1]
+    totals = np.bincount(numbers, _unpacked(bucket["counts"].combine_chunks(), np.uint32)[0])[numbers]
+    shared = np.flatnonzero(totals > 1)
+    bounds, totals = np.searchsorted(owners[shared], np.arange(len(bucket) + 1)), totals[shared].clip(max=2**32 - 1)
+    columns = [bucket["sender"], _packed(hashes[shared], bounds), _packed(totals.astype(np.uint32), bounds)]
+    return pa.table(columns, ["sender", "hashes", "counts"])
+
+
+def _ordered(block: pa.Table, answers: pa.Table) -> pa.Table:
+    hashes, owners = _unpacked(block["shingles"].combine_chunks(), np.int64)
+    shared, _ = _unpacked(answers["hashes"].combine_chunks(), np.int64)
+    shared = shared[np.lexsort([shared, _unpacked(answers["counts"].combine_chunks(), np.uint32)[0]])]
+    ranks = pc.index_in(hashes, pa.array(shared)).fill_null(-1).to_numpy()
+    entries = np.sort((owners << 32 | ranks)[ranks >= 0])
+    in_order = lists(shared[entries & 0xFFFFFFFF], entries >> 32, len(block))
+    return pa.table({"digest": block["digest"], "size": np.bincount(owners, minlength=len(block)), "shared": in_order})
+
+
 def _run_starts(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
     starts = np.ones(len(values), bool)
