@@ -84,8 +84,8 @@ def screened(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
         packets = rows.select("row_id", "low").mapInArrow(
             lambda batches: (_packets(*block, n_buckets) for block in _blocks(batches, block_size)), _PACKET
         )
-        own = packets.groupBy("bucket").applyInArrow(_count_own, "row_id long, n long")
-        own = own.groupBy("row_id").agg(F.sum("n").alias("n_own"))
+        answers = packets.groupBy("bucket").applyInArrow(_count_own, "first_row long, holders binary, counts binary")
+        own = answers.groupBy("first_row").applyInArrow(_add_up, "row_id long, n_own long")
         may_link = f"n_shingles > 0 AND 100 * coalesce(n_own, 0) <= {100 - percent} * n_shingles AS may_link"
         judged = rows.join(own.hint("shuffle_hash"), "row_id", "left")
         return materialize(judged.selectExpr("doc_id", "text_hash", "digest", "n_shingles", may_link))
@@ -151,7 +151,7 @@ def _packets(first_row: int, hashes: np.ndarray, holders: np.ndarray, n_buckets:
 
 
 def _count_own(packets: pa.Table) -> pa.Table:
-    """How many hashes of a bucket each row has to itself."""
+    """How many hashes of a bucket each row has to itself, packed into one answer per ``first_row``."""
     marks, owners = _unpacked(packets["marks"].combine_chunks(), np.uint32)
     holders, _ = _unpacked(packets["holders"].combine_chunks(), np.uint16)
     order = np.argsort(marks)
@@ -159,7 +159,18 @@ def _count_own(packets: pa.Table) -> pa.Table:
     single = order[firsts[np.diff(firsts, append=len(marks)) == 1]]
     single = single[holders[single] != _SEVERAL]
     row_ids = packets["first_row"].to_numpy()[owners[single]] + holders[single]
-    return pa.table(list(np.unique(row_ids, return_counts=True)), ["row_id", "n"])
+    row_ids, counts = np.unique(row_ids, return_counts=True)
+    spans, holders = np.divmod(row_ids, _SEVERAL)
+    starts = np.flatnonzero(_run_starts(spans))
+    bounds = np.append(starts, len(spans))
+    columns = [_packed(holders.astype(np.uint16), bounds), _packed(counts.astype(np.uint32), bounds)]
+    return pa.table([spans[starts] * _SEVERAL, *columns], ["first_row", "holders", "counts"])
+
+
+def _add_up(answers: pa.Table) -> pa.Table:
+    holders, _ = _unpacked(answers["holders"].combine_chunks(), np.uint16)
+    totals = np.bincount(holders, _unpacked(answers["counts"].combine_chunks(), np.uint32)[0]).astype(np.int64)
+    return pa.table({"row_id": answers["first_row"][0].as_py() + np.flatnonzero(totals), "n_own": totals[totals > 0]})
 
 
 def _block_counts(block: pa.Table, n_buckets: int) -> pa.Table:
