@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from hearthset.llm.texts import owners_of, ranges
 
@@ -24,6 +25,9 @@ _TOKENS_PER_BATCH = 4096
 _LEARNING_RATE = 0.3
 _PSEUDO_COUNT = 0.003
 
+# BLAS multiplies matrices of this many short rows without first copying them, at twice the speed.
+_ROWS_PER_PRODUCT = 512
+
 # The query matrix stands between two embeddings. Full steps would fix attention on one place for good.
 _QUERY_LEARNING_RATE = 0.02
 
@@ -53,7 +57,7 @@ class _Activations(NamedTuple):
     keys: np.ndarray
     attention: np.ndarray
     gathered: np.ndarray
-    mixture: np.ndarray
+    class_odds: np.ndarray
 
 
 class AttentionModel:
@@ -98,13 +102,11 @@ class AttentionModel:
     def log10_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The log10 probability of each sequence ``ids[bounds[i]:bounds[i + 1]]``; each id counts once."""
         totals, emissions, weights = np.zeros(len(bounds) - 1), self.emissions(), self.parts(self.weights)
-        is_new = np.arange(self.shape.window) >= self.shape.overlap
-        for windows, owners, is_first in self._windows(ids, bounds, self.shape.overlap):
-            targets = windows[:, 1:]
-            joint = _forward(weights, windows[:, :-1]).mixture * emissions.take(targets, axis=0)
-            logs = np.log10(_times(joint, np.ones((self.shape.n_classes, 1), joint.dtype)))[..., 0]
-            logs *= (targets != PADDING) & (is_new | is_first[:, None])
-            np.add.at(totals, owners, logs.sum(axis=1, dtype=np.float64))
+        for windows, owners, n_old in self._windows(ids, bounds, self.shape.overlap):
+            targets, odds = windows[:, 1 + n_old :], _forward(weights, windows[:, :-1], n_old).class_odds
+            logs = np.log10(np.vecdot(odds, emissions.take(targets, axis=0)) / _sums(odds))
+            logs *= targets != PADDING
+            np.add.at(totals, owners, _sums(logs).astype(float))
         return totals
 
     def training_batches(self, ids: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
@@ -141,9 +143,10 @@ class AttentionModel:
             emissions = counts.take(windows[:, 1:], axis=0)
             emissions *= np.tile((1 / totals).astype(np.float32), (self.shape.window, 1))
             gradients, posterior = self.gradients(windows, emissions)
-            ids, (at_embeddings, expected) = _sums_by_id(windows, gradients.pop("embeddings"), posterior)
+            ids, expected = _sums_by_id(windows[:, 1:], posterior)
             counts[ids] = counts.take(ids, axis=0) + expected
-            totals += expected.sum(axis=0)
+            totals += np.ones(len(ids), expected.dtype) @ expected
+            ids, at_embeddings = _sums_by_id(windows[:, :-1], gradients.pop("embeddings"))
             rows, row_squares = weights["embeddings"].take(ids, axis=0), squares["embeddings"].take(ids, axis=0)
             _adagrad(rows, row_squares, at_embeddings, _LEARNING_RATE)
             weights["embeddings"][ids], squares["embeddings"][ids] = rows, row_squares
@@ -155,14 +158,15 @@ class AttentionModel:
     def gradients(self, windows: np.ndarray, emissions: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """The gradients of the negative log2 likelihood, and each target's posterior over the classes.
 
-        ``emissions`` are those of the targets. The embeddings' gradient has a row per position.
+        ``emissions`` are those of the targets, and are overwritten. The embeddings' gradient has a row per position.
         """
         weights = self.parts(self.weights)
-        embedded, queries, keys, attention, gathered, mixture = _forward(weights, windows[:, :-1])
-        posterior = _normalised(mixture * emissions)
+        embedded, queries, keys, attention, gathered, odds = _forward(weights, windows[:, :-1])
+        mixture = _normalised(odds)
+        posterior = _normalised(np.multiply(emissions, mixture, out=emissions))
         is_padding = np.nonzero(windows[:, 1:] == PADDING)
         posterior[is_padding] = mixture[is_padding] = 0
-        at_logits = mixture - posterior
+        at_logits = np.subtract(mixture, posterior, out=mixture)
         at_gathered = _times(at_logits, weights["value"].T)
         at_scores = at_gathered @ keys
         at_scores -= _row_sums(attention * at_scores)
@@ -183,21 +187,27 @@ class AttentionModel:
         return gradients, posterior
 
     def _windows(self, ids: np.ndarray, bounds: np.ndarray, overlap: int, mixed: bool = False) -> Iterator[tuple]:
-        """Batches of windows, each with its sequence's number and whether it is that one's first.
+        """Batches of windows, with their sequences' numbers and how many positions an earlier window has covered.
 
         A window has one id more than positions: each is the target of the one before. The ``end`` of
         the previous sequence serves as the mark of a beginning.
         """
-        stream = np.concatenate([np.array([self.end], ids.dtype), ids])
+        stream = np.concatenate([[self.end], ids, [PADDING] * self.shape.window], dtype=ids.dtype)
+        stretches = sliding_window_view(stream, self.shape.window + 1)
         stride = self.shape.window - overlap
         n_windows = np.maximum(1, -(-(np.diff(bounds) - overlap) // stride))
         owners, numbers = owners_of(n_windows), ranges(0, n_windows)
-        order = np.random.default_rng(len(ids)).permutation(len(owners)) if mixed else np.arange(len(owners))
-        for batch in _in_batches(order, self.shape):
-            owner = owners[batch]
-            places = (bounds[owner] + stride * numbers[batch])[:, None] + np.arange(self.shape.window + 1)
-            windows = np.where(places <= bounds[owner + 1, None], stream.take(places, mode="clip"), PADDING)
-            yield windows, owner, numbers[batch] == 0
+        if mixed:
+            parts = [(np.random.default_rng(len(ids)).permutation(len(owners)), 0)]
+        else:
+            parts = [(np.flatnonzero(numbers == 0), 0), (np.flatnonzero(numbers), overlap)]
+        for order, n_old in parts:
+            for batch in _in_batches(order, self.shape):
+                starts = bounds[owners[batch]] + stride * numbers[batch]
+                windows, n_targets = stretches[starts], bounds[owners[batch] + 1] - starts
+                for row in np.flatnonzero(n_targets < self.shape.window):
+                    windows[row, n_targets[row] + 1 :] = PADDING
+                yield windows, owners[batch], n_old
 
 
 def _in_batches(windows: np.ndarray, shape: Shape) -> Iterator[np.ndarray]:
@@ -206,19 +216,14 @@ def _in_batches(windows: np.ndarray, shape: Shape) -> Iterator[np.ndarray]:
     return (windows[at : at + size] for at in range(0, len(windows), size))
 
 
-def _sums_by_id(windows: np.ndarray, of_inputs: np.ndarray, of_targets: np.ndarray) -> tuple[np.ndarray, list]:
-    """The distinct ids of the windows, with the sums of the rows that they have as inputs and as targets."""
-    order = np.argsort(windows, axis=None)
-    ordered = windows.take(order)
+def _sums_by_id(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids, in order, with the sums of their rows."""
+    keys = np.sort(ids.astype(np.int64).ravel() << 32 | np.arange(ids.size))
+    ordered = keys >> 32
     firsts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    sums = []
-    for rows, columns in ((of_inputs, np.s_[:-1]), (of_targets, np.s_[1:])):
-        aligned = np.zeros((*windows.shape, rows.shape[-1]), np.float32)
-        aligned[:, columns] = rows
-        # Adding pairs of floats as complex numbers takes a third of the time.
-        pairs = aligned.reshape(windows.size, -1).take(order, axis=0).view(np.complex64)
-        sums.append(np.add.reduceat(pairs, firsts).view(np.float32))
-    return ordered[firsts], sums
+    # Adding pairs of floats as complex numbers takes a third of the time.
+    pairs = rows.reshape(ids.size, -1).take(keys & 0xFFFFFFFF, axis=0).view(np.complex64)
+    return ordered[firsts], np.add.reduceat(pairs, firsts).view(np.float32)
 
 
 def _adagrad(weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray, rate: float) -> None:
@@ -226,18 +231,18 @@ def _adagrad(weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray, rat
     weights -= rate * gradient / np.sqrt(squares)
 
 
-def _forward(weights: dict[str, np.ndarray], inputs: np.ndarray) -> _Activations:
+def _forward(weights: dict[str, np.ndarray], inputs: np.ndarray, n_old: int = 0) -> _Activations:
+    """The first ``n_old`` positions are attended to, but predict nothing."""
     embedded = weights["embeddings"].take(inputs, axis=0)
-    queries = _times(embedded, weights["query"])
-    # The product lays the transpose out in memory, for which BLAS has faster kernels than a copy has.
-    keys = embedded.mT @ np.eye(inputs.shape[1], dtype=embedded.dtype)
+    asking = np.ascontiguousarray(embedded[:, n_old:])
+    queries, keys = _times(asking, weights["query"]), embedded.mT.copy()
     attention = _exp2(queries @ keys)
     # The causal mask, with a learned bias for each pair of positions.
-    attention *= np.tri(inputs.shape[1], dtype=embedded.dtype) * _exp2(weights["positions"].copy())
+    attention *= (np.tri(inputs.shape[1], dtype=embedded.dtype) * _exp2(weights["positions"].copy()))[n_old:]
     gathered = _normalised(attention) @ embedded
-    logits = _times(embedded, weights["direct"])
+    logits = _times(asking, weights["direct"])
     logits += _times(gathered, weights["value"])
-    return _Activations(embedded, queries, keys, attention, gathered, _normalised(_exp2(logits)))
+    return _Activations(embedded, queries, keys, attention, gathered, _exp2(logits))
 
 
 def _exp2(logits: np.ndarray) -> np.ndarray:
@@ -252,13 +257,22 @@ def _normalised(rows: np.ndarray) -> np.ndarray:
 
 
 def _row_sums(rows: np.ndarray) -> np.ndarray:
-    """Each row's sum in all its places. For rows this short, a matrix product is much faster than ``sum``."""
-    return _times(rows, np.ones((rows.shape[-1],) * 2, rows.dtype))
+    """Each row's sum in all its places, which for rows this short is faster than broadcasting."""
+    return _sums(rows).repeat(rows.shape[-1]).reshape(rows.shape)
+
+
+def _sums(rows: np.ndarray) -> np.ndarray:
+    """For rows this short, a product is much faster than ``sum``."""
+    return (rows.reshape(-1, rows.shape[-1]) @ np.ones(rows.shape[-1], rows.dtype)).reshape(rows.shape[:-1])
 
 
 def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    return (rows.reshape(-1, rows.shape[-1]) @ np.ascontiguousarray(matrix)).reshape(*rows.shape[:-1], -1)
+    return (_stacked(rows) @ np.ascontiguousarray(matrix)).reshape(*rows.shape[:-1], -1)
 
 
 def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return left.reshape(-1, left.shape[-1]).T @ right.reshape(-1, right.shape[-1])
+    return (_stacked(left).mT @ _stacked(right)).sum(axis=0)
+
+
+def _stacked(rows: np.ndarray) -> np.ndarray:
+    return rows.reshape(-1, math.gcd(rows.size // rows.shape[-1], _ROWS_PER_PRODUCT), rows.shape[-1])

@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 
 from hearthset.llm.vocabularies import BYTE_PAIR_RANKS, read_vocabulary
 
+# A worker keeps the ids of the first words that it meets, among which are all common ones, up to this size.
+_MAX_REMEMBERED_BYTES = 12 * 2**20
+
 
 class Words(NamedTuple):
     """Text i has the words ``distinct[numbers[bounds[i]:bounds[i + 1]]]``; the last is the empty one, its end."""
@@ -43,6 +46,7 @@ class Subwords:
 
     def __init__(self, rank_file: bytes):
         self._rank_file = rank_file
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str | None = None) -> "Subwords":
@@ -59,20 +63,29 @@ class Subwords:
 
     def ids(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by the end mark, and where each text's ids begin."""
-        encoder, opens_word = self._encoder
-        spaced = pc.binary_join(pa.ListArray.from_arrays([0, len(words.distinct)], words.distinct), " ")
-        ids = encoder.encode_to_numpy(f" {spaced[0].as_py()}", disallowed_special=()).astype(np.int32)
-        offsets = np.append(np.flatnonzero(opens_word[ids]), len(ids))
-        ids[offsets[words.numbers[-1]]] = self.n_ids - 1
-        by_word = pa.ListArray.from_arrays(offsets, ids).take(words.numbers)
+        places, rows = pc.index_in(self._known_words, words.distinct), np.full(len(words.distinct), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid())
+        new = np.flatnonzero(rows < 0)
+        rows[new] = len(self._known_words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._merged(words.distinct.take(new))])
+        if self._known_words.nbytes + ids.nbytes <= _MAX_REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, words.distinct.take(new)]), ids
+        by_word = ids.take(rows).take(words.numbers)
         return by_word.values.to_numpy(), by_word.offsets.to_numpy()[words.bounds]
 
+    def _merged(self, words: pa.StringArray) -> pa.ListArray:
+        """The ids of each whole word with a space before it; the empty word gets the end mark."""
+        encoder, opens_word = self._encoder
+        spaced = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_py()
+        ids = encoder.encode_to_numpy(f" {spaced}", disallowed_special=()).astype(np.int32)
+        starts = np.flatnonzero(opens_word[ids])[: len(words)]
+        ids[starts[pc.binary_length(words).to_numpy() == 0]] = self.n_ids - 1
+        return pa.ListArray.from_arrays(np.append(starts, len(ids)), ids)
+
     @cached_property
     def _encoder(self) -> tuple[tiktoken.Encoding, np.ndarray]:
         lines = map(bytes.split, self._rank_file.splitlines())
         ranks = {base64.b64decode(subword): int(rank) for subword, rank in lines}
         opens_word = np.zeros(self.n_ids, bool)
         opens_word[[rank for subword, rank in ranks.items() if subword.startswith(b" ")]] = True
-        # Very long words are merged in stretches, since merging is slower than linear.
-        pattern = " [^ ]{0,64}|[^ ]{1,64}"
-        return tiktoken.Encoding("words", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}), opens_word
+        return tiktoken.Encoding("words", pat_str=" [^ ]*", mergeable_ranks=ranks, special_tokens={}), opens_word

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hearthset.llm import lm_scoring, queries
+from hearthset.llm import lm_scoring, queries, words
 from hearthset.llm.attention import PADDING, AttentionModel, Shape
 from hearthset.llm.words import Subwords, number_words
 from tests.llm.corpus import ODD_TEXTS, documents, given_rows, plain_words, prose
@@ -71,6 +71,15 @@ def test_windows_score_each_id_once_from_what_precedes_it(model):
     assert model.log10_probabilities(np.concatenate(sequences), bounds) == pytest.approx(expected)
 
 
+def test_words_are_merged_whole_whether_remembered_or_not(spark, monkeypatch):
+    monkeypatch.setattr(words, "_MAX_REMEMBERED_BYTES", 5000)
+    subwords = Subwords.load(spark)
+    encode = subwords._encoder[0]._encode_single_piece
+    for text in [prose(0, 100), prose(0, 100), prose(1, 900), prose(2, 40).replace(" ", ""), "é" * 500, ""]:
+        expected = [id_ for word in text.split() for id_ in encode(f" {word}")]
+        assert subwords.ids(number_words(pa.array([text])))[0].tolist() == [*expected, subwords.n_ids - 1]
+
+
 def test_every_id_is_a_training_target_once(model):
     ids, bounds = np.arange(40) % N_IDS, np.array([0, 7, 14, 40])
     targets = np.concatenate([batch[:, 1:].ravel() for batch in model.training_batches(ids, bounds)])
