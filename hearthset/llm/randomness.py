@@ -13,6 +13,7 @@ ALPHABETS = {
     "decimal": digits,
     "hex": digits + "abcdef",
     "upper_hex": digits + "ABCDEF",
+    "letters": ascii_lowercase,
     "base32": "234567" + ascii_uppercase,
     "base36": digits + ascii_lowercase,
     "upper_base36": digits + ascii_uppercase,
@@ -21,16 +22,19 @@ ALPHABETS = {
     "base64url": "-_" + digits + ascii_uppercase + ascii_lowercase,
 }
 
+# Vowels, and the consonants that are common, less common and rare in the words of European languages.
+_LETTER_POOLS = ("aeiou", "cdhlmnrst", "bfgpwy", "jkqvxz")
+
 _erfc = np.vectorize(math.erfc, otypes=[float])
 
 
 def infer_encoding(string: str) -> str | None:
     """The smallest alphabet that holds ``string``, if any.
 
-    Letters of one case are what ordinary words look like, so they do not suggest a one-case alphabet.
+    Whatever is spelled like a word, in either case or with a first capital, counts as ``letters``.
     """
-    if string.isascii() and string.isalpha():
-        return "base62"
+    if string.isascii() and string.isalpha() and (string.isupper() or string[1:].islower()):
+        return "letters"
     return next((name for name, alphabet in ALPHABETS.items() if not string.strip(alphabet)), None)
 
 
@@ -44,7 +48,8 @@ def battery(strings: Sequence[str], encoding: str) -> dict[str, np.ndarray]:
     """Each test's p-values for strings of at least three symbols of the encoding."""
     alphabet = ALPHABETS[encoding]
     to_values = bytes.maketrans(alphabet.encode(), bytes(range(len(alphabet))))
-    values = np.frombuffer("".join(strings).encode().translate(to_values), np.uint8).astype(np.int64)
+    symbols = "".join(strings).lower() if encoding == "letters" else "".join(strings)
+    values = np.frombuffer(symbols.encode().translate(to_values), np.uint8).astype(np.int64)
     lengths = np.array([len(string) for string in strings])
     owners, n = owners_of(lengths), lengths.astype(float)
     return {
@@ -57,6 +62,8 @@ def battery(strings: Sequence[str], encoding: str) -> dict[str, np.ndarray]:
 
 def _pools(alphabet: str) -> np.ndarray:
     """Cells large enough for short strings: signs, low and high digits, and each case's vowels and consonants."""
+    if alphabet == ascii_lowercase:
+        return np.array([[letter in pool for pool in _LETTER_POOLS].index(True) for letter in alphabet])
     traits = [(c.isdigit(), c in "01234", c.isupper(), c.islower(), c.lower() in "aeiou") for c in alphabet]
     return np.unique(traits, axis=0, return_inverse=True)[1].ravel()
 

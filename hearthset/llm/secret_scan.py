@@ -4,7 +4,8 @@ The p-values of random strings are uniform, while those of identifiers and paths
 so the longer they are. A first pass therefore counts the p-values of the whole corpus by encoding and
 length. In each such stratum the upper half tells how many strings are random (Storey, 2002), and the
 excess below it how many are not. A stratum's cut-off is the lowest that keeps their estimated share of
-the findings within the false-discovery rate. Only the strings' hashes are shuffled.
+the findings within the false-discovery rate. Strings that could be words are reported only if their stratum
+shows that most are not. Only the strings' hashes are shuffled.
 
 Texts of any length are read whole, repeated rows get equal results, no other column is read,
 and no rows give no rows.
@@ -14,7 +15,7 @@ import math
 import re
 from bisect import bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -33,8 +34,13 @@ PATTERNS = {
     "hex": (r"(?P<value>[0-9a-f]{16,})", 16),
 }
 
-# Shorter strings leave the tests too little to go on.
-MIN_LENGTH = 20
+# The shortest key that any of the patterns accepts.
+MIN_LENGTH = 12
+
+# Runs of letters that are shorter than this may well be words.
+_BEYOND_WORDS = 32
+_MIN_WORDLIKE_KEYS = 20
+_LAST_WORDLIKE_CUT_OFF = 0.05
 
 # The p-values from which a stratum may report strings. Those below the first are never reported.
 CUT_OFFS = (0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.35, 0.5)
@@ -52,9 +58,14 @@ class Stratum(NamedTuple):
     encoding: str
     length_class: int
 
+    @property
+    def is_wordlike(self) -> bool:
+        """Whether a string here needs more than its own looks to be taken for a key."""
+        return self.encoding == "letters" and self.length_class < 2 * math.log2(_BEYOND_WORDS)
+
 
 def fit_cut_offs(docs: DataFrame, false_discovery_rate: float = 0.05) -> dict[Stratum, float]:
-    """The lowest p-value to report in each stratum that occurs in ``text``.
+    """The lowest p-value to report in each stratum that occurs in ``text``; infinity if none is.
 
     A string counts once however often it is copied, and an excess only beyond two standard errors,
     so that neither one popular string nor a handful of keys is taken for a crowd.
@@ -74,7 +85,7 @@ def fit_cut_offs(docs: DataFrame, false_discovery_rate: float = 0.05) -> dict[St
     counts = defaultdict(lambda: np.zeros(len(CUT_OFFS)))
     for *stratum, level, n in levels.agg(F.count_distinct(F.xxhash64("value"))).collect():
         counts[Stratum(*stratum)][: level + 1] += n
-    return {stratum: _lowest_cut_off(n_from, false_discovery_rate) for stratum, n_from in counts.items()}
+    return {stratum: _lowest_cut_off(stratum, n_from, false_discovery_rate) for stratum, n_from in counts.items()}
 
 
 def find_secrets(cut_offs: Mapping[Stratum, float], text: Column | str = "text") -> Column:
@@ -82,7 +93,7 @@ def find_secrets(cut_offs: Mapping[Stratum, float], text: Column | str = "text")
 
     The kinds of ``PATTERNS`` match leftmost and without overlap, each on its own. Spans of the kind
     ``random`` have their p-value as the score, and may overlap those of other kinds. A stratum that
-    ``cut_offs`` lacks uses the lowest one.
+    ``cut_offs`` lacks uses the lowest one, or none if it is wordlike.
     """
     return map_texts(lambda texts: span_lists(scan(texts, cut_offs)), text, SPANS_TYPE, _CHUNK_BYTES)
 
@@ -93,22 +104,33 @@ def mask_secrets(cut_offs: Mapping[Stratum, float], text: Column | str = "text")
     return F.coalesce(changed, text)
 
 
-def scan(texts: pa.Array, cut_offs: Mapping[Stratum, float]) -> list[list[Span]]:
-    """What ``find_secrets`` gives for a chunk of texts."""
+def credential_spans(texts: pa.Array, kinds: Iterable[str]) -> list[list[Span]]:
+    """Each text's matches of some of the ``PATTERNS``, kind by kind."""
     spans = [[] for _ in range(len(texts))]
-    for kind, (pattern, min_length) in PATTERNS.items():
+    for kind in kinds:
+        pattern, min_length = PATTERNS[kind]
         for number, text in texts_with(texts, pattern):
             matches = re.finditer(pattern, text, re.ASCII)
             spans[number] += [Span(kind, *match.span()) for match in matches if len(match["value"]) >= min_length]
+    return spans
+
+
+def scan(texts: pa.Array, cut_offs: Mapping[Stratum, float]) -> list[list[Span]]:
+    """What ``find_secrets`` gives for a chunk of texts."""
+    spans = credential_spans(texts, PATTERNS)
     for number, stratum, span, _ in _random_looking(texts):
-        if span.score >= cut_offs.get(stratum, CUT_OFFS[0]):
+        if span.score >= cut_offs.get(stratum, math.inf if stratum.is_wordlike else CUT_OFFS[0]):
             spans[number].append(span)
     return [in_order(found) for found in spans]
 
 
-def _lowest_cut_off(n_from: np.ndarray, false_discovery_rate: float) -> float:
+def _lowest_cut_off(stratum: Stratum, n_from: np.ndarray, false_discovery_rate: float) -> float:
     """``n_from`` counts the strings at or above each cut-off. The last one has no excess by construction."""
     n_random = n_from[-1] * (1 - np.array(CUT_OFFS)) / (1 - CUT_OFFS[-1])
+    if stratum.is_wordlike:
+        is_proven = (n_from - n_random <= false_discovery_rate * n_from) & (n_from >= _MIN_WORDLIKE_KEYS)
+        lowest = CUT_OFFS[np.argmax(is_proven)]
+        return lowest if is_proven.any() and lowest <= _LAST_WORDLIKE_CUT_OFF else math.inf
     excess = n_from - n_random - 2 * np.sqrt(n_from)
     return CUT_OFFS[np.argmax(excess <= false_discovery_rate * n_from)]
 
@@ -118,7 +140,7 @@ def _random_looking(texts: pa.Array) -> Iterator[tuple[int, Stratum, Span, str]]
     by_encoding = defaultdict(dict)
     for number, text in texts_with(texts, _LONG_STRING.pattern):
         for long_string in _LONG_STRING.finditer(text):
-            for reading in _READINGS:
+            for reading in _READINGS[:1] if long_string[0].isalnum() else _READINGS:
                 for match in reading.finditer(text, *long_string.span()):
                     by_encoding[infer_encoding(match[0])][number, match.start(), -match.end()] = match[0]
     passed = []

@@ -1,8 +1,11 @@
 """All keys and passwords here are made up for the tests."""
 
+import math
 import random
 import re
 from hashlib import sha256
+from itertools import groupby, pairwise
+from statistics import NormalDist, mean
 
 import numpy as np
 import pytest
@@ -66,9 +69,41 @@ def test_each_test_rejects_its_own_kind_of_order(test, string):
     assert battery([string], "hex")[test] < 0.001
 
 
+def test_the_statistics_equal_their_textbook_forms():
+    def two_sided(deviation, variance):
+        return 2 * NormalDist().cdf(-abs(deviation) / math.sqrt(variance))
+
+    strings = [string for length in (20, 33, 90) for string in random_strings("hex", length, 10, seed=length)]
+    found = battery(strings, "hex")
+    for number, string in enumerate(strings):
+        values, n = [int(symbol, 16) for symbol in string], len(string)
+        half = sum((values.count(value) - n / 16) ** 2 / (n / 16) for value in range(16)) / 2
+        series = sum(half ** (k + 0.5) / math.gamma(k + 1.5) for k in range(7))
+        tail = math.erfc(math.sqrt(half)) + math.exp(-half) * series
+        assert found["uniformity"][number] == pytest.approx(tail, abs=0.001)
+        n_runs, n_high = len(list(groupby(value > 7 for value in values))), sum(value > 7 for value in values)
+        pairs = 2 * n_high * (n - n_high)
+        of_runs = two_sided(n_runs - 1 - pairs / n, pairs * (pairs - n) / n**2 / (n - 1))
+        assert found["runs"][number] == pytest.approx(of_runs)
+        centred = [value - mean(values) for value in values]
+        correlation = sum(one * other for one, other in pairwise(centred)) / sum(value**2 for value in centred)
+        of_correlation = two_sided(correlation + 1 / n, (n - 2) ** 2 / n**2 / (n - 1))
+        assert found["serial_correlation"][number] == pytest.approx(of_correlation)
+
+
+def test_short_and_one_case_keys_are_found_and_long_words_are_not(spark):
+    keys = [*random_strings("base62", 16, 500), *random_strings("letters", 24, 500), *random_strings("letters", 40, 9)]
+    texts = [*keys, keys[-1].upper()]
+    words = {word for (text,) in given_rows("documents", "text") for word in re.findall(r" [A-Z]?[a-z]{12,} ", text)}
+    texts += sorted(words)
+    found = [*map(bool, for_texts(spark, find_secrets(fit_cut_offs(documents(spark, list(enumerate(texts))))), texts))]
+    assert sum(found[:500]) > 480 and sum(found[500:1000]) > 480 and all(found[1000:1010])
+    assert len(words) > 1000 and not any(found[1010:])
+
+
 def test_the_smallest_fitting_encoding_is_inferred():
     strings = ["0123", "0abc", "0ABC", "Z234", "z019", "word", "aZ0", "a+Z/", "a-Z_", "a+_"]
-    expected = ["decimal", "hex", "upper_hex", "base32", "base36", "base62", "base62", "base64", "base64url", None]
+    expected = ["decimal", "hex", "upper_hex", "base32", "base36", "letters", "base62", "base64", "base64url", None]
     assert list(map(infer_encoding, strings)) == expected
 
 
