@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthset.llm.pii_examples import made_up_examples
+from hearthset.llm.pii_examples import GIVEN_NAMES, made_up_examples
 from hearthset.llm.pii_patterns import KINDS, pattern_spans
 from hearthset.llm.rows import sample_distinct
+from hearthset.llm.secret_scan import credential_spans
 from hearthset.llm.skip_chain import Graph, SkipChainField
 from hearthset.llm.spans import SPANS_TYPE, Span, in_order, masked_texts, span_lists
 from hearthset.llm.texts import map_texts, ranges, readable, shared
@@ -55,7 +56,8 @@ class Tagger:
 
     def __init__(self, words: np.ndarray):
         self._words = words
-        self.field = SkipChainField(sum(size for _, size in self._templates(Tokens([]), np.zeros(0, int))), len(LABELS))
+        n_features = sum(size for _, size in self._templates(Tokens([]), *np.zeros((2, 0), int)))
+        self.field = SkipChainField(n_features, len(LABELS), discounts_repeats=True)
 
     def spans(self, texts: pa.Array) -> list[list[Span]]:
         """What ``find_personal_data`` gives for a chunk of texts."""
@@ -75,22 +77,29 @@ class Tagger:
 
     def graph(self, tokens: Tokens, matched: np.ndarray) -> Graph:
         """The features and edges of ``tokens``, to which the patterns gave the labels ``matched``."""
+        shape, (mentions, groups) = _shapes(tokens), _repeats(tokens)
+        # A word in capitals is no abbreviation if the text also has it with a single capital.
+        has_plain_form = np.bincount(groups, shape[mentions] == _CAPITALISED)[groups] > 0
+        shape[mentions[has_plain_form & (shape[mentions] == _CAPITALS)]] = _CAPITALISED
         features, offset = [], 0
-        for values, size in self._templates(tokens, matched):
+        for values, size in self._templates(tokens, shape, matched):
             features.append(values + offset)
             offset += size
-        return Graph(np.stack(features), np.flatnonzero(np.diff(tokens.owners, prepend=-1)), *_repeats(tokens))
+        return Graph(np.stack(features), np.flatnonzero(np.diff(tokens.owners, prepend=-1)), mentions, groups)
 
-    def _templates(self, tokens: Tokens, matched: np.ndarray) -> list[tuple[np.ndarray, int]]:
+    def _templates(self, tokens: Tokens, shape: np.ndarray, matched: np.ndarray) -> list[tuple[np.ndarray, int]]:
         """Each template's value for each token, with its number of values. Nothing looks beyond a text's edge."""
-        shape, gap, n_words = _shapes(tokens), _gaps(tokens), len(self._words) + 1
+        gap, n_words = _gaps(tokens), len(self._words) + 1
         word, next_gap = places_in(self._words, tokens.hashes) + 1, np.roll(gap, -1)
         has_previous, has_next = gap != _EDGE, next_gap != _EDGE
         previous_word, next_word = np.roll(word, 1) * has_previous, np.roll(word, -1) * has_next
         entered = gap * _N_SHAPES + shape
         # What a neighbour says about a token depends on whether that is a name, a number and so on.
         styled, n_styled = np.minimum(shape, _ONE_DIGIT) * n_words, (_ONE_DIGIT + 1) * n_words
+        opens_name = (shape == _CAPITALISED) & (np.roll(shape, -1) == _CAPITALISED) & (next_gap == _GAPS.index(" "))
+        opens_name[opens_name] = places_in(_given_names(), tokens.hashes[opens_name]) >= 0
         return [
+            (opens_name + 2 * np.roll(opens_name, 1), 4),
             (matched, len(LABELS)),
             (np.roll(matched, -1) * has_next * _N_GAPS + next_gap, len(LABELS) * _N_GAPS),
             (shape, _N_SHAPES),
@@ -115,10 +124,18 @@ def find_personal_data(tagger: Tagger, text: Column | str = "text") -> Column:
     return map_texts(lambda texts: span_lists(on_workers.value.spans(texts)), text, SPANS_TYPE)
 
 
-def mask_personal_data(tagger: Tagger, text: Column | str = "text") -> Column:
-    """Each text with tags such as ``<EMAIL>`` in place of its spans. One without any, null included, stays as it is."""
+def mask_personal_data(tagger: Tagger, text: Column | str = "text", secret_kinds: Sequence[str] = ()) -> Column:
+    """Each text with tags such as ``<EMAIL>`` in place of its spans. One without any, null included, stays as it is.
+
+    The secret scan's patterns of ``secret_kinds`` are masked in the same pass.
+    """
     on_workers = shared(tagger)
-    return F.coalesce(map_texts(lambda texts: masked_texts(texts, on_workers.value.spans(texts)), text, "string"), text)
+
+    def mask(texts: pa.Array) -> pa.Array:
+        found = zip(credential_spans(texts, secret_kinds), on_workers.value.spans(texts), strict=True)
+        return masked_texts(texts, [in_order(secrets + personal) for secrets, personal in found])
+
+    return F.coalesce(map_texts(mask, text, "string"), text)
 
 
 def train_without_annotations(docs: DataFrame, n_examples: int = 3200, passage_length: int = 500) -> Tagger:
@@ -186,6 +203,11 @@ def _gaps(tokens: Tokens) -> np.ndarray:
     return gaps
 
 
+@cache
+def _given_names() -> np.ndarray:
+    return np.sort(Tokens(GIVEN_NAMES).hashes)
+
+
 @cache
 def _gap_table() -> np.ndarray:
     table = np.full((128, 128), _OTHER_GAP)
@@ -195,9 +217,9 @@ def _gap_table() -> np.ndarray:
 
 
 def _repeats(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-    """The capitalised words and longer numbers that recur in their text, whatever their case or final s, by group."""
-    first, lengths = tokens.kinds[tokens.starts], tokens.ends - tokens.starts
-    mentions = np.flatnonzero(((first == UPPER) | (first == DIGIT)) & (lengths >= 3) & ~_stutters(tokens))
+    """The capitalised words and numbers that recur in their text, whatever their case or final s, by group."""
+    first = tokens.kinds[tokens.starts]
+    mentions = np.flatnonzero(((first == UPPER) | (first == DIGIT)) & ~_stutters(tokens))
     ends = tokens.ends[mentions]
     stems = tokens.hash_ranges(tokens.starts[mentions], ends - np.isin(tokens.codes[ends - 1], list(b"sS")))
     distinct = np.unique_all(stems + tokens.owners[mentions].astype(np.uint64))

@@ -1,7 +1,7 @@
 """Annotated examples for a corpus that has none: made-up personal data, put into passages of that corpus.
 
-Names are spelled like the corpus's own words, so only their context gives them away. Places and
-other look-alikes are mixed in and repeated in the same way, but left without a label.
+Names are spelled like the corpus's own words, so only their context or a common given name gives
+them away. Places and other look-alikes are mixed in and repeated in the same way, but left without a label.
 """
 
 import random
@@ -22,6 +22,20 @@ _PEOPLE = (
     "Señor {last}", "Señora {last}", "me llamo {first} {last}",
 )
 
+# Common given names in the same languages and beyond. One of these before a capitalised word needs no introduction.
+GIVEN_NAMES = """
+    Ahmed Alan Alejandro Alexander Ali Alice Amanda Amy Ana Andrea Andreas Andrew Angela Anna Anne Anthony Antonio
+    Barbara Benjamin Betty Bob Brian Camille Carlos Carmen Carol Catherine Charles Charlotte Chris Christian Christine
+    Christopher Claire Claudia Daniel David Deborah Diego Donald Edward Elena Elizabeth Emily Emma Eric Fatima Fernando
+    Francisco François Frank Gary George Grace Hannah Hans Helen Henry Isabel Isabelle Ivan Jack Jacob Jacques James
+    Jane Jason Javier Jean Jeffrey Jennifer Jessica John Jonathan Jorge José Joseph Joshua Juan Julia Julie Jürgen
+    Karen Karl Katharina Kenneth Kevin Klaus Laura Linda Lisa Louis Lucas Lucía Luis Manuel Margaret Maria María Marie
+    Mark Martin Mary Matthew Michael Michel Michelle Miguel Mohammed Monika Nancy Nathalie Nicolas Nicole Olga Oliver
+    Olivia Pablo Patricia Patrick Paul Pedro Peter Petra Philippe Pierre Priya Rachel Rebecca Richard Robert Ronald Ruth
+    Ryan Sabine Samuel Sandra Sarah Scott Sofia Sophie Stefan Stephanie Stephen Steven Susan Thomas Timothy Tom Ursula
+    Wei William Wolfgang Yuki
+""".split()
+
 # Contact details in forms that the fixed patterns miss.
 _DETAILS = (
     "call {phone}", "call me at {phone}", "Phone: {phone}", "phone number {phone}", "Tel. {phone}", "Fax: {phone}",
@@ -44,8 +58,9 @@ _CARDS = ("#### #### #### ####", "####-####-####-####", "################")
 _NUMBERS = ("#####", "#######", "###-#-##-######-#", "#,###,###", "###", "##-###")
 _EMAILS = ("{0} at {1} dot com", "{0} [at] {1} [dot] org", "{0}(at){1}.net", "{0} dot {2} at {1} dot org")
 
-_KINDS = {"first": "name", "last": "name", "phone": "phone", "card": "card", "email": "email", "address": "email"}
-_MENTIONED_AGAIN = ("first", "last", "place", "thing", "shout", "phone", "number")
+_KINDS = dict.fromkeys(["given", "first", "last"], "name") | dict.fromkeys(["email", "address"], "email")
+_KINDS |= {"phone": "phone", "card": "card"}
+_MENTIONED_AGAIN = ("given", "first", "last", "place", "thing", "shout", "phone", "number")
 _WORDS_PER_PASSAGE = 50
 
 _Piece = tuple[str, str | None]
@@ -61,7 +76,7 @@ def made_up_examples(texts: Sequence[str], n_examples: int, seed: int = 0) -> It
         words = draw.choice(passages)
         first = draw.randrange(max(1, len(words) - _WORDS_PER_PASSAGE))
         parts = [[(word, None)] for word in words[first : first + _WORDS_PER_PASSAGE]]
-        for templates in (_PEOPLE, _DETAILS, _LOOK_ALIKES, _LOOK_ALIKES, _LOOK_ALIKES):
+        for templates in (_PEOPLE, ("{given} {last}", "{word}"), _DETAILS, _LOOK_ALIKES, _LOOK_ALIKES, _LOOK_ALIKES):
             for phrase in _phrases(draw, draw.choice(templates), spellings):
                 parts.insert(draw.randint(0, len(parts)), [*phrase, (draw.choice([" ", " ", ". ", ", "]), None)])
         yield _joined([piece for part in parts for piece in part])
@@ -75,6 +90,7 @@ def _phrases(draw: random.Random, template: str, spellings: Sequence[str]) -> It
 
     words = draw.choices(spellings, k=3)
     values = {
+        "given": draw.choice(GIVEN_NAMES),
         "first": words[0].capitalize(),
         "last": words[1].capitalize(),
         "place": words[0].capitalize(),

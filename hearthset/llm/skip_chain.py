@@ -2,8 +2,11 @@
 
 Beside the chain between neighbours, skip edges tie the distant mentions of one thing, and all of them
 share one table of potentials. They form a star around the mention with the clearest features, which takes
-no more edges than mentions and puts any two of them two edges apart. The hub hears the mean of its leaves'
-messages, so that many bare mentions do not outvote the one that introduces a name.
+no more edges than mentions and puts any two of them two edges apart.
+
+Bare mentions say little, but a hundred of them would outvote the one that introduces a name. With
+``discounts_repeats``, the potential of each skip edge is therefore divided, for each label of the hub, by its
+expectation under the leaf's own context. A leaf then tells its hub only what it hears through other skip edges.
 
 Arrays have a row per label and a column per token, and all messages are passed at once in every sweep,
 so a chunk of texts costs a few dozen matrix products.
@@ -15,7 +18,10 @@ from typing import NamedTuple
 import numpy as np
 
 # Evidence travels one edge per sweep: along an entity, to another mention, and along that one.
-SWEEPS = 6
+SWEEPS = 7
+
+# The first sweeps run along the chain alone, and tell a mention's own context.
+_CONTEXT_SWEEPS = 2
 
 _LEARNING_RATE = 1.0
 _DAMPING = 40.0
@@ -48,7 +54,8 @@ class _Beliefs(NamedTuple):
 class SkipChainField:
     """Log potentials of ``emissions`` by feature and label, and of pairs of labels on ``chain`` and ``skip`` edges."""
 
-    def __init__(self, n_features: int, n_labels: int):
+    def __init__(self, n_features: int, n_labels: int, discounts_repeats: bool = False):
+        self._discounts_repeats = discounts_repeats
         self.emissions = np.zeros((n_features, n_labels), np.float32)
         self.chain = np.zeros((n_labels, n_labels), np.float32)
         self.skip = np.zeros((n_labels, n_labels), np.float32)
@@ -89,22 +96,28 @@ class SkipChainField:
         scores = np.ascontiguousarray(sum(self.emissions.take(template, axis=0) for template in graph.features).T)
         chain, skip = np.exp(self.chain), np.exp(self.skip)
         hubs, leaves, spokes = _stars(graph, scores)
-        linked, n_hubs, degrees = np.concatenate([hubs, leaves]), len(hubs), np.bincount(spokes)
+        linked, n_hubs = np.concatenate([hubs, leaves]), len(hubs)
         linked_scores = scores[:, linked]
         # What each token believes from its features and skip edges, and what its neighbours tell it.
         own = _softmax(scores)
         from_left, from_right = np.ones_like(own), np.ones_like(own)
         to_hub, to_leaf = np.zeros((2, len(chain), len(leaves)), np.float32)
         from_skips = np.zeros_like(linked_scores)
-        for _ in range(sweeps):
+        discounts = 0
+        for sweep in range(1, sweeps + 1):
             chain_ends = own[:, :-1] * from_left[:, :-1], own[:, 1:] * from_right[:, 1:]
             _normalise(chain.T @ chain_ends[0], out=from_left[:, 1:])
             _normalise(chain @ chain_ends[1], out=from_right[:, :-1])
             from_left[:, graph.firsts] = from_right[:, graph.firsts - 1] = 1
+            if sweep < _CONTEXT_SWEEPS:
+                continue
             logs = linked_scores + from_skips + np.log(from_left[:, linked] * from_right[:, linked])
             skip_ends = _softmax(logs[:, spokes] - to_hub), _softmax(logs[:, n_hubs:] - to_leaf)
             to_leaf, to_hub = np.log(skip.T @ skip_ends[0]), np.log(skip @ skip_ends[1])
-            from_skips[:, :n_hubs] = [np.bincount(spokes, message) / degrees for message in to_hub]
+            heard = np.array([np.bincount(spokes, message) for message in to_hub])
+            if self._discounts_repeats and sweep == _CONTEXT_SWEEPS:
+                discounts = heard
+            from_skips[:, :n_hubs] = heard - discounts
             from_skips[:, n_hubs:] = to_leaf
             own[:, linked] = _softmax(linked_scores + from_skips)
         return _Beliefs(_normalise(own * from_left * from_right), chain_ends, skip_ends, (hubs[spokes], leaves))
