@@ -2,12 +2,16 @@
 
 A trie node is a prefix. It holds the forward score of the best path to its end and that path's
 number of tokens, so both are computed once however many pre-tokens share the prefix, and a
-pre-token's count is found at its terminal node. No shuffle is needed.
+pre-token's count is found at its terminal node. No shuffle is needed. A BPE model emits the path that its
+merges allow, which need not be the best by score, so a node holds that path's count as well.
 
 Each row stands alone: texts of any length are read whole, repeated rows get equal results, no other
 column is read, and no rows give no rows.
 """
 
+import math
+from collections import deque
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,54 +23,81 @@ from hearthset.llm.texts import LARGE_CHUNK_BYTES, map_texts, offsets_of, shared
 # In sorted order, pre-tokens that share a prefix are neighbours, so small tries share nearly all that one large would.
 _PRE_TOKENS_PER_TRIE = 1024
 
+# Longer prefixes are hardly ever shared. They are scored in a window of one piece's length and not kept.
+_DEEPEST_NODE = 64
+
 
 def count_tokens(model: PieceModel, text: Column | str = "text") -> Column:
-    """A struct of each text's ``n_pre_tokens`` and ``n_tokens``, the number of ids that encoding it gives.
+    """A struct of each text's ``n_pre_tokens``, ``n_tokens`` and ``n_unigram_tokens``.
 
-    Both are 0 for a null or empty text. Of two paths with equal scores, the one with the longer
-    last piece counts.
+    ``n_tokens`` is the number of ids that encoding gives, and ``n_unigram_tokens`` that of the path with the best
+    forward score; for a unigram model they are the same. All are 0 for a null or empty text. Of two paths with equal
+    scores, the one with the longer last piece counts.
     """
     counted = shared(PreTokenMemo(model, _terminal_counts))
 
     def count(texts: pa.Array) -> pa.Array:
         counts, bounds = counted.value(texts)
-        return structs(n_pre_tokens=np.diff(bounds), n_tokens=np.diff(offsets_of(counts.to_numpy())[bounds]))
+        n_tokens, n_best = (np.diff(offsets_of(each.to_numpy())[bounds]) for each in counts.flatten())
+        return structs(n_pre_tokens=np.diff(bounds), n_tokens=n_tokens, n_unigram_tokens=n_best)
 
-    return map_texts(count, text, "struct<n_pre_tokens: bigint, n_tokens: bigint>", LARGE_CHUNK_BYTES)
+    return map_texts(count, text, "n_pre_tokens bigint, n_tokens bigint, n_unigram_tokens bigint", LARGE_CHUNK_BYTES)
 
 
 class CountingTrie:
-    """Prefixes of pre-tokens. Node 0 is the empty one, and ``steps`` and ``counts`` have an entry per node."""
+    """Prefixes of pre-tokens. Node 0 is the empty one.
+
+    Per node, ``forward`` has the best path's score, last piece and number of tokens, and ``steps`` and ``counts``
+    have the same for the path that the model emits.
+    """
 
     def __init__(self, model: PieceModel):
         self._model = model
-        self._children: list[dict[str, int]] = [{}]
-        self.steps = [model.start]
-        self.counts = [0]
+        self._children: dict[tuple[int, str], int] = {}
+        self.steps, self.counts, self.forward = [model.start], [0], [(0.0, "", 0)]
 
     def insert(self, pre_token: str) -> int:
         """Add the prefixes that are new, and return the pre-token's terminal node."""
-        node, branch, steps = 0, [0], self.steps[:1]
-        for character in pre_token:
-            children = self._children[node]
-            if character not in children:
-                children[character] = len(self.steps)
-                _, piece, _ = step = self._model.advance(steps, character)
-                _, before, _ = steps[-len(piece)]
-                self._children.append({})
-                self.steps.append(step)
-                self.counts.append(self.counts[branch[-len(piece)]] + len(self._model.ids_of(piece, before)))
-            node = children[character]
-            branch.append(node)
-            steps.append(self.steps[node])
-        return node
+        node, window = 0, self._model.longest_piece
+        steps, counts, forward = deque(self.steps[:1], window), deque([0], window), deque(self.forward[:1], window)
+        for character in pre_token[:_DEEPEST_NODE]:
+            node = self._children.setdefault((node, character), len(self.steps))
+            if node < len(self.steps):
+                steps.append(self.steps[node])
+                counts.append(self.counts[node])
+                forward.append(self.forward[node])
+            else:
+                self._extend(steps, counts, forward, character)
+                self._add_node(steps, counts, forward)
+        for character in pre_token[_DEEPEST_NODE:]:
+            self._extend(steps, counts, forward, character)
+        return node if len(pre_token) <= _DEEPEST_NODE else self._add_node(steps, counts, forward)
+
+    def _extend(self, steps: deque, counts: deque, forward: deque, character: str) -> None:
+        """Append the entries of the prefix that is one character longer to those of the last few."""
+        _, piece, state = step = self._model.advance(steps, character)
+        counts.append(counts[-len(piece)] + len(self._model.ids_of(piece, steps[-len(piece)][1])))
+        steps.append(step)
+        best_score = -math.inf
+        for ending, back, piece_score, _ in state.endings:
+            if (score := forward[back][0] + piece_score) > best_score:
+                best_score, piece = score, ending
+        _, before, count = forward[-len(piece)]
+        forward.append((best_score, piece, count + len(self._model.ids_of(piece, before))))
+
+    def _add_node(self, steps: deque, counts: deque, forward: deque) -> int:
+        self.steps.append(steps[-1])
+        self.counts.append(counts[-1])
+        self.forward.append(forward[-1])
+        return len(self.steps) - 1
 
 
 def _terminal_counts(model: PieceModel, pre_tokens: pa.StringArray) -> pa.Array:
     order = pc.sort_indices(pre_tokens).to_numpy()
-    counts = np.zeros(len(order), np.int32)
+    emitted, best = np.zeros((2, len(order)), np.int32)
     for at in range(0, len(order), _PRE_TOKENS_PER_TRIE):
         neighbours, trie = order[at : at + _PRE_TOKENS_PER_TRIE], CountingTrie(model)
-        terminals = map(trie.insert, pre_tokens.take(neighbours).to_numpy(zero_copy_only=False))
-        counts[neighbours] = [trie.counts[node] for node in terminals]
-    return pa.array(counts)
+        terminals = list(map(trie.insert, pre_tokens.take(neighbours).to_numpy(zero_copy_only=False)))
+        emitted[neighbours] = [trie.counts[node] for node in terminals]
+        best[neighbours] = [trie.forward[node][2] for node in terminals]
+    return structs(emitted=emitted, best=best)

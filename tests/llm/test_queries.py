@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, rows_of
 DIGEST = "base_sha256 string, spans string"
 SCHEMAS = {
     "encode_documents": "doc_id long, n_tokens long, ids array<int>, round_trip boolean",
-    "count_document_tokens": "doc_id long, n_pre_tokens long, n_tokens long",
+    "count_document_tokens": "doc_id long, n_pre_tokens long, n_tokens long, n_unigram_tokens long",
     "scan_for_secrets": f"doc_id long, n_assign long, n_access long, n_hex long, {DIGEST}",
     "score_fluency": """doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,
         base_score double, score double, n_subwords long""",

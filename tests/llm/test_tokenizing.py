@@ -10,7 +10,7 @@ from hearthset.llm import pieces, queries
 from hearthset.llm.encoding import decode, encode, encode_checked, stream_ids
 from hearthset.llm.pieces import PieceModel, PreTokenMemo
 from hearthset.llm.token_counts import CountingTrie, count_tokens
-from hearthset.llm.vocabularies import BYTE, UNIGRAM
+from hearthset.llm.vocabularies import BYTE, NORMAL, UNIGRAM
 from tests.llm.corpus import ODD_TEXTS, documents, for_texts, given_rows, prose
 from tests.support import assert_same_rows, given_tables, rows_of
 
@@ -91,6 +91,28 @@ def test_a_shared_prefix_is_scored_once(bpe):
     assert len(trie.steps) == 1 + len(" internal") + len("et")
 
 
+def test_forward_scores_choose_the_best_of_all_segmentations(bpe):
+    scores = {piece.text.replace("▁", " "): piece.score for piece in bpe.file.pieces if piece.type == NORMAL}
+
+    def segmentations(word):
+        last_pieces = [word[at:] for at in range(len(word)) if word[at:] in scores]
+        return [[*first, last] for last in last_pieces for first in segmentations(word[: -len(last)])] if word else [[]]
+
+    trie, n_different = CountingTrie(bpe), 0
+    for word in prose(0, 300).split():
+        best = max(segmentations(f" {word}"), key=lambda path: sum(map(scores.get, path)))
+        node = trie.insert(f" {word}")
+        assert trie.forward[node] == (sum(map(scores.get, best)), best[-1], len(best))
+        n_different += trie.counts[node] != len(best)
+    assert n_different > 0
+
+
+def test_a_very_long_word_adds_few_nodes(bpe):
+    trie, word = CountingTrie(bpe), prose(0, 3000).replace(" ", "")
+    assert trie.counts[trie.insert(f" {word}")] == len(library_of(bpe).encode(word))
+    assert len(trie.steps) < 100
+
+
 def test_forgetting_changes_no_result(bpe, monkeypatch):
     monkeypatch.setattr(pieces, "_MAX_REMEMBERED_LINKS", 500)
     monkeypatch.setattr(pieces, "_MAX_REMEMBERED_BYTES", 4000)
