@@ -6,9 +6,11 @@ ignores some places, and ``MASKS`` are such that any overlap has a seed in commo
 
 The corpus is read once. A Bloom filter of the benchmark's seeds picks the few excerpts that may hold
 one, and only those leave their task. Each distinct excerpt is joined to the items by its seeds, and
-compared with them token by token around the hits. The benchmark may have any size.
+compared with them token by token around the hits. The benchmark may have any size. A seed that many items
+share, as in a question stem, joins only together with one of an item's rare tokens nearby.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -19,9 +21,9 @@ from pyspark.sql import functions as F
 
 from hearthset.llm.rows import numbered, text_hash, without
 from hearthset.llm.texts import lists, map_texts, offsets_of, owners_of, ranges, shared, structs
-from hearthset.llm.tokens import Tokens
+from hearthset.llm.tokens import Tokens, in_pieces
 from hearthset.operators.joins import lookup
-from hearthset.workspace import materialize
+from hearthset.workspace import materialize, materialize_counted
 
 WINDOW = 17
 MIN_MATCHES = 13
@@ -29,36 +31,50 @@ MIN_MATCHES = 13
 # Places marked 1 count, and those marked 0 may differ.
 MASKS = ("11111", "111011", "11001011")
 
+# Items with fewer tokens than this have masks of their own.
+_LONG_ITEM = 10
+
+# Of a short item, this many percent of the tokens may differ, rounded down. The masks allow for no more.
+TOLERANCE = 20
+
+# A seed that stands in more places of the benchmark than this is common.
+MAX_PLAIN_HOLDERS = 8
+
 # The filter has 64 bits per seed up to this size. Beyond it, more excerpts reach the join.
 MAX_FILTER_BITS = 2**29
 
-# How many tokens must match: a short item may lose a fifth of them, and one of under ten none.
-_NEEDED = f"least({MIN_MATCHES}, size(item) - IF(size(item) < 10, 0, int(size(item) / 5)))"
-
 # An excerpt covers the seeds that begin in a stretch of this many tokens, and a window to either side.
 _STRETCH = 64
 _PROBE_SHIFTS = (35, 23, 11, 0)
 _MIXER = np.uint64(0xD6E8FEB86659FD93)
 
 
-def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def masks_for(n_tokens: int) -> tuple[str, ...]:
+    """Masks of which at least one fits any overlap with an item of this length."""
+    if n_tokens >= _LONG_ITEM:
+        return MASKS
+    return ("1111", "10111", "11011", "11101") if n_tokens * TOLERANCE >= 100 else ("1" * n_tokens,)
+
+
+def find_overlaps(docs: DataFrame, benchmark: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
     """One row per row of ``docs`` and row of ``benchmark`` (``item_id``, ``text``) that overlap.
 
     It has ``doc_id``, ``item_id``, the item's ``item_tokens`` and how many of them are ``matched_tokens``,
-    and the code points ``start`` and ``end`` between which the text has them. Null and empty texts overlap
-    nothing, and neither do items of under five tokens, which any corpus holds by chance. Texts are read
+    and the code points ``start`` and ``end`` between which the text has them. For an item of any length it is
+    also enough that no more than ``tolerance`` percent of its tokens differ, so a very short one must stand whole;
+    leave out items so short that any corpus holds them. Null and empty texts overlap nothing. Texts are read
     whole, rows with null or repeated ids each count on their own, and further columns are ignored. If either
     frame has no rows, there are no overlaps.
     """
-    return _overlaps(docs, benchmark)[1].drop("row_id", "text_hash")
+    return _overlaps(docs, benchmark, tolerance)[1].drop("row_id", "text_hash")
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, whether it is ``contaminated``, and by which ``item_ids``.
 
     ``matched_tokens`` is that of its largest overlap, or 0. See ``find_overlaps``.
     """
-    scanned, overlaps = _overlaps(docs, benchmark)
+    scanned, overlaps = _overlaps(docs, benchmark, tolerance)
     by_row = overlaps.groupBy("row_id").agg(F.collect_set("item_id").alias("ids"), F.max("matched_tokens").alias("n"))
     return scanned.select("row_id", "doc_id").join(by_row, "row_id", "left").selectExpr(
         "doc_id",
@@ -68,26 +84,30 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
     """The rows of ``docs`` that overlap no item, with all their columns. Rows that share an id go by their own text."""
-    return without(docs, _overlaps(docs, benchmark)[1])
+    return without(docs, _overlaps(docs, benchmark, tolerance)[1])
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _overlaps(docs: DataFrame, benchmark: DataFrame, tolerance: int) -> tuple[DataFrame, DataFrame]:
     """The numbered rows of ``docs``, and their overlaps."""
+    if not 0 <= tolerance <= TOLERANCE:
+        raise ValueError(f"the tolerance is 0 to {TOLERANCE} percent")
     items, _ = numbered(benchmark.select("item_id", map_texts(_token_lists, "text", "array<bigint>").alias("item")))
-    items = items.withColumnRenamed("row_id", "item_row")
-    item_seeds = materialize(_with_seeds(items, "item_row", "item").withColumnRenamed("at", "item_at"))
+    needed = f"int(least({MIN_MATCHES}, size(item) - size(item) * {tolerance}L div 100)) AS needed"
+    items = items.where("size(item) > 0").selectExpr("row_id AS item_row", "item_id", "item", needed)
+    lengths = items.selectExpr(f"least(size(item), {_LONG_ITEM})").distinct().collect()
+    masks = sorted({mask for (length,) in lengths for mask in masks_for(length)}) or MASKS
+    item_seeds = materialize(_with_seeds(items, "item_row", "item", masks).withColumnRenamed("at", "item_at"))
     bloom = shared(_build_filter(item_seeds))
     excerpts_type = "array<struct<tokens: array<bigint>, starts: array<int>, ends: array<int>>>"
-    excerpts = map_texts(lambda texts: _excerpts(bloom.value, texts), "text", excerpts_type)
+    excerpts = map_texts(lambda texts: _excerpts(masks, bloom.value, texts), "text", excerpts_type)
     scanned, _ = numbered(docs.select("doc_id", text_hash(), excerpts.alias("excerpts")))
     found = scanned.selectExpr("row_id", "doc_id", "text_hash", "inline(excerpts)")
     found = found.withColumn("excerpt", F.unhex(F.md5(F.col("tokens").cast("string"))))
     distinct = materialize(found.select("excerpt", "tokens").distinct())
-    hits = lookup(materialize(_with_seeds(distinct, "excerpt", "tokens", bloom)), item_seeds, ["seed"])
-    alignments = materialize(hits.selectExpr("excerpt", "item_row", "item_at - at AS shift").distinct())
-    verified = _verify(lookup(alignments, items, ["item_row"]), distinct)
+    seeds = materialize(_with_seeds(distinct, "excerpt", "tokens", masks, bloom))
+    verified = _verify(lookup(_alignments(distinct, seeds, items, item_seeds), items, ["item_row"]), distinct)
     places_in_item = "transform(matched, at -> at + shift)"
     overlaps = (
         lookup(found.drop("tokens"), verified, ["excerpt"])
@@ -101,10 +121,40 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFra
     return scanned, overlaps.drop("item_row")
 
 
+def _alignments(excerpts: DataFrame, seeds: DataFrame, items: DataFrame, item_seeds: DataFrame) -> DataFrame:
+    """Each ``excerpt``, ``item_row`` and ``shift`` between their places at which an overlap is possible.
+
+    If k tokens of a window may differ, one of any k + 1 is equal. So around a common seed, an item is listed under
+    the k + 1 tokens of each window that the fewest items have there, and an excerpt asks for all of its own.
+    """
+    common, n_common = materialize_counted(item_seeds.groupBy("seed").count().where(f"count > {MAX_PLAIN_HOLDERS}"))
+    if n_common:
+        near = _with_neighbours(lookup(item_seeds, common, ["seed"], "semi"), items, "item_row", "item", "item_at")
+        near = materialize(near.selectExpr("item_row", "item_at", "needed", "place", "seed"))
+        rated = lookup(near, near.groupBy("seed").count(), ["seed"]).groupBy("item_row", "item_at", "needed")
+        rarest = f"slice(sort_array(slice(near, first, {WINDOW})), 1, least({WINDOW}, size(near)) - needed + 1).seed"
+        of_windows = f"transform(sequence(1, greatest(1, size(near) - {WINDOW - 1})), first -> {rarest})"
+        listed = rated.agg(F.expr("sort_array(collect_list((place, (count, seed) AS rated))).rated AS near"))
+        listed = listed.selectExpr("item_row", "item_at", f"explode(array_distinct(flatten({of_windows}))) AS seed")
+        asked = _with_neighbours(lookup(seeds, common, ["seed"], "semi"), excerpts, "excerpt", "tokens", "at")
+        item_seeds = lookup(item_seeds, common, ["seed"], "anti").unionByName(listed)
+        seeds = seeds.union(materialize(asked.select(seeds.columns)))
+    hits = lookup(seeds, item_seeds, ["seed"])
+    return materialize(hits.selectExpr("excerpt", "item_row", "item_at - at AS shift").distinct())
+
+
+def _with_neighbours(seeds: DataFrame, holders: DataFrame, key: str, tokens: str, at: str) -> DataFrame:
+    """A row per seed and ``place`` within a window of it, whose ``seed`` now stands for the token there too."""
+    reach = f"sequence(greatest(0, {at} - {WINDOW - 1}), least(size({tokens}) - 1, {at} + {WINDOW - 1}))"
+    longer = f"transform({reach}, place -> (place, xxhash64(seed, place - {at}, {tokens}[place])))"
+    with_tokens = lookup(seeds, holders, [key])
+    return with_tokens.selectExpr(f"* EXCEPT (seed, {tokens})", f"inline({longer}) AS (place, seed)")
+
+
 def _verify(alignments: DataFrame, excerpts: DataFrame) -> DataFrame:
     """The alignments that hold an overlap, with the places of its ``matched`` tokens in the excerpt."""
     facing = f"transform(sequence(shift, shift + {_STRETCH + 2 * WINDOW}), at -> get(item, at)) AS facing"
-    aligned = alignments.selectExpr("* EXCEPT (item)", "size(item) AS item_tokens", f"{_NEEDED} AS needed", facing)
+    aligned = alignments.selectExpr("* EXCEPT (item)", "size(item) AS item_tokens", facing)
     equal = "filter(sequence(0, size(tokens) - 1), at -> tokens[at] = facing[at]) AS equal"
     opens_window = f"get(equal, i + needed - 1) - at < {WINDOW}"
     windows = f"transform(equal, (at, i) -> IF({opens_window}, slice(equal, i + 1, needed), NULL))"
@@ -117,16 +167,24 @@ def _verify(alignments: DataFrame, excerpts: DataFrame) -> DataFrame:
     )
 
 
-def _seeds(tokens: np.ndarray, owners: np.ndarray, bloom: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """The place and the hash of every seed that lies within one text and passes the filter, by place."""
+def _seeds(
+    tokens: np.ndarray, owners: np.ndarray, masks: Sequence[str], bloom: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The place and the hash of every seed that lies within one text and passes the filter, by place.
+
+    Without a filter the texts are items, each of which gets only the masks for its length.
+    """
     places, seeds = [], []
-    for mask in MASKS:
+    for mask in masks:
         n_places = max(0, len(tokens) - len(mask) + 1)
         hashes = np.full(n_places, int(mask, 2), np.uint64)
         for offset in (offset for offset, sign in enumerate(mask) if sign == "1"):
             hashes += tokens[offset : offset + n_places]
             hashes *= _MIXER
         kept = np.arange(n_places)
+        if bloom is None:
+            suits = np.array([mask in masks_for(length) for length in range(_LONG_ITEM + 1)])
+            kept = kept[suits.take(np.bincount(owners), mode="clip")[owners[kept]]]
         for shift in _PROBE_SHIFTS if bloom is not None else ():
             bits = (hashes[kept] >> shift).view(np.int64) & (8 * len(bloom) - 1)
             kept = kept[(bloom.take(bits >> 3) >> (bits.astype(np.uint8) & 7) & 1).view(bool)]
@@ -137,13 +195,15 @@ def _seeds(tokens: np.ndarray, owners: np.ndarray, bloom: np.ndarray | None) ->
     return np.concatenate(places)[order], np.concatenate(seeds)[order]
 
 
-def _with_seeds(rows: DataFrame, key: str, tokens: str, bloom: Broadcast | None = None) -> DataFrame:
+def _with_seeds(
+    rows: DataFrame, key: str, tokens: str, masks: Sequence[str], bloom: Broadcast | None = None
+) -> DataFrame:
     """The ``key`` of each row with every ``seed`` of its ``tokens``, and the place ``at`` which that begins."""
 
     def seeds_of(token_lists: pa.Array) -> pa.Array:
         sizes = token_lists.value_lengths().to_numpy()
         owners = owners_of(sizes)
-        places, seeds = _seeds(token_lists.flatten().to_numpy().view(np.uint64), owners, bloom and bloom.value)
+        places, seeds = _seeds(token_lists.flatten().to_numpy().view(np.uint64), owners, masks, bloom and bloom.value)
         at = places - offsets_of(sizes)[owners[places]]
         return lists(structs(at=at.astype(np.int32), seed=seeds), owners[places], len(sizes))
 
@@ -167,18 +227,25 @@ def _token_lists(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(tokens.bounds, tokens.hashes.view(np.int64))
 
 
-def _excerpts(bloom: np.ndarray, texts: pa.Array) -> pa.Array:
-    tokens = Tokens(texts.to_pylist())
-    places, _ = _seeds(tokens.hashes, tokens.owners, bloom)
+def _excerpts(masks: Sequence[str], bloom: np.ndarray, texts: pa.Array) -> pa.Array:
+    parts = [_excerpts_of_part(masks, bloom, *part) for part in in_pieces(texts.to_pylist(), WINDOW)]
+    found, owners = pa.concat_arrays([part[0] for part in parts]), np.concatenate([part[1] for part in parts])
+    return lists(found.take(np.argsort(owners)), np.sort(owners), len(texts))
+
+
+def _excerpts_of_part(
+    masks: Sequence[str], bloom: np.ndarray, tokens: Tokens, first_text: int, start: int
+) -> tuple[pa.StructArray, np.ndarray]:
+    places, _ = _seeds(tokens.hashes, tokens.owners, masks, bloom)
     stretches = np.unique(places - (places - tokens.bounds[tokens.owners[places]]) % _STRETCH)
     owners = tokens.owners[stretches]
     firsts = np.maximum(stretches - WINDOW, tokens.bounds[owners])
     sizes = np.minimum(stretches + _STRETCH + WINDOW, tokens.bounds[owners + 1]) - firsts
     covered = ranges(firsts, sizes)
-    origins, cut = tokens.origins[tokens.owners[covered]], partial(pa.ListArray.from_arrays, offsets_of(sizes))
+    origins, cut = tokens.origins[tokens.owners[covered]] - start, partial(pa.ListArray.from_arrays, offsets_of(sizes))
     found = structs(
         tokens=cut(tokens.hashes[covered].view(np.int64)),
         starts=cut((tokens.starts[covered] - origins).astype(np.int32)),
         ends=cut((tokens.ends[covered] - origins).astype(np.int32)),
     )
-    return lists(found, owners, len(texts))
+    return found, owners + first_text

@@ -1,7 +1,7 @@
 """The words of a chunk of texts as arrays, with hashes that ignore case."""
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache, cached_property
 
 import numpy as np
@@ -13,6 +13,9 @@ SEPARATOR, DIGIT, LOWER, UPPER, IDEOGRAPH = range(5)
 # Code points of kana and Han characters, which are written without spaces.
 _IDEOGRAPHS = ((0x3040, 0x3100), (0x3400, 0xA000), (0x20000, 0x32000))
 
+# The arrays of so many characters take about 10 MB.
+PIECE_LENGTH = 2**18
+
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -62,6 +65,25 @@ class Tokens:
         return np.cumulative_sum(powers * _lower_case().take(self.codes), include_initial=True), powers[::-1]
 
 
+def in_pieces(texts: Sequence[str], overlap: int = 0) -> Iterator[tuple[Tokens, int, int]]:
+    """The tokens of ``texts``, those of a very long one in pieces that repeat ``overlap`` tokens and cut none.
+
+    With each part come what to add to its ``owners``, and what to add to places within its texts.
+    """
+    yield Tokens([text if len(text) <= PIECE_LENGTH else "" for text in texts]), 0, 0
+    for number, text in enumerate(texts):
+        start, length = 0, PIECE_LENGTH
+        while start + length < len(text):
+            starts = Tokens([text[start : start + length]]).starts - 1
+            if len(starts) < 2 * overlap + 2:
+                length *= 2
+                continue
+            yield Tokens([text[start : start + starts[-1]]]), number, start
+            start, length = start + starts[-1 - overlap], PIECE_LENGTH
+        if len(text) > PIECE_LENGTH:
+            yield Tokens([text[start:]]), number, start
+
+
 def places_in(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """The place of each hash in the sorted ``known``, or -1."""
     if len(known) == 0:

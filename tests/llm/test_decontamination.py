@@ -15,7 +15,7 @@ def benchmark_frame(spark, rows):
 
 
 def n_needed(length):
-    return min(13, length if length < 10 else length - length // 5)
+    return min(13, length - length // 5)
 
 
 def plain_overlaps(docs, items):
@@ -34,7 +34,7 @@ def plain_overlaps(docs, items):
             for number, item_at in places.get(token[0].lower(), ()):
                 alignments[number, item_at - at].append(at)
         for (number, shift), equal in alignments.items():
-            needed = max(5, n_needed(lengths[number])) if len(equal) >= 5 else 5
+            needed = n_needed(lengths[number])
             for window in (equal[first : first + needed] for first in range(len(equal) - needed + 1)):
                 if window[-1] - window[0] < 17:
                     matched[number].update((at, at + shift) for at in window)
@@ -43,16 +43,17 @@ def plain_overlaps(docs, items):
             yield doc_id, items[number][0], lengths[number], len({item_at for _, item_at in pairs}), start, end
 
 
-@pytest.mark.parametrize("length", range(5, 18))
+@pytest.mark.parametrize("length", range(1, 18))
 def test_the_masks_hit_every_overlap(length):
-    masks = re.compile("|".join(mask.replace("0", ".") for mask in decontamination.MASKS))
+    masks = re.compile("|".join(mask.replace("0", ".") for mask in decontamination.masks_for(length)))
     for replaced in combinations(range(length), length - n_needed(length)):
         assert masks.search("".join("0" if at in replaced else "1" for at in range(length)))
 
 
-@pytest.mark.parametrize("filter_bits", [64, 2**29], ids=["saturated filter", "roomy filter"])
+@pytest.mark.parametrize("filter_bits", [64, 2**29], ids=["saturated filter, all seeds common", "roomy filter"])
 def test_overlaps_are_those_of_trying_every_alignment(spark, monkeypatch, filter_bits):
     monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", filter_bits)
+    monkeypatch.setattr(decontamination, "MAX_PLAIN_HOLDERS", 0 if filter_bits == 64 else 100)
     draw = random.Random(0)
     items = [(length, prose(length, length)) for length in (4, 5, 9, 10, 14, 15, 17, 30, 200)]
     docs, filler = list(enumerate(text for text in ODD_TEXTS if len(text or "") < 10**5)), prose(-1, 150).split()
@@ -68,6 +69,20 @@ def test_overlaps_are_those_of_trying_every_alignment(spark, monkeypatch, filter
     assert_same_rows(decontamination.find_overlaps(documents(spark, docs), benchmark_frame(spark, items)), expected)
 
 
+def test_a_shared_question_stem_does_not_pair_every_text_with_every_item(spark, monkeypatch):
+    words, n_compared, verify = prose(0, 30_000).split(), [], decontamination._verify
+    texts = [(n, f"which of the following is {' '.join(words[20 * n : 20 * n + 20])}") for n in range(1500)]
+
+    def counting(alignments, excerpts):
+        n_compared.append(alignments.count())
+        return verify(alignments, excerpts)
+
+    monkeypatch.setattr(decontamination, "_verify", counting)
+    found = decontamination.find_overlaps(documents(spark, texts[499:]), benchmark_frame(spark, texts[:500]))
+    assert_same_rows(found.select("doc_id", "item_id"), [(499, 499)])
+    assert n_compared[0] < 2000
+
+
 def test_rows_go_by_their_own_text(spark):
     item = prose(1, 30)
     clean = [*enumerate(ODD_TEXTS), (None, "fine"), (50, " ".join(item.split()[:12])), *[(51, "twice")] * 2]
