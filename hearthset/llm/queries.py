@@ -97,7 +97,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity from 0 to 1, and whether that is enough to reject it."""
     score = toxicity.toxicity_score(train_toxicity_classifier(spark, data_dir)).alias("score")
     scores = read_table(spark, data_dir, "documents").select("doc_id", is_held_out(3).alias("held_out"), score)
-    return scores.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+    return scores.withColumn("predicted", toxicity.is_toxic(F.col("score")).cast("int"))
 
 
 def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

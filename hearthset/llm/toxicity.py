@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hearthset.llm.rows import MAX_BROADCAST_ROWS, sample_distinct
 from hearthset.llm.texts import lists, map_texts, owners_of, readable, shared, structs, summarise_texts
-from hearthset.llm.tokens import Tokens, places_in
+from hearthset.llm.tokens import Tokens, in_pieces, places_in
 
 THRESHOLD = 0.7
 
@@ -37,11 +37,10 @@ _FILTER_BITS = 20
 
 @dataclass(frozen=True)
 class TrainingBounds:
-    """How much a classifier is fitted on: distinct texts of either kind, and the cues that it may use."""
+    """How many distinct texts of either kind a classifier is fitted on. Every cue that they prove is used."""
 
     max_toxic: int = 20_000
     max_unlabelled: int = 30_000
-    max_cues: int = 4096
 
 
 @dataclass(frozen=True)
@@ -52,12 +51,15 @@ class Cues:
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:
         """Each text's ``n_words``, and the numbers of the distinct ``cues`` in it."""
-        tokens = Tokens(texts.to_pylist())
-        owners, hashes = _words_and_stems(tokens)
-        possible = np.flatnonzero(self._filter.take((hashes >> (64 - _FILTER_BITS)).view(np.int64)))
-        places = places_in(self.hashes, hashes[possible])
-        owners, places = np.unique(np.stack([owners[possible], places])[:, places >= 0], axis=1)
-        return structs(n_words=np.diff(tokens.bounds), cues=lists(places.astype(np.int32), owners, len(texts)))
+        n_words, found = np.zeros(len(texts), np.int64), []
+        for tokens, first_text, _ in in_pieces(texts.to_pylist()):
+            owners, hashes = _words_and_stems(tokens)
+            possible = np.flatnonzero(self._filter.take((hashes >> (64 - _FILTER_BITS)).view(np.int64)))
+            places = places_in(self.hashes, hashes[possible])
+            found.append(np.stack([owners[possible] + first_text, places])[:, places >= 0])
+            n_words += np.bincount(tokens.owners + first_text, minlength=len(texts))
+        owners, places = np.unique(np.hstack(found), axis=1)
+        return structs(n_words=n_words, cues=lists(places.astype(np.int32), owners, len(texts)))
 
     @cached_property
     def _filter(self) -> np.ndarray:
@@ -83,6 +85,11 @@ def toxicity_score(classifier: ToxicityClassifier, text: Column | str = "text")
     return map_texts(lambda texts: on_workers.value(texts), text, "double")
 
 
+def is_toxic(score: Column) -> Column:
+    """Whether a score is enough to reject a text; one right at ``THRESHOLD`` is."""
+    return score >= THRESHOLD
+
+
 def train_from_labels(
     docs: DataFrame, labels: DataFrame, bounds: TrainingBounds = TrainingBounds()
 ) -> ToxicityClassifier:
@@ -111,7 +118,7 @@ def train(
         sample_distinct(docs.select(readable("text").alias("text")), size)
         for docs, size in ((toxic, bounds.max_toxic), (unlabelled, bounds.max_unlabelled))
     ]
-    cues = _select_cues(*samples, prior, bounds.max_cues)
+    cues = _select_cues(*samples, prior)
     found = map_texts(cues, "text", "struct<n_words: bigint, cues: array<int>>")
     examples = [sample.select(found).toArrow().column(0).combine_chunks() for sample in samples]
     return ToxicityClassifier(cues, fit_weights(*examples, len(cues.hashes), prior))
@@ -134,11 +141,7 @@ def fit_weights(toxic: pa.StructArray, unlabelled: pa.StructArray, n_cues: int,
     floors = weights[:n_cues] * _are_proven(positives.n_texts_by_cue(), mixture.n_texts_by_cue(), n_per_example)
     mean, square = np.zeros((2, len(weights)))
     for step in range(1, _STEPS + 1):
-        toxic_hits, toxic_slope = positives.mean_score(weights)
-        all_hits, all_slope = mixture.mean_score(weights)
-        false_alarms, alarm_slope = all_hits - prior * toxic_hits, all_slope - prior * toxic_slope
-        # A negative rate of false alarms can only come from overfitting, so the step then goes back.
-        gradient = alarm_slope - prior * toxic_slope if false_alarms >= 0 else -alarm_slope
+        _, gradient = _risk(positives, mixture, weights, prior)
         mean += 0.1 * (gradient - mean)
         square += 0.001 * (gradient**2 - square)
         weights -= _LEARNING_RATE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-9)
@@ -146,6 +149,16 @@ def fit_weights(toxic: pa.StructArray, unlabelled: pa.StructArray, n_cues: int,
     return weights
 
 
+def _risk(positives: "_Design", mixture: "_Design", weights: np.ndarray, prior: float) -> tuple[float, np.ndarray]:
+    """The non-negative risk, and the gradient to descend."""
+    toxic_hits, toxic_slope = positives.mean_score(weights)
+    all_hits, all_slope = mixture.mean_score(weights)
+    false_alarms, alarm_slope = all_hits - prior * toxic_hits, all_slope - prior * toxic_slope
+    # A negative rate of false alarms can only come from overfitting, so the step then goes back.
+    gradient = alarm_slope - prior * toxic_slope if false_alarms >= 0 else -alarm_slope
+    return prior * (1 - toxic_hits) + max(0.0, false_alarms), gradient
+
+
 def _are_proven(n_toxic: np.ndarray, n_unlabelled: np.ndarray, n_per_example: float) -> np.ndarray:
     """Whether most texts with a cue are toxic, even if its examples are two standard errors too many.
 
@@ -177,7 +190,7 @@ class _Design:
         return scores.mean(), np.append(of_cues, [(slopes * self._lengths).sum(), slopes.sum()])
 
 
-def _select_cues(toxic: DataFrame, unlabelled: DataFrame, prior: float, max_cues: int) -> Cues:
+def _select_cues(toxic: DataFrame, unlabelled: DataFrame, prior: float) -> Cues:
     """The words and stems that are more common in toxic texts, both beyond chance and by a wide margin."""
     n_toxic, n_unlabelled = max(1, toxic.count()), max(1, unlabelled.count())
     counted = [summarise_texts(_count_texts, docs, "hash bigint, n bigint", 2**20) for docs in (toxic, unlabelled)]
@@ -188,16 +201,19 @@ def _select_cues(toxic: DataFrame, unlabelled: DataFrame, prior: float, max_cues
     toxic_share = prior * (a / n_toxic) / ((b + 0.5) / n_unlabelled)
     rated = both.groupBy("hash").agg(evidence.alias("evidence"), toxic_share.alias("toxic_share"))
     telling = rated.where((F.col("evidence") >= _MIN_EVIDENCE) & (F.col("toxic_share") >= prior**0.5))
-    best = telling.orderBy(F.desc("evidence"), "hash").limit(max_cues).collect()
-    return Cues(np.sort(np.array([row.hash for row in best], np.int64).view(np.uint64)))
+    return Cues(np.sort(telling.select("hash").toArrow()["hash"].to_numpy().view(np.uint64)))
 
 
 def _count_texts(chunks: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
     """In how many of each chunk's texts a word or stem occurs."""
     for texts in chunks:
-        owners, hashes = _words_and_stems(Tokens(texts.to_pylist()))
-        _, firsts = np.unique(hashes + owners.astype(np.uint64), return_index=True)
-        distinct, counts = np.unique(hashes[firsts], return_counts=True)
+        of_part = {}
+        for tokens, first_text, _ in in_pieces(texts.to_pylist()):
+            owners, hashes = _words_and_stems(tokens)
+            pairs = np.stack([(owners + first_text).astype(np.uint64), hashes])
+            pairs = np.hstack([of_part[first_text], pairs]) if first_text in of_part else pairs
+            of_part[first_text] = pairs[:, np.unique(pairs[0] + pairs[1], return_index=True)[1]]
+        distinct, counts = np.unique(np.concatenate([pairs[1] for pairs in of_part.values()]), return_counts=True)
         yield pa.record_batch({"hash": distinct.view(np.int64), "n": counts})
 
 

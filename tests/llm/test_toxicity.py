@@ -1,10 +1,13 @@
+import math
 import random
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from hearthset.llm import queries, toxicity
 from hearthset.llm.rows import sample_distinct
 from tests.llm.corpus import ODD_TEXTS, documents, for_texts, given_rows, prose
@@ -48,6 +51,41 @@ def test_proven_cues_count_although_no_example_needs_them():
     assert min(weights[1:3]) >= np.log(0.8 / 0.2) > weights[3]
 
 
+@pytest.mark.parametrize(("prior", "is_overfitted"), [(0.2, False), (0.9, True)])
+def test_the_risk_and_its_gradient_equal_plain_loops(prior, is_overfitted):
+    toxic = [{"n_words": 40, "cues": [0, 1]}, {"n_words": 900, "cues": [0]}]
+    unlabelled = [*toxic, {"n_words": 7, "cues": [2]}, *[{"n_words": 0, "cues": []}] * 4]
+    weights = np.array([2.5, 0.4, 0.1, -0.3, -1.0])
+
+    def mean_score(texts, at):
+        logits = [sum(at[text["cues"]]) + at[-2] * math.log(1 + text["n_words"] / 300) + at[-1] for text in texts]
+        return sum(1 / (1 + math.exp(-logit)) for logit in logits) / len(texts)
+
+    def alarm_rate(at):
+        return mean_score(unlabelled, at) - prior * mean_score(toxic, at)
+
+    def risk(at):
+        return prior * (1 - mean_score(toxic, at)) + max(0, alarm_rate(at))
+
+    def descended(at):
+        return -alarm_rate(at) if is_overfitted else risk(at)
+
+    designs = [toxicity._Design(pa.array(texts), len(weights)) for texts in (toxic, unlabelled)]
+    found, gradient = toxicity._risk(*designs, weights, prior)
+    assert (alarm_rate(weights) < 0) == is_overfitted and found == pytest.approx(risk(weights))
+    slopes = [(descended(weights + step) - descended(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
+    assert gradient == pytest.approx(slopes, abs=1e-8)
+
+
+def test_a_score_right_at_the_threshold_rejects(spark, monkeypatch):
+    monkeypatch.setattr(queries, "train_toxicity_classifier", lambda *_: None)
+    score = F.when(F.col("doc_id") == 1, 0.7).otherwise(math.nextafter(0.7, 0))
+    monkeypatch.setattr(toxicity, "toxicity_score", lambda _: score)
+    assert rows_of(queries.score_toxicity(spark, given_tables("sf0.001")).where("predicted = 1")[["doc_id"]]) == [(1,)]
+    kept = corpus_pipeline.drop_toxic(spark, documents(spark, [(1, "a"), (2, "b")]), given_tables("sf0.001"))
+    assert rows_of(kept.select("doc_id")) == [(2,)]
+
+
 def test_which_documents_are_labelled_harmless_does_not_matter(spark, corpus):
     docs = documents(spark, [*corpus, (None, None), (5, ""), corpus[10]])
     confirmed = [(id_, 1) for id_ in range(0, 500, 5)] + [(None, 1), (3, None), (5, 1), (5, 0)]
