@@ -25,7 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Each row goes by its own whole text; null and empty ones stay, and a score right at the threshold goes.
     """
     classifier = queries.train_toxicity_classifier(spark, sf_dir)
-    return docs.where(toxicity.toxicity_score(classifier) < toxicity.THRESHOLD)
+    return docs.where(~toxicity.is_toxic(toxicity.toxicity_score(classifier)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,11 +45,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags. Where a text changes, so does its ``n_chars``.
+    """Replace personal data and credentials by tags. Where a text changes, so does its ``n_chars``.
 
     Every row stays, and null and empty texts stay as they are.
     """
-    masked = pii.mask_personal_data(pii.train_without_annotations(docs))
+    masked = pii.mask_personal_data(pii.train_without_annotations(docs), secret_kinds=("assign", "access"))
     changes = {"text": masked}
     if "n_chars" in docs.columns:
         length = F.length(masked).cast(docs.schema["n_chars"].dataType)
