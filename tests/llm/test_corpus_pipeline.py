@@ -1,5 +1,6 @@
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, documents, given_rows, prose, write_corpus
+from tests.llm.test_secret_scan import plain_spans
 from tests.llm.test_simhash import plain_components
 from tests.support import assert_same_rows, given_tables, rows_of
 
@@ -18,6 +19,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, out):
     assert leaks and not leaks & set(clean) and len(clean) > len(distinct) - 2 * len(leaks)
     assert set(masked) == set(clean) and any("@" in text for text in clean.values())
     assert not any("@" in text for text in masked.values())
+    before, after = ({span[0] for text in texts.values() for span in plain_spans(text)} for texts in (clean, masked))
+    assert before > {"hex"} >= after
     assert sum(masked[doc_id] == text for doc_id, text in clean.items()) > 0.9 * len(clean)
     assert stages[-1].where("n_chars != length(text)").isEmpty()
     assert_same_rows(encoded.select("doc_id", "round_trip"), [(doc_id, True) for doc_id in masked])
