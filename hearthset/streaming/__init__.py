@@ -3,6 +3,6 @@
 Each call works off the files that landed since the last call with the same ``output_dir``, then
 returns the table it maintains. ``files_per_batch`` cuts a backlog into several micro-batches.
 
-Files are picked up by their modification time, which copying may have mixed up. No job therefore
-relies on a watermark: whatever the order of files, no row is dropped as late.
+Files are picked up by their modification time, which copying may have mixed up. No result therefore
+rests on a watermark: whatever the order of files, no row is dropped as late.
 """
