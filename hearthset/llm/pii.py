@@ -5,12 +5,14 @@ the mentions of one capitalised word or number within a text, so a name that is
 found wherever else it stands. Tagging needs no shuffle.
 
 Each row stands alone: texts of any length are read whole, repeated rows get equal results, no other
-column is read, and no rows give no rows.
+column is read, and no rows give no rows. A very long text is tagged in blocks, with skip edges across
+them and the same spans; memory then follows its longest word and its number of distinct mentions.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +23,10 @@ from hearthset.llm.pii_examples import GIVEN_NAMES, made_up_examples
 from hearthset.llm.pii_patterns import KINDS, pattern_spans
 from hearthset.llm.rows import sample_distinct
 from hearthset.llm.secret_scan import credential_spans
-from hearthset.llm.skip_chain import Graph, SkipChainField
+from hearthset.llm.skip_chain import SWEEPS, Block, Graph, SkipChainField
 from hearthset.llm.spans import SPANS_TYPE, Span, in_order, masked_texts, span_lists
 from hearthset.llm.texts import map_texts, ranges, readable, shared
-from hearthset.llm.tokens import DIGIT, IDEOGRAPH, UPPER, Tokens, places_in
+from hearthset.llm.tokens import DIGIT, IDEOGRAPH, UPPER, Tokens, in_pieces, places_in
 
 LABELS = (None, *KINDS, "name")
 
@@ -50,6 +52,24 @@ _MAX_WORDS = 500
 _EXAMPLES_PER_BATCH = 64
 _EPOCHS = 4
 
+# A text of this many characters takes about 80 MB when it is tagged at once. Blocks take several times as long.
+LONGEST_AT_ONCE = 2**20
+
+# A token's features depend on no more than four tokens on either side, and each sweep carries them one further.
+_MARGIN = 4 + SWEEPS
+
+
+class _Tagged(NamedTuple):
+    """The tokens outside the patterns' matches that have a label, with their ``numbers`` among all tokens."""
+
+    numbers: np.ndarray
+    labels: np.ndarray
+    probabilities: np.ndarray
+    continues_phrase: np.ndarray
+    owners: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
 
 class Tagger:
     """A field over the tokens' features; ``words`` are the sorted hashes of the words that it knows."""
@@ -61,26 +81,34 @@ class Tagger:
 
     def spans(self, texts: pa.Array) -> list[list[Span]]:
         """What ``find_personal_data`` gives for a chunk of texts."""
-        tokens, spans = Tokens(texts.to_pylist()), pattern_spans(texts)
-        matched = _labels(tokens, spans)
-        marginals = self.field.marginals(self.graph(tokens, matched))
-        found, labels = np.nonzero(((marginals[1:] > 0.5) & (matched == 0)).T)
-        adjoins = (np.diff(found) == 1) & (np.diff(labels) == 0) & _WITHIN_PHRASE[_gaps(tokens)[found[1:]]]
-        for run in np.split(found, np.flatnonzero(~adjoins) + 1) if len(found) else ():
-            label, owner = marginals[:, run[0]].argmax(), tokens.owners[run[0]]
-            kind, probabilities = LABELS[label], marginals[label, run]
-            if np.count_nonzero(probabilities >= MIN_PROBABILITY) >= _MIN_SURE_TOKENS[kind]:
-                start, end = (int(at - tokens.origins[owner]) for at in (tokens.starts[run[0]], tokens.ends[run[-1]]))
-                kind = f"likely_{kind}" if kind in KINDS else kind
-                spans[owner].append(Span(kind, start, end, float(probabilities.mean())))
+        strings, spans = texts.to_pylist(), pattern_spans(texts)
+        short = [number for number, text in enumerate(strings) if len(text) <= LONGEST_AT_ONCE]
+        tokens = Tokens([strings[number] for number in short])
+        matched = _labels(tokens, [spans[number] for number in short])
+        for owner, span in _runs(_tagged(tokens, self.field.marginals(self.graph(tokens, matched)), matched == 0)):
+            spans[short[owner]].append(span)
+        for text, of_text in zip(strings, spans, strict=True):
+            if len(text) > LONGEST_AT_ONCE:
+                of_text += [span for _, span in _runs(_LongText(self, text, of_text).tagged())]
         return [in_order(of_text) for of_text in spans]
 
     def graph(self, tokens: Tokens, matched: np.ndarray) -> Graph:
         """The features and edges of ``tokens``, to which the patterns gave the labels ``matched``."""
         shape, (mentions, groups) = _shapes(tokens), _repeats(tokens)
-        # A word in capitals is no abbreviation if the text also has it with a single capital.
-        has_plain_form = np.bincount(groups, shape[mentions] == _CAPITALISED)[groups] > 0
-        shape[mentions[has_plain_form & (shape[mentions] == _CAPITALS)]] = _CAPITALISED
+        has_plain_form = np.bincount(groups, shape[mentions] == _CAPITALISED) > 0
+        return self.linked_graph(tokens, shape, matched, mentions, groups, has_plain_form)
+
+    def linked_graph(
+        self,
+        tokens: Tokens,
+        shape: np.ndarray,
+        matched: np.ndarray,
+        mentions: np.ndarray,
+        groups: np.ndarray,
+        has_plain_form: np.ndarray,
+    ) -> Graph:
+        """The same for given groups. A word in capitals is no abbreviation if its group ``has_plain_form``."""
+        shape[mentions[has_plain_form[groups] & (shape[mentions] == _CAPITALS)]] = _CAPITALISED
         features, offset = [], 0
         for values, size in self._templates(tokens, shape, matched):
             features.append(values + offset)
@@ -114,6 +142,57 @@ class Tagger:
         ]
 
 
+class _LongText:
+    """One text as overlapping blocks, which are made anew in every pass over them."""
+
+    def __init__(self, tagger: Tagger, text: str, matches: Sequence[Span]):
+        self._tagger, self._text, self._matches = tagger, text, _placed([matches], [0])
+        self._cuts = [(start, start + len(tokens.codes) - 2) for tokens, _, start in in_pieces([text], 2 * _MARGIN)]
+        stems, counts = [], []
+        for tokens, _, _, is_own in self._pieces():
+            mentions, hashes = _mentions(tokens)
+            distinct, places = np.unique_inverse(hashes[is_own[mentions]])
+            is_plain = _shapes(tokens)[mentions[is_own[mentions]]] == _CAPITALISED
+            stems.append(distinct)
+            counts.append(np.stack([np.bincount(places), np.bincount(places, is_plain)]).clip(max=2).astype(np.uint8))
+        distinct, places = np.unique_inverse(np.concatenate(stems))
+        n_mentions, n_plain = (np.bincount(places, count) for count in np.hstack(counts))
+        self._stems, self._has_plain_form = distinct[n_mentions > 1], n_plain[n_mentions > 1] > 0
+
+    def __iter__(self) -> Iterator[Block]:
+        for tokens, start, offset, is_own in self._pieces():
+            mentions, hashes = _mentions(tokens)
+            groups = places_in(self._stems, hashes)
+            links = mentions[groups >= 0], groups[groups >= 0], self._has_plain_form
+            graph = self._tagger.linked_graph(tokens, _shapes(tokens), self._matched(tokens, start), *links)
+            yield Block(graph, offset, is_own)
+
+    def tagged(self) -> _Tagged:
+        parts, by_block = [], self._tagger.field.marginals_by_block(self, len(self._stems))
+        for marginals, (tokens, start, offset, is_own) in zip(by_block, self._pieces(), strict=True):
+            part = _tagged(tokens, marginals, is_own & (self._matched(tokens, start) == 0))
+            moved = {"numbers": part.numbers + offset, "starts": part.starts + start, "ends": part.ends + start}
+            parts.append(part._replace(**moved))
+        return _Tagged(*map(np.concatenate, zip(*parts, strict=True)))
+
+    def _pieces(self) -> Iterator[tuple[Tokens, int, int, np.ndarray]]:
+        """Each block's tokens, the numbers of its first character and token, and which tokens are its own."""
+        offset = 0
+        for start, end in self._cuts:
+            if start == end:
+                continue
+            tokens = Tokens([self._text[start:end]])
+            is_own = np.zeros(len(tokens), bool)
+            is_own[_MARGIN if start else 0 : -_MARGIN if end < len(self._text) else None] = True
+            yield tokens, start, offset, is_own
+            offset += len(tokens) - 2 * _MARGIN
+
+    def _matched(self, tokens: Tokens, start: int) -> np.ndarray:
+        starts, ends, kinds = self._matches
+        shift = tokens.origins[0] - start
+        return _touched(tokens, starts + shift, ends + shift, kinds)
+
+
 def find_personal_data(tagger: Tagger, text: Column | str = "text") -> Column:
     """Each text's spans, by start and then by kind; none for a null or empty text.
 
@@ -166,14 +245,42 @@ def train(examples: Iterable[tuple[str, Sequence[Span]]]) -> Tagger:
     return tagger
 
 
+def _tagged(tokens: Tokens, marginals: np.ndarray, is_open: np.ndarray) -> _Tagged:
+    """Those tokens for which ``is_open`` holds and one label other than 0 is likelier than all the rest."""
+    found, labels = np.nonzero(((marginals[1:] > 0.5) & is_open).T)
+    owners = tokens.owners[found]
+    starts, ends = (places[found] - tokens.origins[owners] for places in (tokens.starts, tokens.ends))
+    continues_phrase = _WITHIN_PHRASE[_gaps(tokens)[found]]
+    return _Tagged(found, labels + 1, marginals[labels + 1, found], continues_phrase, owners, starts, ends)
+
+
+def _runs(tagged: _Tagged) -> Iterator[tuple[int, Span]]:
+    """The runs of one label within a phrase that are sure enough, with the numbers of their texts."""
+    adjoins = (np.diff(tagged.numbers) == 1) & (np.diff(tagged.labels) == 0) & tagged.continues_phrase[1:]
+    for run in filter(len, np.split(np.arange(len(tagged.numbers)), np.flatnonzero(~adjoins) + 1)):
+        kind, probabilities = LABELS[tagged.labels[run[0]]], tagged.probabilities[run]
+        if np.count_nonzero(probabilities >= MIN_PROBABILITY) >= _MIN_SURE_TOKENS[kind]:
+            start, end = int(tagged.starts[run[0]]), int(tagged.ends[run[-1]])
+            kind = f"likely_{kind}" if kind in KINDS else kind
+            yield tagged.owners[run[0]], Span(kind, start, end, float(probabilities.mean()))
+
+
 def _labels(tokens: Tokens, spans: Sequence[Sequence[Span]]) -> np.ndarray:
     """For each token, the label of a span that touches it, or 0."""
+    return _touched(tokens, *_placed(spans, tokens.origins))
+
+
+def _placed(spans: Sequence[Sequence[Span]], origins: Sequence[int]) -> np.ndarray:
+    """A row each of the spans' starts, ends and labels, for texts that begin at ``origins``."""
     placed = [
         (origin + span.start, origin + span.end, LABELS.index(span.kind))
-        for origin, of_text in zip(tokens.origins, spans)
+        for origin, of_text in zip(origins, spans)
         for span in of_text
     ]
-    starts, ends, kinds = np.array(placed, np.int64).reshape(-1, 3).T
+    return np.array(placed, np.int64).reshape(-1, 3).T
+
+
+def _touched(tokens: Tokens, starts: np.ndarray, ends: np.ndarray, kinds: np.ndarray) -> np.ndarray:
     firsts = tokens.ends.searchsorted(starts, "right")
     sizes = tokens.starts.searchsorted(ends) - firsts
     labels = np.zeros(len(tokens), np.int64)
@@ -216,12 +323,17 @@ def _gap_table() -> np.ndarray:
     return table
 
 
-def _repeats(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-    """The capitalised words and numbers that recur in their text, whatever their case or final s, by group."""
+def _mentions(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """The capitalised words and numbers, with hashes that ignore their case and a final s."""
     first = tokens.kinds[tokens.starts]
     mentions = np.flatnonzero(((first == UPPER) | (first == DIGIT)) & ~_stutters(tokens))
     ends = tokens.ends[mentions]
-    stems = tokens.hash_ranges(tokens.starts[mentions], ends - np.isin(tokens.codes[ends - 1], list(b"sS")))
+    return mentions, tokens.hash_ranges(tokens.starts[mentions], ends - np.isin(tokens.codes[ends - 1], list(b"sS")))
+
+
+def _repeats(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """The mentions that recur in their text, and their groups."""
+    mentions, stems = _mentions(tokens)
     distinct = np.unique_all(stems + tokens.owners[mentions].astype(np.uint64))
     recurs = distinct.counts[distinct.inverse_indices] > 1
     return mentions[recurs], np.unique_inverse(distinct.inverse_indices[recurs]).inverse_indices

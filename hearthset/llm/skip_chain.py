@@ -12,7 +12,7 @@ Arrays have a row per label and a column per token, and all messages are passed
 so a chunk of texts costs a few dozen matrix products.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +42,25 @@ class Graph(NamedTuple):
     groups: np.ndarray
 
 
+class Block(NamedTuple):
+    """A stretch of one long text, from its token number ``offset`` on, whose groups are those of the whole text.
+
+    Each token of the text ``is_own`` in one block. It has at least a token per sweep on either side there, unless
+    the text ends before.
+    """
+
+    graph: Graph
+    offset: int
+    is_own: np.ndarray
+
+
+class _Exchange(NamedTuple):
+    """For one sweep and each group, what its hub ``believed``, and the sum of the messages that it ``heard``."""
+
+    believed: np.ndarray
+    heard: np.ndarray
+
+
 class _Beliefs(NamedTuple):
     """Marginals, and for the two ends of each edge what they believe without that edge."""
 
@@ -55,7 +74,7 @@ class SkipChainField:
     """Log potentials of ``emissions`` by feature and label, and of pairs of labels on ``chain`` and ``skip`` edges."""
 
     def __init__(self, n_features: int, n_labels: int, discounts_repeats: bool = False):
-        self._discounts_repeats = discounts_repeats
+        self.discounts_repeats = discounts_repeats
         self.emissions = np.zeros((n_features, n_labels), np.float32)
         self.chain = np.zeros((n_labels, n_labels), np.float32)
         self.skip = np.zeros((n_labels, n_labels), np.float32)
@@ -64,6 +83,27 @@ class SkipChainField:
         """The probability of each label for each token."""
         return self._propagate(graph, sweeps).marginals
 
+    def marginals_by_block(self, blocks: Iterable[Block], n_groups: int, sweeps: int = SWEEPS) -> Iterator[np.ndarray]:
+        """For each block, marginals that equal those of the whole text at its own tokens.
+
+        Only the hubs' exchanges are kept, so memory follows the number of groups and not that of tokens. The
+        price is a pass over ``blocks`` per sweep, in which each block replays the sweeps before.
+        """
+        hubs, history = self._hubs(blocks, n_groups), []
+        for _ in range(_CONTEXT_SWEEPS, sweeps + 1):
+            shape = (len(self.chain), n_groups)
+            exchange = _Exchange(np.zeros(shape, np.float32), np.zeros(shape))
+            for block in blocks:
+                messages, is_hub = self._replayed(block, hubs, history)
+                believed, said = messages.send()
+                groups, is_own = block.graph.groups, block.is_own[block.graph.mentions]
+                exchange.believed[:, groups[is_hub & is_own]] = believed[:, is_own[is_hub]]
+                np.add.at(exchange.heard.T, groups[~is_hub & is_own], said[:, is_own[~is_hub]].T)
+            history.append(exchange)
+        for block in blocks:
+            messages, _ = self._replayed(block, hubs, history)
+            yield messages.marginals()
+
     def fit(self, batches: Sequence[tuple[Graph, np.ndarray]], epochs: int) -> None:
         """Raise the likelihood of the graphs' labels by Adagrad, with propagated beliefs for the marginals.
 
@@ -92,46 +132,101 @@ class SkipChainField:
         skip = truth[:, hubs] @ truth[:, leaves].T - _expected_pairs(self.skip, *beliefs.skip_ends)
         return [emissions.astype(np.float32), chain, (skip + skip.T) / 2]
 
+    def _scores(self, graph: Graph) -> np.ndarray:
+        return np.ascontiguousarray(sum(self.emissions.take(template, axis=0) for template in graph.features).T)
+
     def _propagate(self, graph: Graph, sweeps: int) -> _Beliefs:
-        scores = np.ascontiguousarray(sum(self.emissions.take(template, axis=0) for template in graph.features).T)
-        chain, skip = np.exp(self.chain), np.exp(self.skip)
-        hubs, leaves, spokes = _stars(graph, scores)
-        linked, n_hubs = np.concatenate([hubs, leaves]), len(hubs)
-        linked_scores = scores[:, linked]
+        scores = self._scores(graph)
+        hubs, leaves, spokes = _stars(graph.mentions, graph.groups, scores)
+        messages = _Messages(self, scores, graph.firsts, hubs, leaves)
+        for _ in range(_CONTEXT_SWEEPS, sweeps + 1):
+            believed, said = messages.send()
+            messages.receive(believed[:, spokes], np.array([np.bincount(spokes, message) for message in said]))
+        skip_ends = messages.hub_ends, messages.leaf_ends
+        return _Beliefs(messages.marginals(), messages.chain_ends, skip_ends, (hubs[spokes], leaves))
+
+    def _hubs(self, blocks: Iterable[Block], n_groups: int) -> np.ndarray:
+        """For each group, the number of its hub among the tokens of the whole text."""
+        hubs, strongest = np.zeros(n_groups, np.int64), np.full(n_groups, -np.inf)
+        for graph, offset, is_own in blocks:
+            scores, counts = self._scores(graph), is_own[graph.mentions]
+            candidates, _, _ = _stars(graph.mentions[counts], graph.groups[counts], scores)
+            groups, evidence = np.unique(graph.groups[counts]), _evidence(scores, candidates)
+            wins = evidence > strongest[groups]
+            hubs[groups[wins]], strongest[groups[wins]] = offset + candidates[wins], evidence[wins]
+        return hubs
+
+    def _replayed(self, block: Block, hubs: np.ndarray, history: Sequence[_Exchange]) -> tuple["_Messages", np.ndarray]:
+        """A block's messages after the sweeps of ``history``, and which of its mentions are hubs."""
+        _, firsts, mentions, groups = block.graph
+        is_hub = block.offset + mentions == hubs[groups]
+        messages = _Messages(self, self._scores(block.graph), firsts, mentions[is_hub], mentions[~is_hub])
+        for believed, heard in history:
+            messages.send()
+            messages.receive(believed[:, groups[~is_hub]], heard[:, groups[is_hub]])
+        return messages, is_hub
+
+
+class _Messages:
+    """Belief propagation under way. A sweep is a ``send`` and a ``receive``, between which hubs and leaves confer."""
+
+    def __init__(
+        self, field: SkipChainField, scores: np.ndarray, firsts: np.ndarray, hubs: np.ndarray, leaves: np.ndarray
+    ):
+        self._chain, self._skip, self._firsts = np.exp(field.chain), np.exp(field.skip), firsts
+        self._linked, self._n_hubs = np.concatenate([hubs, leaves]), len(hubs)
+        self._linked_scores = scores[:, self._linked]
         # What each token believes from its features and skip edges, and what its neighbours tell it.
-        own = _softmax(scores)
-        from_left, from_right = np.ones_like(own), np.ones_like(own)
-        to_hub, to_leaf = np.zeros((2, len(chain), len(leaves)), np.float32)
-        from_skips = np.zeros_like(linked_scores)
-        discounts = 0
-        for sweep in range(1, sweeps + 1):
-            chain_ends = own[:, :-1] * from_left[:, :-1], own[:, 1:] * from_right[:, 1:]
-            _normalise(chain.T @ chain_ends[0], out=from_left[:, 1:])
-            _normalise(chain @ chain_ends[1], out=from_right[:, :-1])
-            from_left[:, graph.firsts] = from_right[:, graph.firsts - 1] = 1
-            if sweep < _CONTEXT_SWEEPS:
-                continue
-            logs = linked_scores + from_skips + np.log(from_left[:, linked] * from_right[:, linked])
-            skip_ends = _softmax(logs[:, spokes] - to_hub), _softmax(logs[:, n_hubs:] - to_leaf)
-            to_leaf, to_hub = np.log(skip.T @ skip_ends[0]), np.log(skip @ skip_ends[1])
-            heard = np.array([np.bincount(spokes, message) for message in to_hub])
-            if self._discounts_repeats and sweep == _CONTEXT_SWEEPS:
-                discounts = heard
-            from_skips[:, :n_hubs] = heard - discounts
-            from_skips[:, n_hubs:] = to_leaf
-            own[:, linked] = _softmax(linked_scores + from_skips)
-        return _Beliefs(_normalise(own * from_left * from_right), chain_ends, skip_ends, (hubs[spokes], leaves))
-
-
-def _stars(graph: Graph, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each group's hub, which is furthest from having label 0; the other mentions; and their groups."""
-    evidence = scores[1:, graph.mentions].max(axis=0) - scores[0, graph.mentions]
-    order = np.lexsort([-evidence, graph.groups])
-    mentions, groups = graph.mentions[order], graph.groups[order]
+        self._own = _softmax(scores)
+        self._from_left, self._from_right = np.ones_like(self._own), np.ones_like(self._own)
+        self._from_skips = np.zeros_like(self._linked_scores)
+        self._said_before = self._said = 0
+        self._discounts = None if field.discounts_repeats else 0
+        self.chain_ends = self.hub_ends = self.leaf_ends = None
+        for _ in range(_CONTEXT_SWEEPS - 1):
+            self._pass_along_chain()
+
+    def send(self) -> tuple[np.ndarray, np.ndarray]:
+        """Pass messages along the chain. Returns the hubs' beliefs and the leaves' messages, as logarithms."""
+        self._pass_along_chain()
+        logs = self._linked_scores + np.log(self._from_left[:, self._linked] * self._from_right[:, self._linked])
+        self.leaf_ends = _softmax(logs[:, self._n_hubs :])
+        self._said_before, self._said = self._said, np.log(self._skip @ self.leaf_ends)
+        return (logs + self._from_skips)[:, : self._n_hubs], self._said
+
+    def receive(self, believed: np.ndarray, heard: np.ndarray) -> None:
+        """Take in, for each leaf, what its hub ``believed``, and for each hub the sum of what it ``heard``."""
+        if self._discounts is None:
+            self._discounts = heard
+        self.hub_ends = _softmax(believed - self._said_before)
+        self._from_skips[:, : self._n_hubs] = heard - self._discounts
+        self._from_skips[:, self._n_hubs :] = np.log(self._skip.T @ self.hub_ends)
+        self._own[:, self._linked] = _softmax(self._linked_scores + self._from_skips)
+
+    def marginals(self) -> np.ndarray:
+        return _normalise(self._own * self._from_left * self._from_right)
+
+    def _pass_along_chain(self) -> None:
+        own, from_left, from_right = self._own, self._from_left, self._from_right
+        self.chain_ends = own[:, :-1] * from_left[:, :-1], own[:, 1:] * from_right[:, 1:]
+        _normalise(self._chain.T @ self.chain_ends[0], out=from_left[:, 1:])
+        _normalise(self._chain @ self.chain_ends[1], out=from_right[:, :-1])
+        from_left[:, self._firsts] = from_right[:, self._firsts - 1] = 1
+
+
+def _stars(mentions: np.ndarray, groups: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each group's hub, which is its first mention with the most evidence; the other mentions; and their groups."""
+    order = np.lexsort([-_evidence(scores, mentions), groups])
+    mentions, groups = mentions[order], groups[order]
     is_hub = np.diff(groups, prepend=-1) > 0
     return mentions[is_hub], mentions[~is_hub], groups[~is_hub]
 
 
+def _evidence(scores: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """How far each of ``tokens`` is from having label 0."""
+    return scores[1:, tokens].max(axis=0) - scores[0, tokens]
+
+
 def _expected_pairs(log_potentials: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How often each pair of labels is expected on some edges, given the beliefs at their ends."""
     potentials = np.exp(log_potentials)
