@@ -1,5 +1,7 @@
 """Bringing wanted URLs and landed downloads together."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from hearthset.functions.naming import name_by_path, sample_prefix
@@ -16,12 +18,15 @@ _FACTS = ("fetch_id", "size_bytes", "width", "height")
 _ORDINALS_PER_PIECE = 10_000
 
 
-def match_downloads(wanted: DataFrame, fetches: DataFrame, limits: Limits, n_wanted: int | None = None) -> DataFrame:
+def match_downloads(
+    wanted: DataFrame, fetches: DataFrame, limits: Limits, n_wanted: int | None = None, carried: Sequence[str] = ()
+) -> DataFrame:
     """Give each wanted record its URL's earliest valid download, whichever collector fetched it.
 
     ``outcome`` is 'accepted', with the bytes in ``content``, or 'rejected', with the first
     attempt's ``message``. The bytes are read once and shuffled once, and before that each task
     drops failed attempts, all but one attempt per URL and, if ``wanted`` is small, other URLs.
+    Of the columns of ``wanted``, the record fields and the ``carried`` ones are kept.
     """
     attempts = narrow(fetches.withColumnRenamed("url", "source_url"), wanted, ["source_url"], n_wanted)
     verdicts = judge(attempts, limits).selectExpr(
@@ -35,6 +40,7 @@ def match_downloads(wanted: DataFrame, fetches: DataFrame, limits: Limits, n_wan
         "coalesce(message, 'Not downloaded') AS message",
         "content",
         "IF(is_valid, 'accepted', 'rejected') AS outcome",
+        *carried,
     )
 
 

@@ -5,9 +5,12 @@ stable names and the rejected URLs with their reasons, and returns the stored pi
 Running one again replaces its own collection in ``output_dir`` and leaves the others alone.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthset.functions.sql import exprs
 from hearthset.functions.text import INTERIOR_WORDS, mentions_any
@@ -21,7 +24,14 @@ from hearthset.sources.api import distinct_answers, faulty_answers, offered_phot
 from hearthset.sources.dataset import DatasetFolder
 from hearthset.sources.pages import PHOTOS_PER_PAGE, gallery_photos, listing_photos, search_links
 from hearthset.sources.tables import read_table, table_path
-from hearthset.workspace import materialize, materialize_counted, run_together, size_in_bytes
+from hearthset.workspace import (
+    materialize,
+    materialize_counted,
+    read_if_present,
+    run_together,
+    size_in_bytes,
+    temporary_folder,
+)
 
 API_FIELDS = ("filename", "source_url", "source", "unsplash_id", "description", "flickr_id", "title", "downloaded_at")
 TYPICAL_FILE_BYTES = 128 * 2**20
@@ -29,12 +39,29 @@ TYPICAL_FILE_BYTES = 128 * 2**20
 
 def collect(dataset: DatasetFolder, data_dir: str, name: str, records: DataFrame, limits: Limits) -> DataFrame:
     """Store the pictures of the wanted ``records`` as the collection ``name``; returns those accepted."""
+    return dataset.store_pictures(name, _with_downloads(data_dir, records, limits))
+
+
+@contextmanager
+def matched_together(data_dir: str, records: Mapping[str, DataFrame], limits: Limits) -> Iterator[dict[str, DataFrame]]:
+    """What to store in each of several collections, from one pass over the downloads. It lasts until the block ends."""
+    named = [rows.withColumn("collection", F.lit(name)) for name, rows in records.items()]
+    united = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), named)
+    pictures, spark = _with_downloads(data_dir, united, limits, "collection"), united.sparkSession
+    schema = pictures.drop("collection").schema
+    with temporary_folder(spark) as folder:
+        pictures.write.parquet(f"{folder}/pictures", partitionBy="collection")
+        yield {name: read_if_present(spark, f"{folder}/pictures/collection={name}", schema) for name in records}
+
+
+def _with_downloads(data_dir: str, records: DataFrame, limits: Limits, *carried: str) -> DataFrame:
+    spark = records.sparkSession
     records, n_records = materialize_counted(records)
-    fetches = read_table(dataset.spark, data_dir, "image_fetches")
+    fetches = read_table(spark, data_dir, "image_fetches")
     # If the downloads fill more files than there are records, most files hold nothing that is wanted.
-    if size_in_bytes(dataset.spark, table_path(data_dir, "image_fetches")) // TYPICAL_FILE_BYTES > max(1, n_records):
+    if size_in_bytes(spark, table_path(data_dir, "image_fetches")) // TYPICAL_FILE_BYTES > max(1, n_records):
         fetches = skip_files(fetches, records.selectExpr("source_url AS url"), ["url"])
-    return dataset.store_pictures(name, match_downloads(records, fetches, limits, n_records))
+    return match_downloads(records, fetches, limits, n_records, carried)
 
 
 def collect_sample_list(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -53,23 +53,31 @@ def collect_keyless_dataset(
 ) -> DataFrame:
     """Build one dataset from the sources that need no API key: sample list, gallery and TV list.
 
-    Each collector stores its own collection before the next one starts. If one fails or is
-    interrupted, the metadata of the finished ones is written before the error is passed on.
+    The downloads are read once for all three, and then each collection is stored on its own. If a collector
+    fails or is interrupted, the metadata of the finished ones is written before the error is passed on.
     """
     dataset, lists = DatasetFolder(spark, output_dir), read_table(spark, data_dir, "url_lists")
 
-    def collected(name: str, records: DataFrame) -> DataFrame:
-        return collectors.collect(dataset, data_dir, name, records, STRICT).select(*KEYLESS_FIELDS)
-
-    finished = [collected("sample_list", wanted.from_sample_list(lists))]
+    def collect(**records: DataFrame) -> DataFrame:
+        finished = []
+        with collectors.matched_together(data_dir, records, STRICT) as collections:
+            try:
+                for name, pictures in collections.items():
+                    stored = dataset.store_pictures(name, pictures)
+                    stored = per_entry(wanted.list_entries(lists, "tv"), stored) if name == "tv_list" else stored
+                    finished.append(stored.select(*KEYLESS_FIELDS))
+            finally:
+                metadata = publish_json(dataset, reduce(DataFrame.union, finished)) if finished else None
+        return metadata
+
+    samples = wanted.from_sample_list(lists)
     try:
         photos = gallery_photos(read_table(spark, data_dir, "gallery_pages"), sites=sites)
-        finished.append(collected("gallery_large", wanted.from_gallery(photos, large=True)))
-        tv_entries = per_entry(wanted.list_entries(lists, "tv"), collected("tv_list", wanted.from_tv_list(lists)))
-        finished.append(tv_entries.select(*KEYLESS_FIELDS))
-    finally:
-        metadata = publish_json(dataset, reduce(DataFrame.union, finished))
-    return metadata
+        large_photos = materialize(wanted.from_gallery(photos, large=True))
+    except Exception:
+        collect(sample_list=samples)
+        raise
+    return collect(sample_list=samples, gallery_large=large_photos, tv_list=wanted.from_tv_list(lists))
 
 
 def collect_api_dataset(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
