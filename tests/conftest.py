@@ -1,5 +1,6 @@
 import pytest
 
+from hearthset import workspace
 from hearthset.session import build_session
 from tests.brute_force import BruteForce
 from tests.odd_tables import write_empty_tables, write_odd_tables
@@ -58,6 +59,14 @@ def out(tmp_path):
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def own_shared_folder(tmp_path, monkeypatch):
+    """A shared folder in which no other application makes scratch tables."""
+    folder = str(tmp_path / "shared")
+    monkeypatch.setattr(workspace, "shared_folder", lambda spark: folder)
+    return folder
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the test ends."""

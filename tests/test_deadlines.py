@@ -13,7 +13,7 @@ from hearthset.operators.fetching import Politeness, _work_off
 from hearthset.operators.host_queues import HostQueues
 from hearthset.plans import crawls, fetching
 from hearthset.sources.http import NotSent, Response
-from hearthset.workspace import ScratchTables, matching_paths, shared_folder
+from hearthset.workspace import ScratchTables, matching_paths
 from tests.odd_tables import GOOD
 from tests.support import assert_same_rows, frame, land, rows_of
 
@@ -74,7 +74,7 @@ def test_each_cursor_moves_at_its_hosts_pace_and_a_backlog_holds_back_only_new_h
     assert_same_rows(done, requests)
 
 
-def test_slow_and_dead_hosts_lose_no_request_and_rounds_leave_no_tables(spark, out):
+def test_slow_and_dead_hosts_lose_no_request_and_rounds_leave_no_tables(spark, own_shared_folder, out):
     def transport(url, timeout):
         if urlsplit(url).netloc == "dead":
             time.sleep(timeout)
@@ -82,7 +82,7 @@ def test_slow_and_dead_hosts_lose_no_request_and_rounds_leave_no_tables(spark, o
         return Response(200, None, b"", retry_after=0.4 * (urlsplit(url).netloc == "slow"))
 
     def scratch_tables():
-        return set(matching_paths(spark, f"{shared_folder(spark)}/hearthset-scratch-*/rows"))
+        return set(matching_paths(spark, f"{own_shared_folder}/hearthset-scratch-*/rows"))
 
     requests, before = requests_to(dead=30, slow=5, healthy=20), scratch_tables()
     politeness = Politeness(0, timeout_seconds=0.3, silences_to_stop=3, requests_per_round=10, round_seconds=0.5)
