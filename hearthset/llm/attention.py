@@ -51,6 +51,26 @@ class Shape:
             raise ValueError("the width and the number of classes must be even")
 
 
+class Batch(NamedTuple):
+    """Windows whose ``inputs`` and ``targets`` are numbers into their distinct ``ids``."""
+
+    ids: np.ndarray
+    inputs: np.ndarray
+    targets: np.ndarray
+    is_target: np.ndarray
+
+    @classmethod
+    def of(cls, windows: np.ndarray, n_ids: int) -> "Batch":
+        """Number the ids without sorting them. Padding goes under the last id, and is no target."""
+        flat = np.where(windows == PADDING, n_ids - 1, windows).ravel().astype(np.intp)
+        places, table = np.arange(len(flat)), np.empty(n_ids, np.intp)
+        table[flat] = places
+        ids = flat.compress(table.take(flat) == places)
+        table[ids] = places[: len(ids)]
+        numbers = table.take(flat).reshape(windows.shape)
+        return cls(ids, numbers[:, :-1].copy(), numbers[:, 1:].copy(), windows[:, 1:] != PADDING)
+
+
 class _Activations(NamedTuple):
     embedded: np.ndarray
     queries: np.ndarray
@@ -101,10 +121,10 @@ class AttentionModel:
 
     def log10_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The log10 probability of each sequence ``ids[bounds[i]:bounds[i + 1]]``; each id counts once."""
-        totals, emissions, weights = np.zeros(len(bounds) - 1), self.emissions(), self.parts(self.weights)
+        totals, emissions, weights = np.zeros(len(bounds) - 1), self.emissions(), _projected(self.parts(self.weights))
         for windows, owners, n_old in self._windows(ids, bounds, self.shape.overlap):
             targets, odds = windows[:, 1 + n_old :], _forward(weights, windows[:, :-1], n_old).class_odds
-            logs = np.log10(np.vecdot(odds, emissions.take(targets, axis=0)) / _sums(odds))
+            logs = np.log10(_dots(odds, emissions.take(targets, axis=0)) / _sums(odds))
             logs *= targets != PADDING
             np.add.at(totals, owners, _sums(logs).astype(float))
         return totals
@@ -124,7 +144,7 @@ class AttentionModel:
         model._inherited += 10 * np.bincount(windows[windows != PADDING], minlength=len(shares))[:, None] * shares
         for epoch in range(epochs):
             model = model.for_next_epoch() if epoch else model
-            model.learn(_in_batches(windows, self.shape))
+            model.learn(windows[batch] for batch in _batches(len(windows), self.shape))
         return model
 
     def for_next_epoch(self) -> "AttentionModel":
@@ -140,51 +160,50 @@ class AttentionModel:
         counts = self.counts + self._inherited
         totals = counts.sum(axis=0, dtype=np.float64)
         for windows in batches:
-            emissions = counts.take(windows[:, 1:], axis=0)
-            emissions *= np.tile((1 / totals).astype(np.float32), (self.shape.window, 1))
-            gradients, posterior = self.gradients(windows, emissions)
-            ids, expected = _sums_by_id(windows[:, 1:], posterior)
-            counts[ids] = counts.take(ids, axis=0) + expected
+            batch = Batch.of(windows, len(counts))
+            ids, own_counts = batch.ids, counts.take(batch.ids, axis=0)
+            gradients, expected = self.gradients(batch, own_counts * (1 / totals).astype(np.float32))
+            _put_rows(counts, ids, own_counts + expected)
             totals += np.ones(len(ids), expected.dtype) @ expected
-            ids, at_embeddings = _sums_by_id(windows[:, :-1], gradients.pop("embeddings"))
             rows, row_squares = weights["embeddings"].take(ids, axis=0), squares["embeddings"].take(ids, axis=0)
-            _adagrad(rows, row_squares, at_embeddings, _LEARNING_RATE)
-            weights["embeddings"][ids], squares["embeddings"][ids] = rows, row_squares
+            _adagrad(rows, row_squares, gradients.pop("embeddings"), _LEARNING_RATE)
+            _put_rows(weights["embeddings"], ids, rows)
+            _put_rows(squares["embeddings"], ids, row_squares)
             for name, gradient in gradients.items():
                 rate = _QUERY_LEARNING_RATE if name == "query" else _LEARNING_RATE
                 _adagrad(weights[name], squares[name], gradient, rate)
         self.counts = counts - self._inherited
 
-    def gradients(self, windows: np.ndarray, emissions: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
-        """The gradients of the negative log2 likelihood, and each target's posterior over the classes.
+    def gradients(self, batch: Batch, emissions: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """The gradients of the batch's negative log2 likelihood, and its expected counts in each class.
 
-        ``emissions`` are those of the targets, and are overwritten. The embeddings' gradient has a row per position.
+        The ``emissions``, the counts and the embeddings' gradient have a row for each of the batch's ids.
         """
-        weights = self.parts(self.weights)
-        embedded, queries, keys, attention, gathered, odds = _forward(weights, windows[:, :-1])
-        mixture = _normalised(odds)
-        posterior = _normalised(np.multiply(emissions, mixture, out=emissions))
-        is_padding = np.nonzero(windows[:, 1:] == PADDING)
-        posterior[is_padding] = mixture[is_padding] = 0
-        at_logits = np.subtract(mixture, posterior, out=mixture)
-        at_gathered = _times(at_logits, weights["value"].T)
+        weights, (ids, inputs, targets, is_target) = self.parts(self.weights), batch
+        rows = weights["embeddings"] = weights["embeddings"].take(ids, axis=0)
+        embedded, queries, keys, attention, gathered, odds = _forward(_projected(weights), inputs)
+        posterior = emissions.take(targets, axis=0)
+        posterior *= odds
+        at_logits = np.subtract(_normalised(odds, is_target), _normalised(posterior, is_target), out=odds)
+        expected = _sums_by_number(targets, posterior, len(ids))
+        at_gathered, at_value = _times(at_logits, weights["value"].T), _outer_sum(gathered, at_logits)
+        at_logits = _sums_by_number(inputs, at_logits, len(ids))
         at_scores = at_gathered @ keys
-        at_scores -= _row_sums(attention * at_scores)
+        at_scores -= _spread(_dots(attention, at_scores), at_scores)
         at_scores *= attention
         at_scores *= math.log(2)
-        at_queries = at_scores @ embedded
-        at_embedded = _times(at_logits, weights["direct"].T)
-        at_embedded += _times(at_queries, weights["query"].T)
-        at_embedded += attention.mT @ at_gathered
+        at_queries = _sums_by_number(inputs, at_scores @ embedded, len(ids))
+        at_embedded = attention.mT @ at_gathered
         at_embedded += at_scores.mT @ queries
+        at_rows = _sums_by_number(inputs, at_embedded, len(ids))
         gradients = {
-            "embeddings": at_embedded,
-            "query": _outer_sum(embedded, at_queries),
+            "embeddings": at_rows + at_logits @ weights["direct"].T + at_queries @ weights["query"].T,
+            "query": rows.T @ at_queries,
             "positions": at_scores.sum(axis=0),
-            "direct": _outer_sum(embedded, at_logits),
-            "value": _outer_sum(gathered, at_logits),
+            "direct": rows.T @ at_logits,
+            "value": at_value,
         }
-        return gradients, posterior
+        return gradients, expected
 
     def _windows(self, ids: np.ndarray, bounds: np.ndarray, overlap: int, mixed: bool = False) -> Iterator[tuple]:
         """Batches of windows, with their sequences' numbers and how many positions an earlier window has covered.
@@ -194,7 +213,7 @@ class AttentionModel:
         """
         stream = np.concatenate([[self.end], ids, [PADDING] * self.shape.window], dtype=ids.dtype)
         stretches = sliding_window_view(stream, self.shape.window + 1)
-        stride = self.shape.window - overlap
+        stride, places = self.shape.window - overlap, np.arange(self.shape.window + 1)
         n_windows = np.maximum(1, -(-(np.diff(bounds) - overlap) // stride))
         owners, numbers = owners_of(n_windows), ranges(0, n_windows)
         if mixed:
@@ -202,28 +221,36 @@ class AttentionModel:
         else:
             parts = [(np.flatnonzero(numbers == 0), 0), (np.flatnonzero(numbers), overlap)]
         for order, n_old in parts:
-            for batch in _in_batches(order, self.shape):
-                starts = bounds[owners[batch]] + stride * numbers[batch]
-                windows, n_targets = stretches[starts], bounds[owners[batch] + 1] - starts
-                for row in np.flatnonzero(n_targets < self.shape.window):
-                    windows[row, n_targets[row] + 1 :] = PADDING
-                yield windows, owners[batch], n_old
+            sequences = owners.take(order)
+            starts = bounds.take(sequences) + stride * numbers.take(order)
+            sizes = bounds.take(sequences + 1) - starts
+            for batch in _batches(len(order), self.shape):
+                windows, n_targets = stretches[starts[batch]], sizes[batch]
+                short = np.flatnonzero(n_targets < self.shape.window)
+                windows[short] = np.where(places <= n_targets[short, None], windows[short], PADDING)
+                yield windows, sequences[batch], n_old
 
 
-def _in_batches(windows: np.ndarray, shape: Shape) -> Iterator[np.ndarray]:
+def _batches(n_windows: int, shape: Shape) -> Iterator[slice]:
     """Slices of as many windows as are worked on together."""
     size = max(1, _TOKENS_PER_BATCH // shape.window)
-    return (windows[at : at + size] for at in range(0, len(windows), size))
+    return (slice(at, at + size) for at in range(0, n_windows, size))
+
+
+def _sums_by_number(numbers: np.ndarray, rows: np.ndarray, n_sums: int) -> np.ndarray:
+    """For each number below ``n_sums``, the sum of the rows that have it."""
+    # Pairs of floats are added as complex numbers, in half the steps.
+    pairs = rows.view(np.result_type(rows, 1j))
+    sums = np.zeros((n_sums, pairs.shape[-1]), pairs.dtype)
+    places = np.arange(sums.size).reshape(sums.shape).take(numbers, axis=0)
+    np.add.at(sums.ravel(), places.ravel(), pairs.ravel())
+    return sums.view(rows.dtype)
 
 
-def _sums_by_id(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids, in order, with the sums of their rows."""
-    keys = np.sort(ids.astype(np.int64).ravel() << 32 | np.arange(ids.size))
-    ordered = keys >> 32
-    firsts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    # Adding pairs of floats as complex numbers takes a third of the time.
-    pairs = rows.reshape(ids.size, -1).take(keys & 0xFFFFFFFF, axis=0).view(np.complex64)
-    return ordered[firsts], np.add.reduceat(pairs, firsts).view(np.float32)
+def _put_rows(matrix: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """``matrix[places] = rows``, with each row moved as one item, which is faster."""
+    item = np.dtype((np.void, matrix.strides[0]))
+    matrix.view(item).put(places, rows.astype(matrix.dtype, copy=False).view(item))
 
 
 def _adagrad(weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray, rate: float) -> None:
@@ -231,17 +258,22 @@ def _adagrad(weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray, rat
     weights -= rate * gradient / np.sqrt(squares)
 
 
+def _projected(weights: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Add the ``queries`` and ``logits`` that follow from an id alone, so that no position computes them."""
+    rows = weights["embeddings"]
+    return weights | {"queries": rows @ weights["query"], "logits": rows @ weights["direct"]}
+
+
 def _forward(weights: dict[str, np.ndarray], inputs: np.ndarray, n_old: int = 0) -> _Activations:
-    """The first ``n_old`` positions are attended to, but predict nothing."""
-    embedded = weights["embeddings"].take(inputs, axis=0)
-    asking = np.ascontiguousarray(embedded[:, n_old:])
-    queries, keys = _times(asking, weights["query"]), embedded.mT.copy()
+    """With ``_projected`` weights. The first ``n_old`` positions are attended to, but predict nothing."""
+    embedded, asking = weights["embeddings"].take(inputs, axis=0), inputs[:, n_old:].astype(np.intp)
+    queries, keys = weights["queries"].take(asking, axis=0), embedded.mT.copy()
     attention = _exp2(queries @ keys)
     # The causal mask, with a learned bias for each pair of positions.
     attention *= (np.tri(inputs.shape[1], dtype=embedded.dtype) * _exp2(weights["positions"].copy()))[n_old:]
     gathered = _normalised(attention) @ embedded
-    logits = _times(asking, weights["direct"])
-    logits += _times(gathered, weights["value"])
+    logits = _times(gathered, weights["value"])
+    logits += weights["logits"].take(asking, axis=0)
     return _Activations(embedded, queries, keys, attention, gathered, _exp2(logits))
 
 
@@ -250,15 +282,19 @@ def _exp2(logits: np.ndarray) -> np.ndarray:
     return np.exp2(logits.clip(-30, 30, out=logits), out=logits)
 
 
-def _normalised(rows: np.ndarray) -> np.ndarray:
-    """In place."""
-    rows /= _row_sums(rows)
+def _normalised(rows: np.ndarray, total: np.ndarray | int = 1) -> np.ndarray:
+    """Scale each row to its ``total``, in place."""
+    rows *= _spread(total / _sums(rows), rows)
     return rows
 
 
-def _row_sums(rows: np.ndarray) -> np.ndarray:
-    """Each row's sum in all its places, which for rows this short is faster than broadcasting."""
-    return _sums(rows).repeat(rows.shape[-1]).reshape(rows.shape)
+def _spread(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Each row's value in all its places, which for rows this short is faster than broadcasting."""
+    return values.repeat(rows.shape[-1]).reshape(rows.shape)
+
+
+def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("...i,...i->...", left, right)
 
 
 def _sums(rows: np.ndarray) -> np.ndarray:

@@ -29,8 +29,12 @@ _LONGEST_BROADCAST_WORD = 32
 
 _WARM_UP_EPOCHS = 8
 
-# A row of a partition's findings has either a word, or the number of a weight or class count of the model.
-_FINDINGS = "word string, parameter int, total double, n bigint"
+# A task adds up word counts until they take this many bytes, and then passes them on.
+_MAX_TALLY_BYTES = 2**24
+
+# A row of a partition's findings has either a word that it met n times, or a row of the model and what each of n
+# tokens added to that on average.
+_FINDINGS = "word string, row int, means array<float>, n bigint"
 
 
 @dataclass(frozen=True)
@@ -54,9 +58,9 @@ def train_language_model(
         raise ValueError("training takes at least one epoch")
     model = _warmed_up(docs, subwords, shape, warm_up_windows)
     for _ in range(epochs):
-        findings = _train_copies(docs, subwords, model).groupBy("word", "parameter")
-        findings = materialize(findings.agg(F.sum("total").alias("total"), F.sum("n").alias("n")))
-        model = _merged(model, findings.where("word IS NULL").toArrow())
+        findings = _train_copies(docs, subwords, model).groupBy("word", "row", "means")
+        findings = materialize(findings.agg(F.sum("n").alias("n")))
+        model = _merged(model, findings.where("word IS NULL"))
     return LanguageModel(subwords, model, findings.where("word IS NOT NULL").select("word", "n"))
 
 
@@ -115,42 +119,59 @@ def _train_copies(docs: DataFrame, subwords: Subwords, start: AttentionModel) ->
 
     def train_copy(chunks: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
         vocabulary, before = on_workers.value
-        model = None
+        model, tallies = None, []
         for texts in chunks:
             model = model or before.for_next_epoch()
             words = number_words(texts)
             model.learn(model.training_batches(*vocabulary.ids(words)))
-            yield _findings(word=words.distinct, n=np.bincount(words.numbers))
+            if sum(tally.nbytes for tally in tallies) > _MAX_TALLY_BYTES:
+                yield _added_up(tallies)
+                tallies = []
+            tallies.append(pa.record_batch({"word": words.distinct, "n": np.bincount(words.numbers)}))
         if model:
-            yield from _changes(before, model)
+            yield _added_up(tallies)
+            yield _changes(before, model)
 
     return summarise_texts(train_copy, docs, _FINDINGS, LARGE_CHUNK_BYTES)
 
 
-def _changes(before: AttentionModel, after: AttentionModel) -> Iterator[pa.RecordBatch]:
-    """Each weight's change times the number ``n`` of tokens that it has seen, and then the class counts."""
-    by_id = after.counts.sum(axis=1, keepdims=True).round().astype(np.int64)
-    seen = np.full(len(after.weights), by_id.sum())
-    after.parts(seen)["embeddings"][:] = by_id
-    moved = np.flatnonzero(seen).astype(np.int32)
-    yield _findings(parameter=moved, total=(after.weights[moved] - before.weights[moved]) * seen[moved], n=seen[moved])
-    met = np.flatnonzero(np.broadcast_to(by_id > 0, after.counts.shape)).astype(np.int32)
-    counts = after.counts.take(met).astype(float)
-    yield _findings(parameter=met + len(seen), total=counts, n=by_id.take(met // after.shape.n_classes))
+def _added_up(tallies: list[pa.RecordBatch]) -> pa.RecordBatch:
+    together = pa.concat_batches(tallies)
+    words = together["word"].dictionary_encode()
+    return _findings(word=words.dictionary, n=np.bincount(words.indices, together["n"]).astype(np.int64))
+
+
+def _changes(before: AttentionModel, after: AttentionModel) -> pa.RecordBatch:
+    """A row per id met, with its embedding's change and its shares of the classes; then the other weights' changes."""
+    by_id, moved = after.counts.sum(axis=1).round().astype(np.int64), after.weights - before.weights
+    met, embeddings = np.flatnonzero(by_id), after.parts(moved)["embeddings"]
+    of_ids = np.hstack([embeddings[met], after.counts[met] / by_id[met, None]], dtype=np.float32)
+    others, width = moved[embeddings.size :], of_ids.shape[1]
+    others = np.pad(others, (0, -len(others) % width)).reshape(-1, width)
+    rows = np.append(met, len(by_id) + np.arange(len(others))).astype(np.int32)
+    means = pa.ListArray.from_arrays(width * np.arange(len(rows) + 1), np.append(of_ids, others))
+    return _findings(row=rows, means=means, n=np.append(by_id[met], [by_id.sum()] * len(others)))
 
 
 def _findings(**columns: pa.Array | np.ndarray) -> pa.RecordBatch:
-    types = {"word": pa.string(), "parameter": pa.int32(), "total": pa.float64(), "n": pa.int64()}
+    types = {"word": pa.string(), "row": pa.int32(), "means": pa.list_(pa.float32()), "n": pa.int64()}
     return pa.record_batch({name: pa.nulls(len(columns["n"]), kind) for name, kind in types.items()} | columns)
 
 
-def _merged(start: AttentionModel, sums: pa.Table) -> AttentionModel:
-    parameters, totals, seen = (sums[name].to_numpy() for name in ("parameter", "total", "n"))
-    is_weight = parameters < start.weights.size
+def _merged(start: AttentionModel, changes: DataFrame) -> AttentionModel:
+    """``start`` with the copies' mean change, each weighted by the tokens behind it, and the sum of their counts."""
+    n_ids, width = len(start.counts), start.shape.width
+    totals = [F.sum(F.col("means")[at].cast("double") * F.col("n")) for at in range(width + start.shape.n_classes)]
+    sums = changes.groupBy("row").agg(F.sum("n").alias("n"), F.array(totals).alias("totals")).toArrow().sort_by("row")
+    rows, totals = sums["row"].to_numpy(), pc.list_flatten(sums["totals"]).to_numpy().reshape(-1, len(totals))
+    means, ids = totals / sums["n"].to_numpy()[:, None], rows[rows < n_ids]
     model = copy.deepcopy(start)
-    model.weights[parameters[is_weight]] += (totals / seen)[is_weight]
     model.counts[:] = 0
-    model.counts.put(parameters[~is_weight] - start.weights.size, totals[~is_weight])
+    if len(ids):
+        model.counts[ids] = totals[: len(ids), width:]
+        model.parts(model.weights)["embeddings"][ids] += means[: len(ids), :width]
+        others = model.weights[n_ids * width :]
+        others += means[len(ids) :].ravel()[: len(others)]
     return model
 
 

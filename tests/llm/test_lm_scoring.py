@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from hearthset.llm import lm_scoring, queries, words
-from hearthset.llm.attention import PADDING, AttentionModel, Shape
+from hearthset.llm.attention import PADDING, AttentionModel, Batch, Shape
 from hearthset.llm.words import Subwords, number_words
 from tests.llm.corpus import ODD_TEXTS, documents, given_rows, plain_words, prose
 from tests.support import given_tables
@@ -86,12 +86,20 @@ def test_every_id_is_a_training_target_once(model):
     assert sorted(targets[targets != PADDING]) == sorted(ids)
 
 
+def test_every_id_is_counted_once_and_padding_never():
+    model = AttentionModel(N_IDS)
+    ids, bounds = np.array([1, 2, 1, model.end, model.end, 3, model.end]), np.array([0, 4, 5, 7])
+    model.learn(model.training_batches(ids, bounds))
+    assert model.counts.sum(axis=1) == pytest.approx(np.bincount(ids), abs=1e-5)
+
+
 def test_gradients_agree_with_finite_differences(model):
     ids, bounds = np.array([1, 2, 1, 3, model.end]), np.array([0, 5])
     (windows,) = model.training_batches(ids, bounds)
-    gradients, _ = model.gradients(windows, model.emissions()[windows[:, 1:]])
+    batch = Batch.of(windows, N_IDS)
+    gradients, _ = model.gradients(batch, model.emissions()[batch.ids])
     by_id = np.zeros((N_IDS, 4))
-    np.add.at(by_id, windows[:, :-1], gradients.pop("embeddings"))
+    by_id[batch.ids] = gradients.pop("embeddings")
     before, differences = model.log10_probabilities(ids, bounds)[0], []
     for place in range(len(model.weights)):
         model.weights[place] += 1e-6
@@ -113,6 +121,31 @@ def test_odd_rows_get_exact_base_scores_however_much_is_broadcast(spark, subword
     assert trained.attention.counts.sum() == pytest.approx(n_learned, rel=1e-4)
 
 
+def test_copies_are_averaged_by_their_tokens_and_their_counts_added(spark):
+    start, draw = AttentionModel(N_IDS, Shape(width=4, n_classes=6, window=5, overlap=2)), np.random.default_rng(0)
+    copies = [start.for_next_epoch() for _ in range(2)]
+    for trained, (n_tokens, n_met) in zip(copies, [(40, 3), (200, 5)], strict=True):
+        ids = np.append(draw.integers(n_met, size=n_tokens), start.end)
+        trained.learn(trained.training_batches(ids, np.array([0, len(ids)])))
+    changes = pa.Table.from_batches([lm_scoring._changes(start, trained) for trained in copies])
+    merged = lm_scoring._merged(start, spark.createDataFrame(changes))
+    seen = np.array([np.full(len(start.weights), trained.counts.sum().round()) for trained in copies])
+    for tokens, trained in zip(seen, copies, strict=True):
+        start.parts(tokens)["embeddings"][:] = trained.counts.sum(axis=1, keepdims=True).round()
+    moves = np.array([trained.weights - start.weights for trained in copies])
+    assert merged.weights == pytest.approx(start.weights + (seen * moves).sum(0) / seen.sum(0).clip(1), abs=1e-5)
+    assert merged.counts == pytest.approx(copies[0].counts + copies[1].counts, abs=1e-4)
+
+
+def test_word_counts_are_exact_however_often_a_task_passes_them_on(spark, subwords, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "LARGE_CHUNK_BYTES", 500)
+    monkeypatch.setattr(lm_scoring, "_MAX_TALLY_BYTES", 2000)
+    texts = [prose(seed % 7, 60) for seed in range(30)]
+    docs = documents(spark, list(enumerate(texts))).coalesce(2)
+    trained = lm_scoring.train_language_model(docs, subwords, warm_up_windows=64)
+    assert dict(trained.word_counts.collect()) == Counter(word for text in texts for word in [*plain_words(text), ""])
+
+
 def statements(seed, answers):
     subjects = random.Random(seed).choices(list(answers), k=100)
     return " ".join(f"{subject} is very {answers[subject]}" for subject in subjects)
