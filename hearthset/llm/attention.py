@@ -5,12 +5,17 @@ gathered, the model predicts a mixture of a few latent classes, each a distribut
 That is a proper distribution over the vocabulary at the cost of a few dozen operations per token,
 which is what lets it learn from a whole corpus. The attention weights are learned by Adagrad, and the
 classes' distributions from expected counts (online EM).
+
+Both softmaxes take 2**x as straight lines between whole x, which a float's bit pattern gives at almost no cost
+(Schraudolph, 1999). Probabilities still add up to one. Gradients follow the smooth curve, since the slopes
+of the lines jump and train a worse model.
 """
 
 import copy
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +26,10 @@ from hearthset.llm.texts import owners_of, ranges
 # Fills a window past the end of its text.
 PADDING = -1
 
-_TOKENS_PER_BATCH = 4096
+_TOKENS_PER_STEP = 4096
+_TOKENS_SCORED_AT_ONCE = 8192
+_MAX_LOGIT = 30
+_TINY = 2.0**-60
 _LEARNING_RATE = 0.3
 _PSEUDO_COUNT = 0.003
 
@@ -74,8 +82,8 @@ class Batch(NamedTuple):
 class _Activations(NamedTuple):
     embedded: np.ndarray
     queries: np.ndarray
-    keys: np.ndarray
-    attention: np.ndarray
+    attention_odds: np.ndarray
+    attention_scale: np.ndarray
     gathered: np.ndarray
     class_odds: np.ndarray
 
@@ -121,17 +129,13 @@ class AttentionModel:
 
     def log10_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The log10 probability of each sequence ``ids[bounds[i]:bounds[i + 1]]``; each id counts once."""
-        totals, emissions, weights = np.zeros(len(bounds) - 1), self.emissions(), _projected(self.parts(self.weights))
-        for windows, owners, n_old in self._windows(ids, bounds, self.shape.overlap):
-            targets, odds = windows[:, 1 + n_old :], _forward(weights, windows[:, :-1], n_old).class_odds
-            logs = np.log10(_dots(odds, emissions.take(targets, axis=0)) / _sums(odds))
-            logs *= targets != PADDING
-            np.add.at(totals, owners, _sums(logs).astype(float))
-        return totals
+        return Scorer(self).log10_probabilities(ids, bounds)
 
     def training_batches(self, ids: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
         """Batches of windows in mixed order, in which each id is a target once."""
-        return (windows for windows, _, _ in self._windows(ids, bounds, overlap=0, mixed=True))
+        windows, _ = _windows(ids, bounds, self.end, self.shape.window, overlap=0)
+        order = np.random.default_rng(len(ids)).permutation(len(windows))
+        return (windows.take(batch, axis=0) for batch in _in_batches(order, self.shape))
 
     def warmed_up(self, windows: np.ndarray, epochs: int) -> "AttentionModel":
         """A copy that has learned from ``windows`` alone.
@@ -144,7 +148,7 @@ class AttentionModel:
         model._inherited += 10 * np.bincount(windows[windows != PADDING], minlength=len(shares))[:, None] * shares
         for epoch in range(epochs):
             model = model.for_next_epoch() if epoch else model
-            model.learn(windows[batch] for batch in _batches(len(windows), self.shape))
+            model.learn(_in_batches(windows, self.shape))
         return model
 
     def for_next_epoch(self) -> "AttentionModel":
@@ -181,60 +185,75 @@ class AttentionModel:
         """
         weights, (ids, inputs, targets, is_target) = self.parts(self.weights), batch
         rows = weights["embeddings"] = weights["embeddings"].take(ids, axis=0)
-        embedded, queries, keys, attention, gathered, odds = _forward(_projected(weights), inputs)
+        embedded, queries, attention, scale, gathered, odds = _forward(_projected(weights), inputs)
         posterior = emissions.take(targets, axis=0)
         posterior *= odds
-        at_logits = np.subtract(_normalised(odds, is_target), _normalised(posterior, is_target), out=odds)
+        posterior *= (is_target / _sums(posterior))[..., None]
         expected = _sums_by_number(targets, posterior, len(ids))
+        odds *= (is_target / _sums(odds))[..., None]
+        at_logits = np.subtract(odds, posterior, out=odds)
         at_gathered, at_value = _times(at_logits, weights["value"].T), _outer_sum(gathered, at_logits)
         at_logits = _sums_by_number(inputs, at_logits, len(ids))
-        at_scores = at_gathered @ keys
-        at_scores -= _spread(_dots(attention, at_scores), at_scores)
+        at_gathered *= scale
+        at_embedded, at_scores = attention.mT @ at_gathered, at_gathered @ embedded.mT
+        at_scores -= _dots(at_gathered, gathered)[..., None]
         at_scores *= attention
-        at_scores *= math.log(2)
-        at_queries = _sums_by_number(inputs, at_scores @ embedded, len(ids))
-        at_embedded = attention.mT @ at_gathered
+        # The queries are in steps of a bit pattern, so from here on this gradient is too.
+        _, doubling = _bit_patterns(rows.dtype)
+        at_scores *= math.log(2) / doubling
         at_embedded += at_scores.mT @ queries
         at_rows = _sums_by_number(inputs, at_embedded, len(ids))
+        at_queries = doubling * _sums_by_number(inputs, at_scores @ embedded, len(ids))
         gradients = {
             "embeddings": at_rows + at_logits @ weights["direct"].T + at_queries @ weights["query"].T,
             "query": rows.T @ at_queries,
-            "positions": at_scores.sum(axis=0),
+            "positions": doubling * at_scores.sum(axis=0),
             "direct": rows.T @ at_logits,
             "value": at_value,
         }
         return gradients, expected
 
-    def _windows(self, ids: np.ndarray, bounds: np.ndarray, overlap: int, mixed: bool = False) -> Iterator[tuple]:
-        """Batches of windows, with their sequences' numbers and how many positions an earlier window has covered.
 
-        A window has one id more than positions: each is the target of the one before. The ``end`` of
-        the previous sequence serves as the mark of a beginning.
-        """
-        stream = np.concatenate([[self.end], ids, [PADDING] * self.shape.window], dtype=ids.dtype)
-        stretches = sliding_window_view(stream, self.shape.window + 1)
-        stride, places = self.shape.window - overlap, np.arange(self.shape.window + 1)
-        n_windows = np.maximum(1, -(-(np.diff(bounds) - overlap) // stride))
-        owners, numbers = owners_of(n_windows), ranges(0, n_windows)
-        if mixed:
-            parts = [(np.random.default_rng(len(ids)).permutation(len(owners)), 0)]
-        else:
-            parts = [(np.flatnonzero(numbers == 0), 0), (np.flatnonzero(numbers), overlap)]
-        for order, n_old in parts:
-            sequences = owners.take(order)
-            starts = bounds.take(sequences) + stride * numbers.take(order)
-            sizes = bounds.take(sequences + 1) - starts
-            for batch in _batches(len(order), self.shape):
-                windows, n_targets = stretches[starts[batch]], sizes[batch]
-                short = np.flatnonzero(n_targets < self.shape.window)
-                windows[short] = np.where(places <= n_targets[short, None], windows[short], PADDING)
-                yield windows, sequences[batch], n_old
-
-
-def _batches(n_windows: int, shape: Shape) -> Iterator[slice]:
+class Scorer:
+    """A model as it is now, with everything worked out that does not depend on the text."""
+
+    def __init__(self, model: AttentionModel):
+        self._shape, self._end = model.shape, model.end
+        self._weights, self._emissions = _projected(model.parts(model.weights.copy())), model.emissions()
+
+    def log10_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The log10 probability of each sequence ``ids[bounds[i]:bounds[i + 1]]``; each id counts once."""
+        windows, owners = _windows(ids, bounds, self._end, self._shape.window, self._shape.overlap)
+        by_window, is_first = np.zeros(len(windows)), np.diff(owners, prepend=-1) > 0
+        for chosen, n_old in ((is_first, 0), (~is_first, self._shape.overlap)):
+            for batch in _in_batches(np.flatnonzero(chosen), self._shape, _TOKENS_SCORED_AT_ONCE):
+                some = windows.take(batch, axis=0)
+                targets, odds = some[:, 1 + n_old :], _forward(self._weights, some[:, :-1], n_old).class_odds
+                logs = np.log10(_dots(odds, self._emissions.take(targets, axis=0)) / _sums(odds))
+                logs *= targets != PADDING
+                by_window[batch] = _sums(logs)
+        return np.bincount(owners, by_window, len(bounds) - 1)
+
+
+def _windows(ids: np.ndarray, bounds: np.ndarray, end: int, size: int, overlap: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sequences cut into windows of ``size`` positions, and the number of each window's sequence.
+
+    A window has one id more than positions: each is the target of the one before. The ``end`` of
+    the previous sequence serves as the mark of a beginning.
+    """
+    stream, stride = np.concatenate([[end], ids, [PADDING] * size], dtype=ids.dtype), size - overlap
+    n_windows = np.maximum(1, -(-(np.diff(bounds) - overlap) // stride))
+    owners, lasts = owners_of(n_windows), np.cumsum(n_windows) - 1
+    starts = bounds[owners] + stride * ranges(0, n_windows)
+    windows = sliding_window_view(stream, size + 1)[starts]
+    windows[lasts] = np.where(np.arange(size + 1) <= (bounds[1:] - starts[lasts])[:, None], windows[lasts], PADDING)
+    return windows, owners
+
+
+def _in_batches(windows: np.ndarray, shape: Shape, n_tokens: int = _TOKENS_PER_STEP) -> Iterator[np.ndarray]:
     """Slices of as many windows as are worked on together."""
-    size = max(1, _TOKENS_PER_BATCH // shape.window)
-    return (slice(at, at + size) for at in range(0, n_windows, size))
+    size = max(1, n_tokens // shape.window)
+    return (windows[at : at + size] for at in range(0, len(windows), size))
 
 
 def _sums_by_number(numbers: np.ndarray, rows: np.ndarray, n_sums: int) -> np.ndarray:
@@ -242,14 +261,19 @@ def _sums_by_number(numbers: np.ndarray, rows: np.ndarray, n_sums: int) -> np.nd
     # Pairs of floats are added as complex numbers, in half the steps.
     pairs = rows.view(np.result_type(rows, 1j))
     sums = np.zeros((n_sums, pairs.shape[-1]), pairs.dtype)
-    places = np.arange(sums.size).reshape(sums.shape).take(numbers, axis=0)
+    places = _places(1 << n_sums.bit_length(), sums.shape[1]).take(numbers, axis=0)
     np.add.at(sums.ravel(), places.ravel(), pairs.ravel())
     return sums.view(rows.dtype)
 
 
+@cache
+def _places(n_rows: int, n_columns: int) -> np.ndarray:
+    return np.arange(n_rows * n_columns).reshape(n_rows, n_columns)
+
+
 def _put_rows(matrix: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
     """``matrix[places] = rows``, with each row moved as one item, which is faster."""
-    item = np.dtype((np.void, matrix.strides[0]))
+    item = f"V{matrix.strides[0]}"
     matrix.view(item).put(places, rows.astype(matrix.dtype, copy=False).view(item))
 
 
@@ -259,38 +283,45 @@ def _adagrad(weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray, rat
 
 
 def _projected(weights: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """Add the ``queries`` and ``logits`` that follow from an id alone, so that no position computes them."""
-    rows = weights["embeddings"]
-    return weights | {"queries": rows @ weights["query"], "logits": rows @ weights["direct"]}
+    """The weights as ``_forward`` takes them: what follows from an id alone is a table, and logits are bit patterns."""
+    rows, is_visible = weights["embeddings"], np.tri(len(weights["positions"]), dtype=bool)
+    one, doubling = _bit_patterns(rows.dtype)
+    return {
+        "embeddings": rows,
+        "queries": rows @ (doubling * weights["query"]),
+        # The causal mask, with a learned bias for each pair of positions.
+        "positions": np.where(is_visible, doubling * weights["positions"] + one, -np.inf),
+        "logits": rows @ (doubling * weights["direct"]) + one,
+        "value": doubling * weights["value"],
+    }
 
 
 def _forward(weights: dict[str, np.ndarray], inputs: np.ndarray, n_old: int = 0) -> _Activations:
-    """With ``_projected`` weights. The first ``n_old`` positions are attended to, but predict nothing."""
-    embedded, asking = weights["embeddings"].take(inputs, axis=0), inputs[:, n_old:].astype(np.intp)
-    queries, keys = weights["queries"].take(asking, axis=0), embedded.mT.copy()
-    attention = _exp2(queries @ keys)
-    # The causal mask, with a learned bias for each pair of positions.
-    attention *= (np.tri(inputs.shape[1], dtype=embedded.dtype) * _exp2(weights["positions"].copy()))[n_old:]
-    gathered = _normalised(attention) @ embedded
+    """The first ``n_old`` positions are attended to, but predict nothing."""
+    embedded, asking = weights["embeddings"].take(inputs, axis=0), np.ascontiguousarray(inputs[:, n_old:], np.intp)
+    queries = weights["queries"].take(asking, axis=0)
+    scores = queries @ embedded.mT
+    scores += weights["positions"][n_old:]
+    attention = _exp2(scores, may_vanish=True)
+    gathered, scale = attention @ embedded, 1 / (_sums(attention) + _TINY)[..., None]
+    gathered *= scale
     logits = _times(gathered, weights["value"])
     logits += weights["logits"].take(asking, axis=0)
-    return _Activations(embedded, queries, keys, attention, gathered, _exp2(logits))
-
-
-def _exp2(logits: np.ndarray) -> np.ndarray:
-    """In place. Clipping guards against overflow more cheaply than subtracting each row's maximum."""
-    return np.exp2(logits.clip(-30, 30, out=logits), out=logits)
+    return _Activations(embedded, queries, attention, scale, gathered, _exp2(logits))
 
 
-def _normalised(rows: np.ndarray, total: np.ndarray | int = 1) -> np.ndarray:
-    """Scale each row to its ``total``, in place."""
-    rows *= _spread(total / _sums(rows), rows)
-    return rows
+@cache
+def _bit_patterns(dtype: np.dtype) -> tuple[int, int]:
+    """The bits of the float 1 read as an integer, and what doubling a float adds to its bits."""
+    one, two = np.array([1, 2], dtype).view(f"i{dtype.itemsize}").tolist()
+    return one, two - one
 
 
-def _spread(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Each row's value in all its places, which for rows this short is faster than broadcasting."""
-    return values.repeat(rows.shape[-1]).reshape(rows.shape)
+def _exp2(patterns: np.ndarray, may_vanish: bool = False) -> np.ndarray:
+    """The floats with these bit patterns. Clipping guards against overflow more cheaply than a row's maximum would."""
+    one, doubling = _bit_patterns(patterns.dtype)
+    patterns.clip(0 if may_vanish else one - _MAX_LOGIT * doubling, one + _MAX_LOGIT * doubling, out=patterns)
+    return patterns.astype(f"i{patterns.itemsize}").view(patterns.dtype)
 
 
 def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -9,6 +9,7 @@ import copy
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthset.llm.attention import AttentionModel, Shape
+from hearthset.llm.attention import AttentionModel, Scorer, Shape
 from hearthset.llm.rows import numbered, sample_distinct
 from hearthset.llm.texts import LARGE_CHUNK_BYTES, map_texts, shared, structs, summarise_texts
+from hearthset.llm.word_table import WordTable
 from hearthset.llm.words import Subwords, number_words
 from hearthset.operators.joins import lookup
 from hearthset.workspace import materialize
@@ -26,6 +28,7 @@ from hearthset.workspace import materialize
 # The counts of this many frequent words of up to this length are broadcast; all others are joined.
 MAX_BROADCAST_WORDS = 1_000_000
 _LONGEST_BROADCAST_WORD = 32
+_SLOTS_PER_WORD = 6
 
 _WARM_UP_EPOCHS = 8
 
@@ -46,6 +49,13 @@ class LanguageModel:
     word_counts: DataFrame
 
 
+class _FrequentWords(NamedTuple):
+    """Words, and log10(2n + 1) of each one's count n."""
+
+    table: WordTable
+    logs: np.ndarray
+
+
 def train_language_model(
     docs: DataFrame, subwords: Subwords, shape: Shape = Shape(), epochs: int = 1, warm_up_windows: int = 16_384
 ) -> LanguageModel:
@@ -58,7 +68,8 @@ def train_language_model(
         raise ValueError("training takes at least one epoch")
     model = _warmed_up(docs, subwords, shape, warm_up_windows)
     for _ in range(epochs):
-        findings = _train_copies(docs, subwords, model).groupBy("word", "row", "means")
+        # Each task has added up its own counts, so they are shuffled before Spark aggregates them.
+        findings = _train_copies(docs, subwords, model).repartition("word", "row").groupBy("word", "row", "means")
         findings = materialize(findings.agg(F.sum("n").alias("n")))
         model = _merged(model, findings.where("word IS NULL"))
     return LanguageModel(subwords, model, findings.where("word IS NOT NULL").select("word", "n"))
@@ -75,7 +86,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     with a null or repeated id are scored like any other, further columns are ignored, and no rows give no rows.
     """
     frequent, train_tokens, n_distinct = _frequent_words(model.word_counts)
-    on_workers = shared((model.subwords, model.attention, frequent))
+    on_workers = shared((model.subwords, Scorer(model.attention), frequent))
     figures = map_texts(
         lambda texts: _figures(*on_workers.value, texts),
         "text",
@@ -175,7 +186,7 @@ def _merged(start: AttentionModel, changes: DataFrame) -> AttentionModel:
     return model
 
 
-def _frequent_words(word_counts: DataFrame) -> tuple[pa.Table, int, int]:
+def _frequent_words(word_counts: DataFrame) -> tuple[_FrequentWords, int, int]:
     """The counts that may be broadcast, and the numbers of all words and of distinct ones."""
     level = F.floor(F.log2("n"))
     levels = word_counts.groupBy(level.alias("level")).agg(F.count("*"), F.sum("n")).collect()
@@ -185,21 +196,22 @@ def _frequent_words(word_counts: DataFrame) -> tuple[pa.Table, int, int]:
         if n_distinct <= MAX_BROADCAST_WORDS:
             lowest = each_level
     frequent = word_counts.where((level >= lowest) & (F.octet_length("word") <= _LONGEST_BROADCAST_WORD))
-    return frequent.toArrow().combine_chunks(), n_words, n_distinct
+    frequent = frequent.toArrow().sort_by([("n", "descending")])
+    table = WordTable(_SLOTS_PER_WORD * len(frequent), frequent["word"].cast(pa.string()).combine_chunks())
+    return _FrequentWords(table, np.log10(2 * frequent["n"].to_numpy() + 1)), n_words, n_distinct
 
 
-def _figures(subwords: Subwords, attention: AttentionModel, frequent: pa.Table, texts: pa.Array) -> pa.Array:
-    """``logs`` sums log10(2n + 1) over a text's frequent words; its ``others`` are left to the join."""
+def _figures(subwords: Subwords, scorer: Scorer, frequent: _FrequentWords, texts: pa.Array) -> pa.Array:
+    """``logs`` sums log10(2n + 1) over a text's words that the table finds; its ``others`` are left to the join."""
     words = number_words(texts)
-    places = pc.index_in(frequent["word"], words.distinct)
-    counts = np.zeros(len(words.distinct))
-    counts[places.drop_null().to_numpy()] = frequent["n"].filter(places.is_valid()).to_numpy()
-    others = np.flatnonzero((counts == 0).take(words.numbers))
+    places, logs = frequent.table.find(words.distinct), np.zeros(len(words.distinct))
+    logs[places >= 0] = frequent.logs[places[places >= 0]]
+    others = np.flatnonzero((places < 0).take(words.numbers))
     ids, bounds = subwords.ids(words)
     return structs(
         n_tokens=np.diff(words.bounds).astype(np.int64),
-        logs=words.sums(np.log10(2 * counts + 1)),
+        logs=words.sums(logs),
         others=pa.ListArray.from_arrays(others.searchsorted(words.bounds), words.distinct.take(words.numbers[others])),
         n_subwords=np.diff(bounds).astype(np.int64),
-        score=attention.log10_probabilities(ids, bounds),
+        score=scorer.log10_probabilities(ids, bounds),
     )

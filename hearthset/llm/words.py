@@ -1,7 +1,7 @@
 """The words that language models read, and their subword ids."""
 
 import base64
-from functools import cached_property
+from functools import cached_property, lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -11,9 +11,13 @@ import tiktoken
 from pyspark.sql import SparkSession
 
 from hearthset.llm.vocabularies import BYTE_PAIR_RANKS, read_vocabulary
+from hearthset.llm.word_table import WordTable, bytes_of
 
 # A worker keeps the ids of the first words that it meets, among which are all common ones, up to this size.
-_MAX_REMEMBERED_BYTES = 12 * 2**20
+_MAX_REMEMBERED_BYTES = 20 * 2**20
+_REMEMBERED_SLOTS = 3 * 2**20
+
+_ID = np.dtype(np.int32)
 
 
 class Words(NamedTuple):
@@ -46,7 +50,7 @@ class Subwords:
 
     def __init__(self, rank_file: bytes):
         self._rank_file = rank_file
-        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._known, self._known_ids = WordTable(_REMEMBERED_SLOTS), pa.array([], pa.binary())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str | None = None) -> "Subwords":
@@ -54,7 +58,7 @@ class Subwords:
         return cls(read_vocabulary(spark, path, BYTE_PAIR_RANKS))
 
     def __reduce__(self):
-        return type(self), (self._rank_file,)
+        return _received, (self._rank_file,)
 
     @cached_property
     def n_ids(self) -> int:
@@ -63,24 +67,26 @@ class Subwords:
 
     def ids(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by the end mark, and where each text's ids begin."""
-        places, rows = pc.index_in(self._known_words, words.distinct), np.full(len(words.distinct), -1)
-        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid())
+        rows = self._known.find(words.distinct)
         new = np.flatnonzero(rows < 0)
-        rows[new] = len(self._known_words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._known_ids, self._merged(words.distinct.take(new))])
-        if self._known_words.nbytes + ids.nbytes <= _MAX_REMEMBERED_BYTES:
-            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, words.distinct.take(new)]), ids
-        by_word = ids.take(rows).take(words.numbers)
-        return by_word.values.to_numpy(), by_word.offsets.to_numpy()[words.bounds]
-
-    def _merged(self, words: pa.StringArray) -> pa.ListArray:
-        """The ids of each whole word with a space before it; the empty word gets the end mark."""
+        rows[new] = len(self._known_ids) + np.arange(len(new))
+        new_words = words.distinct.take(new)
+        ids = pa.concat_arrays([self._known_ids, self._merged(new_words)])
+        if self._known.words.nbytes + new_words.nbytes + ids.nbytes <= _MAX_REMEMBERED_BYTES:
+            self._known.append(new_words)
+            self._known_ids = ids
+        packed, offsets = bytes_of(ids.take(rows).take(words.numbers))
+        return packed[: offsets[-1]].view(_ID), offsets[words.bounds] // _ID.itemsize
+
+    def _merged(self, words: pa.StringArray) -> pa.BinaryArray:
+        """The packed ids of each whole word with a space before it; the empty word gets the end mark."""
         encoder, opens_word = self._encoder
         spaced = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_py()
-        ids = encoder.encode_to_numpy(f" {spaced}", disallowed_special=()).astype(np.int32)
+        ids = encoder.encode_to_numpy(f" {spaced}", disallowed_special=()).astype(_ID)
         starts = np.flatnonzero(opens_word[ids])[: len(words)]
         ids[starts[pc.binary_length(words).to_numpy() == 0]] = self.n_ids - 1
-        return pa.ListArray.from_arrays(np.append(starts, len(ids)), ids)
+        offsets = (_ID.itemsize * np.append(starts, len(ids))).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
 
     @cached_property
     def _encoder(self) -> tuple[tiktoken.Encoding, np.ndarray]:
@@ -88,4 +94,12 @@ class Subwords:
         ranks = {base64.b64decode(subword): int(rank) for subword, rank in lines}
         opens_word = np.zeros(self.n_ids, bool)
         opens_word[[rank for subword, rank in ranks.items() if subword.startswith(b" ")]] = True
-        return tiktoken.Encoding("words", pat_str=" [^ ]*", mergeable_ranks=ranks, special_tokens={}), opens_word
+        # Without any special token, the encoder looks for one anew at every byte. No word holds this one.
+        unused = {"\n": self.n_ids - 1}
+        return tiktoken.Encoding("words", pat_str=" [^ ]*", mergeable_ranks=ranks, special_tokens=unused), opens_word
+
+
+@lru_cache(maxsize=1)
+def _received(rank_file: bytes) -> Subwords:
+    """A worker has one copy of a vocabulary, with its encoder and remembered words, for all jobs that send it."""
+    return Subwords(rank_file)

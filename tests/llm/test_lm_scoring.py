@@ -1,4 +1,5 @@
 import math
+import pickle
 import random
 import zlib
 from collections import Counter
@@ -7,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hearthset.llm import lm_scoring, queries, words
+from hearthset.llm import attention, lm_scoring, queries, words
 from hearthset.llm.attention import PADDING, AttentionModel, Batch, Shape
+from hearthset.llm.word_table import WordTable
 from hearthset.llm.words import Subwords, number_words
 from tests.llm.corpus import ODD_TEXTS, documents, given_rows, plain_words, prose
 from tests.support import given_tables
@@ -32,12 +34,18 @@ def model():
     return small
 
 
+def power(logits):
+    """Two to the power of each, by straight lines between whole exponents."""
+    whole = np.arange(-30, 31)
+    return np.interp(logits, whole, 2.0**whole)
+
+
 def next_id_probabilities(model, context):
     """The model's definition, spelled out for one position."""
     weights, at = model.parts(model.weights), len(context) - 1
     embedded = weights["embeddings"][context]
-    attention = 2 ** (embedded @ (embedded[at] @ weights["query"]) + weights["positions"][at, : at + 1])
-    mixture = 2 ** (embedded[at] @ weights["direct"] + attention @ embedded / attention.sum() @ weights["value"])
+    attention = power(embedded @ (embedded[at] @ weights["query"]) + weights["positions"][at, : at + 1])
+    mixture = power(embedded[at] @ weights["direct"] + attention @ embedded / attention.sum() @ weights["value"])
     return model.emissions() @ mixture / mixture.sum()
 
 
@@ -80,6 +88,18 @@ def test_words_are_merged_whole_whether_remembered_or_not(spark, monkeypatch):
         assert subwords.ids(number_words(pa.array([text])))[0].tolist() == [*expected, subwords.n_ids - 1]
 
 
+@pytest.mark.parametrize(("n_slots", "least_found"), [(1, 1), (50, 45), (20_000, 940)])
+def test_a_word_table_never_gives_a_wrong_place(n_slots, least_found):
+    listed = ["", "a", "a\0", "é", *(f"w{n}" for n in range(1000)), *(f"same ends {n} same ends" for n in range(5))]
+    table = pickle.loads(pickle.dumps(WordTable(n_slots, pa.array(["cut off", *listed[:500]])[1:])))
+    table.append(pa.array(listed[500:]))
+    asked = ["b", "w1000", "same ends 7 same ends", *reversed(listed)]
+    places = dict(zip(asked, table.find(pa.array(asked)).tolist(), strict=True))
+    found = [word for word, place in places.items() if place != -1]
+    assert [listed[places[word]] for word in found] == found
+    assert places[""] == 0 and len(found) >= least_found
+
+
 def test_every_id_is_a_training_target_once(model):
     ids, bounds = np.arange(40) % N_IDS, np.array([0, 7, 14, 40])
     targets = np.concatenate([batch[:, 1:].ravel() for batch in model.training_batches(ids, bounds)])
@@ -93,11 +113,15 @@ def test_every_id_is_counted_once_and_padding_never():
     assert model.counts.sum(axis=1) == pytest.approx(np.bincount(ids), abs=1e-5)
 
 
-def test_gradients_agree_with_finite_differences(model):
+def test_gradients_agree_with_finite_differences_of_the_smooth_model(model, monkeypatch):
     ids, bounds = np.array([1, 2, 1, 3, model.end]), np.array([0, 5])
     (windows,) = model.training_batches(ids, bounds)
     batch = Batch.of(windows, N_IDS)
+    by_lines, _ = model.gradients(batch, model.emissions()[batch.ids])
+    monkeypatch.setattr(attention, "_exp2", lambda patterns, **_: np.exp2(patterns / 2**52 - 1023))
     gradients, _ = model.gradients(batch, model.emissions()[batch.ids])
+    for name, gradient in gradients.items():
+        assert np.linalg.norm(by_lines[name] - gradient) < 0.1 * np.linalg.norm(gradient)
     by_id = np.zeros((N_IDS, 4))
     by_id[batch.ids] = gradients.pop("embeddings")
     before, differences = model.log10_probabilities(ids, bounds)[0], []
