@@ -34,20 +34,28 @@ class Chance(NamedTuple):
     value: Fraction
 
 
-def draw_balanced(groups: DataFrame, key: str, share: float, seed: int) -> DataFrame:
+def draw_balanced(
+    groups: DataFrame, key: str, share: float, seed: int, decided: DataFrame | None = None
+) -> DataFrame:
     """Each ``key`` of ``groups``, which have a ``profile``, and whether it ``is_drawn``.
 
     With k strata, the drawn rows of a stratum miss its ``share`` by at most k/2 times its largest count in
     one group. Where groups of a single row suffice to make up for that, they miss it by half a row at most.
     The draw depends only on ``seed`` and on the keys and their profiles.
+
+    Further groups may be ``decided`` already, by an ``is_drawn`` of their own. They are returned as they are,
+    and the single rows among ``groups`` also make up for what these miss the share by, as far as they suffice.
     """
     if not 0 <= share <= 1:
         raise ValueError("a share lies between 0 and 1")
+    exact_share = Fraction(share).limit_denominator(10**6)
     lots = materialize(groups.selectExpr(key, "profile", f"xxhash64({seed}L, {key}) AS lot"))
-    quotas = _quotas(lots.groupBy("profile").count(), Fraction(share).limit_denominator(10**6), seed)
+    owed = [] if decided is None else _owed(decided, exact_share)
+    quotas = _quotas(lots.groupBy("profile").count(), exact_share, seed, owed)
     placed = with_row_number(lots, ["profile"], ["lot", key], "shiftright(lot, 48)", "place")
     drawn = lookup(placed, quotas, ["profile"], hot=hot_keys(lots, ["profile"]))
-    return drawn.selectExpr(key, "place <= quota AS is_drawn")
+    drawn = drawn.selectExpr(key, "place <= quota AS is_drawn")
+    return drawn if decided is None else drawn.union(decided.select(key, "is_drawn"))
 
 
 def settle(chances: Iterable[Chance], seed: int) -> list[Chance]:
@@ -83,7 +91,14 @@ def _dependency(vectors: Sequence[Sequence[int]]) -> list[int] | None:
     return None
 
 
-def _quotas(profiles: DataFrame, share: Fraction, seed: int) -> DataFrame:
+def _owed(decided: DataFrame, share: Fraction) -> list[Fraction]:
+    """By how many rows the drawn groups fall short of ``share`` in each stratum; empty without any groups."""
+    by_stratum = decided.selectExpr("is_drawn", "posexplode(profile) AS (stratum, n)").groupBy("stratum")
+    totals = by_stratum.agg(*exprs("sum(n)", "sum(IF(is_drawn, n, 0))")).collect()
+    return [share * n_rows - n_drawn for _, n_rows, n_drawn in sorted(totals)]
+
+
+def _quotas(profiles: DataFrame, share: Fraction, seed: int, owed: Sequence[Fraction]) -> DataFrame:
     """Each ``profile``, of which there are ``count`` groups, with the ``quota`` of them to draw."""
     spark, remainder = profiles.sparkSession, f"count * {share.numerator} % {share.denominator}"
     shares = profiles.selectExpr(
@@ -100,18 +115,18 @@ def _quotas(profiles: DataFrame, share: Fraction, seed: int) -> DataFrame:
         moved = blocks.applyInArrow(lambda table: _as_table(settle(_as_chances(table), seed)), _CHANCES)
         chances, n_open = materialize_counted(moved, _IS_OPEN)
         parts = parts.union(chances.where("chance = '1'").selectExpr("profile", "1L"))
-    last = _rounded(settle(_as_chances(chances.where(_IS_OPEN).toArrow()), seed))
+    last = _rounded(settle(_as_chances(chances.where(_IS_OPEN).toArrow()), seed), owed)
     parts = parts.union(spark.createDataFrame(last))
     return parts.groupBy("profile").agg(*exprs("sum(n) AS quota"))
 
 
-def _rounded(chances: Sequence[Chance]) -> pa.Table:
-    """``n`` more groups per ``profile``: each chance rounded, and single rows that even out what this changes."""
+def _rounded(chances: Sequence[Chance], owed: Sequence[Fraction]) -> pa.Table:
+    """``n`` more groups per ``profile``: each chance rounded, and single rows that even out this and the ``owed``."""
     profiles, numbers = [profile for profile, _ in chances], [round(value) for _, value in chances]
-    strata = range(len(profiles[0]) if profiles else 0)
-    for stratum in strata:
-        profiles.append(tuple(int(other == stratum) for other in strata))
-        numbers.append(round(sum((value - round(value)) * profile[stratum] for profile, value in chances)))
+    owed = owed or [0] * (len(profiles[0]) if profiles else 0)
+    for stratum, n_owed in enumerate(owed):
+        profiles.append(tuple(int(other == stratum) for other in range(len(owed))))
+        numbers.append(round(n_owed + sum((value - round(value)) * profile[stratum] for profile, value in chances)))
     return pa.table({"profile": pa.array(profiles, pa.list_(pa.int64())), "n": pa.array(numbers, pa.int64())})
 
 

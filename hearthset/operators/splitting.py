@@ -25,11 +25,10 @@ _STRATUM = """CASE
     ELSE 'neither' END"""
 
 
-def split_files(records: DataFrame, labels: DataFrame, validation_share: float, seed: int) -> DataFrame:
-    """Each recorded ``filename`` with its ``group_name``, the ``stratum`` that its label gives, and its ``split``."""
+def grouped_files(records: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each recorded ``filename`` with its ``group_name`` and the ``stratum`` that its label gives."""
     files = tied_groups(records).join(labels, "filename", "left")
-    files = files.selectExpr("filename", "group_name", f"{_STRATUM} AS stratum")
-    return split_groups(files, STRATA, validation_share, seed)
+    return files.selectExpr("filename", "group_name", f"{_STRATUM} AS stratum")
 
 
 def tied_groups(records: DataFrame, ties: Sequence[str] = TIES) -> DataFrame:
@@ -53,10 +52,25 @@ def split_groups(rows: DataFrame, strata: Sequence[str], validation_share: float
     ``draw_balanced`` says how close each of ``strata`` comes to the share.
     """
     rows = materialize(rows)
-    counts = ", ".join(f"count_if(stratum = {quoted(stratum)})" for stratum in strata)
-    groups = rows.groupBy("group_name").agg(*exprs(f"array({counts}) AS profile"))
-    drawn = lookup(rows, draw_balanced(groups, "group_name", validation_share, seed), ["group_name"])
-    return drawn.selectExpr(*rows.columns, "IF(is_drawn, 'validation', 'train') AS split")
+    groups = rows.groupBy("group_name").agg(*exprs(_profile(strata)))
+    return _with_split(rows, draw_balanced(groups, "group_name", validation_share, seed))
+
+
+def extend_split(
+    files: DataFrame, earlier: DataFrame, strata: Sequence[str], validation_share: float, seed: int
+) -> DataFrame:
+    """Like ``split_groups``, where each ``filename`` of ``earlier`` keeps its ``split``; adds ``earlier_split`` too.
+
+    New files follow the earlier ones of their group. Where new ties join both sides, the whole group goes to
+    training, since a model has already seen that scene; nothing ever moves the other way. Wholly new groups
+    are drawn so that each stratum comes back to its share, as far as it has new untied files.
+    """
+    sides = earlier.groupBy("filename").agg(*exprs("min(split) AS earlier_split"))
+    files = materialize(files.join(sides.hint("merge"), "filename", "left"))
+    figures = exprs(_profile(strata), "bool_and(earlier_split = 'validation') AS is_drawn")
+    groups = materialize(files.groupBy("group_name").agg(*figures))
+    new, decided = groups.where("is_drawn IS NULL"), groups.where("is_drawn IS NOT NULL")
+    return _with_split(files, draw_balanced(new, "group_name", validation_share, seed, decided))
 
 
 def split_counts(files: DataFrame) -> DataFrame:
@@ -64,3 +78,13 @@ def split_counts(files: DataFrame) -> DataFrame:
     counts = exprs("count(*) AS n_files", "count(DISTINCT group_name) AS n_groups")
     share = "n_files / sum(n_files) OVER (PARTITION BY stratum) AS share"
     return files.groupBy("split", "stratum").agg(*counts).selectExpr("*", share)
+
+
+def _profile(strata: Sequence[str]) -> str:
+    counts = ", ".join(f"count_if(stratum = {quoted(stratum)})" for stratum in strata)
+    return f"array({counts}) AS profile"
+
+
+def _with_split(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    drawn = lookup(rows, groups, ["group_name"])
+    return drawn.selectExpr(*rows.columns, "IF(is_drawn, 'validation', 'train') AS split")

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthset.operators import annotations, detection
 from hearthset.operators.places import with_places
-from hearthset.operators.splitting import SPLITS, split_counts, split_files
+from hearthset.operators.splitting import SPLITS, STRATA, extend_split, grouped_files, split_counts, split_groups
 from hearthset.sources.dataset import DatasetFolder
 from hearthset.sources.exports import FileExport
 from hearthset.sources.folders import with_file_content
 from hearthset.sources.tables import read_table
-from hearthset.workspace import materialize, materialize_counted, run_together, write_text
+from hearthset.workspace import materialize, materialize_counted, qualified, run_together, write_text
 
 VALIDATION_SHARE = 0.2
 SPLIT_SEED = 42
@@ -22,15 +22,28 @@ def split_train_validation(
     output_dir: str | None = None,
     validation_share: float = VALIDATION_SHARE,
     seed: int = SPLIT_SEED,
+    earlier_dir: str | None = None,
 ) -> DataFrame:
     """Split the collected pictures into a training and a validation list with like shares of each label.
 
     Pictures that share a URL, a filename or a listing, directly or through others, stay on one side, so
     that validation shows no room that training has seen. The lists go to ``splits`` and their counts to
     ``reports/split_counts``. They depend only on the seed and on what the tables say.
+
+    With ``earlier_dir``, the output folder of an earlier split, pictures keep their side, so that a model can be
+    trained further. Validation pictures that new records tie to training go to ``reports/moved_to_training``.
     """
     dataset = DatasetFolder(spark, output_dir)
-    files = split_files(read_table(spark, data_dir, "photo_records"), _labels(spark, data_dir), validation_share, seed)
+    if earlier_dir and qualified(spark, earlier_dir) == qualified(spark, dataset.root):
+        raise ValueError("write to a new folder; a stop while replacing the earlier split would lose it")
+    files = grouped_files(read_table(spark, data_dir, "photo_records"), _labels(spark, data_dir))
+    if earlier_dir:
+        earlier = spark.read.schema("filename string, split string").parquet(f"{earlier_dir}/splits")
+        files = materialize(extend_split(files, earlier, STRATA, validation_share, seed))
+        dataset.report("moved_to_training", files.where("split != earlier_split").select("filename", "group_name"))
+        files = files.drop("earlier_split")
+    else:
+        files = split_groups(files, STRATA, validation_share, seed)
     lists = dataset.save("splits", files, split_by="split")
     dataset.report("split_counts", split_counts(lists))
     return lists
@@ -43,12 +56,14 @@ def export_detection_dataset(
     output_dir: str | None = None,
     validation_share: float = VALIDATION_SHARE,
     seed: int = SPLIT_SEED,
+    earlier_dir: str | None = None,
 ) -> DataFrame:
     """Write the labelled pictures and their boxes as the folder that a TV and fireplace detector is trained from.
 
     ``data.yaml`` is written last and names the folders of the finished export. Labels without a valid picture
     or with faults are listed in ``reports/labels_left_out``. Returns each label's outcome, and for the
-    exported ones the boxes and the picture's checksum as read back from the files.
+    exported ones the boxes and the picture's checksum as read back from the files. The options are those of
+    ``split_train_validation``.
     """
     dataset = DatasetFolder(spark, output_dir)
     records = read_table(spark, data_dir, "photo_records")
@@ -56,7 +71,7 @@ def export_detection_dataset(
     options = {"output_dir": dataset.root, "validation_share": validation_share, "seed": seed}
     splits, examples = run_together(
         spark,
-        lambda: split_train_validation(spark, data_dir, **options).select("filename", "split"),
+        lambda: split_train_validation(spark, data_dir, earlier_dir=earlier_dir, **options).select("filename", "split"),
         lambda: materialize(detection.examples(_labels(spark, data_dir), records, fetches)),
     )
     left_out = examples.where("outcome != 'exported'").select("filename", "row_id", "url", "outcome", "reason")

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from hearthset.operators import balancing
-from hearthset.operators.splitting import STRATA, split_groups
+from hearthset.operators.splitting import STRATA, extend_split, split_groups
 from hearthset.plans.training import export_detection_dataset, split_train_validation
 from tests.brute_force import BruteForce, box, grouped, md5
 from tests.support import assert_same_rows, at, frame, jpeg, land, png, rows_of
@@ -85,6 +85,38 @@ def test_only_the_seed_changes_the_split_and_long_chains_are_one_group(spark, tm
     assert [Counter(row[3] for row in rows) for rows in (first, other)] == [{"train": 400, "validation": 100}] * 2
 
 
+def test_a_grown_dataset_keeps_its_earlier_sides(spark, tmp_path, inbox, out):
+    def records(pairs):
+        return [{"filename": filename, "source_url": url} for filename, url in pairs]
+
+    land(inbox, "photo_records", records((f"old{n}", f"old{n}") for n in range(100)))
+    earlier = {row[0]: row[3] for row in rows_of(split_train_validation(spark, inbox, output_dir=f"{tmp_path}/first"))}
+    trained, held = ([name for name in sorted(earlier) if earlier[name] == side] for side in ("train", "validation"))
+    tied = [("bridge", trained[0]), ("bridge", held[0]), *((f"copy{n}", held[1]) for n in range(19))]
+    land(inbox, "photo_records", records([*tied, *((f"new{n}", f"new{n}") for n in range(180))]))
+
+    rows = rows_of(split_train_validation(spark, inbox, output_dir=out, seed=7, earlier_dir=f"{tmp_path}/first"))
+    sides = {row[0]: row[3] for row in rows}
+    assert {name: sides[name] for name in earlier} == earlier | {held[0]: "train"}
+    assert (len(rows), sides["bridge"], sides["copy0"]) == (300, "train", "validation")
+    assert [miss for miss, _ in misses(rows, 0.2)] == [0]
+    assert rows_of(spark.read.parquet(f"{out}/reports/moved_to_training")) == [(held[0], "bridge")]
+    with pytest.raises(ValueError, match="new folder"):
+        split_train_validation(spark, inbox, output_dir=out, earlier_dir=f"{out}/")
+
+
+def test_new_files_even_out_each_stratum_as_far_as_they_can(spark):
+    old = [(f"{stratum}{n}", stratum) for stratum in ("tv", "both", "neither") for n in range(20)]
+    new = [(f"new {stratum}{n}", stratum) for stratum, size in (("tv", 30), ("both", 10)) for n in range(size)]
+    sides = [(name, "validation" if stratum == "both" else "train") for name, stratum in old]
+    files = frame(spark, "filename string, stratum string", old + new).selectExpr("*", "filename AS group_name")
+    earlier = frame(spark, "filename string, split string", [*sides, *sides[:5], ("gone", "validation")])
+    split = extend_split(files, earlier, STRATA, 0.2, 1).groupBy("stratum", "split").count()
+    counts = {"tv": (40, 10), "both": (10, 20), "neither": (20,)}
+    expected = [(stratum, *pair) for stratum, sizes in counts.items() for pair in zip(("train", "validation"), sizes)]
+    assert_same_rows(split, expected)
+
+
 @pytest.mark.parametrize(("share", "block_size"), [(0.2, 2000), (0.37, 25), (0, 25), (1, 25)])
 def test_groups_that_are_all_unlike_are_balanced_in_blocks(spark, monkeypatch, share, block_size):
     monkeypatch.setattr(balancing, "PROFILES_PER_BLOCK", block_size)
