@@ -84,11 +84,27 @@ def store_accepted_images(spark: SparkSession, data_dir: str, *, output_dir: str
 
     Which download gets a name is settled on the verdicts alone; only then are bytes fetched.
     """
-    dataset = DatasetFolder(spark, output_dir)
     fetches = with_places(read_table(spark, data_dir, "image_fetches"))
-    verdicts = materialize(_strict_verdicts(fetches))
+    return _store(DatasetFolder(spark, output_dir), fetches, _strict_verdicts(fetches))
+
+
+def store_decoded_images(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, decoding: Decoding = Decoding()
+) -> DataFrame:
+    """Build an image store in which every picture's pixels decode, so that none can stop a training run.
+
+    It works like ``store_accepted_images``, on the verdicts of ``decode_downloaded_images``. A download that is
+    damaged inside thus gives way to its URL's next sound attempt. Bytes, widths and heights are stored unturned.
+    """
+    fetches = with_places(read_table(spark, data_dir, "image_fetches"))
+    verdicts = with_verdicts(decode(fetches, decoding), STRICT).drop("content_type", "landed_at")
+    return _store(DatasetFolder(spark, output_dir), fetches, verdicts)
+
+
+def _store(dataset: DatasetFolder, fetches: DataFrame, verdicts: DataFrame) -> DataFrame:
+    verdicts = materialize(verdicts)
     stored, _ = run_together(
-        spark,
+        dataset.spark,
         lambda: dataset.save("image_store", with_content(materialize(surviving_files(verdicts)), fetches)),
         lambda: dataset.save("rejected_downloads", verdicts.where("NOT is_valid").drop("is_valid", *PLACE).distinct()),
     )

@@ -207,6 +207,9 @@ RESULT_SCHEMAS = {
     "store_accepted_images": (
         "filename string, source string, source_url string, fetch_id bigint, size_bytes bigint, content_md5 string"
     ),
+    "store_decoded_images": (
+        "filename string, source string, source_url string, fetch_id bigint, size_bytes bigint, content_md5 string"
+    ),
     "stream_dedup_within_horizon": "fetch_id bigint, source string, url string, fetched_at timestamp",
     "stream_first_seen_urls": "source string, url string, fetch_id bigint",
     "stream_folder_stats": "source string, n_images bigint, size_gb double",

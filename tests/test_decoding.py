@@ -10,9 +10,10 @@ import pytest
 
 from hearthset.functions.pictures import exif_orientation, picture_format
 from hearthset.operators.decoding import Decoding
-from hearthset.plans.downloads import decode_downloaded_images
+from hearthset.plans.downloads import decode_downloaded_images, store_decoded_images
 from hearthset.workspace import shared_folder
-from tests.brute_force import BruteForce
+from tests.brute_force import BruteForce, md5
+from tests.result_schemas import assert_schema
 from tests.support import (
     assert_same_rows,
     at,
@@ -144,3 +145,22 @@ def test_the_given_pictures_decode_to_their_measured_dimensions(spark):
     tables = BruteForce(given_tables("sf0.001"))
     expected = [(f.fetch_id, f.width is not None, f.width, f.height, f.strict, f.message) for f in tables.fetches]
     assert_same_rows(decode_downloaded_images(spark, tables.data_dir).drop("brightness"), expected)
+
+
+def test_the_store_takes_the_first_attempt_that_decodes(spark, inbox, out):
+    sound, turned = real_png(NOISE, 6), real_png(NOISE, 6, extras=png_chunk(b"eXIf", tiff(6)))
+    attempts = [("retried", flipped(sound, 5000)), ("retried", sound), ("retried", sound), ("turned", turned)]
+    attempts += [("hollow", png(400, 300)), ("silent", None)]
+    rows = [(n, "pexels", url, 200, None, content, at(n), at(n)) for n, (url, content) in enumerate(attempts)]
+    for part in (rows[::-1], rows[:2]):
+        land(inbox, "image_fetches", part)
+    stored = assert_schema("store_decoded_images", store_decoded_images(spark, inbox, output_dir=out))
+    assert rows_of(stored.select("source_url", "fetch_id", "content_md5")) == [("retried", 1, md5(sound))]
+    broken = "Invalid image format"
+    rejected = spark.read.parquet(f"{out}/rejected_downloads").select("fetch_id", "message")
+    assert_same_rows(rejected, [(0, broken), (3, "Image too small: 300x400"), (4, broken), (5, "File too small")])
+
+
+def test_without_damage_inside_decoding_changes_nothing_in_the_store(spark, empty):
+    for tables in (BruteForce(given_tables("sf0.001")), empty):
+        assert_same_rows(store_decoded_images(spark, tables.data_dir), tables.store_accepted_images())
