@@ -34,7 +34,7 @@ _LEARNING_RATE = 0.3
 _PSEUDO_COUNT = 0.003
 
 # BLAS multiplies matrices of this many short rows without first copying them, at twice the speed.
-_ROWS_PER_PRODUCT = 512
+_ROWS_PER_PRODUCT = 1024
 
 # The query matrix stands between two embeddings. Full steps would fix attention on one place for good.
 _QUERY_LEARNING_RATE = 0.02
@@ -69,8 +69,8 @@ class Batch(NamedTuple):
 
     @classmethod
     def of(cls, windows: np.ndarray, n_ids: int) -> "Batch":
-        """Number the ids without sorting them. Padding goes under the last id, and is no target."""
-        flat = np.where(windows == PADDING, n_ids - 1, windows).ravel().astype(np.intp)
+        """Number the ids without sorting them. As an index, padding is the last id, so the two share a number."""
+        flat = windows.ravel().astype(np.intp)
         places, table = np.arange(len(flat)), np.empty(n_ids, np.intp)
         table[flat] = places
         ids = flat.compress(table.take(flat) == places)
@@ -162,7 +162,9 @@ class AttentionModel:
         """Take one step per batch of windows, and add their targets to ``counts``."""
         weights, squares = self.parts(self.weights), self.parts(self._squares)
         counts = self.counts + self._inherited
-        totals = counts.sum(axis=0, dtype=np.float64)
+        totals, others = counts.sum(axis=0, dtype=np.float64), slice(weights["embeddings"].size, None)
+        rates = np.full_like(self.weights[others], _LEARNING_RATE)
+        rates[: weights["query"].size] = _QUERY_LEARNING_RATE
         for windows in batches:
             batch = Batch.of(windows, len(counts))
             ids, own_counts = batch.ids, counts.take(batch.ids, axis=0)
@@ -173,9 +175,7 @@ class AttentionModel:
             _adagrad(rows, row_squares, gradients.pop("embeddings"), _LEARNING_RATE)
             _put_rows(weights["embeddings"], ids, rows)
             _put_rows(squares["embeddings"], ids, row_squares)
-            for name, gradient in gradients.items():
-                rate = _QUERY_LEARNING_RATE if name == "query" else _LEARNING_RATE
-                _adagrad(weights[name], squares[name], gradient, rate)
+            _adagrad(self.weights[others], self._squares[others], np.concatenate([*gradients.values()], None), rates)
         self.counts = counts - self._inherited
 
     def gradients(self, batch: Batch, emissions: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
@@ -277,20 +277,20 @@ def _put_rows(matrix: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
     matrix.view(item).put(places, rows.astype(matrix.dtype, copy=False).view(item))
 
 
-def _adagrad(weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+def _adagrad(weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray, rate: np.ndarray | float) -> None:
     squares += gradient * gradient
     weights -= rate * gradient / np.sqrt(squares)
 
 
 def _projected(weights: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     """The weights as ``_forward`` takes them: what follows from an id alone is a table, and logits are bit patterns."""
-    rows, is_visible = weights["embeddings"], np.tri(len(weights["positions"]), dtype=bool)
+    rows = weights["embeddings"]
     one, doubling = _bit_patterns(rows.dtype)
     return {
         "embeddings": rows,
         "queries": rows @ (doubling * weights["query"]),
         # The causal mask, with a learned bias for each pair of positions.
-        "positions": np.where(is_visible, doubling * weights["positions"] + one, -np.inf),
+        "positions": np.where(_is_visible(len(weights["positions"])), doubling * weights["positions"] + one, -np.inf),
         "logits": rows @ (doubling * weights["direct"]) + one,
         "value": doubling * weights["value"],
     }
@@ -310,6 +310,11 @@ def _forward(weights: dict[str, np.ndarray], inputs: np.ndarray, n_old: int = 0)
     return _Activations(embedded, queries, attention, scale, gathered, _exp2(logits))
 
 
+@cache
+def _is_visible(size: int) -> np.ndarray:
+    return np.tri(size, dtype=bool)
+
+
 @cache
 def _bit_patterns(dtype: np.dtype) -> tuple[int, int]:
     """The bits of the float 1 read as an integer, and what doubling a float adds to its bits."""
@@ -318,10 +323,12 @@ def _bit_patterns(dtype: np.dtype) -> tuple[int, int]:
 
 
 def _exp2(patterns: np.ndarray, may_vanish: bool = False) -> np.ndarray:
-    """The floats with these bit patterns. Clipping guards against overflow more cheaply than a row's maximum would."""
+    """Turn bit patterns into their floats, in place. Clipping guards against overflow, and costs little."""
     one, doubling = _bit_patterns(patterns.dtype)
     patterns.clip(0 if may_vanish else one - _MAX_LOGIT * doubling, one + _MAX_LOGIT * doubling, out=patterns)
-    return patterns.astype(f"i{patterns.itemsize}").view(patterns.dtype)
+    flat = patterns.reshape(-1, copy=False)
+    np.copyto(flat.view(f"i{flat.itemsize}"), flat, casting="unsafe")
+    return patterns
 
 
 def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:

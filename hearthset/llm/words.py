@@ -68,14 +68,16 @@ class Subwords:
     def ids(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by the end mark, and where each text's ids begin."""
         rows = self._known.find(words.distinct)
-        new = np.flatnonzero(rows < 0)
-        rows[new] = len(self._known_ids) + np.arange(len(new))
+        old, new = np.flatnonzero(rows >= 0), np.flatnonzero(rows < 0)
         new_words = words.distinct.take(new)
-        ids = pa.concat_arrays([self._known_ids, self._merged(new_words)])
-        if self._known.words.nbytes + new_words.nbytes + ids.nbytes <= _MAX_REMEMBERED_BYTES:
+        new_ids = self._merged(new_words)
+        ids = pa.concat_arrays([self._known_ids.take(rows[old]), new_ids])
+        rows[np.append(old, new)] = np.arange(len(rows))
+        n_bytes = sum(part.nbytes for part in (self._known.words, self._known_ids, new_words, new_ids))
+        if n_bytes <= _MAX_REMEMBERED_BYTES:
             self._known.append(new_words)
-            self._known_ids = ids
-        packed, offsets = bytes_of(ids.take(rows).take(words.numbers))
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        packed, offsets = bytes_of(ids.take(rows.take(words.numbers)))
         return packed[: offsets[-1]].view(_ID), offsets[words.bounds] // _ID.itemsize
 
     def _merged(self, words: pa.StringArray) -> pa.BinaryArray:
