@@ -52,7 +52,7 @@ def exif_orientation(content: str, known_format: str) -> str:
 
 
 def plain_samples(content: str) -> str:
-    """A whole JPEG or PNG, relabelled so that Spark's decoder gives its samples as they are stored.
+    """A whole JPEG or PNG, relabelled so that Java's decoder gives its samples as they are stored.
 
     The decoder would apply a JPEG's colour profile, and keep the wrong half of 16-bit grey samples. Those are
     declared as two 8-bit channels each, which puts the grey of one that ``is_deep_grey_with_alpha`` in red.

@@ -1,32 +1,27 @@
 """Decoding all pixels of the pictures in a table.
 
 Structure, checksums and orientation are read in SQL where the bytes lie. Each distinct picture that passes
-is then decoded once by Spark's ``image`` source. That source reads only files, so the pictures go through
-the shared folder, a bounded number at a time. Neither bytes nor pixels are shuffled.
+is then decoded once. That takes far longer than reading it, so the encoded pictures are first dealt evenly
+over the cluster. Their pixels are summed up where they are decoded, and never become a column.
 """
 
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthset.functions import pictures
-from hearthset.functions.sql import exprs
+from hearthset.functions.pixels import register_pixel_figures
+from hearthset.functions.sql import exprs, once
 from hearthset.operators.dedup import first_per_key
 from hearthset.operators.joins import lookup
 from hearthset.operators.places import PLACE, rows_at
 from hearthset.operators.ranking import with_row_number
 from hearthset.operators.validation import measure
-from hearthset.session import temporary_defaults
-from hearthset.sources.folders import write_files
-from hearthset.workspace import materialize, read_if_present, scratch_folder, temporary_folder
+from hearthset.workspace import materialize, read_if_present, scratch_folder
 
-_FIGURES = "digest string, channel_means array<double>, ends_in_grey boolean, checksum bigint"
-
-# A decoded picture takes megabytes, so a batch must be limited by its size rather than by its rows.
-_BATCH_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+_MEANS = "digest string, channel_means array<double>"
+_TASKS_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -35,7 +30,7 @@ class Decoding:
 
     # A small file can claim any dimensions. One that claims more pixels than this counts as broken.
     max_pixels: int = 100_000_000
-    # No more pictures than this lie in the shared folder as files at a time.
+    # No more pictures than this are dealt out to the tasks in one shuffle.
     pictures_per_round: int = 200_000
 
 
@@ -56,12 +51,11 @@ def decode(files: DataFrame, decoding: Decoding = Decoding()) -> DataFrame:
         f"{pictures.is_deep_grey_with_alpha('content')} AS is_in_red",
     )
     facts = materialize(facts)
-    intact = facts.where("digest IS NOT NULL").select("digest", "format", *PLACE)
+    intact = facts.where("digest IS NOT NULL").select("digest", *PLACE)
     complete = _completely_decoded(files, materialize(first_per_key(intact, ["digest"], PLACE)), decoding)
     brightness = """CASE
-        WHEN size(channel_means) = 1 THEN channel_means[0]
-        WHEN is_in_red THEN channel_means[2]
-        ELSE (channel_means[0] + channel_means[1] + channel_means[2]) / 3 END"""
+        WHEN size(channel_means) = 1 OR is_in_red THEN channel_means[0]
+        ELSE (channel_means[2] + channel_means[1] + channel_means[0]) / 3 END"""
     return (
         lookup(facts, complete, ["digest"], "left")
         .selectExpr("*", "channel_means IS NOT NULL AS is_decoded")
@@ -75,49 +69,30 @@ def decode(files: DataFrame, decoding: Decoding = Decoding()) -> DataFrame:
 
 
 def _completely_decoded(files: DataFrame, chosen: DataFrame, decoding: Decoding) -> DataFrame:
-    """``digest`` and ``channel_means`` of the chosen pictures whose data reaches to their last pixel.
-
-    Where a JPEG's data runs out, the decoder goes on in grey without a word. So a JPEG that ends in that
-    grey is decoded again with more data appended, which changes nothing if it was complete.
-    """
-    plain = pictures.plain_samples("content")
-    figures = _pixel_figures(files, chosen, plain, decoding)
-    doubtful = chosen.where("format = 'jpeg'").join(figures.where("ends_in_grey").hint("merge"), "digest", "semi")
-    padded = _pixel_figures(files, doubtful, pictures.jpeg_with_surplus_data(plain), decoding)
-    compared = figures.join(padded.selectExpr("digest", "checksum AS padded_checksum").hint("merge"), "digest", "left")
-    return compared.where("checksum = coalesce(padded_checksum, checksum)").select("digest", "channel_means")
-
-
-def _pixel_figures(files: DataFrame, chosen: DataFrame, content: str, decoding: Decoding) -> DataFrame:
-    """The ``_FIGURES`` of the chosen pictures that the decoder takes when it is given the SQL ``content``.
+    """The ``_MEANS`` of the chosen pictures, as a stored table.
 
     Rounds follow the order of the places, so each reads only its own part of the table's files.
     """
-    spark, path = files.sparkSession, f"{scratch_folder(files.sparkSession)}/figures"
-    if chosen.isEmpty():
-        return read_if_present(spark, path, _FIGURES)
-    numbered = with_row_number(chosen.select("digest", *PLACE), [], PLACE, "shiftright(file_hash, 44)", "number")
+    spark, path = files.sparkSession, f"{scratch_folder(files.sparkSession)}/means"
+    n_tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    numbered = with_row_number(chosen.select(*PLACE), [], PLACE, "shiftright(file_hash, 44)", "number")
     dealt = materialize(numbered.selectExpr(*PLACE, f"(number - 1) div {decoding.pictures_per_round} AS round"))
     for number, first, last in dealt.groupBy("round").agg(*exprs("min(file_hash)", "max(file_hash)")).collect():
         due = rows_at(files.where(F.col("file_hash").between(first, last)), dealt.where(f"round = {number}"))
-        with temporary_folder(spark) as folder, temporary_defaults(spark, _BATCH_DEFAULTS):
-            write_files(due.selectExpr("sha2(content, 256) AS path", f"{content} AS content"), folder)
-            decoded = spark.read.load(folder, "image", dropInvalid=True).select("image.*")
-            means = F.arrow_udf(_channel_means, "array<double>")("data", "height", "nChannels")
-            figures = decoded.withColumn("channel_means", means).selectExpr(
-                "substring_index(origin, '/', -1) AS digest",
-                "channel_means",
-                "startswith(X'808080', substring(data, -nChannels)) AS ends_in_grey",
-                "crc32(data) AS checksum",
-            )
-            figures.write.parquet(path, mode="append")
-    return read_if_present(spark, path, _FIGURES)
-
-
-def _channel_means(pixels: pa.Array, heights: pa.Array, channels: pa.Array) -> pa.Array:
-    """Each picture's mean grey, or its mean blue, green, red and perhaps alpha."""
-    means = []
-    for samples, height, n_channels in zip(pixels, heights.to_pylist(), channels.to_pylist(), strict=True):
-        columns = np.frombuffer(samples.as_buffer(), np.uint8).reshape(height, -1).sum(axis=0, dtype=np.uint64)
-        means.append(columns.reshape(-1, n_channels).mean(axis=0) / height)
-    return pa.array(means, pa.list_(pa.float64()))
+        _channel_means(due.repartition(n_tasks, *PLACE)).write.parquet(path, mode="append")
+    return read_if_present(spark, path, _MEANS)
+
+
+def _channel_means(files: DataFrame) -> DataFrame:
+    """Each picture's digest, and its mean grey or mean red, green and blue if its data reaches to its last pixel.
+
+    Where a JPEG's data runs out, the decoder goes on in grey without a word. So a JPEG that ends in that
+    grey is decoded again with more data appended, which changes nothing if it was complete.
+    """
+    figures_of, plain = register_pixel_figures(files.sparkSession), pictures.plain_samples("content")
+    is_doubtful = f"figures.ends_in_grey AND {pictures.picture_format('content')} = 'jpeg'"
+    padded_checksum = f"IF({is_doubtful}, {figures_of}({pictures.jpeg_with_surplus_data(plain)}).checksum, NULL)"
+    return files.selectExpr("content", f"{once(f'{figures_of}({plain})')} AS figures").selectExpr(
+        "sha2(content, 256) AS digest",
+        f"IF(figures.checksum != {padded_checksum}, NULL, figures.channel_means) AS channel_means",
+    )

@@ -5,7 +5,7 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from pathlib import Path
@@ -217,3 +217,14 @@ def ship_package(spark: SparkSession) -> None:
         path = f"{scratch_folder(spark)}/{_PACKAGE_ARCHIVE}"
         _write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(qualified(spark, path))
+
+
+def ship_classes(spark: SparkSession, classes: Mapping[str, bytes]) -> None:
+    """Let the session's tasks load compiled Java classes, given by their full names."""
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for name in classes:
+            archive.writestr(f"{name.replace('.', '/')}.class", classes[name])
+    path = f"{scratch_folder(spark)}/hearthset-{uuid.uuid4().hex}.jar"
+    _write_bytes(spark, path, content.getvalue())
+    spark.sql(f'ADD JAR "{qualified(spark, path)}"')

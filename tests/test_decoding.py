@@ -1,14 +1,17 @@
 """Decoding pictures. All pictures here, and the damage to them, are made up for the tests."""
 
 import random
+import re
 import struct
 import zlib
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hearthset.functions.pictures import exif_orientation, picture_format
+from hearthset.functions.pixels import register_pixel_figures
 from hearthset.operators.decoding import Decoding
 from hearthset.plans.downloads import decode_downloaded_images, store_decoded_images
 from hearthset.workspace import shared_folder
@@ -74,6 +77,45 @@ def decoded(spark, inbox, out):
     return run
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of the tables that are written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
+def assert_pictures_stay_in_tables_and_the_jvm(plans):
+    assert set(re.findall(r"FileScan (\w+)", "".join(plans))) == {"parquet"}
+    assert not re.search("EvalPython|MapInArrow", "".join(plans))
+
+
+def test_pictures_are_decoded_without_a_file_each_or_a_copy_of_their_pixels(spark, decoded, written_plans):
+    assert [row[0] for row in decoded([real_png(NOISE, 6), real_jpeg(spark, NOISE[..., :3])])] == [True, True]
+    assert_pictures_stay_in_tables_and_the_jvm(written_plans)
+
+
+def test_one_task_gives_pictures_of_all_kinds_and_sizes_the_means_of_the_image_source(spark, tmp_path):
+    palette = png_chunk(b"PLTE", NOISE[0, :256, :3].astype(np.uint8).tobytes())
+    contents = []
+    for part in (NOISE[:9, :7], NOISE, NOISE[:1, :1], NOISE[50:83, 20:71]):
+        contents += [real_jpeg(spark, part[..., :3]), real_jpeg(spark, part[..., 0], 0), real_png(part, 6)]
+        contents += [real_png(part[..., :3], 2), real_png(part[..., :3] * 250, 2, 16), real_png(part[..., :2], 4)]
+        contents += [real_png(part[..., 0] > 99, 0, 1), real_png(part[..., 0], 3, extras=palette)]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number:02d}").write_bytes(content)
+    images = spark.read.load(str(tmp_path), "image").select("image.*").orderBy("origin").collect()
+    expected = [np.frombuffer(image.data, np.uint8).reshape(-1, image.nChannels).mean(axis=0) for image in images]
+    files = spark.read.load(str(tmp_path), "binaryFile").coalesce(1).sortWithinPartitions("path")
+    means = rows_of(files.selectExpr(f"{register_pixel_figures(spark)}(content).channel_means"))
+    assert means == [(pytest.approx(list(blue_first[2::-1])),) for blue_first in expected]
+
+
 def test_brightness_is_the_mean_of_the_stored_colours(spark, decoded):
     colours, grey, palette = NOISE[..., :3], NOISE[..., 1], NOISE[0, :256, :3]
     unseen = png_chunk(b"gAMA", (20_000).to_bytes(4)) + png_chunk(b"tRNS", bytes(2))
