@@ -206,3 +206,11 @@ def test_the_store_takes_the_first_attempt_that_decodes(spark, inbox, out):
 def test_without_damage_inside_decoding_changes_nothing_in_the_store(spark, empty):
     for tables in (BruteForce(given_tables("sf0.001")), empty):
         assert_same_rows(store_decoded_images(spark, tables.data_dir), tables.store_accepted_images())
+
+
+def test_the_store_is_built_without_a_file_per_picture_or_a_copy_of_its_pixels(spark, inbox, written_plans):
+    contents = [real_png(NOISE, 6), real_jpeg(spark, NOISE[..., :3])]
+    rows = [(n, "pexels", f"u{n}", 200, None, content, at(n), at(n)) for n, content in enumerate(contents)]
+    land(inbox, "image_fetches", rows)
+    assert_same_rows(store_decoded_images(spark, inbox).select("content_md5"), zip(map(md5, contents)))
+    assert_pictures_stay_in_tables_and_the_jvm(written_plans)
