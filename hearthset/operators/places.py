@@ -4,10 +4,14 @@ A row's place is its file and its number there. Places tell even identical copie
 them is one bit per row, so picture bytes need neither a sort nor, as a rule, a shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthset.functions.sql import exprs
+from hearthset.operators.dedup import first_per_key
+from hearthset.workspace import materialize
 
 PLACE = ("file_hash", "row_index")
 
@@ -29,3 +33,10 @@ def rows_at(placed: DataFrame, places: DataFrame) -> DataFrame:
     words = F.broadcast(words) if words.count() <= MAX_BROADCAST_WORDS else words.hint("shuffle_hash")
     found = placed.selectExpr("*", _WORD[1]).join(words, ["file_hash", "word"])
     return found.where(f"bits & {_BIT} != 0").select(placed.columns)
+
+
+def one_row_per_key(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``dropDuplicates`` on a scan of Parquet files, but only keys and places are sorted, never whole rows."""
+    placed = with_places(scan)
+    firsts = first_per_key(placed.select(*keys, *PLACE), keys, PLACE)
+    return rows_at(placed, materialize(firsts.select(*PLACE))).drop(*PLACE)
