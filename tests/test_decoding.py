@@ -49,6 +49,29 @@ def real_jpeg(spark, samples, colour_type=2):
     return bytes(output.toByteArray())
 
 
+def packed_png(entries, bits, palette):
+    """A palette PNG whose rows are filtered against the row above, and end in set bits where they fill no byte."""
+    digits = np.unpackbits(entries.astype(np.uint8)[..., None], axis=2)[..., -bits:].reshape(len(entries), -1)
+    rows = np.diff(~np.packbits(1 - digits, axis=1), axis=0, prepend=np.uint8(0))
+    header = struct.pack(">IIBBBBB", entries.shape[1], len(entries), bits, 3, 0, 0, 0)
+    data = zlib.compress(b"".join(b"\2" + row.tobytes() for row in rows))
+    chunks = {b"IHDR": header, b"PLTE": palette.astype(np.uint8).tobytes(), b"IDAT": data, b"IEND": b""}
+    return b"\x89PNG\r\n\x1a\n" + b"".join(png_chunk(*chunk) for chunk in chunks.items())
+
+
+def in_passes(spark, content, kind):
+    """A picture written anew as a progressive 'jpeg' or an interlaced 'png'."""
+    io, imageio = spark._jvm.java.io, spark._jvm.javax.imageio
+    picture, output = imageio.ImageIO.read(io.ByteArrayInputStream(content)), io.ByteArrayOutputStream()
+    writer = imageio.ImageIO.getImageWritersByFormatName(kind).next()
+    options, stream = writer.getDefaultWriteParam(), imageio.stream.MemoryCacheImageOutputStream(output)
+    options.setProgressiveMode(imageio.ImageWriteParam.MODE_DEFAULT)
+    writer.setOutput(stream)
+    writer.write(None, imageio.IIOImage(picture, None, None), options)
+    stream.close()
+    return bytes(output.toByteArray())
+
+
 def tiff(orientation, order=">"):
     """A directory of a width and an orientation."""
     entries = struct.pack(f"{order}HIHHHIIHHIHHI", 42, 8, 2, 0x0100, 4, 1, 0x0112, 0x0112, 3, 1, orientation, 0, 0)
@@ -116,6 +139,42 @@ def test_one_task_gives_pictures_of_all_kinds_and_sizes_the_means_of_the_image_s
     assert means == [(pytest.approx(list(blue_first[2::-1])),) for blue_first in expected]
 
 
+def test_a_large_photo_is_decoded_without_room_for_all_its_pixels(spark):
+    white = np.full((3000, 2003, 3), 255, np.uint8)
+    query = f"SELECT {register_pixel_figures(spark)}(content).channel_means FROM VALUES (?) AS photos(content)"
+    threads = spark._jvm.java.lang.management.ManagementFactory.getThreadMXBean()
+
+    def bytes_allocated(samples):
+        # Spark works out a query on literal rows in the thread that collects it.
+        means = spark.sql(query, [real_jpeg(spark, samples)])
+        before = threads.getCurrentThreadAllocatedBytes()
+        assert means.collect() == [([255, 255, 255],)]
+        return threads.getCurrentThreadAllocatedBytes() - before
+
+    bytes_allocated(white[:8])
+    assert bytes_allocated(white) < white.size / 4
+
+
+def test_only_the_last_pass_of_a_progressive_photo_counts(spark, decoded):
+    kinds = [(NOISE[:, :397, :3], 2), (NOISE[:, :397, 0], 0)]
+    progressive = [in_passes(spark, real_png(*kind), "jpeg") for kind in kinds]
+    assert all(content.count(b"\xff\xda") > 1 for content in progressive)
+    verdicts = decoded([*progressive, *(real_jpeg(spark, *kind) for kind in kinds)])
+    assert verdicts[:2] == verdicts[2:]
+    assert all(row[0] for row in verdicts)
+
+
+def test_packed_pixels_count_once_and_the_bits_that_fill_their_rows_never(spark, decoded):
+    contents, expected = [], []
+    for bits in (1, 2, 4, 8):
+        for width in (1, 7, 8, 13):
+            entries, palette = NOISE[:11, :width, 0].astype(int) % 2**bits, NOISE[0, : 2**bits, :3]
+            content = packed_png(entries, bits, palette)
+            contents += [content, in_passes(spark, content, "png")]
+            expected += [(True, width, 11, pytest.approx(palette[entries].mean()))] * 2
+    assert [row[:4] for row in decoded(contents)] == expected
+
+
 def test_brightness_is_the_mean_of_the_stored_colours(spark, decoded):
     colours, grey, palette = NOISE[..., :3], NOISE[..., 1], NOISE[0, :256, :3]
     unseen = png_chunk(b"gAMA", (20_000).to_bytes(4)) + png_chunk(b"tRNS", bytes(2))
